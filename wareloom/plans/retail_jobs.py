@@ -70,3 +70,41 @@ def run_fact_product_sales(spark: SparkSession, folder: str) -> DataFrame:
     return _table(spark, folder, "fact_product_sales").withColumn(
         "line_total", F.col("line_total").cast("decimal(12,2)")
     )
+
+
+def order_dates(orders: DataFrame) -> DataFrame:
+    """Every day from the first to the last order date, both included."""
+    from wareloom.functions.calendar import date_series
+
+    bounds = orders.agg(F.min("order_date").alias("_lo"), F.max("order_date").alias("_hi"))
+    return bounds.select(F.explode(date_series(F.col("_lo"), F.col("_hi"))).alias("full_date"))
+
+
+def run_date_series(spark: SparkSession, folder: str) -> DataFrame:
+    from wareloom.session import read_table
+
+    return order_dates(read_table(spark, folder, "shop_orders"))
+
+
+AUDITED_TABLES = (
+    "breeds", "products", "pets", "shoppers", "shop_orders", "order_lines",
+    "gym_members", "gym_checkins", "hotel_bookings", "net_users", "photos", "net_activity",
+)
+
+
+def run_row_count_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of every input table, repeats counted."""
+    from wareloom.operators.loading import row_counts
+    from wareloom.session import read_table
+
+    return row_counts({n: read_table(spark, folder, n) for n in AUDITED_TABLES}, "tbl", "rows")
+
+
+def run_write_layer(spark: SparkSession, folder: str) -> DataFrame:
+    """Order headers written split by order month and read back."""
+    from wareloom.session import fresh_path, read_table
+    from wareloom.sources.layers import read_layer, write_orders_by_month
+
+    path = fresh_path(spark, "orders-by-month")
+    write_orders_by_month(read_table(spark, folder, "shop_orders"), path)
+    return read_layer(spark, path)
