@@ -199,3 +199,48 @@ def run_booking_command_script(spark: SparkSession, folder: str) -> DataFrame:
     result = run_command_script(_docs(spark, folder))
     edited = _written(spark, result.collection, "bookings-script")
     return bookings_per_hotel(edited)
+
+
+# ------------------------------------------------------ reference SQL (DuckDB)
+
+_FIRST_DELETED_SQL = (
+    f"(SELECT min(booking_id) AS m FROM hotel_bookings WHERE primary_guest.name = '{DELETE_GUEST}')"
+)
+
+FIND_WITH_TV_AND_GUEST_SQL = f"""
+SELECT booking_id FROM hotel_bookings
+WHERE list_contains(room.facilities, '{ARRAY_MATCH}')
+  AND len(list_filter(additional_guests, lambda g: g.name = '{FIND_GUEST}')) > 0
+"""
+
+DELETE_FIRST_BOOKING_SQL = f"""
+SELECT booking_id FROM hotel_bookings h
+WHERE NOT EXISTS (SELECT 1 FROM {_FIRST_DELETED_SQL} t WHERE t.m = h.booking_id)
+"""
+
+SET_NOTES_OF_FIRST_BOOKING_SQL = f"""
+SELECT booking_id,
+       CASE WHEN booking_id = (SELECT min(booking_id) FROM hotel_bookings
+                               WHERE primary_guest.name = '{UPDATE_GUEST}')
+            THEN '{UPDATE_NOTES}' ELSE notes END AS notes
+FROM hotel_bookings
+"""
+
+RENAME_FACILITY_SQL = f"""
+SELECT booking_id,
+       CASE WHEN hotel_name = '{ARRAY_HOTEL}' AND list_contains(room.facilities, '{ARRAY_MATCH}')
+            THEN list_transform(room.facilities,
+                                lambda x: CASE WHEN x = '{ARRAY_MATCH}' THEN '{ARRAY_VALUE}' ELSE x END)
+            ELSE room.facilities END AS facilities
+FROM hotel_bookings
+"""
+
+BOOKINGS_PER_HOTEL_SQL = """
+SELECT hotel_name, CAST(count(*) AS BIGINT) AS total_bookings FROM hotel_bookings GROUP BY hotel_name
+"""
+
+SCRIPT_BOOKINGS_PER_HOTEL_SQL = f"""
+SELECT hotel_name, CAST(count(*) AS BIGINT) AS total_bookings FROM hotel_bookings h
+WHERE NOT EXISTS (SELECT 1 FROM {_FIRST_DELETED_SQL} t WHERE t.m = h.booking_id)
+GROUP BY hotel_name
+"""

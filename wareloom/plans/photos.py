@@ -230,3 +230,93 @@ def run_photo_command_script(spark: SparkSession, folder: str) -> DataFrame:
     result = run_command_script(load_graph(spark, folder))
     write_graph(spark, result.graph, "photo-graph-script")
     return result.recommended
+
+
+# ------------------------------------------------------ reference SQL (DuckDB)
+
+_DT_SQL = (
+    "CASE WHEN regexp_full_match(dt, '[0-9]{2}/[0-9]{2}/[0-9]{4}') "
+    "THEN CAST(try_strptime(dt, '%m/%d/%Y') AS DATE) END"
+)
+_USERS = "(SELECT user_id FROM net_users)"
+_PHOTOS = "(SELECT photo_id FROM photos)"
+
+EDGES_SQL = f"""
+edges AS (
+    SELECT 'POSTED' AS type, photo_id AS edge_id, user_id AS src_id, photo_id AS dst_id,
+           'Photo' AS dst_label, CAST(NULL AS VARCHAR) AS text, CAST(NULL AS DATE) AS dt
+    FROM photos WHERE user_id IN {_USERS}
+    UNION ALL
+    SELECT 'FOLLOWS', activity_id, user_id, target_user_id, 'User', NULL, NULL
+    FROM net_activity WHERE kind = 'follow' AND user_id IN {_USERS} AND target_user_id IN {_USERS}
+    UNION ALL
+    SELECT 'LIKES', activity_id, user_id, photo_id, 'Photo', NULL, {_DT_SQL}
+    FROM net_activity WHERE kind = 'like' AND user_id IN {_USERS} AND photo_id IN {_PHOTOS}
+    UNION ALL
+    SELECT 'COMMENTED', activity_id, user_id, photo_id, 'Photo', comment_text, {_DT_SQL}
+    FROM net_activity WHERE kind = 'comment' AND user_id IN {_USERS} AND photo_id IN {_PHOTOS}
+)
+"""
+
+GRAPH_EDGES_SQL = f"WITH {EDGES_SQL} SELECT type, edge_id, src_id, dst_id, dst_label, text, dt FROM edges"
+
+EDITED_COMMENTS_SQL = f"""
+WITH {EDGES_SQL}
+SELECT edge_id, src_id, dst_id,
+       CASE WHEN src_id = {COMMENT_EDITOR} THEN '{COMMENT_TEXT}' ELSE text END AS text
+FROM edges WHERE type = 'COMMENTED'
+"""
+
+REMAINING_FOLLOWS_SQL = f"""
+WITH {EDGES_SQL}
+SELECT edge_id, src_id, dst_id FROM edges WHERE type = 'FOLLOWS' AND src_id <> {UNFOLLOWER}
+"""
+
+FEED_SQL = f"""
+WITH {EDGES_SQL}
+SELECT p.dst_id AS photo_id, ph.photo_file, f.dst_id AS poster_id
+FROM edges f
+JOIN edges p ON p.type = 'POSTED' AND p.src_id = f.dst_id
+JOIN photos ph ON ph.photo_id = p.dst_id
+WHERE f.type = 'FOLLOWS' AND f.src_id = {FEED_USER}
+"""
+
+LIKE_COUNTS_SQL = f"""
+WITH {EDGES_SQL}
+SELECT u.user_id, CAST(count(l.edge_id) AS BIGINT) AS like_count
+FROM net_users u
+LEFT JOIN edges p ON p.type = 'POSTED' AND p.src_id = u.user_id
+LEFT JOIN edges l ON l.type = 'LIKES' AND l.dst_id = p.dst_id
+GROUP BY u.user_id
+"""
+
+
+def _recommend_sql(users: str, follows_filter: str) -> str:
+    return f"""
+WITH {EDGES_SQL},
+follows AS (SELECT src_id, dst_id FROM edges WHERE type = 'FOLLOWS' {follows_filter})
+SELECT DISTINCT m.src_id AS user_id, r.dst_id AS rec_user_id, u.user_name AS rec_name
+FROM follows m
+JOIN follows pc ON pc.dst_id = m.dst_id
+JOIN follows r ON r.src_id = pc.src_id
+JOIN net_users u ON u.user_id = r.dst_id
+WHERE m.src_id IN ({users}) AND pc.src_id <> m.src_id AND r.dst_id <> m.src_id
+  AND NOT EXISTS (SELECT 1 FROM follows x WHERE x.src_id = m.src_id AND x.dst_id = r.dst_id)
+"""
+
+
+RECOMMENDATIONS_SQL = _recommend_sql(", ".join(str(u) for u in RECOMMEND_USERS), "")
+
+SCRIPT_RECOMMENDATIONS_SQL = (
+    "SELECT DISTINCT rec_user_id, rec_name FROM ("
+    + _recommend_sql(str(RECOMMEND_FOR), f"AND src_id <> {UNFOLLOWER}")
+    + ")"
+)
+
+NEW_FOLLOWS_SQL = f"""
+WITH {EDGES_SQL}
+SELECT DISTINCT l.src_id, CAST({FOLLOW_TARGET} AS BIGINT) AS dst_id, 'FOLLOWS' AS type
+FROM edges l
+JOIN edges p ON p.type = 'POSTED' AND p.dst_id = l.dst_id AND p.src_id = {FOLLOW_TARGET}
+WHERE l.type = 'LIKES' AND l.src_id <> {FOLLOW_TARGET}
+"""

@@ -108,3 +108,20 @@ def run_write_layer(spark: SparkSession, folder: str) -> DataFrame:
     path = fresh_path(spark, "orders-by-month")
     write_orders_by_month(read_table(spark, folder, "shop_orders"), path)
     return read_layer(spark, path)
+
+
+# ------------------------------------------------------ reference SQL (DuckDB)
+
+ORDER_DATES_SQL = """
+SELECT CAST(d AS DATE) AS full_date
+FROM (
+    SELECT unnest(generate_series(CAST(CAST(min(order_date) AS DATE) AS TIMESTAMP),
+                                  CAST(CAST(max(order_date) AS DATE) AS TIMESTAMP),
+                                  INTERVAL 1 DAY)) AS d
+    FROM shop_orders
+)
+"""
+
+ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS tbl, CAST(count(*) AS BIGINT) AS rows FROM {t}" for t in AUDITED_TABLES
+)

@@ -412,3 +412,115 @@ def read_operational(spark: SparkSession, target: str) -> dict[str, DataFrame]:
 
 def audit(spark: SparkSession, target: str) -> DataFrame:
     return row_counts(read_operational(spark, target), "table_name", "rows")
+
+
+def audit_existing(spark: SparkSession, target: str) -> DataFrame:
+    """Row counts of the operational tables stored so far."""
+    present = {
+        name: spark.read.parquet(f"{target}/{name}")
+        for name in OPERATIONAL_TABLES
+        if is_parquet_table(spark, f"{target}/{name}")
+    }
+    return row_counts(present, "table_name", "rows")
+
+
+# ------------------------------------------------------ reference SQL (DuckDB)
+
+
+def _sql_list(values) -> str:
+    return "(" + ", ".join(f"'{v}'" for v in values) + ")"
+
+
+# The operational tables as DuckDB common table expressions over the raw
+# tables; reports append their SELECT to this.
+OPERATIONAL_TABLES_SQL = f"""
+category AS (
+    SELECT category_name, min(category_description) AS description FROM breeds GROUP BY category_name
+),
+breed AS (
+    SELECT breed_name, category_name, description FROM breeds
+    WHERE breed_name IS NOT NULL AND category_name IN (SELECT category_name FROM category)
+),
+supplier_pairs AS (SELECT DISTINCT supplier_name, supplier_email FROM products),
+shared AS (
+    SELECT p.supplier_name, p.supplier_email FROM supplier_pairs p
+    WHERE EXISTS (SELECT 1 FROM supplier_pairs q
+                  WHERE q.supplier_email = p.supplier_email AND q.supplier_name < p.supplier_name)
+),
+supplier AS (
+    SELECT supplier_name, arg_min(supplier_country, product_code) AS country FROM products
+    WHERE supplier_name IS NOT NULL AND supplier_email IS NOT NULL AND supplier_country IS NOT NULL
+      AND supplier_name NOT IN (SELECT supplier_name FROM shared)
+    GROUP BY supplier_name
+),
+product AS (
+    SELECT product_code, product_name, category_name, supplier_name, unit_price, stock_qty, unit
+    FROM products p
+    WHERE product_code IS NOT NULL AND product_name IS NOT NULL AND category_name IS NOT NULL
+      AND supplier_name IS NOT NULL AND supplier_email IS NOT NULL AND supplier_country IS NOT NULL
+      AND unit_price IS NOT NULL AND stock_qty IS NOT NULL AND unit IS NOT NULL
+      AND unit_price >= 0 AND stock_qty >= 0
+      AND NOT EXISTS (SELECT 1 FROM shared s WHERE s.supplier_name = p.supplier_name
+                                               AND s.supplier_email = p.supplier_email)
+      AND category_name IN (SELECT category_name FROM category)
+      AND supplier_name IN (SELECT supplier_name FROM supplier)
+    QUALIFY row_number() OVER (PARTITION BY product_code ORDER BY product_name) = 1
+),
+pet_rows AS (
+    SELECT * FROM pets
+    WHERE pet_code IS NOT NULL AND pet_name IS NOT NULL AND breed_name IS NOT NULL
+      AND age_months IS NOT NULL AND gender IS NOT NULL AND price IS NOT NULL AND status IS NOT NULL
+      AND listed_at IS NOT NULL AND tags IS NOT NULL
+      AND gender IN {_sql_list(GENDERS)} AND status IN {_sql_list(PET_STATUSES)}
+      AND price >= 0 AND age_months >= 0 AND length(pet_name) <= {MAX_PET_NAME}
+      AND breed_name IN (SELECT breed_name FROM breed)
+    QUALIFY row_number() OVER (PARTITION BY pet_code ORDER BY listed_at, price) = 1
+),
+pet AS (
+    SELECT pet_code, pet_name, breed_name, age_months, gender, price, status, listed_at FROM pet_rows
+),
+pet_tag AS (
+    SELECT DISTINCT pet_code, tag_name FROM (SELECT pet_code, unnest(tags) AS tag_name FROM pet_rows)
+    WHERE tag_name IS NOT NULL
+),
+customer AS (
+    SELECT email, first_name, last_name, phone, city, country, registered_at FROM (
+        SELECT * FROM shoppers WHERE email IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY email ORDER BY extract_date) = 1
+    )
+    WHERE first_name IS NOT NULL AND last_name IS NOT NULL AND country IS NOT NULL
+      AND registered_at IS NOT NULL AND extract_date IS NOT NULL
+),
+"order" AS (
+    SELECT * FROM shop_orders
+    WHERE order_code IS NOT NULL AND customer_email IS NOT NULL AND order_date IS NOT NULL
+      AND status IS NOT NULL AND payment_method IS NOT NULL AND total_amount IS NOT NULL
+      AND landed_at IS NOT NULL
+      AND status IN {_sql_list(ORDER_STATUSES)} AND payment_method IN {_sql_list(PAYMENT_METHODS)}
+      AND total_amount >= 0 AND customer_email IN (SELECT email FROM customer)
+    QUALIFY row_number() OVER (PARTITION BY order_code ORDER BY landed_at) = 1
+),
+valid_lines AS (
+    SELECT * FROM order_lines
+    WHERE order_code IS NOT NULL AND line_type IS NOT NULL AND item_code IS NOT NULL
+      AND unit_price IS NOT NULL AND unit_price >= 0
+      AND order_code IN (SELECT order_code FROM "order")
+      AND ((line_type = 'pet' AND item_code IN (SELECT pet_code FROM pet))
+        OR (line_type = 'product' AND quantity IS NOT NULL AND quantity > 0
+            AND item_code IN (SELECT product_code FROM product)))
+),
+order_pet AS (
+    SELECT order_code, item_code AS pet_code, unit_price AS sale_price FROM valid_lines
+    WHERE line_type = 'pet'
+    QUALIFY row_number() OVER (PARTITION BY order_code, item_code ORDER BY quantity NULLS FIRST, unit_price) = 1
+),
+order_product AS (
+    SELECT order_code, item_code AS product_code, quantity, unit_price FROM valid_lines
+    WHERE line_type = 'product'
+    QUALIFY row_number() OVER (PARTITION BY order_code, item_code ORDER BY quantity, unit_price) = 1
+)
+"""
+
+LOADED_ROW_COUNTS_SQL = "WITH " + OPERATIONAL_TABLES_SQL + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM \"{t}\"" for t in OPERATIONAL_TABLES
+)

@@ -220,3 +220,119 @@ def run_check_domain(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_check_types(spark: SparkSession, folder: str) -> DataFrame:
     return type_violations(_tables(spark, folder))
+
+
+# ------------------------------------------------------ reference SQL (DuckDB)
+
+def _union_all(parts: list[str]) -> str:
+    return "\nUNION ALL\n".join(parts)
+
+
+_LINE_KEY_SQL = "order_code || '/' || item_code"
+
+NOT_NULL_VIOLATIONS_SQL = _union_all(
+    [
+        f"SELECT '{t}' AS table_name, CAST({k} AS VARCHAR) AS row_key, '{c}' AS column_name FROM {t} WHERE {c} IS NULL{extra}"
+        for t, k, cols, extra in [
+            ("products", "product_code", ["product_name", "category_name", "supplier_name", "supplier_email",
+                                          "supplier_country", "unit_price", "stock_qty", "unit"], ""),
+            ("pets", "pet_code", ["pet_name", "breed_name", "age_months", "gender", "price", "status", "listed_at"], ""),
+            ("shop_orders", "order_code", ["customer_email", "order_date", "status", "payment_method", "total_amount"], ""),
+            ("order_lines", _LINE_KEY_SQL, ["line_type", "item_code", "unit_price"], ""),
+        ]
+        for c in cols
+    ]
+    + [
+        f"SELECT 'order_lines', {_LINE_KEY_SQL}, 'quantity' FROM order_lines "
+        "WHERE quantity IS NULL AND line_type = 'product'"
+    ]
+)
+
+UNIQUE_VIOLATIONS_SQL = _union_all(
+    [
+        f"SELECT '{t}' AS table_name, CAST({k} AS VARCHAR) AS key_value, CAST(count(*) AS BIGINT) AS copies "
+        f"FROM {src} WHERE {nn} GROUP BY 2 HAVING count(*) > 1"
+        for t, k, src, nn in [
+            ("products", "product_code", "products", "product_code IS NOT NULL"),
+            ("pets", "pet_code", "pets", "pet_code IS NOT NULL"),
+            ("shop_orders", "order_code", "shop_orders", "order_code IS NOT NULL"),
+            ("order_lines", _LINE_KEY_SQL, "order_lines", "order_code IS NOT NULL AND item_code IS NOT NULL"),
+            ("suppliers", "supplier_email", "(SELECT DISTINCT supplier_name, supplier_email FROM products)",
+             "supplier_email IS NOT NULL"),
+        ]
+    ]
+)
+
+REFERENCE_VIOLATIONS_SQL = _union_all(
+    [
+        f"SELECT '{name}' AS child, {ref} AS value, CAST(count(*) AS BIGINT) AS rows FROM {child} "
+        f"WHERE {ref} IS NOT NULL{extra} AND {ref} NOT IN (SELECT {pk} FROM {parent} WHERE {pk} IS NOT NULL) GROUP BY 2"
+        for name, child, ref, parent, pk, extra in [
+            ("pets.breed_name", "pets", "breed_name", "breeds", "breed_name", ""),
+            ("products.category_name", "products", "category_name", "breeds", "category_name", ""),
+            ("shop_orders.customer_email", "shop_orders", "customer_email", "shoppers", "email", ""),
+            ("order_lines.order_code", "order_lines", "order_code", "shop_orders", "order_code", ""),
+            ("order_lines.pet", "order_lines", "item_code", "pets", "pet_code", " AND line_type = 'pet'"),
+            ("order_lines.product", "order_lines", "item_code", "products", "product_code", " AND line_type = 'product'"),
+        ]
+    ]
+)
+
+RANGE_VIOLATIONS_SQL = _union_all(
+    [
+        f"SELECT '{t}' AS table_name, CAST({k} AS VARCHAR) AS row_key, '{c}' AS column_name, "
+        f"CAST({c} AS DECIMAL(12,2)) AS value FROM {t} WHERE {cond}"
+        for t, k, c, cond in [
+            ("products", "product_code", "unit_price", "unit_price < 0"),
+            ("products", "product_code", "stock_qty", "stock_qty < 0"),
+            ("pets", "pet_code", "price", "price < 0"),
+            ("pets", "pet_code", "age_months", "age_months < 0"),
+            ("shop_orders", "order_code", "total_amount", "total_amount < 0"),
+            ("order_lines", _LINE_KEY_SQL, "unit_price", "unit_price < 0"),
+            ("order_lines", _LINE_KEY_SQL, "quantity", "line_type = 'product' AND quantity <= 0"),
+        ]
+    ]
+)
+
+
+def _in_list(values) -> str:
+    return "(" + ", ".join(f"'{v}'" for v in values) + ")"
+
+
+DOMAIN_VIOLATIONS_SQL = _union_all(
+    [
+        f"SELECT '{t}' AS table_name, CAST({k} AS VARCHAR) AS row_key, '{c}' AS column_name, "
+        f"CAST({c} AS VARCHAR) AS value FROM {t} WHERE {c} NOT IN {_in_list(vals)}"
+        for t, k, c, vals in [
+            ("pets", "pet_code", "gender", GENDERS),
+            ("pets", "pet_code", "status", PET_STATUSES),
+            ("shop_orders", "order_code", "status", ORDER_STATUSES),
+            ("shop_orders", "order_code", "payment_method", PAYMENT_METHODS),
+        ]
+    ]
+)
+
+_CLOCK_SQL = "([01]?[0-9]|2[0-3]):[0-5][0-9]"
+TYPE_VIOLATIONS_SQL = _union_all(
+    [
+        f"SELECT '{t}' AS table_name, CAST({k} AS VARCHAR) AS row_key, '{c}' AS column_name, "
+        f"CAST({c} AS VARCHAR) AS value FROM {t} WHERE {c} IS NOT NULL AND {cond}"
+        for t, k, c, cond in [
+            ("pets", "pet_code", "pet_code", "length(pet_code) > 50"),
+            ("pets", "pet_code", "pet_name", "length(pet_name) > 100"),
+            ("pets", "pet_code", "breed_name", "length(breed_name) > 100"),
+            ("shoppers", "email", "email", "length(email) > 255"),
+            ("shoppers", "email", "first_name", "length(first_name) > 100"),
+            ("shoppers", "email", "last_name", "length(last_name) > 100"),
+            ("shoppers", "email", "city", "length(city) > 100"),
+            ("shoppers", "email", "country", "length(country) > 100"),
+            ("shop_orders", "order_code", "order_code", "length(order_code) > 50"),
+            ("shop_orders", "order_code", "status", "length(status) > 30"),
+            ("shop_orders", "order_code", "payment_method", "length(payment_method) > 30"),
+            ("gym_checkins", "v_id", "time_in", f"NOT regexp_full_match(time_in, '{_CLOCK_SQL}')"),
+            ("gym_checkins", "v_id", "time_out", f"NOT regexp_full_match(time_out, '{_CLOCK_SQL}')"),
+            ("net_activity", "activity_id", "dt",
+             "(NOT regexp_full_match(dt, '[0-9]{2}/[0-9]{2}/[0-9]{4}') OR try_strptime(dt, '%m/%d/%Y') IS NULL)"),
+        ]
+    ]
+)

@@ -445,3 +445,92 @@ def run_visit_staging_purge(spark: SparkSession, folder: str) -> DataFrame:
     staging = flag_incomplete(flag_invalid(_one_batch_staging(spark, folder), members))
     fact = load_facts(spark.createDataFrame([], FACT_SCHEMA), measure(consolidate(staging), members))
     return purge(staging, fact, members).select("v_id", "require_manual_processing")
+
+
+# ------------------------------------------------------ reference SQL (DuckDB)
+
+_CLOCK_SQL = "([01]?[0-9]|2[0-3]):[0-5][0-9]"
+_WHOLE_SQL = "(" + ", ".join(f"'{g}'" for g in WHOLE_VISIT_GYMS) + ")"
+_HALF_SQL = "(" + ", ".join(f"'{g}'" for g in HALF_VISIT_GYMS) + ")"
+
+
+def _secs_sql(c: str) -> str:
+    return f"(CAST(split_part({c}, ':', 1) AS INTEGER) * 3600 + CAST(split_part({c}, ':', 2) AS INTEGER) * 60)"
+
+
+_ONE_BATCH_SQL = f"""
+staged AS (
+    SELECT *, {_secs_sql('time_in')} AS t_in, {_secs_sql('time_out')} AS t_out
+    FROM gym_checkins
+    WHERE visit_date IS NOT NULL
+      AND (time_in IS NULL OR regexp_full_match(time_in, '{_CLOCK_SQL}'))
+      AND (time_out IS NULL OR regexp_full_match(time_out, '{_CLOCK_SQL}'))
+      AND NOT (coalesce(gym_code IN {_WHOLE_SQL}, false) AND time_in IS NULL)
+),
+invalid AS (
+    SELECT s.*, CASE WHEN m.member_id IS NOT NULL AND (
+            (s.gym_code IN {_WHOLE_SQL} AND s.visitor_name IS NOT NULL
+             AND s.visitor_name <> m.last_name || ' ' || m.first_name)
+         OR (s.gym_code IN {_HALF_SQL} AND s.visitor_name IS NOT NULL
+             AND s.visitor_name <> m.first_name || ' ' || m.last_name)
+         OR (s.t_in IS NOT NULL AND s.t_out IS NOT NULL AND s.t_out < s.t_in))
+        THEN 1 ELSE s.require_manual_processing END AS flag_after_invalid
+    FROM staged s LEFT JOIN gym_members m ON m.personal_code = s.personal_code
+),
+flagged AS (
+    SELECT *, CASE WHEN gym_code IN {_WHOLE_SQL} AND time_out IS NULL THEN 1
+                   ELSE flag_after_invalid END AS flag
+    FROM invalid
+),
+consolidated AS (
+    SELECT visit_date, gym_code, personal_code, t_in AS time_in, t_out AS time_out
+    FROM flagged WHERE flag = 0 AND gym_code IN {_WHOLE_SQL}
+    UNION ALL
+    SELECT visit_date, gym_code, personal_code, max(t_in), max(t_out)
+    FROM flagged WHERE flag = 0 AND gym_code IN {_HALF_SQL}
+    GROUP BY visit_date, gym_code, personal_code
+    HAVING max(t_in) IS NOT NULL AND max(t_out) IS NOT NULL
+),
+measured AS (
+    SELECT c.gym_code, m.member_id, c.visit_date,
+           CAST(round((c.time_out - c.time_in) / 60.0) AS INTEGER) AS visit_duration,
+           CASE WHEN c.time_in <= {MORNING_UNTIL} THEN 'Morning'
+                WHEN c.time_in <= {DAY_UNTIL} THEN 'Day' ELSE 'Evening' END AS day_part
+    FROM consolidated c JOIN gym_members m ON m.personal_code = c.personal_code
+    WHERE c.gym_code IN {_WHOLE_SQL} OR c.gym_code IN {_HALF_SQL}
+)
+"""
+
+OBSERVED_DATES_SQL = f"""
+WITH {_ONE_BATCH_SQL}
+SELECT DISTINCT visit_date AS date_key,
+       CAST(day(visit_date) AS INTEGER) AS day_number_of_month,
+       CAST(month(visit_date) AS INTEGER) AS month_number_of_year,
+       CAST(year(visit_date) AS INTEGER) AS year_number,
+       rpad(dayname(visit_date), 9, ' ') AS day_name,
+       rpad(monthname(visit_date), 9, ' ') AS month_name
+FROM staged
+"""
+
+FLAG_INVALID_SQL = f"WITH {_ONE_BATCH_SQL} SELECT v_id, flag_after_invalid AS require_manual_processing FROM invalid"
+
+FLAG_INCOMPLETE_SQL = f"""
+WITH {_ONE_BATCH_SQL}
+SELECT v_id, CASE WHEN gym_code IN {_WHOLE_SQL} AND time_out IS NULL THEN 1
+                  ELSE require_manual_processing END AS require_manual_processing
+FROM staged
+"""
+
+CONSOLIDATE_SQL = f"WITH {_ONE_BATCH_SQL} SELECT * FROM consolidated"
+
+MEASURE_SQL = f"WITH {_ONE_BATCH_SQL} SELECT * FROM measured"
+
+PURGE_SQL = f"""
+WITH {_ONE_BATCH_SQL}
+SELECT f.v_id, f.flag AS require_manual_processing
+FROM flagged f LEFT JOIN gym_members m ON m.personal_code = f.personal_code
+WHERE NOT (f.flag = 0 AND m.member_id IS NOT NULL AND EXISTS (
+    SELECT 1 FROM measured x
+    WHERE x.gym_code = f.gym_code AND x.member_id = m.member_id AND x.visit_date = f.visit_date))
+   OR f.flag IS NULL
+"""
