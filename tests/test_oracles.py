@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from wareloom.plans import bookings, photos, reports, retail_jobs, retail_load, shop_checks, visits
+from wareloom.plans import bookings, photos, reports, retail_jobs, retail_load, shop_checks, visits, warehouse
 
 TABLES = (
     "breeds", "products", "pets", "shoppers", "shop_orders", "order_lines", "gym_members",
@@ -50,9 +50,16 @@ CASES = {
 CASES.update(
     {
         name: (getattr(reports, "run_" + name), getattr(reports, const))
-        for name, const in getattr(reports, "REPORT_SQL", {}).items()
+        for name, const in reports.REPORT_SQL.items()
     }
 )
+CASES.update(
+    {
+        name: (getattr(retail_jobs, "run_" + name), sql)
+        for name, sql in warehouse.DIMENSION_SQL.items()
+    }
+)
+CASES["warehouse_refresh"] = (retail_jobs.run_warehouse_refresh, warehouse.WAREHOUSE_ROW_COUNTS_SQL)
 
 
 def _norm(v):

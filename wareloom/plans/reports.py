@@ -21,7 +21,7 @@ from pyspark.sql.window import Window
 from wareloom.functions import calendar as cal
 from wareloom.functions.numeric import div_round, money_sum
 from wareloom.plans import layers
-from wareloom.plans.retail_load import read_operational
+from wareloom.plans.retail_load import OPERATIONAL_TABLES_SQL, read_operational
 from wareloom.plans.warehouse import Warehouse
 
 SOLD_STATUSES = ("delivered", "shipped", "processing")
@@ -641,3 +641,312 @@ def run_scd2_as_of_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_warehouse_incremental(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse_incremental(_wh_replayed(spark, folder))
+
+
+# ------------------------------------------------------ reference SQL (DuckDB)
+
+def _round_sql(num: str, den: str, places: int, num_scale: int) -> str:
+    """``num / den`` rounded half away from zero in integer arithmetic;
+    ``num`` has ``num_scale`` decimals, ``den`` is an integer count."""
+    n = f"CAST(({num}) * {10 ** (num_scale + places)} AS HUGEINT)"
+    d = f"CAST(({den}) AS HUGEINT) * {10 ** num_scale}"
+    q = f"(sign({n}) * ((2 * abs({n}) + {d}) // (2 * {d})))"
+    return f"CASE WHEN ({den}) <> 0 THEN CAST(CAST({q} AS DECIMAL(38,0)) * {1 / 10 ** places:.{places}f} AS DECIMAL(38,{places})) END"
+
+
+def _oltp_sql(select: str) -> str:
+    return "WITH " + OPERATIONAL_TABLES_SQL + ",\n" + select
+
+
+_PER_ORDER_SQL = """
+per_order AS (
+    SELECT o.order_code, o.customer_email, o.order_date,
+           p.pet_lines, p.pet_sum, q.product_lines, q.product_sum
+    FROM "order" o
+    LEFT JOIN (SELECT order_code, count(*) AS pet_lines, sum(sale_price) AS pet_sum
+               FROM order_pet GROUP BY order_code) p ON p.order_code = o.order_code
+    LEFT JOIN (SELECT order_code, count(*) AS product_lines, sum(quantity * unit_price) AS product_sum
+               FROM order_product GROUP BY order_code) q ON q.order_code = o.order_code
+    WHERE o.status <> 'cancelled'
+)
+"""
+
+TOP_BREEDS_SQL = _oltp_sql(
+    f"""
+g AS (
+    SELECT b.breed_name, b.category_name, count(*) AS pets_sold, sum(op.sale_price) AS total_revenue
+    FROM order_pet op
+    JOIN "order" o ON o.order_code = op.order_code
+    JOIN pet p ON p.pet_code = op.pet_code
+    JOIN breed b ON b.breed_name = p.breed_name
+    WHERE o.status IN ('delivered', 'shipped', 'processing')
+    GROUP BY b.breed_name, b.category_name
+)
+SELECT breed_name, category_name, CAST(pets_sold AS BIGINT) AS pets_sold,
+       CAST(total_revenue AS DECIMAL(38,2)) AS total_revenue,
+       {_round_sql('total_revenue', 'pets_sold', 2, 2)} AS avg_sale_price
+FROM g ORDER BY total_revenue DESC, breed_name LIMIT 5
+"""
+)
+
+
+def _monthly_sql(paired: bool) -> str:
+    pet = "coalesce(pet_sum, 0)"
+    product = "coalesce(product_sum, 0)"
+    if paired:
+        pet += " * greatest(coalesce(product_lines, 0), 1)"
+        product += " * greatest(coalesce(pet_lines, 0), 1)"
+    return _oltp_sql(
+        _PER_ORDER_SQL
+        + f"""
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month,
+       CAST(count(*) AS BIGINT) AS total_orders,
+       CAST(sum({pet}) AS DECIMAL(38,2)) AS pet_revenue,
+       CAST(sum({product}) AS DECIMAL(38,2)) AS product_revenue,
+       CAST(sum({pet}) + sum({product}) AS DECIMAL(38,2)) AS total_revenue
+FROM per_order GROUP BY 1 ORDER BY 1
+"""
+    )
+
+
+MONTHLY_REVENUE_SQL = _monthly_sql(True)
+MONTHLY_REVENUE_EXACT_SQL = _monthly_sql(False)
+
+MIXED_ORDER_CUSTOMERS_SQL = _oltp_sql(
+    _PER_ORDER_SQL
+    + """
+SELECT c.email, c.first_name || ' ' || c.last_name AS full_name, c.country,
+       CAST(count(*) AS BIGINT) AS total_orders,
+       CAST(sum(pet_sum * product_lines) AS DECIMAL(38,2)) AS pet_spend,
+       CAST(sum(product_sum * pet_lines) AS DECIMAL(38,2)) AS product_spend
+FROM per_order o JOIN customer c ON c.email = o.customer_email
+WHERE pet_lines > 0 AND product_lines > 0
+GROUP BY c.email, c.first_name, c.last_name, c.country
+ORDER BY pet_spend + product_spend DESC, c.email
+"""
+)
+
+PRODUCT_CATEGORIES_SQL = _oltp_sql(
+    """
+SELECT p.category_name,
+       CAST(count(DISTINCT op.order_code) AS BIGINT) AS orders_containing,
+       CAST(sum(op.quantity) AS BIGINT) AS total_units_sold,
+       CAST(sum(op.quantity * op.unit_price) AS DECIMAL(38,2)) AS total_revenue,
+       CAST(count(DISTINCT op.product_code) AS BIGINT) AS distinct_products_sold
+FROM order_product op
+JOIN "order" o ON o.order_code = op.order_code
+JOIN product p ON p.product_code = op.product_code
+WHERE o.status <> 'cancelled'
+GROUP BY p.category_name
+ORDER BY total_revenue DESC, p.category_name
+"""
+)
+
+INVENTORY_STATUS_SQL = _oltp_sql(
+    f"""
+g AS (
+    SELECT b.category_name,
+           count(*) FILTER (WHERE p.status = 'available') AS available,
+           count(*) FILTER (WHERE p.status = 'pending') AS pending,
+           count(*) FILTER (WHERE p.status = 'sold') AS sold,
+           count(*) AS total_listed, sum(p.price) AS price_sum
+    FROM pet p JOIN breed b ON b.breed_name = p.breed_name
+    GROUP BY b.category_name
+)
+SELECT category_name, CAST(available AS BIGINT) AS available, CAST(pending AS BIGINT) AS pending,
+       CAST(sold AS BIGINT) AS sold, CAST(total_listed AS BIGINT) AS total_listed,
+       {_round_sql('price_sum', 'total_listed', 2, 2)} AS avg_listed_price
+FROM g ORDER BY total_listed DESC, category_name
+"""
+)
+
+TAG_PRICES_SQL = _oltp_sql(
+    f"""
+g AS (
+    SELECT t.tag_name, count(DISTINCT t.pet_code) AS pets_with_tag,
+           count(DISTINCT op.order_code) AS times_sold, count(op.sale_price) AS sales,
+           sum(op.sale_price) AS total_revenue
+    FROM pet_tag t JOIN pet p ON p.pet_code = t.pet_code
+    LEFT JOIN order_pet op ON op.pet_code = t.pet_code
+    GROUP BY t.tag_name
+)
+SELECT tag_name, CAST(pets_with_tag AS BIGINT) AS pets_with_tag, CAST(times_sold AS BIGINT) AS times_sold,
+       {_round_sql('total_revenue', 'sales', 2, 2)} AS avg_sale_price,
+       CAST(total_revenue AS DECIMAL(38,2)) AS total_revenue
+FROM g ORDER BY avg_sale_price DESC NULLS LAST, tag_name
+"""
+)
+
+REPORT_SQL = {
+    "top_breeds": "TOP_BREEDS_SQL",
+    "monthly_revenue": "MONTHLY_REVENUE_SQL",
+    "monthly_revenue_exact": "MONTHLY_REVENUE_EXACT_SQL",
+    "mixed_order_customers": "MIXED_ORDER_CUSTOMERS_SQL",
+    "product_categories": "PRODUCT_CATEGORIES_SQL",
+    "inventory_status": "INVENTORY_STATUS_SQL",
+    "tag_prices": "TAG_PRICES_SQL",
+}
+
+
+def _wh_report_sql(select: str) -> str:
+    from wareloom.plans.warehouse import WAREHOUSE_TABLES_SQL
+
+    return "WITH " + WAREHOUSE_TABLES_SQL + ",\n" + select
+
+
+QUARTERLY_CATEGORY_SHARE_SQL = _wh_report_sql(
+    f"""
+g AS (
+    SELECT d.year, d.quarter, c.category_name, count(*) AS pets_sold, sum(f.sale_price) AS total_revenue
+    FROM fact_pet_sales f
+    JOIN dim_date d ON d.date_key = f.date_key
+    JOIN dim_pet p ON p.pet_key = f.pet_key
+    JOIN dim_breed b ON b.breed_key = p.breed_key
+    JOIN dim_category c ON c.category_key = b.category_key
+    GROUP BY d.year, d.quarter, c.category_name
+),
+s AS (SELECT *, sum(total_revenue) OVER (PARTITION BY year, quarter) AS quarter_total FROM g)
+SELECT year, quarter, category_name, CAST(pets_sold AS BIGINT) AS pets_sold,
+       CAST(total_revenue AS DECIMAL(38,2)) AS total_revenue,
+       {_round_sql('total_revenue', 'pets_sold', 2, 2)} AS avg_price,
+       CASE WHEN quarter_total <> 0 THEN
+           CAST(CAST(sign(total_revenue) * ((2 * abs(CAST(total_revenue * 100000 AS HUGEINT))
+                + CAST(quarter_total * 100 AS HUGEINT)) // (2 * CAST(quarter_total * 100 AS HUGEINT)))
+                AS DECIMAL(38,0)) * 0.1 AS DECIMAL(38,1)) END AS pct_of_quarter_revenue
+FROM s ORDER BY year, quarter, total_revenue DESC, category_name
+"""
+)
+
+SUPPLIER_COUNTRY_TREND_SQL = _wh_report_sql(
+    """
+x AS (SELECT 1)
+SELECT d.year, d.month_name, d.month_num, s.country AS supplier_country,
+       CAST(count(DISTINCT f.order_code) AS BIGINT) AS orders,
+       CAST(sum(f.quantity) AS BIGINT) AS units_sold,
+       CAST(sum(f.line_total) AS DECIMAL(38,2)) AS revenue
+FROM fact_product_sales f
+JOIN dim_date d ON d.date_key = f.date_key
+JOIN dim_supplier s ON s.supplier_key = f.supplier_key
+GROUP BY d.year, d.month_num, d.month_name, s.country
+ORDER BY d.year, d.month_num, revenue DESC, supplier_country
+"""
+)
+
+SELL_TIME_BY_BREED_SQL = _wh_report_sql(
+    f"""
+g AS (
+    SELECT c.category_name, b.breed_name, count(*) AS total_sold, sum(f.days_to_sell) AS days,
+           min(f.days_to_sell) AS min_days, max(f.days_to_sell) AS max_days, sum(f.sale_price) AS price
+    FROM fact_pet_sales f
+    JOIN dim_pet p ON p.pet_key = f.pet_key
+    JOIN dim_breed b ON b.breed_key = p.breed_key
+    JOIN dim_category c ON c.category_key = b.category_key
+    WHERE f.days_to_sell IS NOT NULL
+    GROUP BY c.category_name, b.breed_name
+)
+SELECT category_name, breed_name, CAST(total_sold AS BIGINT) AS total_sold,
+       {_round_sql('days', 'total_sold', 1, 0)} AS avg_days_to_sell,
+       min_days, max_days, {_round_sql('price', 'total_sold', 2, 2)} AS avg_sale_price
+FROM g ORDER BY avg_days_to_sell DESC, breed_name
+"""
+)
+
+COUNTRY_PAYMENT_REVENUE_SQL = _wh_report_sql(
+    """
+pet_groups AS (
+    SELECT shipping_country, payment_method, count(DISTINCT order_code) AS orders,
+           sum(sale_price) AS pet_revenue
+    FROM fact_pet_sales GROUP BY shipping_country, payment_method
+),
+product_groups AS (
+    SELECT shipping_country, payment_method, sum(line_total) AS product_revenue
+    FROM fact_product_sales GROUP BY shipping_country, payment_method
+)
+SELECT p.shipping_country, p.payment_method, CAST(p.orders AS BIGINT) AS orders,
+       CAST(p.pet_revenue AS DECIMAL(38,2)) AS pet_revenue,
+       CAST(coalesce(q.product_revenue, 0) AS DECIMAL(38,2)) AS product_revenue,
+       CAST(p.pet_revenue + coalesce(q.product_revenue, 0) AS DECIMAL(38,2)) AS total_revenue
+FROM pet_groups p LEFT JOIN product_groups q
+  ON q.shipping_country = p.shipping_country AND q.payment_method = p.payment_method
+ORDER BY total_revenue DESC, p.shipping_country NULLS FIRST, p.payment_method NULLS FIRST
+"""
+)
+
+COUNTRY_PAYMENT_COMPLETE_SQL = _wh_report_sql(
+    """
+u AS (
+    SELECT order_code, shipping_country, payment_method, sale_price AS pet, NULL AS product FROM fact_pet_sales
+    UNION ALL
+    SELECT order_code, shipping_country, payment_method, NULL, line_total FROM fact_product_sales
+)
+SELECT shipping_country, payment_method, CAST(count(DISTINCT order_code) AS BIGINT) AS orders,
+       CAST(coalesce(sum(pet), 0) AS DECIMAL(38,2)) AS pet_revenue,
+       CAST(coalesce(sum(product), 0) AS DECIMAL(38,2)) AS product_revenue,
+       CAST(coalesce(sum(pet), 0) + coalesce(sum(product), 0) AS DECIMAL(38,2)) AS total_revenue
+FROM u GROUP BY shipping_country, payment_method
+ORDER BY total_revenue DESC, shipping_country NULLS FIRST, payment_method NULLS FIRST
+"""
+)
+
+TAG_INFLUENCE_SQL = _wh_report_sql(
+    f"""
+g AS (
+    SELECT t.tag_name, count(*) AS pets_sold, sum(f.sale_price) AS total_revenue,
+           sum(f.days_to_sell) AS days, count(f.days_to_sell) AS days_n
+    FROM fact_pet_sales f JOIN bridge_pet_tag t ON t.pet_key = f.pet_key
+    GROUP BY t.tag_name
+)
+SELECT tag_name, CAST(pets_sold AS BIGINT) AS pets_sold,
+       {_round_sql('total_revenue', 'pets_sold', 2, 2)} AS avg_sale_price,
+       CAST(total_revenue AS DECIMAL(38,2)) AS total_revenue,
+       {_round_sql('days', 'days_n', 1, 0)} AS avg_days_to_sell
+FROM g ORDER BY avg_sale_price DESC, tag_name
+"""
+)
+
+REVENUE_ROLLUP_SQL = _wh_report_sql(
+    """
+u AS (
+    SELECT d.year, d.quarter, d.month_num, f.sale_price AS pet, NULL AS product
+    FROM fact_pet_sales f JOIN dim_date d ON d.date_key = f.date_key
+    UNION ALL
+    SELECT d.year, d.quarter, d.month_num, NULL, f.line_total
+    FROM fact_product_sales f JOIN dim_date d ON d.date_key = f.date_key
+)
+SELECT CAST(CASE grouping(year, quarter, month_num) WHEN 0 THEN 0 WHEN 1 THEN 1 WHEN 3 THEN 2 ELSE 3 END AS INTEGER) AS level,
+       year, quarter, month_num,
+       CAST(coalesce(sum(pet), 0) AS DECIMAL(38,2)) AS pet_revenue,
+       CAST(coalesce(sum(product), 0) AS DECIMAL(38,2)) AS product_revenue,
+       CAST(coalesce(sum(pet), 0) + coalesce(sum(product), 0) AS DECIMAL(38,2)) AS total_revenue
+FROM u GROUP BY ROLLUP (year, quarter, month_num)
+ORDER BY level, year, quarter, month_num
+"""
+)
+
+PRICE_SELL_TIME_CORR_SQL = _wh_report_sql(
+    """
+g AS (
+    SELECT b.breed_name, count(*) AS n, corr(CAST(f.sale_price AS DOUBLE), CAST(f.days_to_sell AS DOUBLE)) AS r,
+           min(f.sale_price) < max(f.sale_price) AS vx, min(f.days_to_sell) < max(f.days_to_sell) AS vy
+    FROM fact_pet_sales f
+    JOIN dim_pet p ON p.pet_key = f.pet_key
+    JOIN dim_breed b ON b.breed_key = p.breed_key
+    WHERE f.days_to_sell IS NOT NULL
+    GROUP BY b.breed_name
+)
+SELECT breed_name, CAST(n AS BIGINT) AS n, CASE WHEN n >= 2 AND vx AND vy THEN r END AS corr FROM g
+"""
+)
+
+REPORT_SQL.update(
+    {
+        "quarterly_category_share": "QUARTERLY_CATEGORY_SHARE_SQL",
+        "supplier_country_trend": "SUPPLIER_COUNTRY_TREND_SQL",
+        "sell_time_by_breed": "SELL_TIME_BY_BREED_SQL",
+        "country_payment_revenue": "COUNTRY_PAYMENT_REVENUE_SQL",
+        "country_payment_complete": "COUNTRY_PAYMENT_COMPLETE_SQL",
+        "tag_influence": "TAG_INFLUENCE_SQL",
+        "revenue_rollup": "REVENUE_ROLLUP_SQL",
+        "price_sell_time_corr": "PRICE_SELL_TIME_CORR_SQL",
+    }
+)

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from wareloom.functions import calendar as cal
 from wareloom.operators.loading import append_new, assign_keys, max_key, row_counts
 from wareloom.operators.scd import scd2_merge
+from wareloom.plans.retail_load import OPERATIONAL_TABLES_SQL as _OLTP_SQL
 from wareloom.plans.retail_load import read_operational
 from wareloom.session import cut_lineage, is_parquet_table
 
@@ -315,3 +316,128 @@ def refresh(
         ),
     )
     return wh.counts()
+
+
+# ------------------------------------------------------ reference SQL (DuckDB)
+
+def customer_history_sql(name: str, through: str) -> str:
+    """The type 2 customer history over extracts dated up to ``through``."""
+    return f"""
+{name}_snap AS (
+    SELECT * FROM shoppers WHERE extract_date <= DATE '{through}'
+    QUALIFY row_number() OVER (PARTITION BY email, extract_date ORDER BY first_name) = 1
+),
+{name}_lined AS (
+    SELECT *, lag(city) OVER w AS prev_city, lag(country) OVER w AS prev_country,
+           row_number() OVER w AS rn
+    FROM {name}_snap WINDOW w AS (PARTITION BY email ORDER BY extract_date)
+),
+{name}_opened AS (
+    SELECT email, first_name, last_name, city, country, extract_date AS opened_on,
+           CASE WHEN rn = 1 THEN CAST(registered_at AS DATE) ELSE extract_date END AS valid_from
+    FROM {name}_lined
+    WHERE rn = 1 OR city IS DISTINCT FROM prev_city OR country IS DISTINCT FROM prev_country
+),
+{name} AS (
+    SELECT CAST(row_number() OVER (ORDER BY opened_on, email) AS BIGINT) AS customer_key,
+           email, first_name, last_name, city, country, valid_from,
+           CAST(lead(valid_from) OVER (PARTITION BY email ORDER BY opened_on) - 1 AS DATE) AS valid_to,
+           lead(valid_from) OVER (PARTITION BY email ORDER BY opened_on) IS NULL AS is_current
+    FROM {name}_opened
+)
+"""
+
+
+_DATE_KEY_SQL = "CAST(strftime(o.order_date, '%Y%m%d') AS INTEGER)"
+_IN_CALENDAR_SQL = (
+    f"CAST(o.order_date AS DATE) BETWEEN DATE '{CALENDAR_START}' AND DATE '{CALENDAR_END}'"
+)
+
+WAREHOUSE_TABLES_SQL = _OLTP_SQL + f""",
+dim_date AS (
+    SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, CAST(d AS DATE) AS full_date,
+           CAST(day(d) AS SMALLINT) AS day_of_month, rpad(dayname(d), 9, ' ') AS day_name,
+           CAST(weekofyear(d) AS SMALLINT) AS week_of_year, CAST(month(d) AS SMALLINT) AS month_num,
+           rpad(monthname(d), 9, ' ') AS month_name, CAST(quarter(d) AS SMALLINT) AS quarter,
+           CAST(year(d) AS SMALLINT) AS year, isodow(d) >= 6 AS is_weekend
+    FROM (SELECT unnest(generate_series(TIMESTAMP '{CALENDAR_START}', TIMESTAMP '{CALENDAR_END}',
+                                        INTERVAL 1 DAY)) AS d)
+),
+dim_category AS (
+    SELECT CAST(row_number() OVER (ORDER BY category_name) AS BIGINT) AS category_key,
+           category_name, description
+    FROM category
+),
+dim_breed AS (
+    SELECT CAST(row_number() OVER (ORDER BY b.breed_name) AS BIGINT) AS breed_key, b.breed_name,
+           c.category_key
+    FROM breed b JOIN dim_category c ON c.category_name = b.category_name
+),
+dim_supplier AS (
+    SELECT CAST(row_number() OVER (ORDER BY supplier_name) AS BIGINT) AS supplier_key, supplier_name, country
+    FROM supplier
+),
+dim_pet AS (
+    SELECT CAST(row_number() OVER (ORDER BY p.pet_code) AS BIGINT) AS pet_key, p.pet_code, p.pet_name,
+           b.breed_key, p.gender, p.age_months
+    FROM pet p JOIN dim_breed b ON b.breed_name = p.breed_name
+),
+dim_product AS (
+    SELECT CAST(row_number() OVER (ORDER BY p.product_code) AS BIGINT) AS product_key, p.product_code,
+           p.product_name, c.category_key, s.supplier_key, p.unit
+    FROM product p
+    JOIN dim_category c ON c.category_name = p.category_name
+    JOIN dim_supplier s ON s.supplier_name = p.supplier_name
+),
+bridge_pet_tag AS (
+    SELECT DISTINCT d.pet_key, t.tag_name FROM pet_tag t JOIN dim_pet d ON d.pet_code = t.pet_code
+),
+{customer_history_sql("dim_customer", DEFAULT_RUN_DATE)},
+fact_pet_sales AS (
+    SELECT CAST(row_number() OVER (ORDER BY op.order_code, op.pet_code) AS BIGINT) AS pet_sale_key,
+           {_DATE_KEY_SQL} AS date_key, dp.pet_key, dc.customer_key, dp.breed_key, op.order_code,
+           op.sale_price,
+           CAST(datediff('day', CAST(p.listed_at AS DATE), CAST(o.order_date AS DATE)) AS INTEGER) AS days_to_sell,
+           o.payment_method, o.shipping_country, op.pet_code
+    FROM order_pet op
+    JOIN "order" o ON o.order_code = op.order_code
+    JOIN dim_pet dp ON dp.pet_code = op.pet_code
+    JOIN pet p ON p.pet_code = op.pet_code
+    JOIN dim_customer dc ON dc.email = o.customer_email AND dc.is_current
+    WHERE {_IN_CALENDAR_SQL}
+),
+fact_product_sales AS (
+    SELECT CAST(row_number() OVER (ORDER BY op.order_code, op.product_code) AS BIGINT) AS product_sale_key,
+           {_DATE_KEY_SQL} AS date_key, dp.product_key, dc.customer_key, dp.supplier_key, op.order_code,
+           op.quantity, op.unit_price, CAST(op.quantity * op.unit_price AS DECIMAL(12,2)) AS line_total,
+           o.payment_method, o.shipping_country, op.product_code
+    FROM order_product op
+    JOIN "order" o ON o.order_code = op.order_code
+    JOIN dim_product dp ON dp.product_code = op.product_code
+    JOIN dim_customer dc ON dc.email = o.customer_email AND dc.is_current
+    WHERE {_IN_CALENDAR_SQL}
+)
+"""
+
+
+def _wh_sql(select: str) -> str:
+    return "WITH " + WAREHOUSE_TABLES_SQL + "\n" + select
+
+
+WAREHOUSE_ROW_COUNTS_SQL = _wh_sql(
+    "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM {t}" for t in WAREHOUSE_TABLES
+    )
+)
+
+DIMENSION_SQL = {
+    "dim_category": _wh_sql("SELECT * FROM dim_category"),
+    "dim_breed": _wh_sql("SELECT * FROM dim_breed"),
+    "dim_supplier": _wh_sql("SELECT * FROM dim_supplier"),
+    "dim_pet": _wh_sql("SELECT * FROM dim_pet"),
+    "dim_product": _wh_sql("SELECT * FROM dim_product"),
+    "bridge_pet_tag": _wh_sql("SELECT * FROM bridge_pet_tag"),
+    "dim_customer_scd2": _wh_sql("SELECT * FROM dim_customer"),
+    "fact_pet_sales": _wh_sql("SELECT * EXCLUDE (pet_code) FROM fact_pet_sales"),
+    "fact_product_sales": _wh_sql("SELECT * EXCLUDE (product_code) FROM fact_product_sales"),
+}
