@@ -28,7 +28,7 @@ def test_load_counts_and_rejects(spark, loaded):
     counts = _counts(RL.audit(spark, loaded))
     assert counts == {
         "category": 2, "breed": 3, "supplier": 2, "product": 3, "pet": 3, "pet_tag": 4,
-        "customer": 3, "order": 5, "order_pet": 3, "order_product": 4,
+        "customer": 3, "order": 5, "order_pet": 4, "order_product": 3,
     }
     rej = sorted(tuple(r) for r in spark.read.parquet(loaded + "/_rejects").collect())
     assert ("products", "SKU-3", "shared_email") in rej
@@ -63,7 +63,7 @@ def test_strict_mode_blocks_dirty_tables(spark):
     path = tempfile.mkdtemp(prefix="strict-") + "/oltp"
     with pytest.raises(RL.LoadRejected):
         RL.load(spark, sources(spark), path, strict=True)
-    assert _counts(RL.audit_existing(spark, path)) == {"category": 2, "breed": 3}
+    assert _counts(RL.audit_existing(spark, path)) == {"category": 2, "breed": 3, "customer": 3}
 
 
 @pytest.fixture(scope="module")
@@ -78,7 +78,7 @@ def test_warehouse_counts_and_rerun(spark, loaded, warehouse):
     counts = _counts(warehouse.counts())
     assert counts["dim_date"] == 1461
     assert counts["dim_customer"] == 4
-    assert counts["fact_pet_sales"] == 3 and counts["fact_product_sales"] == 4
+    assert counts["fact_pet_sales"] == 4 and counts["fact_product_sales"] == 3
     keys_before = sorted(tuple(r) for r in warehouse.read("dim_pet").collect())
     W.refresh(spark, loaded, sources(spark)["shoppers"], warehouse.path, run_date="2024-01-01")
     assert _counts(warehouse.counts()) == counts

@@ -22,6 +22,7 @@ running it twice on the same input changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -29,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wareloom.operators.loading import insert_if_absent, keep_first, row_counts
-from wareloom.session import is_parquet_table, read_table
+from wareloom.session import fresh_path, is_parquet_table, read_table, remove_path
 
 SOURCE_TABLES = ("breeds", "products", "pets", "shoppers", "shop_orders", "order_lines")
 OPERATIONAL_TABLES = (
@@ -114,18 +115,33 @@ class RetailLoad:
     rejects: DataFrame
 
 
-def stage(src: dict[str, DataFrame]) -> RetailLoad:
+def _same(*args):
+    return args[-1]
+
+
+def stage(
+    src: dict[str, DataFrame],
+    keep: Callable[[str, DataFrame], DataFrame] = _same,
+    freeze: Callable[[str, DataFrame], DataFrame] = _same,
+) -> RetailLoad:
     """Validate the raw tables and derive the ten operational tables.
 
-    Nothing is written; :func:`load` stores the result.
+    Parents come first.  ``keep(name, rows)`` receives each operational
+    table as soon as it is derived and returns what its children validate
+    their references against (the stored table, in :func:`load`);
+    ``freeze(name, rows)`` receives each raw table annotated with its broken
+    rules and returns a materialized copy, so the validation runs once for
+    both the quarantine and the loaded rows.  With the defaults nothing is
+    written.
     """
     breeds, products, pets = src["breeds"], src["products"], src["pets"]
     shoppers, orders, lines = src["shoppers"], src["shop_orders"], src["order_lines"]
     reject_parts: list[DataFrame] = []
 
     # category and breed come from the breed catalog (never null, unique)
-    category = breeds.groupBy("category_name").agg(
-        F.min("category_description").alias("description")
+    category = keep(
+        "category",
+        breeds.groupBy("category_name").agg(F.min("category_description").alias("description")),
     )
     breed = keep_first(
         breeds.filter(F.col("breed_name").isNotNull() & F.col("category_name").isNotNull())
@@ -134,6 +150,7 @@ def stage(src: dict[str, DataFrame]) -> RetailLoad:
         "breed_name",
         ["breed_name"],
     )
+    breed = keep("breed", breed)
 
     # suppliers: an email already used by a smaller-named supplier is refused
     pairs = products.select("supplier_name", "supplier_email").distinct()
@@ -158,6 +175,7 @@ def stage(src: dict[str, DataFrame]) -> RetailLoad:
             F.min_by("supplier_country", "product_code").alias("country"),
         )
     )
+    supplier = keep("supplier", supplier)
 
     # products
     p = products.join(shared, ["supplier_name", "supplier_email"], "left")
@@ -178,6 +196,7 @@ def stage(src: dict[str, DataFrame]) -> RetailLoad:
             ("reference", (F.col("_no_cat") | (F.col("_no_sup") & F.col("_shared").isNull()))),
         ),
     )
+    p = freeze("products", p)
     reject_parts.append(_reject_rows(p, "products", F.col("product_code")))
     product = keep_first(
         p.filter(F.size("_broken") == 0).select(
@@ -187,6 +206,7 @@ def stage(src: dict[str, DataFrame]) -> RetailLoad:
         "product_code",
         FIRST_BY["product"],
     )
+    product = keep("product", product)
 
     # pets
     t = _missing_parent(pets, "breed_name", breed, "breed_name", "_no_breed")
@@ -206,6 +226,7 @@ def stage(src: dict[str, DataFrame]) -> RetailLoad:
             ("reference", F.col("_no_breed")),
         ),
     )
+    t = freeze("pets", t)
     reject_parts.append(_reject_rows(t, "pets", F.col("pet_code")))
     pet_rows = keep_first(
         t.filter(F.size("_broken") == 0).select(
@@ -215,11 +236,12 @@ def stage(src: dict[str, DataFrame]) -> RetailLoad:
         "pet_code",
         FIRST_BY["pet"],
     )
-    pet = pet_rows.drop("tags")
-    pet_tag = (
+    pet = keep("pet", pet_rows.drop("tags"))
+    pet_tag = keep(
+        "pet_tag",
         pet_rows.select("pet_code", F.explode("tags").alias("tag_name"))
         .filter(F.col("tag_name").isNotNull())
-        .distinct()
+        .distinct(),
     )
 
     # customers: the earliest extract of each email
@@ -240,8 +262,11 @@ def stage(src: dict[str, DataFrame]) -> RetailLoad:
             first_extract.unionByName(s.filter(F.col("email").isNull())), "shoppers", F.col("email")
         )
     )
-    customer = first_extract.filter(F.size("_broken") == 0).select(
-        "email", "first_name", "last_name", "phone", "city", "country", "registered_at"
+    customer = keep(
+        "customer",
+        first_extract.filter(F.size("_broken") == 0).select(
+            "email", "first_name", "last_name", "phone", "city", "country", "registered_at"
+        ),
     )
 
     # orders
@@ -265,6 +290,7 @@ def stage(src: dict[str, DataFrame]) -> RetailLoad:
             ("reference", F.col("_no_cust")),
         ),
     )
+    o = freeze("shop_orders", o)
     reject_parts.append(_reject_rows(o, "shop_orders", F.col("order_code")))
     order = keep_first(
         o.filter(F.size("_broken") == 0).select(
@@ -274,6 +300,7 @@ def stage(src: dict[str, DataFrame]) -> RetailLoad:
         "order_code",
         FIRST_BY["order"],
     )
+    order = keep("order", order)
 
     # order lines, split by kind
     ln = _missing_parent(lines, "order_code", order, "order_code", "_no_order")
@@ -303,6 +330,7 @@ def stage(src: dict[str, DataFrame]) -> RetailLoad:
             ),
         ),
     )
+    ln = freeze("order_lines", ln)
     reject_parts.append(
         _reject_rows(ln, "order_lines", F.concat("order_code", F.lit("/"), "item_code"))
     )
@@ -317,6 +345,7 @@ def stage(src: dict[str, DataFrame]) -> RetailLoad:
         KEYS["order_pet"],
         FIRST_BY["order_pet"],
     ).drop("quantity")
+    order_pet = keep("order_pet", order_pet)
     order_product = keep_first(
         valid_lines.filter(is_product).select(
             "order_code", F.col("item_code").alias("product_code"), "quantity", "unit_price"
@@ -324,6 +353,7 @@ def stage(src: dict[str, DataFrame]) -> RetailLoad:
         KEYS["order_product"],
         FIRST_BY["order_product"],
     )
+    order_product = keep("order_product", order_product)
 
     tables = {
         "category": category,
@@ -374,33 +404,56 @@ def load(
     """Validate ``src`` and store the operational tables below ``target``.
 
     Each table is ``<target>/<name>``; the quarantine is
-    ``<target>/_rejects``.  Stored rows win over re-sent ones, so a rerun
-    appends nothing.  With ``strict`` a table whose source has any rejected
-    row writes nothing and :class:`LoadRejected` is raised after the clean
-    tables are stored.  Returns ``(table_name, rows)`` of the stored tables.
+    ``<target>/_rejects``.  Parents are stored before their children are
+    validated, and children check references against the stored parents.
+    Stored rows win over re-sent ones, so a rerun appends nothing.  With
+    ``strict`` a table whose source has any rejected row writes nothing and
+    :class:`LoadRejected` is raised once the clean tables are stored.
+    Returns ``(table_name, rows)`` of the stored tables.
     """
-    staged = stage(src)
-    rejects_path = f"{target}/_rejects"
-    staged.rejects.write.mode("overwrite").parquet(rejects_path)
-    rejects = spark.read.parquet(rejects_path)
-    bad_sources = set()
-    if strict:
-        bad_sources = {r[0] for r in rejects.select("table_name").distinct().collect()}
-    blocked = [name for name in OPERATIONAL_TABLES if REJECT_SOURCE.get(name) in bad_sources]
-    for name in OPERATIONAL_TABLES:
-        if name in blocked:
-            continue
-        store_new_rows(spark, staged.tables[name], f"{target}/{name}", KEYS[name], FIRST_BY[name])
+    work = fresh_path(spark, "load-work")
+    dirty: set[str] = set()
+    held: list[str] = []
+
+    def freeze(name: str, rows: DataFrame) -> DataFrame:
+        path = f"{work}/{name}"
+        rows.write.mode("overwrite").parquet(path)
+        frozen = spark.read.parquet(path)
+        if strict and frozen.filter(F.size("_broken") > 0).limit(1).count() > 0:
+            dirty.add(name)
+        return frozen
+
+    def keep(name: str, rows: DataFrame) -> DataFrame:
+        path = f"{target}/{name}"
+        if not strict:
+            store_new_rows(spark, rows, path, KEYS[name])
+            return spark.read.parquet(path)
+        # strict: hold the rows until every source's rejects are known
+        copy = f"{work}/held-{name}"
+        rows.write.mode("overwrite").parquet(copy)
+        held.append(name)
+        staged_rows = spark.read.parquet(copy)
+        if is_parquet_table(spark, path):
+            return spark.read.parquet(path).unionByName(staged_rows)
+        return staged_rows
+
+    staged = stage(src, keep=keep, freeze=freeze)
+    staged.rejects.write.mode("overwrite").parquet(f"{target}/_rejects")
+    blocked = [n for n in held if REJECT_SOURCE.get(n) in dirty]
+    for name in held:
+        if name not in blocked:
+            store_new_rows(spark, spark.read.parquet(f"{work}/held-{name}"), f"{target}/{name}", KEYS[name])
+    remove_path(spark, work)
     if blocked:
         raise LoadRejected(f"rejected rows block tables: {', '.join(blocked)}")
     return audit(spark, target)
 
 
-def store_new_rows(spark: SparkSession, rows: DataFrame, path: str, key, order_by) -> None:
-    """Append the rows whose key is not stored yet at ``path``."""
+def store_new_rows(spark: SparkSession, rows: DataFrame, path: str, key) -> None:
+    """Append the rows (already one per key) whose key is not stored yet."""
     if is_parquet_table(spark, path):
         stored = spark.read.parquet(path)
-        fresh = insert_if_absent(stored, rows.select(*stored.columns), key, order_by)
+        fresh = insert_if_absent(stored, rows.select(*stored.columns), key, key)
         fresh.write.mode("append").parquet(path)
     else:
         rows.write.mode("overwrite").parquet(path)

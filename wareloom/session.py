@@ -75,3 +75,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def is_parquet_table(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path) and path_exists(spark, path.rstrip("/") + "/_SUCCESS")
+
+
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job created earlier in the same run."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(conf)
+    if fs.exists(p):
+        fs.delete(p, True)
