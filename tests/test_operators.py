@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -40,7 +41,7 @@ def test_keep_first_and_insert_if_absent(spark):
         "k string, t int, v string",
     )
     new = L.insert_if_absent(stored, incoming, "k", ["t"])
-    assert sorted(tuple(r) for r in new.collect()) == sorted([("B", 2, "early"), (None, 1, "nul")])
+    assert Counter(tuple(r) for r in new.collect()) == Counter([("B", 2, "early"), (None, 1, "nul")])
 
 
 def test_append_new_keeps_batch_repeats(spark):

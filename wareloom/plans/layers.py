@@ -76,3 +76,25 @@ def warehouse_replayed(spark: SparkSession, folder: str) -> str:
             warehouse.refresh(spark, oltp, shoppers, path, **run)
         _BUILT[key] = path
         return path
+
+
+def photo_graph(spark: SparkSession, folder: str) -> str:
+    """Path of the photo graph built from the network tables in ``folder``:
+    ``vertices`` and ``edges``, the edges split into folders by type so a
+    pattern reads only the edge types it follows."""
+    from wareloom.plans import photos
+
+    with _LOCK:
+        key = _memo_key(spark, folder, "photo-graph")
+        path = _BUILT.get(key)
+        if path and is_parquet_table(spark, f"{path}/edges"):
+            return path
+        path = fresh_path(spark, f"photo-graph-{_tag(folder)}")
+        g = photos.build_graph(
+            read_table(spark, folder, "net_users"),
+            read_table(spark, folder, "photos"),
+            read_table(spark, folder, "net_activity"),
+        )
+        photos.store_graph(g, path)
+        _BUILT[key] = path
+        return path

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wareloom.operators import graph as G
-from wareloom.session import fresh_path, read_table
+from wareloom.session import fresh_path
 
 # Parameters of the network's command script.
 COMMENT_EDITOR = 6
@@ -174,24 +174,33 @@ def run_command_script(g: Graph) -> ScriptResult:
 # ---------------------------------------------------------- ready-made jobs
 
 
+def store_graph(g: Graph, path: str) -> None:
+    """Write vertices, and edges split into folders by edge type."""
+    g.vertices.write.mode("overwrite").parquet(path + "/vertices")
+    g.edges.write.mode("overwrite").partitionBy("type").parquet(path + "/edges")
+
+
+def read_graph(spark: SparkSession, path: str) -> Graph:
+    edges = spark.read.parquet(path + "/edges").select(*G.EDGE_COLUMNS)
+    return Graph(spark.read.parquet(path + "/vertices"), edges)
+
+
 def load_graph(spark: SparkSession, folder: str) -> Graph:
-    return build_graph(
-        read_table(spark, folder, "net_users"),
-        read_table(spark, folder, "photos"),
-        read_table(spark, folder, "net_activity"),
-    )
+    """The stored graph of the network tables in ``folder`` (built once)."""
+    from wareloom.plans import layers
+
+    return read_graph(spark, layers.photo_graph(spark, folder))
 
 
 def write_graph(spark: SparkSession, g: Graph, name: str) -> Graph:
-    """Write vertices and edges below a fresh path and read them back."""
+    """Write an edited graph below a fresh path and read it back."""
     path = fresh_path(spark, name)
-    g.vertices.write.mode("overwrite").parquet(path + "/vertices")
-    g.edges.write.mode("overwrite").parquet(path + "/edges")
-    return Graph(spark.read.parquet(path + "/vertices"), spark.read.parquet(path + "/edges"))
+    store_graph(g, path)
+    return read_graph(spark, path)
 
 
 def run_photo_graph_build(spark: SparkSession, folder: str) -> DataFrame:
-    g = write_graph(spark, load_graph(spark, folder), "photo-graph")
+    g = load_graph(spark, folder)
     return g.edges.select("type", "edge_id", "src_id", "dst_id", "dst_label", "text", "dt")
 
 

@@ -950,3 +950,105 @@ REPORT_SQL.update(
         "price_sell_time_corr": "PRICE_SELL_TIME_CORR_SQL",
     }
 )
+
+
+def _replayed_facts_sql() -> str:
+    """Facts of the two replayed refreshes, each with the (email,
+    valid_from) of the customer version it references."""
+    from wareloom.plans.warehouse import CALENDAR_END, CALENDAR_START, customer_history_sql
+
+    first = "2026-01-01"
+    in_calendar = f"CAST(o.order_date AS DATE) BETWEEN DATE '{CALENDAR_START}' AND DATE '{CALENDAR_END}'"
+    return f""",
+{customer_history_sql("first_history", "2025-12-31")},
+lines AS (
+    SELECT 'pet' AS fact, op.order_code, op.pet_code AS item_code, op.sale_price AS amount,
+           o.customer_email, o.landed_at, CAST(o.order_date AS DATE) AS order_day
+    FROM order_pet op
+    JOIN "order" o ON o.order_code = op.order_code
+    JOIN dim_pet dp ON dp.pet_code = op.pet_code
+    WHERE {in_calendar}
+    UNION ALL
+    SELECT 'product', op.order_code, op.product_code, CAST(op.quantity * op.unit_price AS DECIMAL(10,2)),
+           o.customer_email, o.landed_at, CAST(o.order_date AS DATE)
+    FROM order_product op
+    JOIN "order" o ON o.order_code = op.order_code
+    JOIN dim_product dp ON dp.product_code = op.product_code
+    WHERE {in_calendar}
+),
+first_run AS (
+    SELECT l.*, h.valid_from AS customer_valid_from
+    FROM lines l JOIN first_history h ON h.email = l.customer_email AND h.is_current
+    WHERE l.landed_at < TIMESTAMP '{first}'
+),
+second_run AS (
+    SELECT l.*, h.valid_from AS customer_valid_from
+    FROM lines l JOIN dim_customer h ON h.email = l.customer_email AND h.is_current
+    WHERE NOT EXISTS (SELECT 1 FROM first_run f
+                      WHERE f.fact = l.fact AND f.order_code = l.order_code AND f.item_code = l.item_code)
+),
+replayed AS (SELECT * FROM first_run UNION ALL SELECT * FROM second_run)
+"""
+
+
+WAREHOUSE_INCREMENTAL_SQL = _wh_report_sql(
+    "x AS (SELECT 1)" + _replayed_facts_sql() + """
+SELECT fact, order_code, item_code, customer_email, customer_valid_from, CAST(amount AS DECIMAL(10,2)) AS amount
+FROM replayed
+"""
+)
+
+
+def _spenders_sql(by_version: bool) -> str:
+    key = "r.customer_email, r.customer_valid_from" if by_version else "r.customer_email"
+    join = (
+        "JOIN dim_customer c ON c.email = s.customer_email AND c.valid_from = s.customer_valid_from AND c.is_current"
+        if by_version
+        else "JOIN dim_customer c ON c.email = s.customer_email AND c.is_current"
+    )
+    cols = "customer_email, customer_valid_from" if by_version else "customer_email"
+    return _wh_report_sql(
+        "x AS (SELECT 1)" + _replayed_facts_sql() + f""",
+spend AS (
+    SELECT {key.replace('r.', '')},
+           coalesce(sum(amount) FILTER (WHERE fact = 'pet'), 0) AS pet_revenue,
+           coalesce(sum(amount) FILTER (WHERE fact = 'product'), 0) AS product_revenue,
+           count(*) FILTER (WHERE fact = 'pet') AS pets_bought,
+           count(*) FILTER (WHERE fact = 'product') AS product_line_items
+    FROM replayed r GROUP BY {cols}
+)
+SELECT c.email, c.first_name || ' ' || c.last_name AS full_name, c.country,
+       CAST(s.pet_revenue AS DECIMAL(38,2)) AS pet_revenue,
+       CAST(s.product_revenue AS DECIMAL(38,2)) AS product_revenue,
+       CAST(s.pet_revenue + s.product_revenue AS DECIMAL(38,2)) AS total_lifetime_spend,
+       CAST(s.pets_bought AS BIGINT) AS pets_bought, CAST(s.product_line_items AS BIGINT) AS product_line_items
+FROM spend s {join}
+ORDER BY total_lifetime_spend DESC, c.email
+LIMIT 10
+"""
+    )
+
+
+TOP_CUSTOMERS_SQL = _spenders_sql(True)
+LIFETIME_SPEND_ALL_VERSIONS_SQL = _spenders_sql(False)
+
+SCD2_AS_OF_JOIN_SQL = _wh_report_sql(
+    "x AS (SELECT 1)" + _replayed_facts_sql() + """
+SELECT r.fact, r.order_code, r.item_code, r.customer_email,
+       a.valid_from AS as_of_valid_from, a.city AS as_of_city, a.country AS as_of_country,
+       l.city AS loaded_city, l.country AS loaded_country
+FROM replayed r
+JOIN dim_customer l ON l.email = r.customer_email AND l.valid_from = r.customer_valid_from
+LEFT JOIN dim_customer a ON a.email = r.customer_email AND a.valid_from <= r.order_day
+                        AND (a.valid_to IS NULL OR r.order_day <= a.valid_to)
+"""
+)
+
+REPORT_SQL.update(
+    {
+        "warehouse_incremental": "WAREHOUSE_INCREMENTAL_SQL",
+        "top_customers": "TOP_CUSTOMERS_SQL",
+        "lifetime_spend_all_versions": "LIFETIME_SPEND_ALL_VERSIONS_SQL",
+        "scd2_as_of_join": "SCD2_AS_OF_JOIN_SQL",
+    }
+)
