@@ -46,6 +46,7 @@ CASES = {
     "visit_measures": (visits.run_visit_measures, visits.MEASURE_SQL),
     "visit_staging_purge": (visits.run_visit_staging_purge, visits.PURGE_SQL),
     "retail_source_load": (retail_jobs.run_retail_source_load, retail_load.LOADED_ROW_COUNTS_SQL),
+    "retail_load_rejects": (retail_jobs.run_retail_load_rejects, retail_load.REJECTED_ROWS_SQL),
 }
 CASES.update(
     {

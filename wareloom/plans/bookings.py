@@ -54,14 +54,15 @@ def nest_bookings(
 ) -> DataFrame:
     """One document per booking from relational tables.
 
-    ``hotel(hotel_id, hotel_name)``, ``room(room_id, hotel_id, size,
-    capacity)``, ``facility(facility_id, name)``,
+    ``hotel(hotel_id, hotel_name)``, ``room(room_id, size, capacity)``,
+    ``facility(facility_id, name)``,
     ``room_facility(room_facility_id, room_id, facility_id)``,
-    ``guest(guest_id, name, birthday)``, ``booking(booking_id, room_id,
-    guest_id, start_date, end_date, notes)``,
+    ``guest(guest_id, name, birthday)``, ``booking(booking_id, hotel_id,
+    room_id, guest_id, start_date, end_date, notes)``,
     ``booking_guest(booking_guest_id, booking_id, guest_id)``.
-    Facilities and additional guests follow their link ids; a booking with
-    no additional guests gets ``[]`` and NULL notes stay NULL.
+    The hotel is the booking's own (a room's hotel may be unknown on some
+    bookings).  Facilities and additional guests follow their link ids; a
+    booking with no additional guests gets ``[]`` and NULL notes stay NULL.
     """
     facilities = D.nest_children(
         room_facility.join(facility, "facility_id"), "room_id", "room_facility_id", F.col("name"), "facilities"
@@ -75,10 +76,8 @@ def nest_bookings(
     )
     rooms = (
         room.join(facilities, "room_id", "left")
-        .join(hotel, "hotel_id", "left")
         .select(
             "room_id",
-            "hotel_name",
             F.struct(
                 F.col("room_id"),
                 F.col("size"),
@@ -92,7 +91,8 @@ def nest_bookings(
     )
     empty_guests = F.array().cast("array<struct<name:string,birthday:date>>")
     return (
-        booking.join(rooms, "room_id", "left")
+        booking.join(hotel, "hotel_id", "left")
+        .join(rooms, "room_id", "left")
         .join(primary, "guest_id", "left")
         .join(guests, "booking_id", "left")
         .select(

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wareloom.operators.loading import insert_if_absent, keep_first, row_counts
-from wareloom.session import fresh_path, is_parquet_table, read_table, remove_path
+from wareloom.session import fresh_path, is_parquet_table, read_table, remove_path, run_concurrently
 
 SOURCE_TABLES = ("breeds", "products", "pets", "shoppers", "shop_orders", "order_lines")
 OPERATIONAL_TABLES = (
@@ -143,164 +143,178 @@ def stage(
         "category",
         breeds.groupBy("category_name").agg(F.min("category_description").alias("description")),
     )
-    breed = keep_first(
-        breeds.filter(F.col("breed_name").isNotNull() & F.col("category_name").isNotNull())
-        .join(category.select("category_name"), "category_name", "left_semi")
-        .select("breed_name", "category_name", "description"),
-        "breed_name",
-        ["breed_name"],
-    )
-    breed = keep("breed", breed)
-
-    # suppliers: an email already used by a smaller-named supplier is refused
-    pairs = products.select("supplier_name", "supplier_email").distinct()
-    first_user = pairs.groupBy("supplier_email").agg(F.min("supplier_name").alias("_owner"))
-    shared = (
-        pairs.join(first_user, "supplier_email")
-        .filter(F.col("supplier_name") > F.col("_owner"))
-        .select("supplier_name", "supplier_email")
-        .withColumn("_shared", F.lit(True))
-    )
-    refused = shared.select("supplier_name").distinct()
-    supplier = (
-        products.filter(
-            F.col("supplier_name").isNotNull()
-            & F.col("supplier_email").isNotNull()
-            & F.col("supplier_country").isNotNull()
-        )
-        .join(refused, "supplier_name", "left_anti")
-        .groupBy("supplier_name")
-        .agg(
-            F.min_by("supplier_email", "product_code").alias("contact_email"),
-            F.min_by("supplier_country", "product_code").alias("country"),
+    def pets_branch():
+        breed = keep_first(
+            breeds.filter(F.col("breed_name").isNotNull() & F.col("category_name").isNotNull())
+            .join(category.select("category_name"), "category_name", "left_semi")
+            .select("breed_name", "category_name", "description"),
+            "breed_name",
+            ["breed_name"],
         )
-    )
-    supplier = keep("supplier", supplier)
-
-    # products
-    p = products.join(shared, ["supplier_name", "supplier_email"], "left")
-    p = _missing_parent(p, "category_name", category, "category_name", "_no_cat")
-    p = _missing_parent(p, "supplier_name", supplier, "supplier_name", "_no_sup")
-    p = p.withColumn(
-        "_broken",
-        _rules(
-            (
-                "not_null",
-                _any_null(
-                    "product_code", "product_name", "category_name", "supplier_name",
-                    "supplier_email", "supplier_country", "unit_price", "stock_qty", "unit",
+        breed = keep("breed", breed)
+
+        # pets
+        t = _missing_parent(pets, "breed_name", breed, "breed_name", "_no_breed")
+        t = t.withColumn(
+            "_broken",
+            _rules(
+                (
+                    "not_null",
+                    _any_null(
+                        "pet_code", "pet_name", "breed_name", "age_months", "gender",
+                        "price", "status", "listed_at", "tags",
+                    ),
                 ),
+                ("domain", ~F.col("gender").isin(*GENDERS) | ~F.col("status").isin(*PET_STATUSES)),
+                ("range", _negative("price", "age_months")),
+                ("length", F.char_length("pet_name") > MAX_PET_NAME),
+                ("reference", F.col("_no_breed")),
             ),
-            ("range", _negative("unit_price", "stock_qty")),
-            ("shared_email", F.col("_shared").isNotNull()),
-            ("reference", (F.col("_no_cat") | (F.col("_no_sup") & F.col("_shared").isNull()))),
-        ),
-    )
-    p = freeze("products", p)
-    reject_parts.append(_reject_rows(p, "products", F.col("product_code")))
-    product = keep_first(
-        p.filter(F.size("_broken") == 0).select(
-            "product_code", "product_name", "category_name", "supplier_name",
-            "unit_price", "stock_qty", "unit",
-        ),
-        "product_code",
-        FIRST_BY["product"],
-    )
-    product = keep("product", product)
+        )
+        t = freeze("pets", t)
+        reject_parts.append(_reject_rows(t, "pets", F.col("pet_code")))
+        pet_rows = keep_first(
+            t.filter(F.size("_broken") == 0).select(
+                "pet_code", "pet_name", "breed_name", "age_months", "gender",
+                "price", "status", "listed_at", "tags",
+            ),
+            "pet_code",
+            FIRST_BY["pet"],
+        )
+        pet = keep("pet", pet_rows.drop("tags"))
+        pet_tag = keep(
+            "pet_tag",
+            pet_rows.select("pet_code", F.explode("tags").alias("tag_name"))
+            .filter(F.col("tag_name").isNotNull())
+            .distinct(),
+        )
 
-    # pets
-    t = _missing_parent(pets, "breed_name", breed, "breed_name", "_no_breed")
-    t = t.withColumn(
-        "_broken",
-        _rules(
-            (
-                "not_null",
-                _any_null(
-                    "pet_code", "pet_name", "breed_name", "age_months", "gender",
-                    "price", "status", "listed_at", "tags",
+        return breed, pet, pet_tag
+
+    def products_branch():
+        # suppliers: an email already used by a smaller-named supplier is refused
+        pairs = products.select("supplier_name", "supplier_email").distinct()
+        first_user = pairs.groupBy("supplier_email").agg(F.min("supplier_name").alias("_owner"))
+        shared = (
+            pairs.join(first_user, "supplier_email")
+            .filter(F.col("supplier_name") > F.col("_owner"))
+            .select("supplier_name", "supplier_email")
+            .withColumn("_shared", F.lit(True))
+        )
+        refused = shared.select("supplier_name").distinct()
+        supplier = (
+            products.filter(
+                F.col("supplier_name").isNotNull()
+                & F.col("supplier_email").isNotNull()
+                & F.col("supplier_country").isNotNull()
+            )
+            .join(refused, "supplier_name", "left_anti")
+            .groupBy("supplier_name")
+            .agg(
+                F.min_by("supplier_email", "product_code").alias("contact_email"),
+                F.min_by("supplier_country", "product_code").alias("country"),
+            )
+        )
+        supplier = keep("supplier", supplier)
+
+        # products
+        p = products.join(shared, ["supplier_name", "supplier_email"], "left")
+        p = _missing_parent(p, "category_name", category, "category_name", "_no_cat")
+        p = _missing_parent(p, "supplier_name", supplier, "supplier_name", "_no_sup")
+        p = p.withColumn(
+            "_broken",
+            _rules(
+                (
+                    "not_null",
+                    _any_null(
+                        "product_code", "product_name", "category_name", "supplier_name",
+                        "supplier_email", "supplier_country", "unit_price", "stock_qty", "unit",
+                    ),
                 ),
+                ("range", _negative("unit_price", "stock_qty")),
+                ("shared_email", F.col("_shared").isNotNull()),
+                ("reference", (F.col("_no_cat") | (F.col("_no_sup") & F.col("_shared").isNull()))),
             ),
-            ("domain", ~F.col("gender").isin(*GENDERS) | ~F.col("status").isin(*PET_STATUSES)),
-            ("range", _negative("price", "age_months")),
-            ("length", F.char_length("pet_name") > MAX_PET_NAME),
-            ("reference", F.col("_no_breed")),
-        ),
-    )
-    t = freeze("pets", t)
-    reject_parts.append(_reject_rows(t, "pets", F.col("pet_code")))
-    pet_rows = keep_first(
-        t.filter(F.size("_broken") == 0).select(
-            "pet_code", "pet_name", "breed_name", "age_months", "gender",
-            "price", "status", "listed_at", "tags",
-        ),
-        "pet_code",
-        FIRST_BY["pet"],
-    )
-    pet = keep("pet", pet_rows.drop("tags"))
-    pet_tag = keep(
-        "pet_tag",
-        pet_rows.select("pet_code", F.explode("tags").alias("tag_name"))
-        .filter(F.col("tag_name").isNotNull())
-        .distinct(),
-    )
-
-    # customers: the earliest extract of each email
-    s = shoppers.withColumn(
-        "_broken",
-        _rules(
-            (
-                "not_null",
-                _any_null(
-                    "email", "first_name", "last_name", "country", "registered_at", "extract_date"
+        )
+        p = freeze("products", p)
+        reject_parts.append(_reject_rows(p, "products", F.col("product_code")))
+        product = keep_first(
+            p.filter(F.size("_broken") == 0).select(
+                "product_code", "product_name", "category_name", "supplier_name",
+                "unit_price", "stock_qty", "unit",
+            ),
+            "product_code",
+            FIRST_BY["product"],
+        )
+        product = keep("product", product)
+
+        return supplier, product
+
+    def orders_branch():
+        # customers: the earliest extract of each email
+        s = shoppers.withColumn(
+            "_broken",
+            _rules(
+                (
+                    "not_null",
+                    _any_null(
+                        "email", "first_name", "last_name", "country", "registered_at", "extract_date"
+                    ),
                 ),
             ),
-        ),
-    )
-    first_extract = keep_first(s, "email", ["extract_date"])
-    reject_parts.append(
-        _reject_rows(
-            first_extract.unionByName(s.filter(F.col("email").isNull())), "shoppers", F.col("email")
         )
-    )
-    customer = keep(
-        "customer",
-        first_extract.filter(F.size("_broken") == 0).select(
-            "email", "first_name", "last_name", "phone", "city", "country", "registered_at"
-        ),
-    )
+        first_extract = keep_first(s.filter(F.col("email").isNotNull()), "email", ["extract_date"])
+        reject_parts.append(
+            _reject_rows(
+                first_extract.unionByName(s.filter(F.col("email").isNull())), "shoppers", F.col("email")
+            )
+        )
+        customer = keep(
+            "customer",
+            first_extract.filter(F.size("_broken") == 0).select(
+                "email", "first_name", "last_name", "phone", "city", "country", "registered_at"
+            ),
+        )
 
-    # orders
-    o = _missing_parent(orders, "customer_email", customer, "email", "_no_cust")
-    o = o.withColumn(
-        "_broken",
-        _rules(
-            (
-                "not_null",
-                _any_null(
-                    "order_code", "customer_email", "order_date", "status",
-                    "payment_method", "total_amount", "landed_at",
+        # orders
+        o = _missing_parent(orders, "customer_email", customer, "email", "_no_cust")
+        o = o.withColumn(
+            "_broken",
+            _rules(
+                (
+                    "not_null",
+                    _any_null(
+                        "order_code", "customer_email", "order_date", "status",
+                        "payment_method", "total_amount", "landed_at",
+                    ),
+                ),
+                (
+                    "domain",
+                    ~F.col("status").isin(*ORDER_STATUSES)
+                    | ~F.col("payment_method").isin(*PAYMENT_METHODS),
                 ),
+                ("range", _negative("total_amount")),
+                ("reference", F.col("_no_cust")),
             ),
-            (
-                "domain",
-                ~F.col("status").isin(*ORDER_STATUSES)
-                | ~F.col("payment_method").isin(*PAYMENT_METHODS),
+        )
+        o = freeze("shop_orders", o)
+        reject_parts.append(_reject_rows(o, "shop_orders", F.col("order_code")))
+        order = keep_first(
+            o.filter(F.size("_broken") == 0).select(
+                "order_code", "customer_email", "order_date", "status", "payment_method",
+                "total_amount", "shipping_city", "shipping_country", "landed_at",
             ),
-            ("range", _negative("total_amount")),
-            ("reference", F.col("_no_cust")),
-        ),
-    )
-    o = freeze("shop_orders", o)
-    reject_parts.append(_reject_rows(o, "shop_orders", F.col("order_code")))
-    order = keep_first(
-        o.filter(F.size("_broken") == 0).select(
-            "order_code", "customer_email", "order_date", "status", "payment_method",
-            "total_amount", "shipping_city", "shipping_country", "landed_at",
-        ),
-        "order_code",
-        FIRST_BY["order"],
+            "order_code",
+            FIRST_BY["order"],
+        )
+        order = keep("order", order)
+
+        return customer, order
+
+    # the three branches share only the category table: run them side by side
+    (breed, pet, pet_tag), (supplier, product), (customer, order) = run_concurrently(
+        pets_branch, products_branch, orders_branch
     )
-    order = keep("order", order)
 
     # order lines, split by kind
     ln = _missing_parent(lines, "order_code", order, "order_code", "_no_order")
@@ -577,3 +591,113 @@ order_product AS (
 LOADED_ROW_COUNTS_SQL = "WITH " + OPERATIONAL_TABLES_SQL + "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM \"{t}\"" for t in OPERATIONAL_TABLES
 )
+
+
+def _rules_sql(table: str, key: str, rules: list[tuple[str, str]], source: str) -> str:
+    cases = ", ".join(f"CASE WHEN {cond} THEN '{name}' END" for name, cond in rules)
+    return (
+        f"SELECT '{table}' AS table_name, row_key, rule FROM ("
+        f"SELECT CAST({key} AS VARCHAR) AS row_key, "
+        f"unnest(list_distinct(list_filter([{cases}], lambda x: x IS NOT NULL))) AS rule "
+        f"FROM {source})"
+    )
+
+
+_PRODUCT_NULLS = " OR ".join(
+    f"{c} IS NULL"
+    for c in ("product_code", "product_name", "category_name", "supplier_name", "supplier_email",
+              "supplier_country", "unit_price", "stock_qty", "unit")
+)
+_PET_NULLS = " OR ".join(
+    f"{c} IS NULL"
+    for c in ("pet_code", "pet_name", "breed_name", "age_months", "gender", "price", "status", "listed_at", "tags")
+)
+_ORDER_NULLS = " OR ".join(
+    f"{c} IS NULL"
+    for c in ("order_code", "customer_email", "order_date", "status", "payment_method", "total_amount", "landed_at")
+)
+_IS_SHARED = (
+    "EXISTS (SELECT 1 FROM shared s WHERE s.supplier_name = p.supplier_name AND s.supplier_email = p.supplier_email)"
+)
+
+REJECTED_ROWS_SQL = "WITH " + OPERATIONAL_TABLES_SQL + "\n" + "\nUNION ALL\n".join(
+    [
+        _rules_sql(
+            "products",
+            "product_code",
+            [
+                ("not_null", _PRODUCT_NULLS),
+                ("range", "unit_price < 0 OR stock_qty < 0"),
+                ("shared_email", _IS_SHARED),
+                (
+                    "reference",
+                    "(category_name IS NOT NULL AND category_name NOT IN (SELECT category_name FROM category)) "
+                    "OR (supplier_name IS NOT NULL AND supplier_name NOT IN (SELECT supplier_name FROM supplier) "
+                    f"AND NOT {_IS_SHARED})",
+                ),
+            ],
+            "products p",
+        ),
+        _rules_sql(
+            "pets",
+            "pet_code",
+            [
+                ("not_null", _PET_NULLS),
+                ("domain", f"gender NOT IN {_sql_list(GENDERS)} OR status NOT IN {_sql_list(PET_STATUSES)}"),
+                ("range", "price < 0 OR age_months < 0"),
+                ("length", f"length(pet_name) > {MAX_PET_NAME}"),
+                ("reference", "breed_name IS NOT NULL AND breed_name NOT IN (SELECT breed_name FROM breed)"),
+            ],
+            "pets",
+        ),
+        _rules_sql(
+            "shoppers",
+            "email",
+            [
+                (
+                    "not_null",
+                    "email IS NULL OR first_name IS NULL OR last_name IS NULL OR country IS NULL "
+                    "OR registered_at IS NULL OR extract_date IS NULL",
+                )
+            ],
+            "(SELECT * FROM shoppers WHERE email IS NOT NULL "
+            "QUALIFY row_number() OVER (PARTITION BY email ORDER BY extract_date) = 1 "
+            "UNION ALL SELECT * FROM shoppers WHERE email IS NULL)",
+        ),
+        _rules_sql(
+            "shop_orders",
+            "order_code",
+            [
+                ("not_null", _ORDER_NULLS),
+                (
+                    "domain",
+                    f"status NOT IN {_sql_list(ORDER_STATUSES)} OR payment_method NOT IN {_sql_list(PAYMENT_METHODS)}",
+                ),
+                ("range", "total_amount < 0"),
+                ("reference", "customer_email IS NOT NULL AND customer_email NOT IN (SELECT email FROM customer)"),
+            ],
+            "shop_orders",
+        ),
+        _rules_sql(
+            "order_lines",
+            "order_code || '/' || item_code",
+            [
+                (
+                    "not_null",
+                    "order_code IS NULL OR line_type IS NULL OR item_code IS NULL OR unit_price IS NULL "
+                    "OR (line_type = 'product' AND quantity IS NULL)",
+                ),
+                ("domain", "line_type NOT IN ('pet', 'product')"),
+                ("range", "unit_price < 0 OR (line_type = 'product' AND quantity <= 0)"),
+                (
+                    "reference",
+                    "(order_code IS NOT NULL AND order_code NOT IN (SELECT order_code FROM \"order\")) "
+                    "OR (item_code IS NOT NULL AND NOT coalesce("
+                    "(line_type = 'pet' AND item_code IN (SELECT pet_code FROM pet)) "
+                    "OR (line_type = 'product' AND item_code IN (SELECT product_code FROM product)), false))",
+                ),
+            ],
+            "order_lines",
+        ),
+    ]
+)

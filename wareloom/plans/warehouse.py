@@ -28,7 +28,7 @@ from wareloom.operators.loading import append_new, assign_keys, max_key, row_cou
 from wareloom.operators.scd import scd2_merge
 from wareloom.plans.retail_load import OPERATIONAL_TABLES_SQL as _OLTP_SQL
 from wareloom.plans.retail_load import read_operational
-from wareloom.session import cut_lineage, is_parquet_table
+from wareloom.session import cut_lineage, is_parquet_table, run_concurrently
 
 WAREHOUSE_TABLES = (
     "dim_date",
@@ -159,162 +159,157 @@ def refresh(
     applied extract and on or before ``extracts_through`` (default: the run
     date) are merged into the customer history.  ``orders_landed_before``
     limits the facts to orders that had landed by then, for replaying history.
-    Returns ``(table_name, rows)`` of the ten tables.
+    Steps run in dependency order; steps that do not depend on each other
+    run as concurrent jobs.  Returns ``(table_name, rows)`` of the ten tables.
     """
     wh = Warehouse(spark, target)
     oltp = read_operational(spark, oltp_path)
     through = extracts_through or run_date
 
-    # calendar
-    cal_rows = calendar_rows(spark, CALENDAR_START, CALENDAR_END)
-    wh.append("dim_date", append_new(wh.read("dim_date"), cal_rows, ["date_key"]))
-
-    # insert-only dimensions, parents first
-    _add_keyed(wh, "dim_category", oltp["category"], ["category_name"], "category_key")
-    dim_category = wh.read("dim_category")
-    _add_keyed(
-        wh,
-        "dim_breed",
-        oltp["breed"].join(dim_category, "category_name").select("breed_name", "category_key"),
-        ["breed_name"],
-        "breed_key",
-    )
-    _add_keyed(
-        wh,
-        "dim_supplier",
-        oltp["supplier"].select("supplier_name", "country"),
-        ["supplier_name"],
-        "supplier_key",
-    )
+    def calendar() -> None:
+        rows = calendar_rows(spark, CALENDAR_START, CALENDAR_END)
+        wh.append("dim_date", append_new(wh.read("dim_date"), rows, ["date_key"]))
 
-    # customer history
-    log = wh.read("_refresh_log")
-    applied = log.agg(F.max("extracts_through")).first()[0]
-    window = shoppers.filter(F.col("extract_date") <= F.lit(through).cast("date"))
-    if applied is not None:
-        window = window.filter(F.col("extract_date") > F.lit(applied))
-    snapshots = window.dropDuplicates(["email", "extract_date"])
-    merged = scd2_merge(
-        wh.read("dim_customer"),
-        snapshots,
-        key="email",
-        tracked=["city", "country"],
-        carried=["first_name", "last_name"],
-        snapshot_date="extract_date",
-        first_valid_from="registered_at",
-        surrogate="customer_key",
-    )
-    wh.replace("dim_customer", merged)
-    wh.append(
-        "_refresh_log",
-        spark.createDataFrame(
-            [(dt.date.fromisoformat(run_date), dt.date.fromisoformat(through))],
-            SCHEMAS["_refresh_log"],
-        ),
-    )
+    def categories() -> None:
+        _add_keyed(wh, "dim_category", oltp["category"], ["category_name"], "category_key")
 
-    dim_breed = wh.read("dim_breed")
-    _add_keyed(
-        wh,
-        "dim_pet",
-        oltp["pet"]
-        .join(dim_breed, "breed_name")
-        .select("pet_code", "pet_name", "breed_key", "gender", "age_months"),
-        ["pet_code"],
-        "pet_key",
-    )
-    _add_keyed(
-        wh,
-        "dim_product",
-        oltp["product"]
-        .join(dim_category, "category_name")
-        .join(wh.read("dim_supplier"), "supplier_name")
-        .select("product_code", "product_name", "category_key", "supplier_key", "unit"),
-        ["product_code"],
-        "product_key",
-    )
-    dim_pet = wh.read("dim_pet")
-    pairs = oltp["pet_tag"].join(dim_pet, "pet_code").select("pet_key", "tag_name").distinct()
-    wh.append("bridge_pet_tag", append_new(wh.read("bridge_pet_tag"), pairs, ["pet_key", "tag_name"]))
-
-    # facts
-    orders = oltp["order"]
-    if orders_landed_before is not None:
-        orders = orders.filter(F.col("landed_at") < F.lit(orders_landed_before).cast("timestamp_ntz"))
-    current = wh.read("dim_customer").filter("is_current").select(
-        F.col("email").alias("customer_email"), "customer_key"
-    )
-    # the calendar is bounded by construction (1,461 rows)
-    dates = F.broadcast(wh.read("dim_date").select("date_key"))
-    order_cols = orders.select(
-        "order_code",
-        "customer_email",
-        "order_date",
-        cal.date_key(F.col("order_date")).alias("date_key"),
-        "payment_method",
-        "shipping_country",
-    )
-    pet_sales = (
-        oltp["order_pet"]
-        .join(order_cols, "order_code")
-        .join(dates, "date_key", "left_semi")
-        .join(dim_pet.select("pet_code", "pet_key", "breed_key"), "pet_code")
-        .join(current, "customer_email")
-        .join(oltp["pet"].select("pet_code", "listed_at"), "pet_code")
-        .select(
-            "order_code",
-            "pet_code",
-            "date_key",
-            "pet_key",
-            "customer_key",
-            "breed_key",
-            "sale_price",
-            cal.days_between(F.col("order_date"), F.col("listed_at")).alias("days_to_sell"),
-            "payment_method",
-            "shipping_country",
+    def suppliers() -> None:
+        _add_keyed(
+            wh, "dim_supplier", oltp["supplier"].select("supplier_name", "country"), ["supplier_name"], "supplier_key"
+        )
+
+    def customers() -> None:
+        applied = wh.read("_refresh_log").agg(F.max("extracts_through")).first()[0]
+        window = shoppers.filter(F.col("extract_date") <= F.lit(through).cast("date"))
+        if applied is not None:
+            window = window.filter(F.col("extract_date") > F.lit(applied))
+        merged = scd2_merge(
+            wh.read("dim_customer"),
+            window.dropDuplicates(["email", "extract_date"]),
+            key="email",
+            tracked=["city", "country"],
+            carried=["first_name", "last_name"],
+            snapshot_date="extract_date",
+            first_valid_from="registered_at",
+            surrogate="customer_key",
+        )
+        wh.replace("dim_customer", merged)
+        wh.append(
+            "_refresh_log",
+            spark.createDataFrame(
+                [(dt.date.fromisoformat(run_date), dt.date.fromisoformat(through))], SCHEMAS["_refresh_log"]
+            ),
         )
-    )
-    stored_pet = wh.read("fact_pet_sales")
-    fresh_pet = append_new(stored_pet, pet_sales, ["order_code", "pet_key"])
-    wh.append(
-        "fact_pet_sales",
-        assign_keys(fresh_pet, ["order_code", "pet_code"], "pet_sale_key", max_key(stored_pet, "pet_sale_key")),
-    )
 
-    product_sales = (
-        oltp["order_product"]
-        .join(order_cols, "order_code")
-        .join(dates, "date_key", "left_semi")
-        .join(
-            wh.read("dim_product").select("product_code", "product_key", "supplier_key"),
-            "product_code",
+    def breeds() -> None:
+        rows = oltp["breed"].join(wh.read("dim_category"), "category_name").select("breed_name", "category_key")
+        _add_keyed(wh, "dim_breed", rows, ["breed_name"], "breed_key")
+
+    def products() -> None:
+        rows = (
+            oltp["product"]
+            .join(wh.read("dim_category"), "category_name")
+            .join(wh.read("dim_supplier"), "supplier_name")
+            .select("product_code", "product_name", "category_key", "supplier_key", "unit")
+        )
+        _add_keyed(wh, "dim_product", rows, ["product_code"], "product_key")
+
+    def pets() -> None:
+        rows = (
+            oltp["pet"]
+            .join(wh.read("dim_breed"), "breed_name")
+            .select("pet_code", "pet_name", "breed_key", "gender", "age_months")
         )
-        .join(current, "customer_email")
-        .select(
+        _add_keyed(wh, "dim_pet", rows, ["pet_code"], "pet_key")
+
+    def bridge() -> None:
+        pairs = oltp["pet_tag"].join(wh.read("dim_pet"), "pet_code").select("pet_key", "tag_name").distinct()
+        wh.append("bridge_pet_tag", append_new(wh.read("bridge_pet_tag"), pairs, ["pet_key", "tag_name"]))
+
+    def order_columns() -> DataFrame:
+        orders = oltp["order"]
+        if orders_landed_before is not None:
+            orders = orders.filter(F.col("landed_at") < F.lit(orders_landed_before).cast("timestamp_ntz"))
+        return orders.select(
             "order_code",
-            "product_code",
-            "date_key",
-            "product_key",
-            "customer_key",
-            "supplier_key",
-            "quantity",
-            "unit_price",
-            (F.col("quantity") * F.col("unit_price")).cast("decimal(12,2)").alias("line_total"),
+            "customer_email",
+            "order_date",
+            cal.date_key(F.col("order_date")).alias("date_key"),
             "payment_method",
             "shipping_country",
         )
-    )
-    stored_product = wh.read("fact_product_sales")
-    fresh_product = append_new(stored_product, product_sales, ["order_code", "product_key"])
-    wh.append(
-        "fact_product_sales",
-        assign_keys(
-            fresh_product,
-            ["order_code", "product_code"],
-            "product_sale_key",
-            max_key(stored_product, "product_sale_key"),
-        ),
-    )
+
+    def current_customers() -> DataFrame:
+        return wh.read("dim_customer").filter("is_current").select(
+            F.col("email").alias("customer_email"), "customer_key"
+        )
+
+    def calendar_keys() -> DataFrame:
+        # the calendar is bounded by construction (1,461 rows)
+        return F.broadcast(wh.read("dim_date").select("date_key"))
+
+    def pet_facts() -> None:
+        sales = (
+            oltp["order_pet"]
+            .join(order_columns(), "order_code")
+            .join(calendar_keys(), "date_key", "left_semi")
+            .join(wh.read("dim_pet").select("pet_code", "pet_key", "breed_key"), "pet_code")
+            .join(current_customers(), "customer_email")
+            .join(oltp["pet"].select("pet_code", "listed_at"), "pet_code")
+            .select(
+                "order_code",
+                "pet_code",
+                "date_key",
+                "pet_key",
+                "customer_key",
+                "breed_key",
+                "sale_price",
+                cal.days_between(F.col("order_date"), F.col("listed_at")).alias("days_to_sell"),
+                "payment_method",
+                "shipping_country",
+            )
+        )
+        stored = wh.read("fact_pet_sales")
+        fresh = append_new(stored, sales, ["order_code", "pet_key"])
+        wh.append(
+            "fact_pet_sales",
+            assign_keys(fresh, ["order_code", "pet_code"], "pet_sale_key", max_key(stored, "pet_sale_key")),
+        )
+
+    def product_facts() -> None:
+        sales = (
+            oltp["order_product"]
+            .join(order_columns(), "order_code")
+            .join(calendar_keys(), "date_key", "left_semi")
+            .join(wh.read("dim_product").select("product_code", "product_key", "supplier_key"), "product_code")
+            .join(current_customers(), "customer_email")
+            .select(
+                "order_code",
+                "product_code",
+                "date_key",
+                "product_key",
+                "customer_key",
+                "supplier_key",
+                "quantity",
+                "unit_price",
+                (F.col("quantity") * F.col("unit_price")).cast("decimal(12,2)").alias("line_total"),
+                "payment_method",
+                "shipping_country",
+            )
+        )
+        stored = wh.read("fact_product_sales")
+        fresh = append_new(stored, sales, ["order_code", "product_key"])
+        wh.append(
+            "fact_product_sales",
+            assign_keys(
+                fresh, ["order_code", "product_code"], "product_sale_key", max_key(stored, "product_sale_key")
+            ),
+        )
+
+    run_concurrently(calendar, categories, suppliers, customers)
+    run_concurrently(breeds, products)
+    pets()
+    run_concurrently(bridge, pet_facts, product_facts)
     return wh.counts()
 
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -85,3 +87,16 @@ def remove_path(spark: SparkSession, path: str) -> None:
     fs = p.getFileSystem(conf)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def run_concurrently(*steps: Callable[[], object]) -> list:
+    """Run independent steps from separate threads and return their results.
+
+    Spark schedules the jobs the steps submit side by side, so several small
+    jobs keep the cluster busy together.  The first error is raised.
+    """
+    if len(steps) == 1:
+        return [steps[0]()]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
