@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from wareloom.plans import bookings, photos, reports, retail_jobs, retail_load, shop_checks, visits, warehouse
+from wareloom.plans import bookings, photos, reports, retail_jobs, retail_load, shop_checks, shop_queries, visits, warehouse
 
 TABLES = (
     "breeds", "products", "pets", "shoppers", "shop_orders", "order_lines", "gym_members",
@@ -60,6 +60,7 @@ CASES.update(
         for name, sql in warehouse.DIMENSION_SQL.items()
     }
 )
+CASES.update({name: (getattr(shop_queries, name), sql) for name, sql in shop_queries.BLOCK_SQL.items()})
 CASES["warehouse_refresh"] = (retail_jobs.run_warehouse_refresh, warehouse.WAREHOUSE_ROW_COUNTS_SQL)
 
 

@@ -79,6 +79,10 @@ def _loop(spark, raw, members):
     return state
 
 
+def _left(staging):
+    return sorted(tuple(r) for r in staging.select("v_id", "require_manual_processing").collect())
+
+
 def _facts(df):
     return sorted(
         tuple(r) for r in df.select("gym_code", "member_id", "visit_date", "visit_duration", "day_part").collect()
@@ -92,8 +96,7 @@ def test_one_pass_equals_batch_loop(spark):
     empty = V.empty_state(spark, staged.drop("batch_day"))
     one_pass = V.run_batches(staged, members, empty.fact, empty.staging, empty.dates)
     assert _facts(one_pass.fact) == _facts(looped.fact)
-    left = lambda s: sorted(tuple(r) for r in s.select("v_id", "require_manual_processing").collect())
-    assert left(one_pass.staging) == left(looped.staging)
+    assert _left(one_pass.staging) == _left(looped.staging)
     assert sorted(r[0] for r in one_pass.dates.select("date_key").collect()) == sorted(
         r[0] for r in looped.dates.select("date_key").collect()
     )
@@ -143,3 +146,54 @@ def test_state_resume(spark):
     assert _facts(rest.fact) == _facts(whole.fact)
     ids = [r[0] for r in rest.fact.select("visit_id").collect()]
     assert len(set(ids)) == len(ids)
+
+
+def _random_rows(seed, n=60):
+    """Made-up check-ins: a few members and gyms over four arrival days,
+    with late halves, repeats, wrong names and NULL flags."""
+    import random
+
+    rng = random.Random(seed)
+    days = [D1, D2, D3, dt.date(2024, 3, 4)]
+    gyms = ["TS-001", "TS-002", "SC-001", "SC-002", None]
+    codes = ["P1", "P2", "P3", "P9", None]
+    names = {"P1": ("Lind", "Ava"), "P2": ("Berg", "Noor"), "P3": ("Saar", "Eli")}
+    rows = []
+    for v in range(1, n + 1):
+        gym = rng.choice(gyms)
+        code = rng.choice(codes)
+        visit = rng.choice(days[:3])
+        arrival = visit + dt.timedelta(days=rng.choice([0, 0, 0, 1, 2]))
+        last, first = names.get(code, ("X", "Y"))
+        whole = gym is not None and gym.startswith("TS")
+        name = f"{last} {first}" if whole else f"{first} {last}"
+        if rng.random() < 0.1:
+            name = "Wrong Name"
+        if rng.random() < 0.05:
+            name = None
+        t_in = f"{rng.randint(6, 20)}:{rng.choice(['00', '15', '30', '45'])}"
+        t_out = f"{rng.randint(6, 22)}:{rng.choice(['00', '10', '40'])}"
+        if not whole and gym is not None:
+            if rng.random() < 0.5:
+                t_out = None
+            else:
+                t_in = None
+        elif rng.random() < 0.1:
+            t_out = None
+        flag = None if rng.random() < 0.05 else 0
+        rows.append((v, visit, gym, code, name, t_in, t_out, flag, at(arrival, rng.randint(6, 22))))
+        if rng.random() < 0.1:
+            rows.append((v + 1000, visit, gym, code, name, t_in, t_out, flag, at(arrival, 23)))
+    return rows
+
+
+def test_one_pass_equals_loop_on_random_feeds(spark):
+    members = spark.createDataFrame(MEMBERS, "member_id bigint, personal_code string, last_name string, first_name string")
+    for seed in (1, 2, 3):
+        raw = spark.createDataFrame(_random_rows(seed), SCHEMA)
+        looped = _loop(spark, raw, members)
+        staged = V.stage(raw)
+        empty = V.empty_state(spark, staged.drop("batch_day"))
+        one_pass = V.run_batches(staged, members, empty.fact, empty.staging, empty.dates)
+        assert _facts(one_pass.fact) == _facts(looped.fact), seed
+        assert _left(one_pass.staging) == _left(looped.staging), seed

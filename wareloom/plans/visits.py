@@ -455,7 +455,7 @@ _HALF_SQL = "(" + ", ".join(f"'{g}'" for g in HALF_VISIT_GYMS) + ")"
 
 
 def _secs_sql(c: str) -> str:
-    return f"(CAST(split_part({c}, ':', 1) AS INTEGER) * 3600 + CAST(split_part({c}, ':', 2) AS INTEGER) * 60)"
+    return f"(TRY_CAST(split_part({c}, ':', 1) AS INTEGER) * 3600 + TRY_CAST(split_part({c}, ':', 2) AS INTEGER) * 60)"
 
 
 _ONE_BATCH_SQL = f"""
