@@ -17,7 +17,8 @@ LANDED = SCHEMA + ", _day string"
 
 
 def _land(spark, rows, folder, day):
-    df = spark.createDataFrame(rows, SCHEMA).withColumn("_day", F.lit(day))
+    # a day's check-ins land together, as one file
+    df = spark.createDataFrame(rows, SCHEMA).withColumn("_day", F.lit(day)).coalesce(1)
     df.write.mode("append").parquet(os.path.join(folder, f"_day={day}"))
 
 
@@ -85,9 +86,10 @@ def test_order_stream(spark):
     for r in ORDERS:
         by_day.setdefault(r[-1].date().isoformat(), []).append(r)
     for i, (day, rows) in enumerate(sorted(by_day.items())):
-        spark.createDataFrame(rows, ORDER_SCHEMA).withColumn("_day", F.lit(day)).write.mode("append").parquet(
-            f"{landing}/_day={day}"
-        )
+        # a day's orders land together, as one file
+        spark.createDataFrame(rows, ORDER_SCHEMA).withColumn("_day", F.lit(day)).coalesce(1).write.mode(
+            "append"
+        ).parquet(f"{landing}/_day={day}")
         SO.start_order_stream(
             spark, landing, ORDER_SCHEMA + ", _day string", customers, target, root + "/ckpt", files_per_batch=1
         ).awaitTermination()

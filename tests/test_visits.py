@@ -71,10 +71,11 @@ def _loop(spark, raw, members):
     for day in days:
         batch = staged.filter(F.col("batch_day") == day).drop("batch_day")
         state = V.process_batch(state, batch, members)
+        # cut the lineage each batch, as a batch job between runs would
         state = V.VisitState(
-            dates=state.dates.cache(),
-            fact=state.fact.cache(),
-            staging=state.staging.cache(),
+            dates=state.dates.checkpoint(),
+            fact=state.fact.checkpoint(),
+            staging=state.staging.checkpoint(),
         )
     return state
 

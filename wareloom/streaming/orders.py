@@ -6,6 +6,10 @@ quarantines the invalid ones, keeps the earliest-landed valid row per order
 code and appends the codes not stored yet.  A redelivered micro-batch finds
 its codes stored and appends nothing; its quarantine part is rewritten in
 place under its batch id.
+
+Landing contract: the order rows of one landed date land together and dates
+land in order, so the earliest-landed row of a code is always in the first
+micro-batch that sees the code.
 """
 
 from __future__ import annotations
