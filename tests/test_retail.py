@@ -30,7 +30,7 @@ def test_load_counts_and_rejects(spark, loaded):
         "category": 2, "breed": 3, "supplier": 2, "product": 3, "pet": 3, "pet_tag": 4,
         "customer": 3, "order": 5, "order_pet": 4, "order_product": 3,
     }
-    rej = sorted(tuple(r) for r in spark.read.parquet(loaded + "/_rejects").collect())
+    rej = sorted(tuple(r) for r in RL.read_rejects(spark, loaded).collect())
     assert ("products", "SKU-3", "shared_email") in rej
     assert ("products", "SKU-4", "not_null") in rej
     assert ("pets", "P5", "range") in rej and rej.count(("pets", "P5", "range")) == 1

@@ -52,7 +52,7 @@ def test_visit_stream_restart_and_replay(spark):
     done = SV.final_state(spark, state, staged)
     assert _facts(done.fact) == _facts(expected.fact)
     # delivering the last micro-batch again changes nothing
-    last = SV.committed_batches(spark, state)[-1]
+    last = SV.committed_batches(spark, state)[-1][0]
     again = spark.createDataFrame(days[-1][1], SCHEMA)
     SV.process_micro_batch(spark, again, last, members, state)
     assert _facts(SV.final_state(spark, state, staged).fact) == _facts(expected.fact)
@@ -95,5 +95,5 @@ def test_order_stream(spark):
         ).awaitTermination()
     got = {r["order_code"]: r["status"] for r in spark.read.parquet(target + "/order").collect()}
     assert got == {"O1": "placed", "O4": "delivered"}
-    rejected = {r["order_code"]: r["_problem"] for r in spark.read.parquet(target + "/_rejects").collect()}
+    rejected = {r["order_code"]: r["_problem"] for r in SO.read_order_rejects(spark, target).collect()}
     assert rejected == {"O2": "domain", "O3": "reference"}

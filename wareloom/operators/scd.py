@@ -1,7 +1,8 @@
 """Type 2 slowly changing dimensions: merge snapshots, look up as of a date.
 
 The merge is one set operation per run, not a row loop: every email's stored
-current version and its new snapshot rows are lined up by date in a window,
+current version and its new snapshot rows are lined up by date (in windows per
+key and month, with what crosses a month carried over a monthly summary),
 a row that changes a tracked attribute (null-safe) opens a version, and each
 version closes the day before the next one opens.
 """
@@ -47,6 +48,12 @@ def scd2_merge(
     fails the job.  New versions are numbered above the stored maximum in
     order of (snapshot date at opening, key).  Returns the whole new
     dimension.
+
+    The sequence of one key is scanned in two levels so that no task holds
+    all rows of a key: windows run per (key, month), at most one row per day,
+    and what crosses a month boundary (the previous row's values, the last
+    opened version, the next opening) is carried over a per-(key, month)
+    summary that has one row per month the key appears in.
     """
     attrs = list(carried) + list(tracked)
     version_cols = [surrogate, key, *attrs, "valid_from", "valid_to", "is_current"]
@@ -66,35 +73,74 @@ def scd2_merge(
         F.lit(None).cast("long").alias("_stored_key"),
         F.lit(1).alias("_seq"),
     )
-    w = Window.partitionBy(key).orderBy("_seq", "_d")
-    lined = current.unionByName(fresh)
-    same = reduce_and([F.col(c).eqNullSafe(F.lag(c).over(w)) for c in tracked])
-    has_prev = F.lag("_seq").over(w).isNotNull()
-    lined = lined.withColumn("_has_prev", has_prev).withColumn(
-        "_opens",
-        F.col("_stored_key").isNotNull() | ~F.col("_has_prev") | ~same,
+    # the stored current version forms its own first bucket
+    bucket = F.when(F.col("_seq") == 0, F.lit("0001-01-01").cast("date")).otherwise(F.trunc("_d", "month"))
+    rows = current.unionByName(fresh).withColumn("_b", bucket)
+    in_bucket = Window.partitionBy(key, "_b").orderBy("_d")
+    buckets = Window.partitionBy(key).orderBy("_b")
+
+    # previous row's tracked values
+    rows = rows.withColumn("_rn", F.row_number().over(in_bucket))
+    for c in tracked:
+        rows = rows.withColumn(f"_lag_{c}", F.lag(c).over(in_bucket))
+    last_of_bucket = rows.groupBy(key, "_b").agg(F.max_by(F.struct(*tracked), "_d").alias("_last"))
+    prev_bucket = last_of_bucket.select(key, "_b", F.lag("_last").over(buckets).alias("_prev_last"))
+    rows = rows.join(prev_bucket, [key, "_b"])
+    first_in_bucket = F.col("_rn") == 1
+    has_prev = ~first_in_bucket | F.col("_prev_last").isNotNull()
+    same = reduce_and(
+        [
+            F.col(c).eqNullSafe(F.when(first_in_bucket, F.col("_prev_last")[c]).otherwise(F.col(f"_lag_{c}")))
+            for c in tracked
+        ]
     )
-    lined = lined.withColumn(
+    stored = F.col("_stored_key").isNotNull()
+    rows = rows.withColumn("_has_prev", has_prev).withColumn("_opens", stored | ~F.col("_has_prev") | ~same)
+    rows = rows.withColumn(
         "_vf",
-        F.when(F.col("_stored_key").isNotNull(), F.col("_d"))
+        F.when(stored, F.col("_d"))
         .when(F.col("_opens") & ~F.col("_has_prev"), F.col("_first_vf"))
         .when(F.col("_opens"), F.col("_d")),
     )
-    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
-    lined = lined.withColumn("_prev_vf", F.last("_vf", ignorenulls=True).over(earlier))
-    bad = F.col("_opens") & F.col("_has_prev") & (F.col("_d") <= F.col("_prev_vf"))
-    opened = lined.filter(F.col("_opens")).withColumn(
+
+    # valid_from of the version each row would replace
+    earlier = in_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_prev_vf_in", F.last("_vf", ignorenulls=True).over(earlier))
+    opened_last = (
+        rows.filter(F.col("_opens"))
+        .groupBy(key, "_b")
+        .agg(F.max_by("_vf", "_d").alias("_last_vf"))
+    )
+    all_buckets = last_of_bucket.select(key, "_b").join(opened_last, [key, "_b"], "left")
+    carried_vf = all_buckets.select(
+        key,
+        "_b",
+        F.last("_last_vf", ignorenulls=True)
+        .over(buckets.rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_prev_vf_out"),
+    )
+    rows = rows.join(carried_vf, [key, "_b"])
+    prev_vf = F.coalesce(F.col("_prev_vf_in"), F.col("_prev_vf_out"))
+    bad = F.col("_opens") & F.col("_has_prev") & (F.col("_d") <= prev_vf)
+    opened = rows.filter(F.col("_opens")).withColumn(
         "_check",
         F.assert_true(
             ~bad, F.lit("a change is dated on or before the valid_from of the version it replaces")
         ),
     )
-    wv = Window.partitionBy(key).orderBy("_seq", "_d")
-    opened = opened.withColumn("_next_vf", F.lead("_vf").over(wv)).select(
+
+    # each version closes the day before the next one opens
+    opened = opened.withColumn("_next_in", F.lead("_vf").over(in_bucket))
+    firsts = opened.groupBy(key, "_b").agg(F.min_by("_vf", "_d").alias("_first_vf_b"))
+    next_bucket = firsts.select(key, "_b", F.lead("_first_vf_b").over(buckets).alias("_next_out"))
+    opened = opened.join(next_bucket, [key, "_b"])
+    next_vf = F.coalesce(F.col("_next_in"), F.col("_next_out"))
+    opened = opened.select(
         "*",
-        F.date_sub(F.col("_next_vf"), 1).alias("valid_to"),
-        F.col("_next_vf").isNull().alias("is_current"),
+        F.date_sub(next_vf, 1).alias("valid_to"),
+        next_vf.isNull().alias("is_current"),
     )
+
     kept_old = dim.filter(~F.col("is_current")).select(*version_cols)
     updated = opened.filter(F.col("_stored_key").isNotNull()).select(
         F.col("_stored_key").alias(surrogate),
@@ -103,15 +149,13 @@ def scd2_merge(
         F.col("_vf").alias("valid_from"),
         "valid_to",
         "is_current",
-        "_check",
     )
     new_versions = opened.filter(F.col("_stored_key").isNull()).select(
         key, *attrs, F.col("_vf").alias("valid_from"), "valid_to", "is_current", "_d", "_check"
     )
     keyed = assign_keys(new_versions, ["_d", key], surrogate, max_key(dim, surrogate))
-    result = (
-        kept_old.unionByName(updated.drop("_check"))
-        .unionByName(keyed.filter(F.col("_check").isNull()).select(*version_cols))
+    result = kept_old.unionByName(updated).unionByName(
+        keyed.filter(F.col("_check").isNull()).select(*version_cols)
     )
     return result.select(*version_cols)
 

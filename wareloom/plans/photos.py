@@ -176,8 +176,8 @@ def run_command_script(g: Graph) -> ScriptResult:
 
 def store_graph(g: Graph, path: str) -> None:
     """Write vertices, and edges split into folders by edge type."""
-    g.vertices.write.mode("overwrite").parquet(path + "/vertices")
-    g.edges.write.mode("overwrite").partitionBy("type").parquet(path + "/edges")
+    g.vertices.write.mode("errorifexists").parquet(path + "/vertices")
+    g.edges.write.mode("errorifexists").partitionBy("type").parquet(path + "/edges")
 
 
 def read_graph(spark: SparkSession, path: str) -> Graph:

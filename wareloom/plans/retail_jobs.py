@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wareloom.plans import layers
-from wareloom.plans.retail_load import audit
+from wareloom.plans.retail_load import audit, read_rejects
 from wareloom.plans.warehouse import Warehouse
 
 
@@ -22,7 +22,7 @@ def run_retail_source_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_retail_load_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine of the load: raw rows set aside with each broken rule."""
-    return spark.read.parquet(layers.operational(spark, folder) + "/_rejects")
+    return read_rejects(spark, layers.operational(spark, folder))
 
 
 def run_warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:

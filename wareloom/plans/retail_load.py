@@ -30,7 +30,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wareloom.operators.loading import insert_if_absent, keep_first, row_counts
-from wareloom.session import fresh_path, is_parquet_table, read_table, remove_path, run_concurrently
+from wareloom.session import (
+    fresh_path,
+    is_parquet_table,
+    latest_version,
+    next_version,
+    read_table,
+    remove_path,
+    run_concurrently,
+)
 
 SOURCE_TABLES = ("breeds", "products", "pets", "shoppers", "shop_orders", "order_lines")
 OPERATIONAL_TABLES = (
@@ -417,8 +425,8 @@ def load(
 ) -> DataFrame:
     """Validate ``src`` and store the operational tables below ``target``.
 
-    Each table is ``<target>/<name>``; the quarantine is
-    ``<target>/_rejects``.  Parents are stored before their children are
+    Each table is ``<target>/<name>``; each run's quarantine is a new
+    version below ``<target>/_rejects`` (see :func:`read_rejects`).  Parents are stored before their children are
     validated, and children check references against the stored parents.
     Stored rows win over re-sent ones, so a rerun appends nothing.  With
     ``strict`` a table whose source has any rejected row writes nothing and
@@ -431,7 +439,7 @@ def load(
 
     def freeze(name: str, rows: DataFrame) -> DataFrame:
         path = f"{work}/{name}"
-        rows.write.mode("overwrite").parquet(path)
+        rows.write.mode("errorifexists").parquet(path)
         frozen = spark.read.parquet(path)
         if strict and frozen.filter(F.size("_broken") > 0).limit(1).count() > 0:
             dirty.add(name)
@@ -444,7 +452,7 @@ def load(
             return spark.read.parquet(path)
         # strict: hold the rows until every source's rejects are known
         copy = f"{work}/held-{name}"
-        rows.write.mode("overwrite").parquet(copy)
+        rows.write.mode("errorifexists").parquet(copy)
         held.append(name)
         staged_rows = spark.read.parquet(copy)
         if is_parquet_table(spark, path):
@@ -452,7 +460,7 @@ def load(
         return staged_rows
 
     staged = stage(src, keep=keep, freeze=freeze)
-    staged.rejects.write.mode("overwrite").parquet(f"{target}/_rejects")
+    staged.rejects.write.mode("errorifexists").parquet(next_version(spark, f"{target}/_rejects"))
     blocked = [n for n in held if REJECT_SOURCE.get(n) in dirty]
     for name in held:
         if name not in blocked:
@@ -470,7 +478,7 @@ def store_new_rows(spark: SparkSession, rows: DataFrame, path: str, key) -> None
         fresh = insert_if_absent(stored, rows.select(*stored.columns), key, key)
         fresh.write.mode("append").parquet(path)
     else:
-        rows.write.mode("overwrite").parquet(path)
+        rows.write.mode("append").parquet(path)
 
 
 def read_operational(spark: SparkSession, target: str) -> dict[str, DataFrame]:
@@ -481,6 +489,11 @@ def audit(spark: SparkSession, target: str) -> DataFrame:
     return row_counts(read_operational(spark, target), "table_name", "rows")
 
 
+def read_rejects(spark: SparkSession, target: str) -> DataFrame:
+    """The quarantine of the latest load into ``target``."""
+    return spark.read.parquet(latest_version(spark, f"{target}/_rejects"))
+
+
 def audit_existing(spark: SparkSession, target: str) -> DataFrame:
     """Row counts of the operational tables stored so far."""
     present = {

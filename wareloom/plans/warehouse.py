@@ -28,7 +28,7 @@ from wareloom.operators.loading import append_new, assign_keys, max_key, row_cou
 from wareloom.operators.scd import scd2_merge
 from wareloom.plans.retail_load import OPERATIONAL_TABLES_SQL as _OLTP_SQL
 from wareloom.plans.retail_load import read_operational
-from wareloom.session import cut_lineage, is_parquet_table, run_concurrently
+from wareloom.session import is_parquet_table, latest_version, next_version, run_concurrently
 
 WAREHOUSE_TABLES = (
     "dim_date",
@@ -47,6 +47,9 @@ CALENDAR_START = "2023-01-01"
 CALENDAR_END = "2026-12-31"
 DEFAULT_RUN_DATE = "2027-01-01"
 
+# Tables rewritten as a whole on refresh; each refresh stores a new version.
+REPLACED_TABLES = ("dim_customer",)
+
 SCHEMAS = {
     "dim_date": "date_key int, full_date date, day_of_month smallint, day_name string, "
     "week_of_year smallint, month_num smallint, month_name string, quarter smallint, "
@@ -84,7 +87,11 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         p = self.table_path(name)
-        if is_parquet_table(self.spark, p):
+        if name in REPLACED_TABLES:
+            current = latest_version(self.spark, p)
+            if current is not None:
+                return self.spark.read.parquet(current)
+        elif is_parquet_table(self.spark, p):
             return self.spark.read.parquet(p)
         return self.spark.createDataFrame([], SCHEMAS[name])
 
@@ -93,11 +100,13 @@ class Warehouse:
         rows.select(*cols).write.mode("append").parquet(self.table_path(name))
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        """Rewrite a table that ``rows`` may have been read from: the rows are
-        checkpointed first, so the overwrite never reads its own target."""
+        """Store a new version of a table that ``rows`` may read from.
+
+        The new version goes to a new folder, so the version being read is
+        never overwritten and earlier versions stay readable.
+        """
         cols = [f.split(" ")[0] for f in _split_schema(SCHEMAS[name])]
-        frozen = cut_lineage(rows.select(*cols))
-        frozen.write.mode("overwrite").parquet(self.table_path(name))
+        rows.select(*cols).write.mode("errorifexists").parquet(next_version(self.spark, self.table_path(name)))
 
     def counts(self) -> DataFrame:
         return row_counts({n: self.read(n) for n in WAREHOUSE_TABLES}, "table_name", "rows")

@@ -100,3 +100,79 @@ def run_concurrently(*steps: Callable[[], object]) -> list:
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
         futures = [pool.submit(step) for step in steps]
         return [f.result() for f in futures]
+
+
+def _versions(spark: SparkSession, base: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(base)
+    fs = p.getFileSystem(conf)
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.startswith("v=") and name[2:].isdigit() and fs.exists(st.getPath().suffix("/_SUCCESS")):
+            out.append(int(name[2:]))
+    return sorted(out)
+
+
+def latest_version(spark: SparkSession, base: str) -> str | None:
+    """Newest complete version folder ``<base>/v=N``, or None."""
+    versions = _versions(spark, base)
+    return f"{base.rstrip('/')}/v={versions[-1]:06d}" if versions else None
+
+
+def next_version(spark: SparkSession, base: str) -> str:
+    """A new version folder above every existing one.
+
+    Replacing a table writes a new version instead of deleting the old
+    files, so a reader of the old version is never cut off and nothing
+    outside this run's own output is removed.
+    """
+    versions = _versions(spark, base)
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(base)
+    fs = p.getFileSystem(conf)
+    taken = 0
+    if fs.exists(p):
+        for st in fs.listStatus(p):
+            name = st.getPath().getName()
+            if name.startswith("v=") and name[2:].isdigit():
+                taken = max(taken, int(name[2:]))
+    return f"{base.rstrip('/')}/v={max(taken, versions[-1] if versions else 0) + 1:06d}"
+
+
+COMMIT_PREFIX = "_COMMITTED."
+
+
+def _fs_and_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def committed_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The attempt a commit marker in ``folder`` names, if any."""
+    fs, p = _fs_and_path(spark, folder)
+    if not fs.exists(p):
+        return None
+    names = sorted(
+        st.getPath().getName()[len(COMMIT_PREFIX):]
+        for st in fs.listStatus(p)
+        if st.getPath().getName().startswith(COMMIT_PREFIX)
+    )
+    return f"{folder.rstrip('/')}/{names[0]}" if names else None
+
+
+def new_attempt(folder: str) -> str:
+    """A fresh folder for one attempt at writing ``folder``'s output."""
+    return f"{folder.rstrip('/')}/attempt-{uuid.uuid4().hex[:12]}"
+
+
+def commit_attempt(spark: SparkSession, attempt: str) -> None:
+    """Mark ``attempt`` as the committed output of its parent folder."""
+    parent, name = attempt.rstrip("/").rsplit("/", 1)
+    fs, p = _fs_and_path(spark, f"{parent}/{COMMIT_PREFIX}{name}")
+    fs.create(p, False).close()

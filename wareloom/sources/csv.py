@@ -41,9 +41,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` in the export format above, replacing ``path``."""
+    """Write ``df`` in the export format above to a new ``path``."""
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .option("header", True)
         .option("sep", ",")
         .option("encoding", "UTF-8")

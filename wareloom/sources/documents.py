@@ -30,7 +30,7 @@ def read_documents(
 
 
 def write_documents(docs: DataFrame, path: str) -> None:
-    """Write JSON Lines with NULL fields kept, replacing ``path``."""
-    docs.write.mode("overwrite").option("ignoreNullFields", "false").option(
+    """Write JSON Lines with NULL fields kept to a new ``path``."""
+    docs.write.mode("errorifexists").option("ignoreNullFields", "false").option(
         "dateFormat", "yyyy-MM-dd"
     ).json(path)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wareloom.functions.calendar import month_start
+from wareloom.session import latest_version, next_version
 
 
 def write_layer(
@@ -17,8 +18,12 @@ def write_layer(
     partition_value: Column,
     sort_cols: Sequence[str],
 ) -> None:
-    """Replace ``path`` with ``df`` split into folders by ``partition_col``
-    and sorted by ``sort_cols`` inside each file.
+    """Replace the content of the layer at ``path`` with ``df``, split into
+    folders by ``partition_col`` and sorted by ``sort_cols`` inside each file.
+
+    Each write is a new version below ``path``; :func:`read_layer` reads the
+    newest, so writing twice gives the same content and old files are never
+    deleted under a reader.
 
     Rows are range-partitioned on (partition value, sort keys) before the
     write, so one busy month spreads over several tasks instead of one, and
@@ -30,9 +35,9 @@ def write_layer(
     (
         laid.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy(partition_col)
-        .parquet(path)
+        .parquet(next_version(df.sparkSession, path))
     )
 
 
@@ -42,4 +47,5 @@ def write_orders_by_month(orders: DataFrame, path: str) -> None:
 
 
 def read_layer(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """The newest version of the layer at ``path``."""
+    return spark.read.parquet(latest_version(spark, path))

@@ -3,9 +3,9 @@
 Files in a landing folder are read with a declared schema.  Each
 micro-batch validates its rows with the order rules of the shop load,
 quarantines the invalid ones, keeps the earliest-landed valid row per order
-code and appends the codes not stored yet.  A redelivered micro-batch finds
-its codes stored and appends nothing; its quarantine part is rewritten in
-place under its batch id.
+code and appends the codes not stored yet.  Each micro-batch commits its
+quarantine with a marker; a committed micro-batch delivered again is
+skipped, and nothing is overwritten.
 
 Landing contract: the order rows of one landed date land together and dates
 land in order, so the earliest-landed row of a code is always in the first
@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wareloom.operators.loading import insert_if_absent, keep_first
 from wareloom.plans.retail_load import ORDER_STATUSES, PAYMENT_METHODS
-from wareloom.session import is_parquet_table
+from wareloom.session import commit_attempt, committed_attempt, is_parquet_table, new_attempt
 
 ORDER_COLUMNS = (
     "order_code",
@@ -53,21 +53,44 @@ def order_problems(rows: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def load_order_batch(spark: SparkSession, batch: DataFrame, batch_id: int, customers: DataFrame, target: str) -> None:
-    """One micro-batch: quarantine, then insert unseen order codes."""
+    """One micro-batch: quarantine, then insert unseen order codes.
+
+    A batch already committed is skipped; a batch redone after a failure
+    writes its quarantine to a new attempt folder, and its inserts find the
+    codes it stored before the failure and skip them.
+    """
+    marker_dir = f"{target}/_rejects/batch_id={batch_id}"
+    if committed_attempt(spark, marker_dir) is not None:
+        return
+    attempt = new_attempt(marker_dir)
     checked = order_problems(batch.select(*ORDER_COLUMNS), customers).cache()
     try:
-        checked.filter(F.col("_problem").isNotNull()).write.mode("overwrite").parquet(
-            f"{target}/_rejects/batch_id={batch_id}"
-        )
+        checked.filter(F.col("_problem").isNotNull()).write.mode("errorifexists").parquet(attempt)
         valid = checked.filter(F.col("_problem").isNull()).select(*ORDER_COLUMNS)
         table = f"{target}/order"
         if is_parquet_table(spark, table):
             fresh = insert_if_absent(spark.read.parquet(table), valid, "order_code", ["landed_at"])
             fresh.write.mode("append").parquet(table)
         else:
-            keep_first(valid, "order_code", ["landed_at"]).write.mode("overwrite").parquet(table)
+            keep_first(valid, "order_code", ["landed_at"]).write.mode("append").parquet(table)
     finally:
         checked.unpersist()
+    commit_attempt(spark, attempt)
+
+
+def read_order_rejects(spark: SparkSession, target: str) -> DataFrame:
+    """Quarantined order rows of every committed micro-batch."""
+    jvm = spark.sparkContext._jvm
+    base = f"{target}/_rejects"
+    p = jvm.org.apache.hadoop.fs.Path(base)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    attempts = []
+    if fs.exists(p):
+        for st in fs.listStatus(p):
+            a = committed_attempt(spark, f"{base}/{st.getPath().getName()}")
+            if a is not None:
+                attempts.append(a)
+    return spark.read.parquet(*attempts)
 
 
 def start_order_stream(

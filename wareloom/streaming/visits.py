@@ -5,13 +5,15 @@ staging leftovers kept as state and runs the batch steps for every arrival
 day it holds, in order (:func:`wareloom.plans.visits.run_batches`).  So a
 micro-batch may hold one arrival day or many; the result is the same.
 
-State lives in ``<state>/<batch id>/``: the fact rows and calendar rows the
-batch added (append-only history), its quarantine, and the whole leftover
-staging table after it.  A micro-batch reads the facts and calendar rows of
-all committed earlier batches and the staging of the newest one, writes its
-own folder, then marks it committed.  A micro-batch delivered twice
-rewrites its own folder from the same inputs, so replays change nothing, and
-a restart from the checkpoint continues where the last commit left off.
+State lives in ``<state>/<batch id>/attempt-*/``: the fact rows and
+calendar rows the batch added (append-only history), its quarantine, and
+the whole leftover staging table after it.  A micro-batch reads the facts
+and calendar rows of all committed earlier batches and the staging of the
+newest one, writes a fresh attempt folder, then commits it with a marker.
+A micro-batch delivered again after its commit is skipped; one that failed
+before committing is redone in a new attempt folder, so nothing is ever
+overwritten, and a restart from the checkpoint continues where the last
+commit left off.
 Late halves never expire, so there is no watermark.
 
 Landing contract: the check-ins of one arrival day land together (one
@@ -26,41 +28,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wareloom.plans import visits as V
+from wareloom.session import commit_attempt, committed_attempt, new_attempt
 
-COMMITTED = "_COMMITTED"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+def _batch_dir(state: str, batch_id: int) -> str:
+    return f"{state}/{batch_id:010d}"
 
 
-def committed_batches(spark: SparkSession, state: str) -> list[int]:
-    fs, p = _fs(spark, state)
+def committed_batches(spark: SparkSession, state: str) -> list[tuple[int, str]]:
+    """``(batch id, committed attempt folder)`` of every committed batch."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(state)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(p):
         return []
     out = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if name.isdigit() and fs.exists(st.getPath().suffix("/" + COMMITTED)):
-            out.append(int(name))
+        if name.isdigit():
+            attempt = committed_attempt(spark, f"{state}/{name}")
+            if attempt is not None:
+                out.append((int(name), attempt))
     return sorted(out)
 
 
-def _batch_dir(state: str, batch_id: int) -> str:
-    return f"{state}/{batch_id:010d}"
-
-
 def latest_state(spark: SparkSession, state: str, staged_like: DataFrame, before: int | None = None) -> V.VisitState:
-    ids = [b for b in committed_batches(spark, state) if before is None or b < before]
-    if not ids:
+    done = [(b, a) for b, a in committed_batches(spark, state) if before is None or b < before]
+    if not done:
         return V.empty_state(spark, staged_like.drop("batch_day"))
-    dirs = [_batch_dir(state, b) for b in ids]
+    attempts = [a for _, a in done]
     return V.VisitState(
-        dates=spark.read.parquet(*[d + "/dates" for d in dirs]),
-        fact=spark.read.parquet(*[d + "/fact" for d in dirs]),
-        staging=spark.read.parquet(dirs[-1] + "/staging"),
+        dates=spark.read.parquet(*[a + "/dates" for a in attempts]),
+        fact=spark.read.parquet(*[a + "/fact" for a in attempts]),
+        staging=spark.read.parquet(attempts[-1] + "/staging"),
     )
 
 
@@ -68,21 +69,23 @@ def process_micro_batch(
     spark: SparkSession, raw: DataFrame, batch_id: int, members: DataFrame, state: str
 ) -> None:
     d = _batch_dir(state, batch_id)
+    if committed_attempt(spark, d) is not None:
+        return  # delivered again after it was committed: nothing to do
+    attempt = new_attempt(d)
     raw = raw.cache()
     try:
         staged = V.stage(raw)
         prev = latest_state(spark, state, staged, before=batch_id)
         nxt = V.run_batches(staged, members, prev.fact, prev.staging, prev.dates)
-        V.quarantine(raw).write.mode("overwrite").parquet(d + "/rejects")
+        V.quarantine(raw).write.mode("errorifexists").parquet(attempt + "/rejects")
         added = nxt.fact.join(prev.fact.select("visit_id"), "visit_id", "left_anti")
-        added.write.mode("overwrite").parquet(d + "/fact")
+        added.write.mode("errorifexists").parquet(attempt + "/fact")
         new_days = nxt.dates.join(prev.dates.select("date_key"), "date_key", "left_anti")
-        new_days.write.mode("overwrite").parquet(d + "/dates")
-        nxt.staging.write.mode("overwrite").parquet(d + "/staging")
+        new_days.write.mode("errorifexists").parquet(attempt + "/dates")
+        nxt.staging.write.mode("errorifexists").parquet(attempt + "/staging")
     finally:
         raw.unpersist()
-    fs, p = _fs(spark, d + "/" + COMMITTED)
-    fs.create(p, True).close()
+    commit_attempt(spark, attempt)
 
 
 def start_visit_stream(
