@@ -198,3 +198,26 @@ def test_one_pass_equals_loop_on_random_feeds(spark):
         one_pass = V.run_batches(staged, members, empty.fact, empty.staging, empty.dates)
         assert _facts(one_pass.fact) == _facts(looped.fact), seed
         assert _left(one_pass.staging) == _left(looped.staging), seed
+
+
+def test_staging_history(spark):
+    raw, members = _frames(spark)
+    staged = V.stage(raw)
+    empty = V.empty_state(spark, staged.drop("batch_day"))
+    state = V.run_batches(staged, members, empty.fact, empty.staging, empty.dates)
+    # after the first batch, the lone in half 11 waits; it leaves in batch 2
+    after_first = {r["v_id"] for r in V.staging_after(state.history, D1).collect()}
+    looped = _loop_until(spark, raw, members, D1)
+    assert after_first == {r["v_id"] for r in looped.staging.collect()}
+    row11 = state.history.filter("v_id = 11").first()
+    assert row11["entered_batch"] == D1 and row11["left_batch"] == D2
+
+
+def _loop_until(spark, raw, members, last_day):
+    staged = V.stage(raw)
+    state = V.empty_state(spark, staged.drop("batch_day"))
+    days = sorted(r[0] for r in staged.select("batch_day").distinct().collect())
+    for day in [d for d in days if d <= last_day]:
+        batch = staged.filter(F.col("batch_day") == day).drop("batch_day")
+        state = V.process_batch(state, batch, members)
+    return state

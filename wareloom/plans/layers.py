@@ -98,3 +98,19 @@ def photo_graph(spark: SparkSession, folder: str) -> str:
         photos.store_graph(g, path)
         _BUILT[key] = path
         return path
+
+
+def visit_run(spark: SparkSession, folder: str) -> str:
+    """Path of the visit tables written by running the whole check-in feed
+    of ``folder``, batch per arrival day (see :func:`visits.write_run`)."""
+    from wareloom.plans import visits
+
+    with _LOCK:
+        key = _memo_key(spark, folder, "visits")
+        path = _BUILT.get(key)
+        if path and is_parquet_table(spark, f"{path}/quarantine"):
+            return path
+        path = fresh_path(spark, f"visits-{_tag(folder)}")
+        visits.write_run(spark, folder, path)
+        _BUILT[key] = path
+        return path

@@ -249,11 +249,18 @@ def purge(staging: DataFrame, fact: DataFrame, members: DataFrame) -> DataFrame:
 
 @dataclass
 class VisitState:
-    """What a batch leaves behind: calendar, fact and staging."""
+    """What a batch leaves behind: calendar, fact and staging.
+
+    ``history`` (set by :func:`run_batches`) lists every staged row with the
+    batch it entered staging in and the batch it was purged in (NULL while
+    it stays), so the staging table after any batch ``b`` is the rows with
+    ``entered_batch <= b`` and ``left_batch`` NULL or after ``b``.
+    """
 
     dates: DataFrame
     fact: DataFrame
     staging: DataFrame
+    history: DataFrame | None = None
 
 
 def empty_state(spark: SparkSession, staging_like: DataFrame) -> VisitState:
@@ -315,9 +322,9 @@ def run_batches(
     """
     m = members.select("personal_code", "member_id")
     start = F.lit("0001-01-01").cast("date")
-    rows = leftovers.withColumn("batch_day", start).unionByName(
-        final_flags(staged, members).select(*leftovers.columns, "batch_day")
-    )
+    if "batch_day" not in leftovers.columns:
+        leftovers = leftovers.withColumn("batch_day", start)
+    rows = leftovers.unionByName(final_flags(staged, members).select(*leftovers.columns))
     dates = calendar.unionByName(observed_dates(calendar, rows))
     ok = rows.filter(F.col("require_manual_processing") == 0).join(m, "personal_code")
     stored_days = fact.select("gym_code", "member_id", "visit_date").distinct().withColumn("_stored", F.lit(True))
@@ -379,11 +386,28 @@ def run_batches(
         whole_facts.drop("_first")
         .unionByName(half_facts.drop("_first"))
         .withColumn("visit_id", (F.lit(top) + F.monotonically_increasing_id() + 1).cast("long"))
-        .select(*FACT_COLUMNS)
+        .select(*FACT_COLUMNS, "batch_day")
+    )
+    stored = fact if "batch_day" in fact.columns else fact.withColumn("batch_day", start)
+    all_facts = stored.select(*FACT_COLUMNS, "batch_day").unionByName(new_facts)
+
+    # a row leaves staging in the first batch, at or after its arrival, in
+    # which its (gym, member, day) has a fact
+    first_fact = all_facts.groupBy("gym_code", "member_id", "visit_date").agg(
+        F.min("batch_day").alias("_first_fact")
+    )
+    purgeable = (F.col("require_manual_processing") == 0) & F.col("_first_fact").isNotNull()
+    history = (
+        rows.join(m, "personal_code", "left")
+        .join(first_fact, ["gym_code", "member_id", "visit_date"], "left")
+        .withColumn("entered_batch", F.col("batch_day"))
+        .withColumn(
+            "left_batch", F.when(purgeable, F.greatest(F.col("batch_day"), F.col("_first_fact")))
+        )
+        .select(*rows.columns, "entered_batch", "left_batch")
     )
-    all_facts = fact.select(*FACT_COLUMNS).unionByName(new_facts)
-    remaining = purge(rows.drop("batch_day"), all_facts, members)
-    return VisitState(dates=dates, fact=all_facts, staging=remaining)
+    remaining = history.filter(F.col("left_batch").isNull()).select(*rows.columns)
+    return VisitState(dates=dates, fact=all_facts, staging=remaining, history=history)
 
 
 # ---------------------------------------------------------- ready-made jobs
@@ -406,12 +430,39 @@ def run_all(spark: SparkSession, folder: str) -> VisitState:
     return run_batches(staged, members, empty.fact, empty.staging, empty.dates)
 
 
+def write_run(spark: SparkSession, folder: str, target: str) -> None:
+    """Run the whole feed and write its tables below ``target``: the visit
+    fact (with the batch each visit loaded in), the calendar, the staging
+    history (entry and purge batch of every staged row) and the quarantine
+    of refused check-ins."""
+    raw, _ = _inputs(spark, folder)
+    state = run_all(spark, folder)
+    state.fact.write.mode("errorifexists").parquet(f"{target}/visit_fact")
+    state.dates.write.mode("errorifexists").parquet(f"{target}/visit_dates")
+    state.history.write.mode("errorifexists").parquet(f"{target}/staging_history")
+    quarantine(raw).write.mode("errorifexists").parquet(f"{target}/quarantine")
+
+
+def staging_after(history: DataFrame, batch_day) -> DataFrame:
+    """The staging table as it stood after the batch of ``batch_day``."""
+    b = F.lit(batch_day).cast("date")
+    return history.filter(
+        (F.col("entered_batch") <= b) & (F.col("left_batch").isNull() | (F.col("left_batch") > b))
+    )
+
+
 def run_visit_batches(spark: SparkSession, folder: str) -> DataFrame:
-    return run_all(spark, folder).fact
+    from wareloom.plans import layers
+
+    path = layers.visit_run(spark, folder)
+    return spark.read.parquet(f"{path}/visit_fact").select(*FACT_COLUMNS)
 
 
 def run_visit_leftovers(spark: SparkSession, folder: str) -> DataFrame:
-    return run_all(spark, folder).staging.select(
+    from wareloom.plans import layers
+
+    history = spark.read.parquet(f"{layers.visit_run(spark, folder)}/staging_history")
+    return history.filter(F.col("left_batch").isNull()).select(
         "v_id", "visit_date", "gym_code", "personal_code", "require_manual_processing"
     )
 

@@ -7,7 +7,7 @@ code and appends the codes not stored yet.  Each micro-batch commits its
 quarantine with a marker; a committed micro-batch delivered again is
 skipped, and nothing is overwritten.
 
-Landing contract: the order rows of one landed date land together and dates
+Landing rule: the order rows of one landed date land together and dates
 land in order, so the earliest-landed row of a code is always in the first
 micro-batch that sees the code.
 """

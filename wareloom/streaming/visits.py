@@ -16,7 +16,7 @@ overwritten, and a restart from the checkpoint continues where the last
 commit left off.
 Late halves never expire, so there is no watermark.
 
-Landing contract: the check-ins of one arrival day land together (one
+Landing rule: the check-ins of one arrival day land together (one
 file, or files that arrive before the next day's), and days land in order.
 A micro-batch then always holds whole days, which is what makes the
 stream's result equal to the batch-by-batch job.
