@@ -34,7 +34,7 @@ from pyspark.sql.window import Window
 from wareloom.functions import calendar as cal
 from wareloom.functions.timeofday import clock_seconds, is_clock_text, seconds_of
 from wareloom.operators.loading import max_key
-from wareloom.session import read_table
+from wareloom.session import cut_lineage, read_table
 
 # Gym codes: whole-visit gyms TS-001..TS-012, half-visit gyms SC-001..SC-018.
 WHOLE_VISIT_GYMS = tuple(f"TS-{i:03d}" for i in range(1, 13))
@@ -389,7 +389,8 @@ def run_batches(
         .select(*FACT_COLUMNS, "batch_day")
     )
     stored = fact if "batch_day" in fact.columns else fact.withColumn("batch_day", start)
-    all_facts = stored.select(*FACT_COLUMNS, "batch_day").unionByName(new_facts)
+    # materialized once: the history, the leftovers and the caller all read it
+    all_facts = cut_lineage(stored.select(*FACT_COLUMNS, "batch_day").unionByName(new_facts))
 
     # a row leaves staging in the first batch, at or after its arrival, in
     # which its (gym, member, day) has a fact

@@ -48,14 +48,19 @@ def fresh_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` into the reliable checkpoint folder.
+    """Materialize ``df`` as a Parquet table in the shared folder and read it
+    back.
 
     Used where a later step must see exactly the same rows (partition ids,
-    sampled range bounds) as an earlier one, and to keep long iterative plans
-    short.  Reliable checkpoints survive the loss of executors.
+    sampled range bounds, generated ids) as an earlier one, and to keep long
+    plans short.  The table lives on shared storage, so it survives the loss
+    of executors, and it is computed once (a reliable RDD checkpoint would
+    compute its input twice unless cached).
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_path(spark, "cut")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def table_path(folder: str, name: str) -> str:
