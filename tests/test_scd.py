@@ -106,3 +106,47 @@ def test_as_of(spark):
         ("a@x", d(2023, 2, 1), "Oslo"), ("a@x", d(2023, 6, 1), "Bergen"),
         ("a@x", d(2022, 1, 1), None), ("q@x", d(2023, 1, 1), None),
     ])
+
+
+def _sequential(extracts):
+    """Plain reading of the rule: apply extracts per email in date order."""
+    versions = []
+    by_email = {}
+    for e in sorted(extracts, key=lambda r: (r[0], r[6])):
+        by_email.setdefault(e[0], []).append(e)
+    for email, rows in by_email.items():
+        cur = None
+        for email_, first, last, city, country, reg, day in rows:
+            if cur is None:
+                cur = dict(email=email, first=first, last=last, city=city, country=country,
+                           valid_from=reg.date(), opened=day, valid_to=None)
+                versions.append(cur)
+            elif (city, country) != (cur["city"], cur["country"]):
+                cur["valid_to"] = day - dt.timedelta(days=1)
+                cur = dict(email=email, first=first, last=last, city=city, country=country,
+                           valid_from=day, opened=day, valid_to=None)
+                versions.append(cur)
+    versions.sort(key=lambda v: (v["opened"], v["email"]))
+    return sorted(
+        (i + 1, v["email"], v["first"], v["last"], v["city"], v["country"], v["valid_from"], v["valid_to"],
+         v["valid_to"] is None)
+        for i, v in enumerate(versions)
+    )
+
+
+def test_merge_equals_sequential_rule_on_random_histories(spark):
+    import random
+
+    rng = random.Random(7)
+    cities = ["Oslo", "Bergen", None]
+    extracts = []
+    # one made-up customer with many extracts (a hot key) and a few ordinary ones
+    for email, n in (("hot@x", 120), ("a@x", 6), ("b@x", 3)):
+        reg = dt.datetime(2022, 1, 3, 8, 0)
+        days = sorted(rng.sample(range(0, 700), n))
+        for k in days:
+            extracts.append(
+                (email, "F", "L", rng.choice(cities), rng.choice(["NO", "SE"]), reg, d(2022, 1, 4) + dt.timedelta(days=k))
+            )
+    got = _sorted(merge(spark.createDataFrame([], DIM), spark.createDataFrame(extracts, SNAP)))
+    assert got == _sequential(extracts)
