@@ -80,22 +80,11 @@ def scd2_merge(
     buckets = Window.partitionBy(key).orderBy("_b")
 
     # previous row's tracked values
-    rows = rows.withColumn("_rn", F.row_number().over(in_bucket))
-    for c in tracked:
-        rows = rows.withColumn(f"_lag_{c}", F.lag(c).over(in_bucket))
-    last_of_bucket = rows.groupBy(key, "_b").agg(F.max_by(F.struct(*tracked), "_d").alias("_last"))
-    prev_bucket = last_of_bucket.select(key, "_b", F.lag("_last").over(buckets).alias("_prev_last"))
-    rows = rows.join(prev_bucket, [key, "_b"])
-    first_in_bucket = F.col("_rn") == 1
-    has_prev = ~first_in_bucket | F.col("_prev_last").isNotNull()
-    same = reduce_and(
-        [
-            F.col(c).eqNullSafe(F.when(first_in_bucket, F.col("_prev_last")[c]).otherwise(F.col(f"_lag_{c}")))
-            for c in tracked
-        ]
-    )
+    rows = with_previous(rows, key, "_d", "_b", tracked)
+    key_buckets = rows.select(key, "_b").distinct()
+    same = reduce_and([F.col(c).eqNullSafe(F.col(f"_prev_{c}")) for c in tracked])
     stored = F.col("_stored_key").isNotNull()
-    rows = rows.withColumn("_has_prev", has_prev).withColumn("_opens", stored | ~F.col("_has_prev") | ~same)
+    rows = rows.withColumn("_opens", stored | ~F.col("_has_prev") | ~same)
     rows = rows.withColumn(
         "_vf",
         F.when(stored, F.col("_d"))
@@ -111,7 +100,7 @@ def scd2_merge(
         .groupBy(key, "_b")
         .agg(F.max_by("_vf", "_d").alias("_last_vf"))
     )
-    all_buckets = last_of_bucket.select(key, "_b").join(opened_last, [key, "_b"], "left")
+    all_buckets = key_buckets.join(opened_last, [key, "_b"], "left")
     carried_vf = all_buckets.select(
         key,
         "_b",
@@ -160,6 +149,35 @@ def scd2_merge(
     return result.select(*version_cols)
 
 
+def with_previous(
+    df: DataFrame, key: str, order_col: str, bucket_col: str, cols: Sequence[str]
+) -> DataFrame:
+    """Add ``_prev_<c>`` (the value of ``c`` on the previous row of the same
+    key in ``order_col`` order) and ``_has_prev``.
+
+    ``bucket_col`` cuts each key's sequence into ordered pieces (for example
+    months of a date); windows run per (key, bucket), and the last row of
+    each bucket is handed to the next bucket through a per-(key, bucket)
+    summary, so no task holds all rows of one key.  ``order_col`` must be
+    unique within a key and buckets must follow ``order_col`` order.
+    """
+    in_bucket = Window.partitionBy(key, bucket_col).orderBy(order_col)
+    buckets = Window.partitionBy(key).orderBy(bucket_col)
+    out = df.withColumn("_rn", F.row_number().over(in_bucket))
+    for c in cols:
+        out = out.withColumn(f"_lag_{c}", F.lag(c).over(in_bucket))
+    last = df.groupBy(key, bucket_col).agg(F.max_by(F.struct(*cols), order_col).alias("_last"))
+    prev = last.select(key, bucket_col, F.lag("_last").over(buckets).alias("_prev_last"))
+    out = out.join(prev, [key, bucket_col])
+    first = F.col("_rn") == 1
+    for c in cols:
+        out = out.withColumn(
+            f"_prev_{c}", F.when(first, F.col("_prev_last")[c]).otherwise(F.col(f"_lag_{c}"))
+        )
+    out = out.withColumn("_has_prev", ~first | F.col("_prev_last").isNotNull())
+    return out.drop("_rn", "_prev_last", *[f"_lag_{c}" for c in cols])
+
+
 def reduce_and(conds):
     out = F.lit(True)
     for c in conds:

@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 
 from wareloom.functions import calendar as cal
 from wareloom.functions.numeric import div_round, money_sum
+from wareloom.operators.scd import with_previous
 from wareloom.plans import layers, visits
 from wareloom.plans.retail_load import OPERATIONAL_TABLES_SQL, read_operational
 from wareloom.plans.warehouse import WAREHOUSE_TABLES_SQL, Warehouse
@@ -75,20 +76,20 @@ def filter_null(spark: SparkSession, folder: str) -> DataFrame:
 def null_safe_compare(spark: SparkSession, folder: str) -> DataFrame:
     """Extracts whose city or country differs from the customer's previous
     extract, NULL counting as a value."""
-    s = read_table(spark, folder, "shoppers").dropDuplicates(["email", "extract_date"])
-    w = Window.partitionBy("email").orderBy("extract_date")
-    lined = s.select(
+    s = (
+        read_table(spark, folder, "shoppers")
+        .dropDuplicates(["email", "extract_date"])
+        .withColumn("_month", F.trunc("extract_date", "month"))
+    )
+    lined = with_previous(s, "email", "extract_date", "_month", ["city", "country"])
+    moved = ~F.col("city").eqNullSafe(F.col("_prev_city")) | ~F.col("country").eqNullSafe(F.col("_prev_country"))
+    return lined.filter(F.col("_has_prev") & moved).select(
         "email",
         "extract_date",
+        F.col("_prev_city").alias("prev_city"),
         "city",
+        F.col("_prev_country").alias("prev_country"),
         "country",
-        F.lag("city").over(w).alias("prev_city"),
-        F.lag("country").over(w).alias("prev_country"),
-        F.lag("extract_date").over(w).alias("_prev"),
-    )
-    moved = ~F.col("city").eqNullSafe(F.col("prev_city")) | ~F.col("country").eqNullSafe(F.col("prev_country"))
-    return lined.filter(F.col("_prev").isNotNull() & moved).select(
-        "email", "extract_date", "prev_city", "city", "prev_country", "country"
     )
 
 
