@@ -19,19 +19,21 @@ from pyspark.sql import DataFrame, SparkSession
 _LOCK = threading.Lock()
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and materialized tables of this session."""
     with _LOCK:
         path = spark.conf.get("spark.checkpoint.dir", None)
+        sc = spark.sparkContext
         if not path:
-            master = spark.sparkContext.master or ""
-            if not master.startswith("local"):
-                raise RuntimeError(
-                    "spark.checkpoint.dir must name a shared folder on a cluster"
-                )
+            path = _LOCAL_ROOTS.get(sc.applicationId)
+        if not path:
+            if not (sc.master or "").startswith("local"):
+                raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
             path = tempfile.mkdtemp(prefix="wareloom-")
-            spark.conf.set("spark.checkpoint.dir", path)
-        sc = spark.sparkContext
+            _LOCAL_ROOTS[sc.applicationId] = path
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(path)
         return path.rstrip("/")
