@@ -56,6 +56,9 @@ def test_visit_stream_restart_and_replay(spark):
     again = spark.createDataFrame(days[-1][1], SCHEMA)
     SV.process_micro_batch(spark, again, last, members, state)
     assert _facts(SV.final_state(spark, state, staged).fact) == _facts(expected.fact)
+    # the same check-ins landing again under a new batch change nothing either
+    SV.process_micro_batch(spark, spark.createDataFrame(days[0][1], SCHEMA), last + 1, members, state)
+    assert _facts(SV.final_state(spark, state, staged).fact) == _facts(expected.fact)
     final = SV.final_state(spark, state, staged).staging
     assert sorted(r[0] for r in final.select("v_id").collect()) == sorted(
         r[0] for r in expected.staging.select("v_id").collect()

@@ -298,12 +298,15 @@ def run_batches(
     fact: DataFrame,
     leftovers: DataFrame,
     calendar: DataFrame,
+    seen: DataFrame | None = None,
 ) -> VisitState:
     """Apply every arrival day of ``staged`` in order, on top of a stored
     state, in one set-based pass.
 
     ``staged`` rows carry ``batch_day``; ``leftovers`` are the staging rows a
-    previous run left (flags already final).  The result equals running
+    previous run left (flags already final); rows whose ``v_id`` is in
+    ``seen`` were processed before and are skipped, so a check-in delivered
+    twice changes nothing.  The result equals running
     :func:`process_batch` once per day, because:
 
     * flags depend only on the row, so they are final at arrival;
@@ -322,6 +325,8 @@ def run_batches(
     """
     m = members.select("personal_code", "member_id")
     start = F.lit("0001-01-01").cast("date")
+    if seen is not None:
+        staged = staged.join(seen.select("v_id").distinct(), "v_id", "left_anti")
     if "batch_day" not in leftovers.columns:
         leftovers = leftovers.withColumn("batch_day", start)
     rows = leftovers.unionByName(final_flags(staged, members).select(*leftovers.columns))

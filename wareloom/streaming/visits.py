@@ -13,7 +13,8 @@ newest one, writes a fresh attempt folder, then commits it with a marker.
 A micro-batch delivered again after its commit is skipped; one that failed
 before committing is redone in a new attempt folder, so nothing is ever
 overwritten, and a restart from the checkpoint continues where the last
-commit left off.
+commit left off.  Each batch also records the check-in ids it received, and
+later batches skip ids already seen, so a file landed twice changes nothing.
 Late halves never expire, so there is no watermark.
 
 Landing rule: the check-ins of one arrival day land together (one
@@ -65,6 +66,14 @@ def latest_state(spark: SparkSession, state: str, staged_like: DataFrame, before
     )
 
 
+def seen_ids(spark: SparkSession, state: str, before: int) -> DataFrame | None:
+    """``v_id`` of every check-in committed batches before ``before`` received."""
+    attempts = [a for b, a in committed_batches(spark, state) if b < before]
+    if not attempts:
+        return None
+    return spark.read.parquet(*[a + "/seen" for a in attempts])
+
+
 def process_micro_batch(
     spark: SparkSession, raw: DataFrame, batch_id: int, members: DataFrame, state: str
 ) -> None:
@@ -74,9 +83,13 @@ def process_micro_batch(
     attempt = new_attempt(d)
     raw = raw.cache()
     try:
+        seen = seen_ids(spark, state, batch_id)
+        if seen is not None:
+            raw = raw.join(seen, "v_id", "left_anti")
         staged = V.stage(raw)
         prev = latest_state(spark, state, staged, before=batch_id)
         nxt = V.run_batches(staged, members, prev.fact, prev.staging, prev.dates)
+        raw.select("v_id").write.mode("errorifexists").parquet(attempt + "/seen")
         V.quarantine(raw).write.mode("errorifexists").parquet(attempt + "/rejects")
         added = nxt.fact.join(prev.fact.select("visit_id"), "visit_id", "left_anti")
         added.write.mode("errorifexists").parquet(attempt + "/fact")
