@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from wareloom.operators.loading import assign_keys, max_key
+from wareloom.session import cut_lineage
 
 
 def scd2_merge(
@@ -91,6 +92,8 @@ def scd2_merge(
         .when(F.col("_opens") & ~F.col("_has_prev"), F.col("_first_vf"))
         .when(F.col("_opens"), F.col("_d")),
     )
+    # read by three branches below: computed once
+    rows = cut_lineage(rows)
 
     # valid_from of the version each row would replace
     earlier = in_bucket.rowsBetween(Window.unboundedPreceding, -1)
@@ -119,6 +122,7 @@ def scd2_merge(
     )
 
     # each version closes the day before the next one opens
+    opened = cut_lineage(opened)
     opened = opened.withColumn("_next_in", F.lead("_vf").over(in_bucket))
     firsts = opened.groupBy(key, "_b").agg(F.min_by("_vf", "_d").alias("_first_vf_b"))
     next_bucket = firsts.select(key, "_b", F.lead("_first_vf_b").over(buckets).alias("_next_out"))
