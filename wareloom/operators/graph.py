@@ -9,8 +9,6 @@ number of hops, so each hop is one equi-join on an endpoint.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,12 +70,6 @@ def two_hop(first: DataFrame, second: DataFrame) -> DataFrame:
     return f.join(s, "b").filter(F.col("_bl") == F.col("_sl")).select("a", "b", "c")
 
 
-def out_neighbours(edges: DataFrame, edge_type: str, sources: DataFrame) -> DataFrame:
-    """``(src_id, dst_id)`` of edges of a type leaving the given sources
-    (``sources`` has a ``src_id`` column); parallel edges repeat."""
-    return of_type(edges, edge_type).join(sources.select("src_id").distinct(), "src_id").select("src_id", "dst_id")
-
-
 def recommend(follows: DataFrame, me: DataFrame) -> DataFrame:
     """``(me, rec)`` for paths me -> common <- peer -> rec with peer and rec
     not me and no edge me -> rec; distinct.
@@ -105,16 +97,3 @@ def recommend(follows: DataFrame, me: DataFrame) -> DataFrame:
     )
     followed = mine.select("me", F.col("common").alias("rec")).distinct()
     return recs.join(followed, ["me", "rec"], "left_anti")
-
-
-def count_paths(anchors: DataFrame, paths: DataFrame, anchor: str, name: str) -> DataFrame:
-    """Per anchor id, the number of paths starting there (0 when none)."""
-    counts = paths.groupBy(anchor).agg(F.count(F.lit(1)).alias(name))
-    return anchors.join(counts, anchor, "left").select(
-        anchor, F.coalesce(F.col(name), F.lit(0)).cast("long").alias(name)
-    )
-
-
-def ids(values: Sequence[int], name: str, spark) -> DataFrame:
-    """A small id list as a one-column DataFrame."""
-    return spark.createDataFrame([(int(v),) for v in values], f"{name} bigint")
