@@ -146,12 +146,14 @@ def stage(
     shoppers, orders, lines = src["shoppers"], src["shop_orders"], src["order_lines"]
     reject_parts: list[DataFrame] = []
 
-    # category and breed come from the breed catalog (never null, unique)
+    # categories come from the breed catalog; every branch below needs them
     category = keep(
         "category",
         breeds.groupBy("category_name").agg(F.min("category_description").alias("description")),
     )
+
     def pets_branch():
+        # breeds, then the pets that name them
         breed = keep_first(
             breeds.filter(F.col("breed_name").isNotNull() & F.col("category_name").isNotNull())
             .join(category.select("category_name"), "category_name", "left_semi")
@@ -200,6 +202,7 @@ def stage(
         return breed, pet, pet_tag
 
     def products_branch():
+        # suppliers, then the products that name them
         # suppliers: an email already used by a smaller-named supplier is refused
         pairs = products.select("supplier_name", "supplier_email").distinct()
         first_user = pairs.groupBy("supplier_email").agg(F.min("supplier_name").alias("_owner"))
@@ -259,6 +262,7 @@ def stage(
         return supplier, product
 
     def orders_branch():
+        # customers, then the orders that name them
         # customers: the earliest extract of each email
         s = shoppers.withColumn(
             "_broken",
