@@ -7,8 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wareloom.llm import quality_ranking, quality_rules, source_mixing
-from wareloom.session import read_table
+from wareloom.llm import licence_scan, pieces, quality_ranking, quality_rules, simhash, source_mixing, token_files
+from wareloom.session import fresh_path, read_table
 
 #: Shares of the sources in a mix, dealt in turn in code-point order.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -51,3 +51,52 @@ def rank_quality(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of each document's 4-word shingles and the group of
+    fingerprints within 4 bits of each other that it belongs to."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return simhash.near_duplicates(docs, shingle=4, most=4).withColumnRenamed("component", "component_id")
+
+
+def scan_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence names and notices in each document: how many names, where the
+    first and last begin, and which licences they point to."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = licence_scan.scan(docs)
+    names = F.filter("places", lambda p: p["template"] < len(licence_scan.NAMES))
+    labels = lambda places: F.array_join(F.sort_array(F.array_distinct(F.transform(places, lambda p: p["label"]))), ",")
+    return found.select("doc_id", "n_words", "places", names.alias("names")).select(
+        "doc_id",
+        "n_words",
+        F.size("names").cast("long").alias("n_base"),
+        F.array_min(F.transform("names", lambda p: p["word"])).alias("first_word"),
+        F.array_max(F.transform("names", lambda p: p["word"])).alias("last_word"),
+        labels("names").alias("base_labels"),
+        labels("places").alias("labels"),
+        F.coalesce(F.array_max(F.transform("places", lambda p: p["similarity"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def write_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the corpus as files of token ids and read back where each
+    document lies in them, with a checksum of its ids."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    target = fresh_path(spark, "tokens")
+    token_files.write_tokens(docs, target, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2)
+    return token_files.read_tokens(spark, target)
+
+
+def encode_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document as pieces and decode it again: the number of
+    pieces, a checksum of their ids, and whether the text came back."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    back = pieces.decode(pieces.encode(docs, model), model)
+    return back.select(
+        "doc_id",
+        F.size("pieces").cast("long").alias("n_pieces"),
+        F.xxhash64("pieces").alias("pieces_hash"),
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("same_text"),
+    )

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from wareloom.llm.components import connected_components
 from wareloom.llm.hashing import xxh64
-from wareloom.llm.words import chunks, find_words, single_spaced
+from wareloom.llm.words import chunks, find_words, ranges, single_spaced
 from wareloom.session import cut_lineage
 
 BITS = 64
@@ -132,7 +132,7 @@ def group_links(codes: np.ndarray, group: np.ndarray, most: int) -> tuple[np.nda
         # all below a node with few open bits are close to each other
         child, end, _, mask, _ = levels[level]
         tight = np.flatnonzero(np.bitwise_count(~mask) <= most)
-        members = _ranges(child[tight], end[tight])
+        members = ranges(child[tight], end[tight])
         _merge(label, low[level - 1][members], np.repeat(low[level][tight], (end - child)[tight]))
     for at in range(0, n, SEARCH_BLOCK):
         query = np.arange(at, min(n, at + SEARCH_BLOCK))
@@ -152,17 +152,11 @@ def group_links(codes: np.ndarray, group: np.ndarray, most: int) -> tuple[np.nda
                 width = end[node] - child[node]
                 seen = np.repeat(m, width)
                 query, spent = np.repeat(query, width), np.repeat(spent, width)
-                node = _ranges(child[node], end[node])
+                node = ranges(child[node], end[node])
     linked = np.flatnonzero(label != np.arange(n))
     return codes[linked], codes[label[linked]]
 
 
-def _ranges(start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """All numbers from each start up to its end, one range after another."""
-    size = end - start
-    return np.arange(size.sum()) + np.repeat(start - np.r_[0, np.cumsum(size)[:-1]], size) if len(size) else size
-
-
 def link_codes(codes: DataFrame, most: int) -> DataFrame:
     """(``a``, ``b``) links that connect every two distinct ``code`` values at
     most ``most`` bits apart, directly or over others that are as close."""

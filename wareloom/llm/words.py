@@ -92,3 +92,11 @@ def single_spaced(words: Words) -> Words:
     start = end - size
     text = np.concatenate([start, end[-1:] if len(end) else [0]])[words.first]
     return Words(data, start, end - 1, words.first, text)
+
+
+def ranges(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """All numbers from each start up to its end, one range after another."""
+    size = end - start
+    if not len(size):
+        return np.zeros(0, np.int64)
+    return np.arange(size.sum()) + np.repeat(start - np.concatenate([[0], np.cumsum(size)[:-1]]), size)
