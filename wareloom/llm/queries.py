@@ -3,6 +3,7 @@ to its whole table and returns a digest of the result per row."""
 
 from __future__ import annotations
 
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
