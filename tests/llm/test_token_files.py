@@ -18,6 +18,7 @@ def path():
 
 def test_round_trip(spark, path, tmp_path, data_root):
     texts = [None, "", " \n ", "It's é é  x y <|endoftext|>z #2!", "à\ńb \x0b c\x1cd", "w " * 30_000]
+    texts += ["Don't, you'LL (see) É,è e\u0301,\u0301 ß. İx Σας ǅ ﬁ x\u00b5 \u00b5 <|ENDOFTEXT|> a=\u0338 ½3x 12,5 ªº", "THE <|startoftext|>. End!?"]
     real = [r.text for r in spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet")).select("text").collect()]
     texts += real[:150]
     rows = [(3 * i - 5, t, "k") for i, t in enumerate(texts)] + [(None, "lost", "k")]

@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -24,34 +26,67 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from wareloom.llm.remembered import Remembered
-from wareloom.llm.words import chunks, find_words, single_spaced
+from wareloom.llm.words import LOWER, chunks, find_words, single_spaced
 from wareloom.session import cut_lineage
 
 #: An Arrow file ends with these bytes; Spark's text sink adds them as the end
 #: of the file's only line, which makes it a writer of binary files.
 ARROW_END = "ARROW1"
 TEXT_CHUNK = 8 << 20
+ASCII_LETTERS = np.isin(np.arange(256), np.frombuffer((ascii_lowercase + ascii_uppercase).encode(), np.uint8))
+#: Marks that never belong to the letter before them.
+CLOSING = np.isin(np.arange(256), np.frombuffer(b".,;:!?)]}", np.uint8))
 
 
 class WordEncoder:
-    """Encodes texts word by word, for tokenizers that never join words over
-    white space."""
+    """Encodes texts word by word, for a byte-level BPE tokenizer that lower-cases
+    and never joins letters with anything else.
+
+    Most words are plain letters.  Those skip the tokenizer's normalizing and
+    splitting, which would leave them whole, and go to its merges at once."""
 
     def __init__(self, path: str):
-        tokenizer = Tokenizer.from_file(path)
-        self.dtype = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.seen = Remembered(
-            lambda words: [
-                e.ids for e in tokenizer.encode_batch_fast([w[:-1].decode() for w in words], add_special_tokens=False)
-            ],
-            self.dtype,
-        )
+        self.tokenizer = Tokenizer.from_file(path)
+        self.merges = self.tokenizer.model
+        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.seen = Remembered(self._encode_new, self.dtype)
+        # the printable character that stands for each byte
+        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        rest = [b for b in range(256) if b not in shown]
+        self.shown = dict(zip(shown, shown)) | {b: 256 + i for i, b in enumerate(rest)}
+
+    def _encode_new(self, words: list[bytes]) -> list[list[int]]:
+        out: list[list[int]] = []
+        other = []
+        for i, word in enumerate(words):
+            text = word.decode().rstrip(" ")
+            plain = text.isascii()
+            # beyond these letters, changing case can depend on the neighbours
+            if not plain and max(text) < "\u0130":
+                text, plain = normalize("NFC", text), True
+            if plain and text.isalpha():
+                bytewise = text.lower().encode().decode("latin-1").translate(self.shown)
+                out.append([t.id for t in self.merges.tokenize(bytewise)])
+            else:
+                other.append(i)
+                out.append([])
+        texts = [words[i].decode().rstrip(" ") for i in other]
+        for i, found in zip(other, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            out[i] = found.ids
+        return out
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each has."""
         words = single_spaced(find_words(texts))
-        ids, sizes = self.seen.encode(words.data, np.concatenate([words.start, [len(words.data)]]))
-        return ids, np.diff(np.concatenate([[0], np.cumsum(sizes)])[words.first])
+        data = words.data
+        begin = np.zeros(len(data) + 1, bool)
+        begin[words.start] = begin[-1] = True
+        if b"<|" not in data.tobytes():  # else it may hold special tokens, which are taken as they are
+            data = LOWER[data]
+            begin[1:-1] |= ASCII_LETTERS[data[:-1]] & CLOSING[data[1:]]
+        edges = np.flatnonzero(begin)
+        ids, sizes = self.seen.encode(data, edges)
+        return ids, np.diff(np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(edges, words.text)])
 
 
 _ENCODERS: dict[str, WordEncoder] = {}

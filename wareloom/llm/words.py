@@ -23,7 +23,8 @@ NOT_SPACE = ~((_BYTES == 32) | ((_BYTES >= 9) & (_BYTES <= 13)))
 LETTERS_DIGITS = (
     ((_BYTES >= 48) & (_BYTES <= 57)) | ((_BYTES >= 97) & (_BYTES <= 122)) | ((_BYTES >= 65) & (_BYTES <= 90)) | (_BYTES >= 128)
 )
-_LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
+#: Every byte with A-Z in lower case.
+LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
 
 
 @dataclass
@@ -64,7 +65,7 @@ def joined(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray
     _, offsets, data = full.buffers()
     at = np.frombuffer(offsets, dtype=np.int64)[full.offset : full.offset + len(full) + 1]
     raw = np.frombuffer(data, dtype=np.uint8)[at[0] : at[-1]] if len(full) else np.zeros(0, np.uint8)
-    return (_LOWER[raw] if lower else raw), at - at[0]
+    return (LOWER[raw] if lower else raw), at - at[0]
 
 
 def find_words(texts: pa.Array, kind: np.ndarray = NOT_SPACE, lower: bool = False) -> Words:
