@@ -8,7 +8,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wareloom.llm import licence_scan, pieces, quality_ranking, quality_rules, simhash, source_mixing, token_files
+from wareloom.llm import (
+    licence_scan,
+    pieces,
+    quality_ranking,
+    quality_rules,
+    repeated_bytes,
+    simhash,
+    source_mixing,
+    token_files,
+)
 from wareloom.session import fresh_path, read_table
 
 #: Shares of the sources in a mix, dealt in turn in code-point order.
@@ -101,3 +110,11 @@ def encode_pieces(spark: SparkSession, folder: str) -> DataFrame:
         F.xxhash64("pieces").alias("pieces_hash"),
         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("same_text"),
     )
+
+
+def remove_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that start in
+    an earlier one."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    left = repeated_bytes.remove_repeated(docs, 50, keep_text=False)
+    return left.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept_sha256")
