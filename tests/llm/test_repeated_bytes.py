@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from wareloom.llm import anchors
+from wareloom.llm import anchors, repeated_bytes
 from wareloom.llm.repeated_bytes import merge_runs, remove_repeated
 
 
@@ -44,6 +44,7 @@ def made(seed):
 @pytest.mark.parametrize("seed, length", [(1, 50), (2, 50), (3, 33)])
 def test_equals_plain_search(spark, monkeypatch, seed, length):
     monkeypatch.setattr(anchors, "BLOCK_BYTES", 20_000)
+    monkeypatch.setattr(repeated_bytes, "CHUNK", 700)
     rows = made(seed)
     df = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, block string")
     got = {r.id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in remove_repeated(df, length).collect()}

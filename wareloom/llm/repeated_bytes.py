@@ -55,9 +55,9 @@ class Block:
         valid = np.cumsum(valid[:-1], dtype=np.int8).astype(bool)
         padded = np.concatenate([self.data, np.zeros(gram + 8, np.uint8)])
         parts = []
-        for at in range(0, n, CHUNK):
+        edges = self._edges()
+        for at, end in zip(edges[:-1], edges[1:]):
             # windows that begin in this chunk, with what they reach into
-            end = min(n, at + CHUNK)
             reach = min(n, end + length) - at
             wide = np.ndarray((reach + gram,), "<u8", padded, offset=at, strides=(1,)).copy()
             wide = mix(wide)
@@ -68,6 +68,17 @@ class Block:
         grams = np.concatenate([np.zeros(0, np.uint64), *[p.gram for p in parts]])
         self.anchors = Anchors(join("place").astype(np.int64), join("low").astype(np.int64), join("high").astype(np.int64), grams)
 
+    def _edges(self) -> list[int]:
+        """Ends of chunks: where a text begins, or at even distances within a
+        long one, so that texts are cut alike in whatever order they come."""
+        edges = [0]
+        for begin, end in zip(self.text[:-1].tolist(), self.text[1:].tolist()):
+            if end - edges[-1] > CHUNK and begin > edges[-1]:
+                edges.append(begin)
+            while end - edges[-1] > CHUNK:
+                edges.append(edges[-1] + CHUNK)
+        return [*edges, len(self.data)]
+
     def owner(self, anchors: Anchors) -> np.ndarray:
         return np.searchsorted(self.text, anchors.place, side="right") - 1
 
