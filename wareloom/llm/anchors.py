@@ -9,11 +9,12 @@ repeats a window repeats its anchor's gram.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -155,3 +156,66 @@ def is_repeated(grams: np.ndarray, found: list[np.ndarray]) -> np.ndarray:
         return np.zeros(len(grams), bool)
     bare = grams >> np.uint64(1)
     return known[np.minimum(np.searchsorted(known, bare), len(known) - 1)] == bare
+
+
+Answers = dict[int, tuple[int, bytes]]
+
+
+def through_shards(
+    rows: DataFrame,
+    shards: int,
+    read: Callable[[pa.Table], object],
+    same_text: bool,
+    send: Callable[[object, np.ndarray, int], Iterator[tuple[int, int, bytes]]],
+    solve: Callable[[list[tuple[int, bytes]]], list[tuple[int, bytes]]],
+    apply: Callable[[pa.Table, object, np.ndarray, int, Answers], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Let the blocks of ``rows`` (see :func:`in_blocks`) compare their windows.
+
+    ``read`` makes a block, with ``anchors`` and ``owner(anchors)``, from its
+    rows; their order in the block is open, so nothing that is sent may depend
+    on it.  The blocks first find out which anchors have a gram that occurs
+    elsewhere (in the same text too, if ``same_text``).  ``send`` gives what a
+    block tells each shard about those: (shard, number, data).  ``solve``
+    answers everything told to one shard, in order.  ``apply`` makes a block's
+    result of its rows, its anchors with a repeated gram and the answers.
+
+    The text is shuffled once; each of the three visits to it reads the same
+    shuffle files."""
+    empty = packed(0, 0, 0, b"").schema
+    grouped = rows.groupBy("block")
+
+    def repeated(block: object, grams: pa.Table) -> np.ndarray:
+        found = [unpack(d, "<u8", n) for n, d in zip(grams.column("n").to_pylist(), grams.column("data").to_pylist())]
+        return np.flatnonzero(is_repeated(block.anchors.gram, found))
+
+    def ask(key: tuple, table: pa.Table) -> pa.Table:
+        block = read(table)
+        owner = None if same_text else block.owner(block.anchors)
+        return pa.Table.from_batches(own_grams(key[0].as_py(), block.anchors.gram, owner, shards), empty)
+
+    def tell(key: tuple, table: pa.Table, grams: pa.Table) -> pa.Table:
+        if not table.num_rows:
+            return empty.empty_table()
+        block = read(table)
+        told = [packed(key[0].as_py(), *x) for x in send(block, repeated(block, grams), shards)]
+        return pa.Table.from_batches(told, empty)
+
+    def meet(key: tuple, table: pa.Table) -> pa.Table:
+        told = list(zip(table.column("n").to_pylist(), table.column("data").to_pylist()))
+        blocks = table.column("block").to_pylist()
+        return pa.Table.from_batches([packed(b, key[0].as_py(), *x) for b, x in zip(blocks, solve(told))], empty)
+
+    def finish(key: tuple, table: pa.Table, sent: pa.Table) -> pa.Table:
+        block = read(table)
+        grams = sent.filter(pc.equal(sent.column("kind"), 0))
+        back = sent.filter(pc.equal(sent.column("kind"), 1))
+        answers = {s: (n, d) for s, n, d in zip(*(back.column(c).to_pylist() for c in ("shard", "n", "data")))}
+        return apply(table, block, repeated(block, grams), shards, answers)
+
+    grams = repeated_grams(grouped.applyInArrow(ask, PACKED))
+    told = grouped.cogroup(grams.groupBy("block")).applyInArrow(tell, PACKED)
+    answers = told.groupBy("shard").applyInArrow(meet, PACKED)
+    sent = grams.selectExpr("*", "0 kind").union(answers.selectExpr("*", "1 kind"))
+    return grouped.cogroup(sent.groupBy("block")).applyInArrow(finish, schema)

@@ -14,9 +14,11 @@ from wareloom.llm import (
     quality_ranking,
     quality_rules,
     repeated_bytes,
+    repeated_words,
     simhash,
     source_mixing,
     token_files,
+    vector_forest,
 )
 from wareloom.session import fresh_path, read_table
 
@@ -118,3 +120,18 @@ def remove_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     left = repeated_bytes.remove_repeated(docs, 50, keep_text=False)
     return left.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def remove_repeated_words(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 35-word windows that start
+    anywhere else."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    left = repeated_words.remove_repeated(docs, 35, keep_text=False)
+    return left.select(F.col("id").alias("doc_id"), "n_words", "n_removed", "kept_sha256")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors, by inner product, of every twentieth one."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    found = vector_forest.nearest(vectors.where("vec_id % 20 = 0"), vectors, 20, "vec_id", "embedding")
+    return found.select("query_id", "rank", F.col("neighbour").alias("vec_id"), "score")

@@ -16,24 +16,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from wareloom.llm.anchors import (
-    ODD,
-    PACKED,
-    Anchors,
-    by_shard,
-    choose,
-    in_blocks,
-    is_repeated,
-    mix,
-    own_grams,
-    pack,
-    packed,
-    repeated_grams,
-    unpack,
-)
+from wareloom.llm.anchors import ODD, Anchors, Answers, by_shard, choose, in_blocks, mix, pack, through_shards, unpack
 from wareloom.llm.words import joined, ranges
 
 #: Bytes hashed together, to keep temporary arrays small.
@@ -112,30 +97,23 @@ def sorted_run(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return order, np.r_[0, shared][: len(rows)], np.r_[True, new][: len(rows)]
 
 
-class Runs:
-    """What a block sends to each shard, and where its answers belong.
-
-    ``entry[i]`` numbers the distinct suffix of anchor ``i`` within its shard."""
-
-    def __init__(self, block: Block, found: list[np.ndarray], shards: int):
-        self.anchors = block.anchors.take(np.flatnonzero(is_repeated(block.anchors.gram, found)))
-        self.owner = block.owner(self.anchors)
-        self.block, self.shards = block, shards
-
-    def __iter__(self) -> Iterator[tuple[int, np.ndarray, np.ndarray, int, bytes]]:
-        """(shard, anchors, their entries, number of entries, data)"""
-        for shard, chosen in by_shard(self.anchors.gram >> np.uint64(1), self.shards):
-            rows, size = self.block.suffixes(self.anchors.take(chosen))
-            order, shared, new = sorted_run(rows)
-            entry = np.empty(len(order), np.int64)
-            entry[order] = np.cumsum(new) - 1
-            first = np.flatnonzero(new)
-            lowest = np.minimum.reduceat(self.block.ids[self.owner[chosen]][order], first)
-            kept, shared = order[first], shared[first]
-            column = np.arange(rows.shape[1])
-            tails = rows[kept][(column >= shared[:, None]) & (column < size[kept][:, None])]
-            head = np.concatenate([lowest.astype("<i8").view(np.uint8), shared.astype(np.uint8), size[kept].astype(np.uint8), tails])
-            yield shard, chosen, entry, len(first), len(head).to_bytes(8, "little") + pack(head)
+def runs_of(block: Block, repeated: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, int, bytes]]:
+    """For each shard: its number, which anchors go there, which entry of the
+    run each became, the number of entries, and the front-coded run."""
+    anchors = block.anchors.take(repeated)
+    owner = block.owner(anchors)
+    for shard, chosen in by_shard(anchors.gram >> np.uint64(1), shards):
+        rows, size = block.suffixes(anchors.take(chosen))
+        order, shared, new = sorted_run(rows)
+        entry = np.empty(len(order), np.int64)
+        entry[order] = np.cumsum(new) - 1
+        first = np.flatnonzero(new)
+        lowest = np.minimum.reduceat(block.ids[owner[chosen]][order], first)
+        kept, shared = order[first], shared[first]
+        column = np.arange(rows.shape[1])
+        tails = rows[kept][(column >= shared[:, None]) & (column < size[kept][:, None])]
+        head = np.concatenate([lowest.astype("<i8").view(np.uint8), shared.astype(np.uint8), size[kept].astype(np.uint8), tails])
+        yield shard, repeated[chosen], entry, len(first), len(head).to_bytes(8, "little") + pack(head)
 
 
 def read_run(n: int, data: bytes) -> Iterator[tuple[int, bytes, int]]:
@@ -252,86 +230,54 @@ def remove_repeated(
     rows, shards = in_blocks(docs.where(docs[key].isNotNull()), key, text)
     read = lambda table: Block(table.column("text").combine_chunks(), table.column("id").to_numpy().astype(np.int64), length, gram)
 
-    def send_grams(key: tuple, table: pa.Table) -> pa.Table:
-        block = read(table)
-        out = own_grams(key[0].as_py(), block.anchors.gram, block.owner(block.anchors), shards)
-        return pa.Table.from_batches(out, packed(0, 0, 0, b"").schema)
-
-    def found_in(table: pa.Table) -> list[np.ndarray]:
-        return [unpack(d, "<u8", n) for d, n in zip(table.column("data").to_pylist(), table.column("n").to_pylist())]
+    def send(block: Block, repeated: np.ndarray, shards: int) -> Iterator[tuple[int, int, bytes]]:
+        for shard, _, _, n, data in runs_of(block, repeated, shards):
+            yield shard, n, data
 
-    def send_runs(key: tuple, table: pa.Table, grams: pa.Table) -> pa.Table:
-        runs = Runs(read(table), found_in(grams), shards) if table.num_rows else ()
-        return pa.Table.from_batches(
-            [packed(key[0].as_py(), shard, n, data) for shard, _, _, n, data in runs], packed(0, 0, 0, b"").schema
-        )
-
-    def merge(key: tuple, table: pa.Table) -> pa.Table:
-        blocks, data = table.column("block").to_pylist(), table.column("data").to_pylist()
-        runs = [read_run(n, d) for n, d in zip(table.column("n").to_pylist(), data)]
-        out: list[list] = [[] for _ in runs]
+    def solve(told: list[tuple[int, bytes]]) -> list[tuple[int, bytes]]:
+        out: list[list] = [[] for _ in told]
         group: list[tuple[int, bytes, int]] = []
-        for shared, run, suffix, low in merge_runs(runs):
+        for shared, run, suffix, low in merge_runs([read_run(n, data) for n, data in told]):
             if group and shared < gram:
                 answer(group, length, out)
                 group = []
             group.append((run, suffix, low))
         if group:
             answer(group, length, out)
-        batches = []
-        for block, found in zip(blocks, out):
-            flat = np.array([x for keys in found for x in keys], "<i8")
-            sizes = np.array([len(keys) for keys in found], "<i8")
-            batches.append(packed(block, key[0].as_py(), len(sizes) + len(flat), pack(np.concatenate([sizes, flat]))))
-        return pa.Table.from_batches(batches)
-
-    def apply(key: tuple, table: pa.Table, sent: pa.Table) -> pa.Table:
-        if not table.num_rows:
-            return result([], [], [], [], [], [])
-        block = read(table)
-        grams = sent.filter(pc.equal(sent.column("kind"), 0))
-        answers = sent.filter(pc.equal(sent.column("kind"), 1))
-        by = {
-            s: unpack(d, "<i8", n)
-            for s, n, d in zip(*(answers.column(c).to_pylist() for c in ("shard", "n", "data")))
-        }
+        flat = [np.array([len(keys) for keys in found] + [x for keys in found for x in keys], "<i8") for found in out]
+        return [(len(x), pack(x)) for x in flat]
+
+    def apply(table: pa.Table, block: Block, repeated: np.ndarray, shards: int, answers: Answers) -> pa.Table:
         cover = np.zeros(len(block.data) + 1, np.int32)
-        runs = Runs(block, found_in(grams), shards)
-        for shard, chosen, entry, n, _ in runs:
-            sizes, keys = by[shard][:n], by[shard][n:]
-            a, own = runs.anchors.take(chosen), block.ids[runs.owner[chosen]]
+        for shard, chosen, entry, n, _ in runs_of(block, repeated, shards):
+            size, data = answers[shard]
+            flat = unpack(data, "<i8", size)
+            sizes, keys = flat[:n], flat[n:]
+            a = block.anchors.take(chosen)
+            own = block.ids[block.owner(a)]
             begin = np.r_[0, np.cumsum(sizes)][entry]
-            windows = a.high - a.low + 1
             one = sizes[entry] == 1
             whole = one & (keys[begin] < own)
             np.add.at(cover, a.low[whole], 1)
             np.add.at(cover, a.high[whole] + length, -1)
             some = np.flatnonzero(~one)
-            hit = keys[ranges(begin[some], begin[some] + windows[some])] < np.repeat(own[some], windows[some])
+            windows = sizes[entry][some]
+            hit = keys[ranges(begin[some], begin[some] + windows)] < np.repeat(own[some], windows)
             hit = ranges(a.low[some], a.high[some] + 1)[hit]
             np.add.at(cover, hit, 1)
             np.add.at(cover, hit + length, -1)
         gone = np.cumsum(cover[:-1]) > 0
-        n_removed, n_spans, digests, texts = [], [], [], []
+        out: dict[str, list] = {"n_removed": [], "n_spans": [], "kept_sha256": [], "kept": []}
         for a, b in zip(block.text[:-1].tolist(), (block.text[1:] - 1).tolist()):
             lost = gone[a:b]
-            kept = block.data[a:b][~lost].tobytes() if lost.any() else block.data[a:b].tobytes()
-            n_removed.append(int(lost.sum()))
-            n_spans.append(int((lost[1:] & ~lost[:-1]).sum()) + int(lost[:1].sum()))
-            digests.append(hashlib.sha256(kept).hexdigest())
-            texts.append(kept.decode(errors="ignore") if keep_text else None)
-        return result(table.column("id"), np.diff(block.text) - 1, n_removed, n_spans, digests, texts)
-
-    def result(*columns) -> pa.Table:
-        names = ["id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
-        kinds = [pa.int64()] * 4 + [pa.string()] * 2
-        return pa.table([pa.chunked_array([pa.array(c, k)]) if not isinstance(c, pa.ChunkedArray) else c.cast(k) for c, k in zip(columns, kinds)], names)
-
+            kept = block.data[a:b][~lost].tobytes()
+            out["n_removed"].append(int(lost.sum()))
+            out["n_spans"].append(int((lost[1:] & ~lost[:-1]).sum()) + int(lost[:1].sum()))
+            out["kept_sha256"].append(hashlib.sha256(kept).hexdigest())
+            out["kept"].append(kept.decode(errors="ignore") if keep_text else None)
+        out["kept"] = pa.array(out["kept"], pa.string())
+        return pa.table({"id": block.ids, "n_bytes": np.diff(block.text) - 1, **out})
+
+    schema = "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string"
     rows = rows.selectExpr("block", "cast(id as long) id", "text")
-    grouped = rows.groupBy("block")
-    grams = repeated_grams(grouped.applyInArrow(send_grams, PACKED))
-    runs = grouped.cogroup(grams.groupBy("block")).applyInArrow(send_runs, PACKED)
-    answers = runs.groupBy("shard").applyInArrow(merge, PACKED)
-    sent = grams.selectExpr("*", "0 kind").union(answers.selectExpr("*", "1 kind"))
-    kinds = "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string"
-    return grouped.cogroup(sent.groupBy("block")).applyInArrow(apply, kinds)
+    return through_shards(rows, shards, read, False, send, solve, apply, schema)
