@@ -182,7 +182,10 @@ def judge(docs: DataFrame, text: str = "text", rules: QualityRules = QualityRule
 def clean(docs: DataFrame, text: str = "text", rules: QualityRules = QualityRules()) -> DataFrame:
     """The documents that pass, with their failing lines removed, in the
     columns of ``docs``."""
-    judged = judge(docs, text, rules).where("quality.kept")
+    # the row number keeps the optimizer from moving the test below the steps
+    # that lead to it, where it would repeat each of them many times over
+    judged = judge(docs, text, rules).withColumn("_row", F.monotonically_increasing_id())
+    judged = judged.where(F.col("quality.kept") & (F.col("_row") >= 0))
     return judged.select(
         *[
             F.col("quality.clean_text").alias(c) if c == text else F.col("doc")[c].alias(c)
