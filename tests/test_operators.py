@@ -124,3 +124,9 @@ def test_document_edits(spark):
     assert got[3] == ["flat TV", "desk", "flat TV"] and got[2] == ["TV"] and got[4] == []
     counts = {r[0]: r[1] for r in D.group_count(docs, "hotel", "n").collect()}
     assert counts == {"H": 2, "G": 1, None: 1}
+
+
+def test_duplicate_keys_compares_columns_not_their_text(spark):
+    df = spark.createDataFrame([("a/b", "c"), ("a", "b/c"), ("x", "y"), ("x", "y"), (None, "y")], "o string, i string")
+    got = Q.duplicate_keys(df, "lines", ["o", "i"], F.concat_ws("/", "o", "i")).collect()
+    assert [tuple(r) for r in got] == [("lines", "x/y", 2)]

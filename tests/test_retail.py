@@ -66,6 +66,12 @@ def test_strict_mode_blocks_dirty_tables(spark):
     assert _counts(RL.audit_existing(spark, path)) == {"category": 2, "breed": 3, "customer": 3}
 
 
+def test_strict_mode_blocks_tables_that_refer_to_blocked_ones():
+    assert RL.blocked_tables(set()) == set()
+    assert RL.blocked_tables({"pets"}) == {"pet", "pet_tag", "order_pet"}
+    assert RL.blocked_tables({"shoppers"}) == {"customer", "order", "order_pet", "order_product"}
+
+
 @pytest.fixture(scope="module")
 def warehouse(spark, loaded):
     path = tempfile.mkdtemp(prefix="wh-") + "/wh"
@@ -117,3 +123,22 @@ def test_reports(spark, loaded, warehouse):
         "fact_product_sales"
     ).agg(F.sum("line_total")).first()[0]
     assert sum(r["total_revenue"] for r in complete) == fact_total
+
+
+def test_late_extracts_take_their_place(spark, loaded):
+    """The history made with some extracts missing and then all of them equals
+    the one made with all, and stored versions keep their keys."""
+    shoppers = sources(spark)["shoppers"]
+    emails = sorted(r.email for r in shoppers.where("email is not null").select("email").distinct().collect())
+    whole = W.Warehouse(spark, tempfile.mkdtemp(prefix="wh-") + "/whole")
+    W.refresh(spark, loaded, shoppers, whole.path, run_date="2024-01-01")
+    late = W.Warehouse(spark, tempfile.mkdtemp(prefix="wh-") + "/late")
+    W.refresh(spark, loaded, shoppers.where(shoppers.email != emails[0]), late.path, run_date="2024-01-01")
+    stored = {(r.email, r.valid_from): r.customer_key for r in late.read("dim_customer").collect()}
+    assert emails[0] not in {e for e, _ in stored}
+    W.refresh(spark, loaded, shoppers, late.path, run_date="2024-01-01")
+    columns = ["email", "city", "country", "valid_from", "valid_to", "is_current"]
+    rows = lambda wh: sorted(map(str, wh.read("dim_customer").select(columns).collect()))
+    assert rows(late) == rows(whole)
+    assert stored.items() <= {(r.email, r.valid_from): r.customer_key for r in late.read("dim_customer").collect()}.items()
+    assert _counts(late.counts()) == _counts(whole.counts())

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from wareloom.operators.scd import as_of, scd2_merge
+from wareloom.operators.scd import as_of, keep_stored_keys, scd2_merge
 
 DIM = (
     "customer_key bigint, email string, first_name string, last_name string, city string, "
@@ -150,3 +150,23 @@ def test_merge_equals_sequential_rule_on_random_histories(spark):
             )
     got = _sorted(merge(spark.createDataFrame([], DIM), spark.createDataFrame(extracts, SNAP)))
     assert got == _sequential(extracts)
+
+
+def test_late_snapshot_splits_a_version_and_keys_stay(spark):
+    day = dt.date
+    columns = "email string, name string, city string, d date, registered date"
+    rows = [("a", "A", "X", day(2024, 1, 5), day(2024, 1, 1)), ("a", "A", "Y", day(2024, 5, 1), day(2024, 1, 1))]
+    late = [("a", "A", "Y", day(2024, 3, 1), day(2024, 1, 1)), ("a", "A", "Z", day(2024, 2, 1), day(2024, 1, 1))]
+    empty = spark.createDataFrame(
+        [], "k long, email string, name string, city string, valid_from date, valid_to date, is_current boolean"
+    )
+    merge = lambda some: scd2_merge(
+        empty, spark.createDataFrame(some, columns), "email", ["city"], ["name"], "d", "registered", "k"
+    )
+    stored = merge(rows)
+    got = keep_stored_keys(stored, merge(rows + late), "email", "k")
+    assert sorted((r.valid_from, r.city, r.k) for r in got.collect()) == [
+        (day(2024, 1, 1), "X", 1),
+        (day(2024, 2, 1), "Z", 3),
+        (day(2024, 3, 1), "Y", 2),
+    ]

@@ -27,7 +27,7 @@ def test_csv_round_trip_keeps_nulls_empties_and_quotes(spark):
     df = spark.createDataFrame(ROWS, SCHEMA)
     path = tempfile.mkdtemp(prefix="csv-") + "/orders"
     write_csv(df, path)
-    back = read_csv(spark, path, SCHEMA)
+    back = read_csv(spark, path, SCHEMA, multi_line=True)
     assert Counter(tuple(r) for r in back.collect()) == Counter(ROWS)
 
 

@@ -83,10 +83,10 @@ def duplicate_keys(df: DataFrame, table: str, key_cols: Sequence[str], label: Co
     )
     shown = label if label is not None else F.col(key_cols[0]).cast("string")
     return (
-        keyed.select(shown.alias("key_value"))
-        .groupBy("key_value")
+        keyed.groupBy(*key_cols)
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") > 1)
+        .withColumn("key_value", shown)
         .select(F.lit(table).alias("table_name"), "key_value", "copies")
     )
 

@@ -153,6 +153,36 @@ def scd2_merge(
     return result.select(*version_cols)
 
 
+def keep_stored_keys(stored: DataFrame, history: DataFrame, key: str, surrogate: str) -> DataFrame:
+    """A newly computed type 2 ``history`` under the surrogates of ``stored``.
+
+    A stored version gives its surrogate to the version that is now valid on
+    its first day.  Snapshots that turn up late can only split versions, never
+    join them, so no two stored versions meet in one and every surrogate that
+    facts may hold stays in use.  Versions without one are numbered above the
+    stored maximum, in the order of ``history``.  Keys that ``history`` does
+    not have keep their stored versions."""
+    top = max_key(stored, surrogate)
+    if not top:
+        return history
+    new = cut_lineage(history.withColumnRenamed(surrogate, "_place"))
+    first_days = stored.select(key, "valid_from", surrogate)
+    taken = (
+        as_of(first_days, new, key, "valid_from", prefix="_", columns=["_place"])
+        .where("__place is not null")
+        .groupBy(F.col("__place").alias("_place"))
+        .agg(F.min(surrogate).alias(surrogate))
+    )
+    numbered = assign_keys(new.join(taken, "_place", "left_anti"), ["_place"], surrogate, top)
+    absent = stored.join(new.select(key).distinct(), key, "left_anti")
+    return (
+        new.join(taken, "_place")
+        .select(*stored.columns)
+        .unionByName(numbered.select(*stored.columns))
+        .unionByName(absent.select(*stored.columns))
+    )
+
+
 def with_previous(
     df: DataFrame, key: str, order_col: str, bucket_col: str, cols: Sequence[str]
 ) -> DataFrame:

@@ -14,7 +14,7 @@ import threading
 from pyspark.sql import SparkSession
 
 from wareloom.plans import retail_load, warehouse
-from wareloom.session import fresh_path, is_parquet_table, read_table
+from wareloom.session import folder_state, fresh_path, is_parquet_table, read_table
 
 _BUILT: dict[tuple, str] = {}
 _LOCK = threading.RLock()
@@ -28,7 +28,8 @@ REPLAY_RUNS = (
 
 
 def _memo_key(spark: SparkSession, folder: str, variant: str) -> tuple:
-    return (spark.sparkContext.applicationId, folder.rstrip("/"), variant)
+    """A layer is built anew when a table in its folder has changed."""
+    return (spark.sparkContext.applicationId, folder.rstrip("/"), folder_state(spark, folder), variant)
 
 
 def _tag(folder: str) -> str:

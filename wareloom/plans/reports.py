@@ -230,21 +230,19 @@ def quarterly_category_share(wh: Warehouse) -> DataFrame:
 
 
 def _customer_spend(wh: Warehouse, by: str, versions: DataFrame) -> DataFrame:
-    pet = (
-        wh.read("fact_pet_sales")
-        .join(versions, "customer_key")
-        .groupBy(by)
-        .agg(money_sum("sale_price").alias("pet_revenue"), F.count(F.lit(1)).alias("pets_bought"))
-    )
-    product = (
-        wh.read("fact_product_sales")
-        .join(versions, "customer_key")
-        .groupBy(by)
-        .agg(
-            money_sum("line_total").alias("product_revenue"),
-            F.count(F.lit(1)).alias("product_line_items"),
+    # summed per version before any join, so that a customer with a large share
+    # of the sales is folded where the sales are read
+    def spent(fact: str, amount: str, total: str, rows: str) -> DataFrame:
+        per_version = (
+            wh.read(fact).groupBy("customer_key").agg(money_sum(amount).alias("_sum"), F.count(F.lit(1)).alias("_n"))
         )
-    )
+        joined = per_version.join(versions, "customer_key")
+        if by == "customer_key":
+            return joined.select(by, F.col("_sum").alias(total), F.col("_n").alias(rows))
+        return joined.groupBy(by).agg(F.sum("_sum").alias(total), F.sum("_n").alias(rows))
+
+    pet = spent("fact_pet_sales", "sale_price", "pet_revenue", "pets_bought")
+    product = spent("fact_product_sales", "line_total", "product_revenue", "product_line_items")
     return pet.join(product, by, "full").select(
         by,
         F.coalesce("pet_revenue", F.lit(0)).cast("decimal(38,2)").alias("pet_revenue"),
@@ -425,7 +423,11 @@ def revenue_rollup(wh: Warehouse) -> DataFrame:
     product = wh.read("fact_product_sales").select(
         "date_key", F.lit(None).cast("decimal(10,2)").alias("_pet"), F.col("line_total").alias("_product")
     )
-    f = pet.unionByName(product).join(
+    # a row for each day is left before the calendar and the four levels
+    daily = pet.unionByName(product).groupBy("date_key").agg(
+        money_sum("_pet").alias("_pet"), money_sum("_product").alias("_product")
+    )
+    f = daily.join(
         _dates(wh).select("date_key", "year", "quarter", "month_num"), "date_key"
     )
     g = f.rollup("year", "quarter", "month_num").agg(

@@ -34,10 +34,6 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return Warehouse(spark, layers.warehouse_single(spark, folder)).read(name)
 
 
-def run_dim_date(spark: SparkSession, folder: str) -> DataFrame:
-    return _table(spark, folder, "dim_date")
-
-
 def run_dim_category(spark: SparkSession, folder: str) -> DataFrame:
     return _table(spark, folder, "dim_category")
 

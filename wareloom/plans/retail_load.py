@@ -244,7 +244,7 @@ def stage(
                 ),
                 ("range", _negative("unit_price", "stock_qty")),
                 ("shared_email", F.col("_shared").isNotNull()),
-                ("reference", (F.col("_no_cat") | (F.col("_no_sup") & F.col("_shared").isNull()))),
+                ("reference", F.col("_no_cat") | F.col("_no_sup")),
             ),
         )
         p = freeze("products", p)
@@ -419,6 +419,25 @@ REJECT_SOURCE = {
     "order_pet": "order_lines",
     "order_product": "order_lines",
 }
+#: Tables whose rows each table refers to.
+PARENTS = {
+    "breed": ("category",),
+    "product": ("category", "supplier"),
+    "pet": ("breed",),
+    "pet_tag": ("pet",),
+    "order": ("customer",),
+    "order_pet": ("order", "pet"),
+    "order_product": ("order", "product"),
+}
+
+
+def blocked_tables(dirty: set[str]) -> set[str]:
+    """Tables that a strict load leaves alone when the sources ``dirty`` have
+    rejected rows: those made from them, and all that refer to such a table."""
+    blocked = {name for name, source in REJECT_SOURCE.items() if source in dirty}
+    while more := {n for n, parents in PARENTS.items() if n not in blocked and blocked.intersection(parents)}:
+        blocked |= more
+    return blocked
 
 
 def load(
@@ -433,21 +452,18 @@ def load(
     version below ``<target>/_rejects`` (see :func:`read_rejects`).  Parents are stored before their children are
     validated, and children check references against the stored parents.
     Stored rows win over re-sent ones, so a rerun appends nothing.  With
-    ``strict`` a table whose source has any rejected row writes nothing and
+    ``strict`` a table whose source has any rejected row writes nothing, nor
+    does any table that refers to it, and
     :class:`LoadRejected` is raised once the clean tables are stored.
     Returns ``(table_name, rows)`` of the stored tables.
     """
     work = fresh_path(spark, "load-work")
-    dirty: set[str] = set()
     held: list[str] = []
 
     def freeze(name: str, rows: DataFrame) -> DataFrame:
         path = f"{work}/{name}"
         rows.write.mode("errorifexists").parquet(path)
-        frozen = spark.read.parquet(path)
-        if strict and frozen.filter(F.size("_broken") > 0).limit(1).count() > 0:
-            dirty.add(name)
-        return frozen
+        return spark.read.parquet(path)
 
     def keep(name: str, rows: DataFrame) -> DataFrame:
         path = f"{target}/{name}"
@@ -465,7 +481,9 @@ def load(
 
     staged = stage(src, keep=keep, freeze=freeze)
     staged.rejects.write.mode("errorifexists").parquet(next_version(spark, f"{target}/_rejects"))
-    blocked = [n for n in held if REJECT_SOURCE.get(n) in dirty]
+    # at most one name for each source
+    dirty = {r[0] for r in read_rejects(spark, target).select("table_name").distinct().collect()} if strict else set()
+    blocked = [n for n in held if n in blocked_tables(dirty)]
     for name in held:
         if name not in blocked:
             store_new_rows(spark, spark.read.parquet(f"{work}/held-{name}"), f"{target}/{name}", KEYS[name])
@@ -649,8 +667,7 @@ REJECTED_ROWS_SQL = "WITH " + OPERATIONAL_TABLES_SQL + "\n" + "\nUNION ALL\n".jo
                 (
                     "reference",
                     "(category_name IS NOT NULL AND category_name NOT IN (SELECT category_name FROM category)) "
-                    "OR (supplier_name IS NOT NULL AND supplier_name NOT IN (SELECT supplier_name FROM supplier) "
-                    f"AND NOT {_IS_SHARED})",
+                    "OR (supplier_name IS NOT NULL AND supplier_name NOT IN (SELECT supplier_name FROM supplier))",
                 ),
             ],
             "products p",

@@ -18,14 +18,12 @@ the customer version current when they are first loaded.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wareloom.functions import calendar as cal
 from wareloom.operators.loading import append_new, assign_keys, max_key, row_counts
-from wareloom.operators.scd import scd2_merge
+from wareloom.operators.scd import keep_stored_keys, scd2_merge
 from wareloom.plans.retail_load import OPERATIONAL_TABLES_SQL as _OLTP_SQL
 from wareloom.plans.retail_load import read_operational
 from wareloom.session import is_parquet_table, latest_version, next_version, run_concurrently
@@ -71,7 +69,6 @@ SCHEMAS = {
     "customer_key bigint, supplier_key bigint, order_code string, quantity int, "
     "unit_price decimal(10,2), line_total decimal(12,2), payment_method string, "
     "shipping_country string",
-    "_refresh_log": "run_date date, extracts_through date",
 }
 
 
@@ -164,9 +161,10 @@ def refresh(
 ) -> DataFrame:
     """Build or extend the warehouse at ``target`` from the operational layer.
 
-    ``shoppers`` are the customer extracts; those dated after the last
-    applied extract and on or before ``extracts_through`` (default: the run
-    date) are merged into the customer history.  ``orders_landed_before``
+    ``shoppers`` are all customer extracts so far.  The customer history is
+    worked out from those dated on or before ``extracts_through`` (default:
+    the run date), so an extract that arrives late takes its place by date,
+    and stored versions keep their keys.  ``orders_landed_before``
     limits the facts to orders that had landed by then, for replaying history.
     Steps run in dependency order; steps that do not depend on each other
     run as concurrent jobs.  Returns ``(table_name, rows)`` of the ten tables.
@@ -188,13 +186,12 @@ def refresh(
         )
 
     def customers() -> None:
-        applied = wh.read("_refresh_log").agg(F.max("extracts_through")).first()[0]
-        window = shoppers.filter(F.col("extract_date") <= F.lit(through).cast("date"))
-        if applied is not None:
-            window = window.filter(F.col("extract_date") > F.lit(applied))
-        merged = scd2_merge(
-            wh.read("dim_customer"),
-            window.dropDuplicates(["email", "extract_date"]),
+        stored = wh.read("dim_customer")
+        history = scd2_merge(
+            spark.createDataFrame([], SCHEMAS["dim_customer"]),
+            shoppers.filter(F.col("extract_date") <= F.lit(through).cast("date")).dropDuplicates(
+                ["email", "extract_date"]
+            ),
             key="email",
             tracked=["city", "country"],
             carried=["first_name", "last_name"],
@@ -202,13 +199,7 @@ def refresh(
             first_valid_from="registered_at",
             surrogate="customer_key",
         )
-        wh.replace("dim_customer", merged)
-        wh.append(
-            "_refresh_log",
-            spark.createDataFrame(
-                [(dt.date.fromisoformat(run_date), dt.date.fromisoformat(through))], SCHEMAS["_refresh_log"]
-            ),
-        )
+        wh.replace("dim_customer", keep_stored_keys(stored, history, "email", "customer_key"))
 
     def breeds() -> None:
         rows = oltp["breed"].join(wh.read("dim_category"), "category_name").select("breed_name", "category_key")
@@ -322,6 +313,30 @@ def refresh(
     return wh.counts()
 
 
+def customers_after_refresh(wh: Warehouse, emails: DataFrame, last_pet_sale: int, last_product_sale: int) -> DataFrame:
+    """For each ``email``: its versions, the current one's first day, and how
+    many sales with which amount were stored after the given fact keys."""
+    versions = wh.read("dim_customer").join(emails.select("email").distinct(), "email", "left_semi")
+    pet = wh.read("fact_pet_sales").where(F.col("pet_sale_key") > last_pet_sale)
+    product = wh.read("fact_product_sales").where(F.col("product_sale_key") > last_product_sale)
+    sales = (
+        pet.select("customer_key", F.col("sale_price").cast("decimal(12,2)").alias("amount"))
+        .unionByName(product.select("customer_key", F.col("line_total").alias("amount")))
+        .groupBy("customer_key")
+        .agg(F.count(F.lit(1)).alias("sales"), F.sum("amount").alias("amount"))
+    )
+    return (
+        versions.join(sales, "customer_key", "left")
+        .groupBy("email")
+        .agg(
+            F.count(F.lit(1)).alias("versions"),
+            F.max(F.when(F.col("is_current"), F.col("valid_from"))).alias("current_from"),
+            F.coalesce(F.sum("sales"), F.lit(0)).alias("sales_added"),
+            F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,2)").alias("amount_added"),
+        )
+    )
+
+
 # ------------------------------------------------------ reference SQL (DuckDB)
 
 def customer_history_sql(name: str, through: str) -> str:

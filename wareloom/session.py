@@ -82,6 +82,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def folder_state(spark: SparkSession, folder: str) -> tuple:
+    """Name, size and time of change of everything directly in ``folder``."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.listStatus(p)
+    return tuple(sorted((s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in found))
+
+
 def is_parquet_table(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path) and path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 

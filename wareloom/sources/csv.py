@@ -20,7 +20,11 @@ TIMESTAMP_WRITE = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 NULL_MARKER = "\u0000"
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | str, multi_line: bool = False) -> DataFrame:
+    """Read exports in the format above.
+
+    ``multi_line`` is for exports with line breaks inside fields: it reads each
+    file in one task, while other files are split among tasks."""
     return (
         spark.read.schema(schema)
         .option("header", True)
@@ -29,7 +33,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
         .option("encoding", "UTF-8")
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("nullValue", NULL_MARKER)
         .option("emptyValue", "")
         .option("mode", "FAILFAST")

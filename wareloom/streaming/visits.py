@@ -81,8 +81,9 @@ def process_micro_batch(
     if committed_attempt(spark, d) is not None:
         return  # delivered again after it was committed: nothing to do
     attempt = new_attempt(d)
-    raw = raw.cache()
+    batch = raw.cache()
     try:
+        raw = batch
         seen = seen_ids(spark, state, batch_id)
         if seen is not None:
             raw = raw.join(seen, "v_id", "left_anti")
@@ -97,7 +98,7 @@ def process_micro_batch(
         new_days.write.mode("errorifexists").parquet(attempt + "/dates")
         nxt.staging.write.mode("errorifexists").parquet(attempt + "/staging")
     finally:
-        raw.unpersist()
+        batch.unpersist()
     commit_attempt(spark, attempt)
 
 
