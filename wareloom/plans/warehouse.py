@@ -450,7 +450,6 @@ WAREHOUSE_ROW_COUNTS_SQL = _wh_sql(
 )
 
 DIMENSION_SQL = {
-    "dim_date": _wh_sql("SELECT * FROM dim_date"),
     "dim_category": _wh_sql("SELECT * FROM dim_category"),
     "dim_breed": _wh_sql("SELECT * FROM dim_breed"),
     "dim_supplier": _wh_sql("SELECT * FROM dim_supplier"),
