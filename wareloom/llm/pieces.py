@@ -24,10 +24,12 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from wareloom.llm.remembered import Remembered
-from wareloom.llm.words import chunks, joined, ranges
+from wareloom.llm.words import LETTERS_DIGITS, chunks, joined, ranges
 
 SPACE = "▁"  # stands for a space in a piece
 TEXT_CHUNK = 4 << 20
+#: ASCII letters and all bytes of characters beyond ASCII.
+WORD_BYTES = LETTERS_DIGITS & ~np.isin(np.arange(256), np.arange(48, 58))
 
 
 class PieceModel:
@@ -65,6 +67,9 @@ class PieceModel:
         self.uncovered = min((s for _, s in scores.values()), default=0.0) - 10.0
         #: Whether a space or line feed after another character always begins a piece.
         self.splits = not any(SPACE in p.lstrip(SPACE) or "\n" in p for p in scores)
+        # marks that no piece holds right after an ASCII letter or a character beyond ASCII
+        after = {b for p in scores for a, b in zip(p, p[1:]) if a != SPACE and (a.isalpha() or a > "\x7f")}
+        self.closing = np.isin(np.arange(256), [ord(c) for c in ".,;:!?)]}" if c not in after])
 
     def best(self, text: str) -> list[int]:
         """Ids of the best-scoring segmentation of ``text``; of equal ones,
@@ -84,7 +89,8 @@ class PieceModel:
         for last, (size, i, own) in self.automaton.iter(marked):
             end = last + 1
             if end - 1 > done:
-                settle(end - 1)
+                if end - 1 > done + 1 or piece[end - 1] is None:
+                    settle(end - 1)
                 done = end - 1
             total = score[end - size] + own
             if piece[end] is None or total > score[end] or (total == score[end] and size > piece[end][0]):
@@ -116,6 +122,7 @@ class PieceModel:
                 here = data == mark
                 here[1:] &= ~(data[:-1] == mark)
                 begin[:-1] |= here
+        begin[1:-1] |= WORD_BYTES[data[:-1]] & self.closing[data[1:]]
         edges = np.flatnonzero(begin)
         ids, sizes = self.seen.encode(data, edges)
         own = np.ones(len(sizes), bool)
