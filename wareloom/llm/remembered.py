@@ -10,7 +10,7 @@ import pyarrow as pa
 from wareloom.llm.words import ranges
 
 #: Strings remembered before starting afresh, which bounds a worker's memory.
-LIMIT = 1_500_000
+LIMIT = 1_000_000
 #: Strings encoded by one call.
 BLOCK = 20_000
 
