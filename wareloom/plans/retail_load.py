@@ -38,6 +38,7 @@ from wareloom.session import (
     read_table,
     remove_path,
     run_concurrently,
+    work_tables,
 )
 
 SOURCE_TABLES = ("breeds", "products", "pets", "shoppers", "shop_orders", "order_lines")
@@ -115,6 +116,25 @@ def _missing_parent(df: DataFrame, ref: str, parent: DataFrame, parent_key: str,
     return joined.withColumn(flag, F.col(ref).isNotNull() & F.col("_hit").isNull()).drop("_hit")
 
 
+def broken_order_rules(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """``orders`` with the names of the rules each row breaks in ``_broken``;
+    ``customers`` holds the known emails."""
+    return _missing_parent(orders, "customer_email", customers, "email", "_no_cust").withColumn(
+        "_broken",
+        _rules(
+            (
+                "not_null",
+                _any_null(
+                    "order_code", "customer_email", "order_date", "status", "payment_method", "total_amount", "landed_at"
+                ),
+            ),
+            ("domain", ~F.col("status").isin(*ORDER_STATUSES) | ~F.col("payment_method").isin(*PAYMENT_METHODS)),
+            ("range", _negative("total_amount")),
+            ("reference", F.col("_no_cust")),
+        ),
+    )
+
+
 @dataclass
 class RetailLoad:
     """The staged result of one load: rows to store and rows set aside."""
@@ -289,26 +309,7 @@ def stage(
         )
 
         # orders
-        o = _missing_parent(orders, "customer_email", customer, "email", "_no_cust")
-        o = o.withColumn(
-            "_broken",
-            _rules(
-                (
-                    "not_null",
-                    _any_null(
-                        "order_code", "customer_email", "order_date", "status",
-                        "payment_method", "total_amount", "landed_at",
-                    ),
-                ),
-                (
-                    "domain",
-                    ~F.col("status").isin(*ORDER_STATUSES)
-                    | ~F.col("payment_method").isin(*PAYMENT_METHODS),
-                ),
-                ("range", _negative("total_amount")),
-                ("reference", F.col("_no_cust")),
-            ),
-        )
+        o = broken_order_rules(orders, customer)
         o = freeze("shop_orders", o)
         reject_parts.append(_reject_rows(o, "shop_orders", F.col("order_code")))
         order = keep_first(
@@ -440,6 +441,7 @@ def blocked_tables(dirty: set[str]) -> set[str]:
     return blocked
 
 
+@work_tables()
 def load(
     spark: SparkSession,
     src: dict[str, DataFrame],

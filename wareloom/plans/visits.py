@@ -34,7 +34,7 @@ from pyspark.sql.window import Window
 from wareloom.functions import calendar as cal
 from wareloom.functions.timeofday import clock_seconds, is_clock_text, seconds_of
 from wareloom.operators.loading import max_key
-from wareloom.session import cut_lineage, read_table
+from wareloom.session import cut_lineage, read_table, work_tables
 
 # Gym codes: whole-visit gyms TS-001..TS-012, half-visit gyms SC-001..SC-018.
 WHOLE_VISIT_GYMS = tuple(f"TS-{i:03d}" for i in range(1, 13))
@@ -254,13 +254,16 @@ class VisitState:
     ``history`` (set by :func:`run_batches`) lists every staged row with the
     batch it entered staging in and the batch it was purged in (NULL while
     it stays), so the staging table after any batch ``b`` is the rows with
-    ``entered_batch <= b`` and ``left_batch`` NULL or after ``b``.
+    ``entered_batch <= b`` and ``left_batch`` NULL or after ``b``.  ``added``
+    and ``added_dates`` are the fact and calendar rows that were not stored.
     """
 
     dates: DataFrame
     fact: DataFrame
     staging: DataFrame
     history: DataFrame | None = None
+    added: DataFrame | None = None
+    added_dates: DataFrame | None = None
 
 
 def empty_state(spark: SparkSession, staging_like: DataFrame) -> VisitState:
@@ -298,16 +301,16 @@ def run_batches(
     fact: DataFrame,
     leftovers: DataFrame,
     calendar: DataFrame,
-    seen: DataFrame | None = None,
+    last_id: int | None = None,
 ) -> VisitState:
     """Apply every arrival day of ``staged`` in order, on top of a stored
     state, in one set-based pass.
 
     ``staged`` rows carry ``batch_day``; ``leftovers`` are the staging rows a
-    previous run left (flags already final); rows whose ``v_id`` is in
-    ``seen`` were processed before and are skipped, so a check-in delivered
-    twice changes nothing.  The result equals running
-    :func:`process_batch` once per day, because:
+    previous run left (flags already final).  ``fact``, ``leftovers`` and
+    ``calendar`` may be cut down to the months of the staged dates; then
+    ``last_id`` gives the largest visit id of the whole fact.  The result equals
+    running :func:`process_batch` once per day, because:
 
     * flags depend only on the row, so they are final at arrival;
     * an unflagged whole visit of a known member is measured in its arrival
@@ -325,12 +328,10 @@ def run_batches(
     """
     m = members.select("personal_code", "member_id")
     start = F.lit("0001-01-01").cast("date")
-    if seen is not None:
-        staged = staged.join(seen.select("v_id").distinct(), "v_id", "left_anti")
     if "batch_day" not in leftovers.columns:
         leftovers = leftovers.withColumn("batch_day", start)
     rows = leftovers.unionByName(final_flags(staged, members).select(*leftovers.columns))
-    dates = calendar.unionByName(observed_dates(calendar, rows))
+    added_dates = observed_dates(calendar, rows)
     ok = rows.filter(F.col("require_manual_processing") == 0).join(m, "personal_code")
     stored_days = fact.select("gym_code", "member_id", "visit_date").distinct().withColumn("_stored", F.lit(True))
 
@@ -386,16 +387,16 @@ def run_batches(
         F.col("batch_day") == F.col("_first")
     )
 
-    top = max_key(fact, "visit_id")
-    new_facts = (
+    top = max_key(fact, "visit_id") if last_id is None else last_id
+    # materialized once: the history, the leftovers and the caller all read it
+    new_facts = cut_lineage(
         whole_facts.drop("_first")
         .unionByName(half_facts.drop("_first"))
         .withColumn("visit_id", (F.lit(top) + F.monotonically_increasing_id() + 1).cast("long"))
         .select(*FACT_COLUMNS, "batch_day")
     )
     stored = fact if "batch_day" in fact.columns else fact.withColumn("batch_day", start)
-    # materialized once: the history, the leftovers and the caller all read it
-    all_facts = cut_lineage(stored.select(*FACT_COLUMNS, "batch_day").unionByName(new_facts))
+    all_facts = stored.select(*FACT_COLUMNS, "batch_day").unionByName(new_facts)
 
     # a row leaves staging in the first batch, at or after its arrival, in
     # which its (gym, member, day) has a fact
@@ -413,7 +414,14 @@ def run_batches(
         .select(*rows.columns, "entered_batch", "left_batch")
     )
     remaining = history.filter(F.col("left_batch").isNull()).select(*rows.columns)
-    return VisitState(dates=dates, fact=all_facts, staging=remaining, history=history)
+    return VisitState(
+        dates=calendar.unionByName(added_dates),
+        fact=all_facts,
+        staging=remaining,
+        history=history,
+        added=new_facts,
+        added_dates=added_dates,
+    )
 
 
 # ---------------------------------------------------------- ready-made jobs
@@ -436,6 +444,7 @@ def run_all(spark: SparkSession, folder: str) -> VisitState:
     return run_batches(staged, members, empty.fact, empty.staging, empty.dates)
 
 
+@work_tables()
 def write_run(spark: SparkSession, folder: str, target: str) -> None:
     """Run the whole feed and write its tables below ``target``: the visit
     fact (with the batch each visit loaded in), the calendar, the staging
@@ -473,6 +482,12 @@ def run_visit_leftovers(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def run_visit_dates_all_batches(spark: SparkSession, folder: str) -> DataFrame:
+    from wareloom.plans import layers
+
+    return spark.read.parquet(f"{layers.visit_run(spark, folder)}/visit_dates")
+
+
 def run_visit_dates(spark: SparkSession, folder: str) -> DataFrame:
     staging = _one_batch_staging(spark, folder)
     return observed_dates(spark.createDataFrame([], DATE_SCHEMA), staging)

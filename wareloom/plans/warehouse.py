@@ -26,7 +26,7 @@ from wareloom.operators.loading import append_new, assign_keys, max_key, row_cou
 from wareloom.operators.scd import keep_stored_keys, scd2_merge
 from wareloom.plans.retail_load import OPERATIONAL_TABLES_SQL as _OLTP_SQL
 from wareloom.plans.retail_load import read_operational
-from wareloom.session import is_parquet_table, latest_version, next_version, run_concurrently
+from wareloom.session import is_parquet_table, latest_version, next_version, run_concurrently, work_tables
 
 WAREHOUSE_TABLES = (
     "dim_date",
@@ -150,6 +150,7 @@ def _add_keyed(wh: Warehouse, name: str, rows: DataFrame, natural: list[str], ke
     wh.append(name, assign_keys(fresh, natural, key, max_key(stored, key)))
 
 
+@work_tables()
 def refresh(
     spark: SparkSession,
     oltp_path: str,

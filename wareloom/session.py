@@ -11,8 +11,10 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,6 +51,26 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return work_path(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+_CUTS: ContextVar[list | None] = ContextVar("cuts", default=None)
+
+
+@contextmanager
+def work_tables() -> Iterator[None]:
+    """Remove, at the end of the block, what :func:`cut_lineage` wrote in it.
+
+    For steps that write their results elsewhere before they end; also usable
+    as a decorator.
+    """
+    made: list = []
+    outer = _CUTS.set(made)
+    try:
+        yield
+    finally:
+        _CUTS.reset(outer)
+        for spark, path in made:
+            remove_path(spark, path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` as a Parquet table in the shared folder and read it
     back.
@@ -61,6 +83,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_path(spark, "cut")
+    made = _CUTS.get()
+    if made is not None:
+        made.append((spark, path))
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
@@ -114,7 +139,7 @@ def run_concurrently(*steps: Callable[[], object]) -> list:
     if len(steps) == 1:
         return [steps[0]()]
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        futures = [pool.submit(step) for step in steps]
+        futures = [pool.submit(copy_context().run, step) for step in steps]
         return [f.result() for f in futures]
 
 
@@ -169,6 +194,17 @@ def _fs_and_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def folder_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of everything directly in ``folder``; none if it doesn't exist."""
+    fs, p = _fs_and_path(spark, folder)
+    return [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def create_empty_file(spark: SparkSession, path: str) -> None:
+    fs, p = _fs_and_path(spark, path)
+    fs.create(p, False).close()
+
+
 def committed_attempt(spark: SparkSession, folder: str) -> str | None:
     """The attempt a commit marker in ``folder`` names, if any."""
     fs, p = _fs_and_path(spark, folder)
@@ -190,5 +226,4 @@ def new_attempt(folder: str) -> str:
 def commit_attempt(spark: SparkSession, attempt: str) -> None:
     """Mark ``attempt`` as the committed output of its parent folder."""
     parent, name = attempt.rstrip("/").rsplit("/", 1)
-    fs, p = _fs_and_path(spark, f"{parent}/{COMMIT_PREFIX}{name}")
-    fs.create(p, False).close()
+    create_empty_file(spark, f"{parent}/{COMMIT_PREFIX}{name}")

@@ -1,15 +1,12 @@
 """Streaming load of order headers as files land.
 
-Files in a landing folder are read with a declared schema.  Each
-micro-batch validates its rows with the order rules of the shop load,
-quarantines the invalid ones, keeps the earliest-landed valid row per order
-code and appends the codes not stored yet.  Each micro-batch commits its
-quarantine with a marker; a committed micro-batch delivered again is
-skipped, and nothing is overwritten.
-
-Landing rule: the order rows of one landed date land together and dates
-land in order, so the earliest-landed row of a code is always in the first
-micro-batch that sees the code.
+Each micro-batch is a delivery to stored tables: it judges its rows by the order
+rules of the shop load, sets the invalid ones aside with every rule they break,
+and adds the earliest-landed valid row of each order code not stored yet.  The
+newest landed day is kept back until a later one lands or the input is closed,
+so it doesn't matter how files are cut into micro-batches, only that rows of
+earlier days land first.  A micro-batch delivered again after a restart is
+skipped, and one that stopped half-way leaves nothing that counts.
 """
 
 from __future__ import annotations
@@ -18,104 +15,80 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wareloom.operators.loading import insert_if_absent, keep_first
-from wareloom.plans.retail_load import ORDER_STATUSES, PAYMENT_METHODS
-from wareloom.session import commit_attempt, committed_attempt, is_parquet_table, new_attempt
-
-ORDER_COLUMNS = (
-    "order_code",
-    "customer_email",
-    "order_date",
-    "status",
-    "payment_method",
-    "total_amount",
-    "shipping_city",
-    "shipping_country",
-    "landed_at",
-)
-REQUIRED = ("order_code", "customer_email", "order_date", "status", "payment_method", "total_amount", "landed_at")
-
-
-def order_problems(rows: DataFrame, customers: DataFrame) -> DataFrame:
-    """``rows`` with ``_problem`` (NULL when valid): the first rule broken."""
-    known = customers.select(F.col("email").alias("_email")).distinct().withColumn("_known", F.lit(True))
-    j = rows.join(known, rows["customer_email"] == known["_email"], "left").drop("_email")
-    missing = F.lit(False)
-    for c in REQUIRED:
-        missing = missing | F.col(c).isNull()
-    problem = (
-        F.when(missing, "not_null")
-        .when(~F.col("status").isin(*ORDER_STATUSES) | ~F.col("payment_method").isin(*PAYMENT_METHODS), "domain")
-        .when(F.col("total_amount") < 0, "range")
-        .when(F.col("_known").isNull(), "reference")
-    )
-    return j.withColumn("_problem", problem).drop("_known")
+from wareloom.operators.loading import insert_if_absent
+from wareloom.plans.retail_load import broken_order_rules
+from wareloom.session import cut_lineage, work_tables
+from wareloom.sources.deliveries import Deliveries
 
+ORDER_SCHEMA = (
+    "order_code string, customer_email string, order_date timestamp_ntz, status string, "
+    "payment_method string, total_amount decimal(10,2), shipping_city string, "
+    "shipping_country string, landed_at timestamp_ntz"
+)
+REJECT_SCHEMA = "order_code string, rule string, batch date"
 
-def load_order_batch(spark: SparkSession, batch: DataFrame, batch_id: int, customers: DataFrame, target: str) -> None:
-    """One micro-batch: quarantine, then insert unseen order codes.
 
-    A batch already committed is skipped; a batch redone after a failure
-    writes its quarantine to a new attempt folder, and its inserts find the
-    codes it stored before the failure and skip them.
-    """
-    marker_dir = f"{target}/_rejects/batch_id={batch_id}"
-    if committed_attempt(spark, marker_dir) is not None:
+def take_orders(
+    spark: SparkSession,
+    rows: DataFrame,
+    customers: DataFrame,
+    path: str,
+    key: str | None = None,
+    day_complete: bool = True,
+) -> None:
+    """Load ``rows`` into the tables below ``path``; see
+    :func:`wareloom.plans.visit_store.take_delivery` for the options."""
+    store = Deliveries(spark, path, key)
+    if store.is_finished:
         return
-    attempt = new_attempt(marker_dir)
-    checked = order_problems(batch.select(*ORDER_COLUMNS), customers).cache()
-    try:
-        checked.filter(F.col("_problem").isNotNull()).write.mode("errorifexists").parquet(attempt)
-        valid = checked.filter(F.col("_problem").isNull()).select(*ORDER_COLUMNS)
-        table = f"{target}/order"
-        if is_parquet_table(spark, table):
-            fresh = insert_if_absent(spark.read.parquet(table), valid, "order_code", ["landed_at"])
-            fresh.write.mode("append").parquet(table)
-        else:
-            keep_first(valid, "order_code", ["landed_at"]).write.mode("append").parquet(table)
-    finally:
-        checked.unpersist()
-    commit_attempt(spark, attempt)
-
-
-def read_order_rejects(spark: SparkSession, target: str) -> DataFrame:
-    """Quarantined order rows of every committed micro-batch."""
-    jvm = spark.sparkContext._jvm
-    base = f"{target}/_rejects"
-    p = jvm.org.apache.hadoop.fs.Path(base)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    attempts = []
-    if fs.exists(p):
-        for st in fs.listStatus(p):
-            a = committed_attempt(spark, f"{base}/{st.getPath().getName()}")
-            if a is not None:
-                attempts.append(a)
-    return spark.read.parquet(*attempts)
+    with work_tables():
+        waiting = store.held(ORDER_SCHEMA).unionByName(rows)
+        ready = waiting if day_complete else store.hold_newest_day(cut_lineage(waiting), "landed_at")
+        checked = cut_lineage(broken_order_rules(ready, customers))
+        store.add(
+            "rejects", checked.select("order_code", F.explode("_broken").alias("rule"), F.to_date("landed_at").alias("batch"))
+        )
+        valid = checked.where(F.size("_broken") == 0).select(*waiting.columns)
+        store.add("order", insert_if_absent(store.read("order", ORDER_SCHEMA), valid, "order_code", ["landed_at"]))
+        store.finish()
+
+
+def stored_orders(spark: SparkSession, path: str) -> DataFrame:
+    return Deliveries(spark, path).read("order", ORDER_SCHEMA)
+
+
+def rejected_orders(spark: SparkSession, path: str) -> DataFrame:
+    """One row per refused order row and rule it breaks, with its landed day."""
+    return Deliveries(spark, path).read("rejects", REJECT_SCHEMA)
 
 
 def start_order_stream(
     spark: SparkSession,
     landing: str,
-    schema: str,
     customers: DataFrame,
-    target: str,
+    path: str,
     checkpoint: str,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Process every file available in ``landing`` and stop.
 
     Restarting with the same ``checkpoint`` continues after the last
-    committed micro-batch.
+    finished micro-batch.
     """
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(ORDER_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(landing)
     return (
-        stream.writeStream.foreachBatch(
-            lambda df, bid: load_order_batch(spark, df, bid, customers, target)
+        reader.parquet(landing)
+        .writeStream.foreachBatch(
+            lambda rows, n: take_orders(spark, rows, customers, path, key=f"batch-{n}", day_complete=False)
         )
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
+
+
+def close_input(spark: SparkSession, customers: DataFrame, path: str) -> None:
+    """Load the newest landed day, of which no more rows will land."""
+    take_orders(spark, spark.createDataFrame([], ORDER_SCHEMA), customers, path)

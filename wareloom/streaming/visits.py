@@ -1,26 +1,12 @@
 """Streaming gym visit job: check-in files -> fact, calendar and staging.
 
-Each micro-batch stages its check-ins (refusing unparsable ones), joins the
-staging leftovers kept as state and runs the batch steps for every arrival
-day it holds, in order (:func:`wareloom.plans.visits.run_batches`).  So a
-micro-batch may hold one arrival day or many; the result is the same.
-
-State lives in ``<state>/<batch id>/attempt-*/``: the fact rows and
-calendar rows the batch added (append-only history), its quarantine, and
-the whole leftover staging table after it.  A micro-batch reads the facts
-and calendar rows of all committed earlier batches and the staging of the
-newest one, writes a fresh attempt folder, then commits it with a marker.
-A micro-batch delivered again after its commit is skipped; one that failed
-before committing is redone in a new attempt folder, so nothing is ever
-overwritten, and a restart from the checkpoint continues where the last
-commit left off.  Each batch also records the check-in ids it received, and
-later batches skip ids already seen, so a file landed twice changes nothing.
-Late halves never expire, so there is no watermark.
-
-Landing rule: the check-ins of one arrival day land together (one
-file, or files that arrive before the next day's), and days land in order.
-A micro-batch then always holds whole days, which is what makes the
-stream's result equal to the batch-by-batch job.
+Each micro-batch is a delivery to the stored tables of the visit job
+(:func:`wareloom.plans.visit_store.take_delivery`): it skips check-ins received
+before, runs a batch for every arrival day it completes and writes only what is
+new.  The newest arrival day is kept back until a later one lands or the input
+is closed, so it doesn't matter how files are cut into micro-batches, only that
+rows of earlier arrival days land first.  A micro-batch delivered again after a
+restart changes nothing.  Late halves never expire, so there is no watermark.
 """
 
 from __future__ import annotations
@@ -28,78 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wareloom.plans import visits as V
-from wareloom.session import commit_attempt, committed_attempt, new_attempt
-
-
-
-def _batch_dir(state: str, batch_id: int) -> str:
-    return f"{state}/{batch_id:010d}"
-
-
-def committed_batches(spark: SparkSession, state: str) -> list[tuple[int, str]]:
-    """``(batch id, committed attempt folder)`` of every committed batch."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(state)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.isdigit():
-            attempt = committed_attempt(spark, f"{state}/{name}")
-            if attempt is not None:
-                out.append((int(name), attempt))
-    return sorted(out)
-
-
-def latest_state(spark: SparkSession, state: str, staged_like: DataFrame, before: int | None = None) -> V.VisitState:
-    done = [(b, a) for b, a in committed_batches(spark, state) if before is None or b < before]
-    if not done:
-        return V.empty_state(spark, staged_like.drop("batch_day"))
-    attempts = [a for _, a in done]
-    return V.VisitState(
-        dates=spark.read.parquet(*[a + "/dates" for a in attempts]),
-        fact=spark.read.parquet(*[a + "/fact" for a in attempts]),
-        staging=spark.read.parquet(attempts[-1] + "/staging"),
-    )
-
-
-def seen_ids(spark: SparkSession, state: str, before: int) -> DataFrame | None:
-    """``v_id`` of every check-in committed batches before ``before`` received."""
-    attempts = [a for b, a in committed_batches(spark, state) if b < before]
-    if not attempts:
-        return None
-    return spark.read.parquet(*[a + "/seen" for a in attempts])
-
-
-def process_micro_batch(
-    spark: SparkSession, raw: DataFrame, batch_id: int, members: DataFrame, state: str
-) -> None:
-    d = _batch_dir(state, batch_id)
-    if committed_attempt(spark, d) is not None:
-        return  # delivered again after it was committed: nothing to do
-    attempt = new_attempt(d)
-    batch = raw.cache()
-    try:
-        raw = batch
-        seen = seen_ids(spark, state, batch_id)
-        if seen is not None:
-            raw = raw.join(seen, "v_id", "left_anti")
-        staged = V.stage(raw)
-        prev = latest_state(spark, state, staged, before=batch_id)
-        nxt = V.run_batches(staged, members, prev.fact, prev.staging, prev.dates)
-        raw.select("v_id").write.mode("errorifexists").parquet(attempt + "/seen")
-        V.quarantine(raw).write.mode("errorifexists").parquet(attempt + "/rejects")
-        added = nxt.fact.join(prev.fact.select("visit_id"), "visit_id", "left_anti")
-        added.write.mode("errorifexists").parquet(attempt + "/fact")
-        new_days = nxt.dates.join(prev.dates.select("date_key"), "date_key", "left_anti")
-        new_days.write.mode("errorifexists").parquet(attempt + "/dates")
-        nxt.staging.write.mode("errorifexists").parquet(attempt + "/staging")
-    finally:
-        batch.unpersist()
-    commit_attempt(spark, attempt)
+from wareloom.plans.visit_store import take_delivery
 
 
 def start_visit_stream(
@@ -107,7 +22,7 @@ def start_visit_stream(
     landing: str,
     schema: str,
     members: DataFrame,
-    state: str,
+    store: str,
     checkpoint: str,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
@@ -117,13 +32,15 @@ def start_visit_stream(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return (
         reader.parquet(landing)
-        .writeStream.foreachBatch(lambda df, bid: process_micro_batch(spark, df, bid, members, state))
+        .writeStream.foreachBatch(
+            lambda rows, n: take_delivery(spark, rows, members, store, key=f"batch-{n}", day_complete=False)
+        )
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
 
 
-def final_state(spark: SparkSession, state: str, staged_like: DataFrame) -> V.VisitState:
-    """Fact, calendar and staging after the newest committed micro-batch."""
-    return latest_state(spark, state, staged_like)
+def close_input(spark: SparkSession, schema: str, members: DataFrame, store: str) -> None:
+    """Run the batch of the newest arrival day, of which no more rows will land."""
+    take_delivery(spark, spark.createDataFrame([], schema), members, store)
