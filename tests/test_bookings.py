@@ -4,6 +4,7 @@ Guest names and hotels are made up for the tests."""
 import datetime as dt
 
 from wareloom.plans import bookings as B
+from wareloom.sources.documents import read_documents
 
 d = dt.date
 
@@ -56,3 +57,19 @@ def test_command_script(spark):
     renamed = B.rename_facility_at_hotel(docs, hotel="Harbor Inn")
     facilities = {r["booking_id"]: r["room"]["facilities"] for r in renamed.collect()}
     assert facilities[100] == ["desk", "flat-screen TV", "flat-screen TV"]
+
+
+def test_overbooked_nights(spark):
+    # made-up stays: 1 and 2 share one night, 3 starts as 2 ends, 4 has no night
+    stays = [(1, 7, 1, 3), (2, 7, 2, 4), (3, 7, 4, 5), (4, 7, 2, 2), (5, 8, 1, 9)]
+    docs = spark.createDataFrame(stays, "booking_id bigint, room_id bigint, a int, b int").selectExpr(
+        "booking_id", "struct(room_id) AS room", "make_date(2024, 1, a) AS start_date", "make_date(2024, 1, b) AS end_date"
+    )
+    got = [(r["room_id"], r["night"].day, r["bookings"], r["booking_ids"]) for r in B.overbooked_nights(docs).collect()]
+    assert got == [(7, 2, 2, [1, 2])]
+
+
+def test_documents_from_one_array(spark, tmp_path):
+    (tmp_path / "docs.json").write_text('[{"id": 1, "tags": []},\n {"id": 2, "tags": null}]')
+    docs = read_documents(spark, str(tmp_path), "id bigint, tags array<string>", array_file=True)
+    assert sorted((r["id"], r["tags"]) for r in docs.collect()) == [(1, []), (2, None)]

@@ -1,5 +1,8 @@
 """Photo graph patterns on a hand-built network (made-up users and files)."""
 
+from pyspark.sql import functions as F
+
+from wareloom.operators import graph as G
 from wareloom.plans import photos as P
 
 USERS = [(1, "ann"), (6, "bo"), (7, "cy"), (8, "di"), (9, "ed")]
@@ -63,3 +66,35 @@ def test_recommendations(spark):
     # recommendation) and di follows ed and bo (bo is the asking user)
     # cy follows ann and itself: peers bo and di lead to bo and ed
     assert recs == [(6, 7), (6, 9), (7, 6), (7, 9)]
+
+
+def test_merge_updates_parallel_edges_and_adds_the_newest(spark):
+    edges = _graph(spark).edges
+    # made-up news: two likes of a photo liked twice before, and two first comments
+    news = spark.createDataFrame(
+        [
+            ("LIKES", 20, 8, "User", 101, "Photo", None, "2026-01-01"),
+            ("LIKES", 21, 8, "User", 101, "Photo", None, "2026-01-02"),
+            ("COMMENTED", 22, 9, "User", 101, "Photo", "late", "2026-01-04"),
+            ("COMMENTED", 23, 9, "User", 101, "Photo", "early", "2026-01-03"),
+        ],
+        "type string, edge_id bigint, src_id bigint, src_label string, dst_id bigint, dst_label string, text string, day string",
+    ).selectExpr("*", "date(day) AS dt")
+    merged = G.merge_edges(edges, news, "day")
+    rows = {r["edge_id"]: r for r in merged.where("type != 'POSTED'").collect()}
+    assert {rows[8]["dt"].isoformat(), rows[9]["dt"].isoformat()} == {"2026-01-02"}
+    assert rows[22]["text"] == "late" and not {20, 21, 23} & set(rows)
+    assert merged.count() == edges.count() + 1
+    again = G.merge_edges(merged, news, "day")
+    assert again.exceptAll(merged).count() == merged.exceptAll(again).count() == 0
+
+
+def test_edge_properties(spark):
+    edges = _graph(spark).edges
+    one = G.set_edge_property(edges, "LIKES", F.col("src_id") == 8, "text", F.lit("!"), F.col("dst_id") == 101)
+    assert {r["edge_id"] for r in one.where("text = '!'").collect()} == {8, 9}
+    none = G.set_edge_property(edges, "LIKES", F.col("src_id") == 8, "text", F.lit("!"), F.col("dst_id") == 102)
+    assert none.where("text = '!'").count() == 0
+    pairs = spark.createDataFrame([(6, 101)], "src_id bigint, dst_id bigint")
+    new, _ = G.create_edges(edges, pairs, "COMMENTED", "User", "Photo", 50, F.lit("hi"), F.lit("2026-01-05"))
+    assert [(r["text"], r["dt"].isoformat()) for r in new.collect()] == [("hi", "2026-01-05")]

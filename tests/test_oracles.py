@@ -39,6 +39,10 @@ CASES = {
     "graph_recommend": (photos.run_graph_recommend, photos.RECOMMENDATIONS_SQL),
     "photo_command_script": (photos.run_photo_command_script, photos.SCRIPT_RECOMMENDATIONS_SQL),
     "graph_create_edges": (photos.run_graph_create_edges, photos.NEW_FOLLOWS_SQL),
+    "overbooked_nights": (bookings.run_overbooked_nights, bookings.OVERBOOKED_NIGHTS_SQL),
+    "customer_cohorts": (reports.run_customer_cohorts, reports.CUSTOMER_COHORTS_SQL),
+    "gym_peak_occupancy": (visits.run_gym_peak_occupancy, visits.PEAK_OCCUPANCY_SQL),
+    "visit_dates_all_batches": (visits.run_visit_dates_all_batches, visits.OBSERVED_DATES_SQL),
     "visit_dates": (visits.run_visit_dates, visits.OBSERVED_DATES_SQL),
     "visit_flag_invalid": (visits.run_visit_flag_invalid, visits.FLAG_INVALID_SQL),
     "visit_flag_incomplete": (visits.run_visit_flag_incomplete, visits.FLAG_INCOMPLETE_SQL),

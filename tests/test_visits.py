@@ -221,3 +221,13 @@ def _loop_until(spark, raw, members, last_day):
         batch = staged.filter(F.col("batch_day") == day).drop("batch_day")
         state = V.process_batch(state, batch, members)
     return state
+
+
+def test_peak_occupancy(spark):
+    # made-up visits in seconds since midnight; the second is sent twice, the
+    # third starts as the first ends, the last one takes no time
+    rows = [(D1, "G", "P1", 100, 200), (D1, "G", "P2", 150, 300), (D1, "G", "P2", 150, 300)]
+    rows += [(D1, "G", "P3", 200, 250), (D2, "G", "P1", 50, 60), (D3, "G", "P1", 70, 70)]
+    visits = spark.createDataFrame(rows, "visit_date date, gym_code string, personal_code string, time_in int, time_out int")
+    got = sorted(tuple(r) for r in V.peak_occupancy(visits).collect())
+    assert got == [("G", D1, 3, 2, 150), ("G", D2, 1, 1, 50)]

@@ -20,10 +20,12 @@ def of_type(edges: DataFrame, edge_type: str) -> DataFrame:
 
 
 def set_edge_property(
-    edges: DataFrame, edge_type: str, src_match: Column, prop: str, value: Column
+    edges: DataFrame, edge_type: str, src_match: Column, prop: str, value: Column, dst_match: Column | None = None
 ) -> DataFrame:
-    """Set ``prop`` on every edge of ``edge_type`` whose source matches."""
-    hit = (F.col("type") == edge_type) & F.coalesce(src_match, F.lit(False))
+    """Set ``prop`` on every edge of ``edge_type`` whose source matches and,
+    where ``dst_match`` is given, whose target does too."""
+    match = src_match if dst_match is None else src_match & dst_match
+    hit = (F.col("type") == edge_type) & F.coalesce(match, F.lit(False))
     return edges.withColumn(prop, F.when(hit, value).otherwise(F.col(prop)))
 
 
@@ -41,10 +43,14 @@ def create_edges(
     src_label: str,
     dst_label: str,
     first_id: int,
+    text: Column | None = None,
+    dt: Column | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Add one edge per distinct ``(src_id, dst_id)`` of ``pairs``, even where
     an edge of the type already exists.  Returns ``(new_edges, all_edges)``;
-    new edge ids start after ``first_id`` and are unique."""
+    new edge ids start after ``first_id`` and are unique.  ``text`` and ``dt``
+    become properties of the new edges."""
+    text, dt = (F.lit(None) if value is None else value for value in (text, dt))
     new = (
         pairs.select("src_id", "dst_id")
         .distinct()
@@ -55,13 +61,35 @@ def create_edges(
             F.lit(src_label).alias("src_label"),
             "dst_id",
             F.lit(dst_label).alias("dst_label"),
-            F.lit(None).cast("string").alias("text"),
-            F.lit(None).cast("date").alias("dt"),
+            text.cast("string").alias("text"),
+            dt.cast("date").alias("dt"),
         )
     )
     return new, edges.unionByName(new)
 
 
+ENDS = ["type", "src_id", "src_label", "dst_id", "dst_label"]
+
+
+def merge_edges(edges: DataFrame, batch: DataFrame, newest_by: str) -> DataFrame:
+    """Update the edges that ``batch`` names by type and endpoints, and add those
+    that don't exist.
+
+    Of several batch rows with equal type and endpoints the one largest in
+    ``newest_by``, then ``edge_id``, counts.  All parallel stored edges take its
+    text and date, nulls included, and keep their ids.
+    """
+    news = batch.groupBy(*ENDS).agg(F.max(F.struct(newest_by, "edge_id", "text", "dt")).alias("_new"))
+    changed = F.col("_new").isNotNull()
+    updated = edges.join(news, ENDS, "left").select(
+        *ENDS,
+        "edge_id",
+        *(F.when(changed, F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) for c in ("text", "dt")),
+    )
+    added = news.join(edges.select(*ENDS), ENDS, "left_anti").select(*ENDS, "_new.edge_id", "_new.text", "_new.dt")
+    return updated.unionByName(added).select(*EDGE_COLUMNS)
+
+
 def two_hop(first: DataFrame, second: DataFrame) -> DataFrame:
     """Paths ``a -first-> b -second-> c``: one row per path, as
     ``(a, b, c)`` ids; ``first`` and ``second`` are edge sets."""

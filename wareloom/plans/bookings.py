@@ -191,6 +191,34 @@ def run_doc_update_array(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("booking_id", F.col("room.facilities").alias("facilities"))
 
 
+def overbooked_nights(docs: DataFrame) -> DataFrame:
+    """Nights for which a room is booked more than once, with the bookings.  A
+    booking takes the nights from its first day up to, not including, its last."""
+    nights = docs.where("room.room_id IS NOT NULL AND end_date > start_date").select(
+        "room.room_id", "booking_id", F.explode(F.sequence("start_date", F.date_sub("end_date", 1))).alias("night")
+    )
+    return (
+        nights.groupBy("room_id", "night")
+        .agg(F.count("booking_id").alias("bookings"), F.array_sort(F.collect_list("booking_id")).alias("booking_ids"))
+        .where("bookings > 1")
+    )
+
+
+OVERBOOKED_NIGHTS_SQL = """
+WITH nights AS (
+    SELECT room.room_id AS room_id, booking_id,
+           CAST(unnest(generate_series(start_date, end_date - 1, INTERVAL 1 DAY)) AS DATE) AS night
+    FROM hotel_bookings WHERE room.room_id IS NOT NULL
+)
+SELECT room_id, night, count(*) AS bookings, list(booking_id ORDER BY booking_id) AS booking_ids
+FROM nights GROUP BY room_id, night HAVING count(*) > 1
+"""
+
+
+def run_overbooked_nights(spark: SparkSession, folder: str) -> DataFrame:
+    return overbooked_nights(_docs(spark, folder))
+
+
 def run_doc_group_count(spark: SparkSession, folder: str) -> DataFrame:
     return bookings_per_hotel(_docs(spark, folder))
 

@@ -17,6 +17,8 @@ from wareloom.plans import retail_load, warehouse
 from wareloom.session import folder_state, fresh_path, is_parquet_table, read_table
 
 _BUILT: dict[tuple, str] = {}
+# Per replayed warehouse: where its sales facts ended before the last refresh.
+_KEYS_BEFORE: dict[str, dict[str, int]] = {}
 _LOCK = threading.RLock()
 
 # Replay of two refreshes: the first sees orders landed and extracts dated
@@ -74,11 +76,17 @@ def warehouse_replayed(spark: SparkSession, folder: str) -> str:
         path = fresh_path(spark, f"warehouse-replay-{_tag(folder)}")
         shoppers = read_table(spark, folder, "shoppers")
         for run in REPLAY_RUNS:
+            _KEYS_BEFORE[path] = warehouse.Warehouse(spark, path).last_keys()
             warehouse.refresh(spark, oltp, shoppers, path, **run)
         _BUILT[key] = path
         return path
 
 
+def keys_before_last_refresh(path: str) -> dict[str, int]:
+    """Largest fact keys that a replayed warehouse had before its last refresh."""
+    return _KEYS_BEFORE[path]
+
+
 def photo_graph(spark: SparkSession, folder: str) -> str:
     """Path of the photo graph built from the network tables in ``folder``:
     ``vertices`` and ``edges``, the edges split into folders by type so a

@@ -22,7 +22,8 @@ from wareloom.functions import calendar as cal
 from wareloom.functions.numeric import div_round, money_sum
 from wareloom.plans import layers
 from wareloom.plans.retail_load import OPERATIONAL_TABLES_SQL, read_operational
-from wareloom.plans.warehouse import Warehouse
+from wareloom.plans.warehouse import Warehouse, changed_months, rerun_audit
+from wareloom.session import fresh_path, read_table
 
 SOLD_STATUSES = ("delivered", "shipped", "processing")
 CANCELLED = "cancelled"
@@ -577,6 +578,51 @@ def run_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_revenue(_oltp(spark, folder))
 
 
+def customer_cohorts(oltp: dict[str, DataFrame]) -> DataFrame:
+    """Per month of first order and month since: how many of those customers
+    ordered again, how often and for how much; cancelled orders don't count."""
+    lines = oltp["order_pet"].select("order_code", F.col("sale_price").cast("decimal(38,2)").alias("amount")).unionByName(
+        oltp["order_product"].select("order_code", (F.col("quantity") * F.col("unit_price")).cast("decimal(38,2)").alias("amount"))
+    )
+    per_order = lines.groupBy("order_code").agg(F.sum("amount").alias("amount"))
+    monthly = (
+        oltp["order"].where("status != 'cancelled'")
+        .join(per_order, "order_code", "left")
+        .groupBy("customer_email", F.trunc("order_date", "month").alias("month"))
+        .agg(F.count("order_code").alias("orders"), F.sum("amount").alias("amount"))
+    )
+    first = monthly.groupBy("customer_email").agg(F.min("month").alias("cohort_month"))
+    cohorts = (
+        monthly.join(first, "customer_email")
+        .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"))
+        .agg(F.count("month").alias("customers"), F.sum("orders").alias("orders"), F.sum("amount").alias("amount"))
+    )
+    return cohorts.select(
+        "cohort_month",
+        "months_since",
+        # everyone of a cohort ordered in its first month
+        F.first("customers").over(Window.partitionBy("cohort_month").orderBy("months_since")).alias("cohort_size"),
+        "customers",
+        "orders",
+        F.coalesce("amount", F.lit(0)).cast("decimal(38,2)").alias("revenue"),
+    )
+
+
+def run_customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_cohorts(_oltp(spark, folder))
+
+
+def run_warehouse_changed_months(spark: SparkSession, folder: str) -> DataFrame:
+    path = layers.warehouse_replayed(spark, folder)
+    return changed_months(Warehouse(spark, path), layers.keys_before_last_refresh(path))
+
+
+def run_warehouse_rerun_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return rerun_audit(
+        spark, layers.operational(spark, folder), read_table(spark, folder, "shoppers"), fresh_path(spark, "warehouse-rerun")
+    )
+
+
 def run_monthly_revenue_exact(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_revenue_exact(_oltp(spark, folder))
 
@@ -714,6 +760,27 @@ FROM per_order GROUP BY 1 ORDER BY 1
 MONTHLY_REVENUE_SQL = _monthly_sql(True)
 MONTHLY_REVENUE_EXACT_SQL = _monthly_sql(False)
 
+CUSTOMER_COHORTS_SQL = _oltp_sql(
+    """
+sold AS (
+    SELECT order_code, customer_email, CAST(date_trunc('month', order_date) AS DATE) AS month
+    FROM "order" WHERE status != 'cancelled'
+),
+cohort AS (SELECT customer_email, min(month) AS cohort_month FROM sold GROUP BY customer_email),
+lines AS (
+    SELECT order_code, sale_price AS amount FROM order_pet
+    UNION ALL SELECT order_code, quantity * unit_price FROM order_product
+),
+amounts AS (SELECT order_code, sum(amount) AS amount FROM lines GROUP BY order_code)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INT) AS months_since,
+       (SELECT count(*) FROM cohort c WHERE c.cohort_month = h.cohort_month) AS cohort_size,
+       count(DISTINCT customer_email) AS customers, count(*) AS orders,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(38,2)) AS revenue
+FROM sold JOIN cohort h USING (customer_email) LEFT JOIN amounts USING (order_code)
+GROUP BY cohort_month, month
+"""
+)
+
 MIXED_ORDER_CUSTOMERS_SQL = _oltp_sql(
     _PER_ORDER_SQL
     + """

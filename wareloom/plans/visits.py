@@ -219,6 +219,33 @@ def measure(visits: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
+def peak_occupancy(visits: DataFrame) -> DataFrame:
+    """Per gym and day the most visitors present at once, and from when (seconds
+    since midnight).  ``visits`` are consolidated; equal ones count once, and a
+    visitor leaving as another enters is not present beside them."""
+    moves = visits.distinct().where("time_out > time_in").select(
+        "gym_code",
+        "visit_date",
+        F.explode(
+            F.array(
+                F.struct(F.col("time_in").alias("moment"), F.lit(1).alias("change"), F.lit(1).alias("entered")),
+                F.struct(F.col("time_out").alias("moment"), F.lit(-1).alias("change"), F.lit(0).alias("entered")),
+            )
+        ).alias("move"),
+    )
+    # summed per moment first, so a day has at most one row a minute
+    moments = moves.groupBy("gym_code", "visit_date", "move.moment").agg(
+        F.sum("move.change").alias("change"), F.sum("move.entered").alias("entered")
+    )
+    so_far = Window.partitionBy("gym_code", "visit_date").orderBy("moment")
+    return (
+        moments.withColumn("present", F.sum("change").over(so_far))
+        .groupBy("gym_code", "visit_date")
+        .agg(F.sum("entered").alias("visits"), F.max(F.struct("present", (-F.col("moment")).alias("earliest"))).alias("top"))
+        .select("gym_code", "visit_date", "visits", F.col("top.present").alias("peak"), (-F.col("top.earliest")).alias("peak_from"))
+    )
+
+
 FACT_MATCH = ["gym_code", "member_id", "visit_date", "visit_duration"]
 
 
@@ -507,6 +534,10 @@ def run_visit_consolidate(spark: SparkSession, folder: str) -> DataFrame:
     return consolidate(flag_incomplete(flag_invalid(_one_batch_staging(spark, folder), members)))
 
 
+def run_gym_peak_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    return peak_occupancy(run_visit_consolidate(spark, folder))
+
+
 def run_visit_measures(spark: SparkSession, folder: str) -> DataFrame:
     _, members = _inputs(spark, folder)
     return measure(run_visit_consolidate(spark, folder), members)
@@ -595,6 +626,24 @@ FROM staged
 
 CONSOLIDATE_SQL = f"WITH {_ONE_BATCH_SQL} SELECT * FROM consolidated"
 
+PEAK_OCCUPANCY_SQL = f"""
+WITH {_ONE_BATCH_SQL},
+present AS (SELECT DISTINCT * FROM consolidated WHERE time_out > time_in),
+at_entry AS (
+    SELECT a.gym_code, a.visit_date, a.time_in AS moment, count(*) AS n
+    FROM (SELECT DISTINCT gym_code, visit_date, time_in FROM present) a
+    JOIN present b ON b.gym_code = a.gym_code AND b.visit_date = a.visit_date
+        AND b.time_in <= a.time_in AND b.time_out > a.time_in
+    GROUP BY ALL
+),
+top AS (
+    SELECT * FROM at_entry
+    QUALIFY row_number() OVER (PARTITION BY gym_code, visit_date ORDER BY n DESC, moment) = 1
+)
+SELECT gym_code, visit_date, count(*) AS visits, any_value(n) AS peak, any_value(moment) AS peak_from
+FROM present JOIN top USING (gym_code, visit_date) GROUP BY gym_code, visit_date
+"""
+
 MEASURE_SQL = f"WITH {_ONE_BATCH_SQL} SELECT * FROM measured"
 
 PURGE_SQL = f"""

@@ -18,6 +18,8 @@ the customer version current when they are first loaded.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ from wareloom.operators.loading import append_new, assign_keys, max_key, row_cou
 from wareloom.operators.scd import keep_stored_keys, scd2_merge
 from wareloom.plans.retail_load import OPERATIONAL_TABLES_SQL as _OLTP_SQL
 from wareloom.plans.retail_load import read_operational
-from wareloom.session import is_parquet_table, latest_version, next_version, run_concurrently, work_tables
+from wareloom.session import cut_lineage, is_parquet_table, latest_version, next_version, run_concurrently, work_tables
 
 WAREHOUSE_TABLES = (
     "dim_date",
@@ -47,6 +49,8 @@ DEFAULT_RUN_DATE = "2027-01-01"
 
 # Tables rewritten as a whole on refresh; each refresh stores a new version.
 REPLACED_TABLES = ("dim_customer",)
+# Stored in one folder per order month.
+FACTS = {"fact_pet_sales": "pet_sale_key", "fact_product_sales": "product_sale_key"}
 
 SCHEMAS = {
     "dim_date": "date_key int, full_date date, day_of_month smallint, day_name string, "
@@ -89,12 +93,22 @@ class Warehouse:
             if current is not None:
                 return self.spark.read.parquet(current)
         elif is_parquet_table(self.spark, p):
-            return self.spark.read.parquet(p)
+            return self.spark.read.parquet(p).drop("month")
         return self.spark.createDataFrame([], SCHEMAS[name])
 
     def append(self, name: str, rows: DataFrame) -> None:
         cols = [f.split(" ")[0] for f in _split_schema(SCHEMAS[name])]
-        rows.select(*cols).write.mode("append").parquet(self.table_path(name))
+        rows = rows.select(*cols)
+        if name in FACTS:
+            # large months are split over several files, small ones share a task
+            by_month = rows.withColumn("month", F.floor(F.col("date_key") / 100).cast("int")).hint("rebalance", "month")
+            by_month.write.mode("append").partitionBy("month").parquet(self.table_path(name))
+        else:
+            rows.write.mode("append").parquet(self.table_path(name))
+
+    def last_keys(self) -> dict[str, int]:
+        """The largest key of each sales fact."""
+        return {fact: max_key(self.read(fact), key) for fact, key in FACTS.items()}
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Store a new version of a table that ``rows`` may read from.
@@ -314,6 +328,48 @@ def refresh(
     return wh.counts()
 
 
+def changed_months(wh: Warehouse, last_keys: dict[str, int]) -> DataFrame:
+    """Order months to which sales were added since the facts ended at
+    ``last_keys``: rows before, rows added and the amount added."""
+    months = []
+    for fact, amount in (("fact_pet_sales", "sale_price"), ("fact_product_sales", "line_total")):
+        added = F.col(FACTS[fact]) > last_keys[fact]
+        first = F.to_date(F.concat(F.floor(F.col("date_key") / 100).cast("string"), F.lit("01")), "yyyyMMdd")
+        months.append(
+            wh.read(fact)
+            .groupBy(F.lit(fact.split("_")[1]).alias("fact"), first.alias("month"))
+            .agg(
+                F.count_if(~added).alias("rows_before"),
+                F.count_if(added).alias("rows_added"),
+                F.sum(F.when(added, F.col(amount))).cast("decimal(38,2)").alias("amount_added"),
+            )
+            .where("rows_added > 0")
+        )
+    return months[0].unionByName(months[1])
+
+
+def rerun_audit(spark: SparkSession, oltp_path: str, shoppers: DataFrame, target: str) -> DataFrame:
+    """Refresh a new warehouse below ``target`` twice with the same inputs; per
+    table its rows after each run and how many rows only one of the two holds."""
+    wh = Warehouse(spark, target)
+    refresh(spark, oltp_path, shoppers, target)
+    first = {name: cut_lineage(wh.read(name)) for name in WAREHOUSE_TABLES}
+    refresh(spark, oltp_path, shoppers, target)
+    audits = []
+    for name, before in first.items():
+        both = before.withColumn("_run", F.lit(1)).unionByName(wh.read(name).withColumn("_run", F.lit(2)))
+        one, two = F.count_if(F.col("_run") == 1), F.count_if(F.col("_run") == 2)
+        counted = both.groupBy(*before.columns).agg(one.alias("_one"), two.alias("_two"))
+        audits.append(
+            counted.agg(
+                *(F.coalesce(F.sum(c), F.lit(0)).alias(n) for c, n in (
+                    (F.col("_one"), "rows_first"), (F.col("_two"), "rows_second"), (F.abs(F.col("_one") - F.col("_two")), "rows_changed")
+                ))
+            ).select(F.lit(name).alias("table_name"), "rows_first", "rows_second", "rows_changed")
+        )
+    return reduce(DataFrame.unionByName, audits)
+
+
 def customers_after_refresh(wh: Warehouse, emails: DataFrame, last_pet_sale: int, last_product_sale: int) -> DataFrame:
     """For each ``email``: its versions, the current one's first day, and how
     many sales with which amount were stored after the given fact keys."""
