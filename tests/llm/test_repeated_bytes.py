@@ -6,7 +6,7 @@ import random
 import pytest
 
 from wareloom.llm import anchors, repeated_bytes
-from wareloom.llm.repeated_bytes import merge_runs, remove_repeated
+from wareloom.llm.repeated_bytes import merge_runs, read_run, remove_repeated
 
 
 def plain(rows, length):
@@ -51,6 +51,53 @@ def test_equals_plain_search(spark, monkeypatch, seed, length):
     assert got == plain(rows, length)
 
 
+def test_common_phrase_is_spread(spark, monkeypatch):
+    monkeypatch.setattr(anchors, "BLOCK_BYTES", 20_000)
+    monkeypatch.setattr(repeated_bytes, "MOST_PLACES", 40)
+    through_shards, alone_in = repeated_bytes.through_shards, spark.sparkContext.accumulator(0)
+
+    def watched(*given):
+        *before, solve, apply, schema = given
+
+        def small(told, alone):
+            alone_in.add(int(alone))
+            size = 0
+            for shared, *_ in merge_runs([read_run(n, data) for n, data in told]):
+                size = size + 1 if shared >= 24 else 1
+                assert alone or size <= 40
+            return solve(told, alone)
+
+        return through_shards(*before, small, apply, schema)
+
+    monkeypatch.setattr(repeated_bytes, "through_shards", watched)
+    rng = random.Random(5)
+    other = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    near = [other(15) for _ in range(30)]
+    phrase = "a phrase that many of the texts have"
+    rows = [(i, other(60) + rng.choice(near) + phrase + rng.choice(near) + other(60)) for i in range(1000, 1400)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in remove_repeated(df).collect()}
+    assert got == plain(rows, 50)
+    assert alone_in.value > 1
+
+
+def test_large_group_is_compared_in_turn(monkeypatch):
+    rng = random.Random(6)
+    group = []
+    for run in range(60):
+        left, right = rng.randrange(0, 7), rng.randrange(10, 17)
+        if left + right < 16:
+            left = 16 - right
+        around = bytes(rng.choice(b"ab") for _ in range(right - 8 + left))
+        group.append((run, b"the gram" + around + bytes((right, left + 1)), rng.randrange(1000)))
+    told = []
+    for size in (1000, 10):
+        monkeypatch.setattr(repeated_bytes, "GROUP", size)
+        told.append([[] for _ in group])
+        repeated_bytes.answer(group, 16, told[-1])
+    assert told[0] == told[1]
+
+
 def test_empty_table_and_missing_keys(spark):
     df = spark.createDataFrame([(None, "y" * 80), (1, "y" * 80)], "doc_id long, text string")
     assert [(r.id, r.kept) for r in remove_repeated(df).collect()] == [(1, "y" * 80)]

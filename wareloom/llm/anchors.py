@@ -5,6 +5,10 @@ of a corpus.  Each window instead names one anchor in it: the place of the run
 of ``gram`` elements with the smallest hash.  Equal windows choose the same
 place, neighbouring windows mostly share one, so anchors are few, and whatever
 repeats a window repeats its anchor's gram.
+
+All anchors with one gram meet in one shard.  A gram that stands in more places
+than a shard can hold is not used for that: the windows of its anchors are dealt
+one by one, each by a hash of all its elements.
 """
 
 from __future__ import annotations
@@ -18,6 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wareloom.llm.words import ranges
+
 #: Odd multipliers for hashing.
 ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
 
@@ -35,6 +41,12 @@ class Anchors:
     def take(self, chosen: np.ndarray) -> Anchors:
         return Anchors(self.place[chosen], self.low[chosen], self.high[chosen], self.gram[chosen])
 
+    def alone(self, hashes: Callable[[np.ndarray], np.ndarray]) -> Anchors:
+        """An anchor for each single window, with the hash of the window that
+        begins there in place of the gram's."""
+        begin = ranges(self.low, self.high + 1)
+        return Anchors(np.repeat(self.place, self.high - self.low + 1), begin, begin, hashes(begin))
+
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of unsigned longs."""
@@ -109,17 +121,31 @@ def by_shard(grams: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]
         yield s, order[edges[s] : edges[s + 1]]
 
 
-def repeated_grams(own: DataFrame) -> DataFrame:
+#: Anchors that are told together, and those of single windows.
+Told = tuple[Anchors, Anchors]
+
+
+def deal(told: Told, shards: int) -> Iterator[tuple[int, Anchors]]:
+    """Each shard with its anchors; single windows have as many shards of
+    their own, numbered from ``shards`` on."""
+    for kind, anchors in enumerate(told):
+        for shard, chosen in by_shard(anchors.gram >> np.uint64(1), shards):
+            yield kind * shards + shard, anchors.take(chosen)
+
+
+def repeated_grams(own: DataFrame, most: int) -> DataFrame:
     """For packed rows of each block's distinct grams, by shard, the packed
     grams of the same block and shard that more than one place holds.
 
     A gram is sent as 63 bits and one that says whether the block alone
-    repeats it already."""
+    repeats it already, followed by the places it has there.  It comes back
+    with a bit that says whether it has more than ``most`` places in all."""
 
     def run(key: tuple, table: pa.Table) -> pa.Table:
         sizes = table.column("n").to_pylist()
-        grams = [unpack(d, "<u8", n) for d, n in zip(table.column("data").to_pylist(), sizes)]
-        every = np.concatenate(grams)
+        sent = [unpack(d, "u1", 12 * n) for d, n in zip(table.column("data").to_pylist(), sizes)]
+        every = np.concatenate([x[: 8 * n].view("<u8") for x, n in zip(sent, sizes)])
+        places = np.concatenate([x[8 * n :].view("<u4") for x, n in zip(sent, sizes)])
         order = np.argsort(every >> np.uint64(1), kind="stable")
         bare = every[order] >> np.uint64(1)
         first = np.flatnonzero(np.r_[True, bare[1:] != bare[:-1]])
@@ -127,10 +153,12 @@ def repeated_grams(own: DataFrame) -> DataFrame:
         again = np.bitwise_or.reduceat(every[order] & np.uint64(1), first) == 1
         hit = np.zeros(len(every), bool)
         hit[order] = np.repeat((count > 1) | again, count)
+        many = np.add.reduceat(places[order], first, dtype=np.int64) > most
+        every[order] = (bare << np.uint64(1)) | np.repeat(many, count).astype(np.uint64)
         out, at = [], 0
-        for block, g in zip(table.column("block").to_pylist(), grams):
-            found = g[hit[at : at + len(g)]] >> np.uint64(1)
-            at += len(g)
+        for block, n in zip(table.column("block").to_pylist(), sizes):
+            found = every[at : at + n][hit[at : at + n]]
+            at += n
             out.append(packed(block, key[0].as_py(), len(found), pack(found)))
         return pa.Table.from_batches(out)
 
@@ -146,16 +174,21 @@ def own_grams(block: int, grams: np.ndarray, owner: np.ndarray | None, shards: i
     last = np.r_[first[1:], len(g)] - 1 if len(g) else first
     again = last > first if owner is None else owner[order][first] != owner[order][last]
     coded = (g[first] << np.uint64(1)) | again.astype(np.uint64)
-    return [packed(block, s, len(i), pack(coded[i])) for s, i in by_shard(g[first], shards)]
+    places = (last - first + 1).astype("<u4")
+    sent = lambda i: pack(np.concatenate([coded[i].view(np.uint8), places[i].view(np.uint8)]))
+    return [packed(block, s, len(i), sent(i)) for s, i in by_shard(g[first], shards)]
 
 
-def is_repeated(grams: np.ndarray, found: list[np.ndarray]) -> np.ndarray:
-    """Which grams are among those that :func:`repeated_grams` gave back."""
+def is_repeated(grams: np.ndarray, found: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Which grams are among those that :func:`repeated_grams` gave back, and
+    which of them have too many places."""
     known = np.sort(np.concatenate([np.zeros(0, np.uint64), *found]))
     if not len(known):
-        return np.zeros(len(grams), bool)
+        return np.zeros(len(grams), bool), np.zeros(len(grams), bool)
     bare = grams >> np.uint64(1)
-    return known[np.minimum(np.searchsorted(known, bare), len(known) - 1)] == bare
+    same = known[np.minimum(np.searchsorted(known, bare << np.uint64(1)), len(known) - 1)]
+    again = same >> np.uint64(1) == bare
+    return again, again & (same & np.uint64(1) == 1)
 
 
 Answers = dict[int, tuple[int, bytes]]
@@ -166,29 +199,33 @@ def through_shards(
     shards: int,
     read: Callable[[pa.Table], object],
     same_text: bool,
-    send: Callable[[object, np.ndarray, int], Iterator[tuple[int, int, bytes]]],
-    solve: Callable[[list[tuple[int, bytes]]], list[tuple[int, bytes]]],
-    apply: Callable[[pa.Table, object, np.ndarray, int, Answers], pa.Table],
+    most: int,
+    send: Callable[[object, Told, int], Iterator[tuple[int, int, bytes]]],
+    solve: Callable[[list[tuple[int, bytes]], bool], list[tuple[int, bytes]]],
+    apply: Callable[[pa.Table, object, Told, int, Answers], pa.Table],
     schema: str,
 ) -> DataFrame:
     """Let the blocks of ``rows`` (see :func:`in_blocks`) compare their windows.
 
-    ``read`` makes a block, with ``anchors`` and ``owner(anchors)``, from its
-    rows; their order in the block is open, so nothing that is sent may depend
+    ``read`` makes a block, with ``anchors``, ``owner(anchors)`` and
+    ``hashes(begin)`` of whole windows, from its rows; their order in the block is open, so nothing that is sent may depend
     on it.  The blocks first find out which anchors have a gram that occurs
-    elsewhere (in the same text too, if ``same_text``).  ``send`` gives what a
-    block tells each shard about those: (shard, number, data).  ``solve``
-    answers everything told to one shard, in order.  ``apply`` makes a block's
-    result of its rows, its anchors with a repeated gram and the answers.
+    elsewhere (in the same text too, if ``same_text``), and split those whose
+    gram has more than ``most`` places into single windows.  ``send`` gives what
+    a block tells each shard about them: (shard, number, data).  ``solve``
+    answers everything told to one shard, in order, and is told whether these
+    are single windows.  ``apply`` makes a block's result of its rows, its
+    anchors with a repeated gram and the answers.
 
     The text is shuffled once; each of the three visits to it reads the same
     shuffle files."""
     empty = packed(0, 0, 0, b"").schema
     grouped = rows.groupBy("block")
 
-    def repeated(block: object, grams: pa.Table) -> np.ndarray:
+    def repeated(block: object, grams: pa.Table) -> Told:
         found = [unpack(d, "<u8", n) for n, d in zip(grams.column("n").to_pylist(), grams.column("data").to_pylist())]
-        return np.flatnonzero(is_repeated(block.anchors.gram, found))
+        again, many = is_repeated(block.anchors.gram, found)
+        return block.anchors.take(again & ~many), block.anchors.take(many).alone(block.hashes)
 
     def ask(key: tuple, table: pa.Table) -> pa.Table:
         block = read(table)
@@ -204,8 +241,8 @@ def through_shards(
 
     def meet(key: tuple, table: pa.Table) -> pa.Table:
         told = list(zip(table.column("n").to_pylist(), table.column("data").to_pylist()))
-        blocks = table.column("block").to_pylist()
-        return pa.Table.from_batches([packed(b, key[0].as_py(), *x) for b, x in zip(blocks, solve(told))], empty)
+        blocks, shard = table.column("block").to_pylist(), key[0].as_py()
+        return pa.Table.from_batches([packed(b, shard, *x) for b, x in zip(blocks, solve(told, shard >= shards))], empty)
 
     def finish(key: tuple, table: pa.Table, sent: pa.Table) -> pa.Table:
         block = read(table)
@@ -214,7 +251,7 @@ def through_shards(
         answers = {s: (n, d) for s, n, d in zip(*(back.column(c).to_pylist() for c in ("shard", "n", "data")))}
         return apply(table, block, repeated(block, grams), shards, answers)
 
-    grams = repeated_grams(grouped.applyInArrow(ask, PACKED))
+    grams = repeated_grams(grouped.applyInArrow(ask, PACKED), most)
     told = grouped.cogroup(grams.groupBy("block")).applyInArrow(tell, PACKED)
     answers = told.groupBy("shard").applyInArrow(meet, PACKED)
     sent = grams.selectExpr("*", "0 kind").union(answers.selectExpr("*", "1 kind"))

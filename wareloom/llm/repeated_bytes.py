@@ -7,6 +7,8 @@ front-coded runs: each suffix without the prefix it shares with the one before.
 A shard merges the runs of all blocks with a loser tree that knows how long a
 prefix each pair shares and never compares it again.  Suffixes with the same
 gram come out side by side, and with them the smallest key of each window.
+Around a gram that very many places have, the windows are sent one by one and
+spread over all shards.
 """
 
 from __future__ import annotations
@@ -18,11 +20,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wareloom.llm.anchors import ODD, Anchors, Answers, by_shard, choose, in_blocks, mix, pack, through_shards, unpack
+from wareloom.llm.anchors import ODD, Anchors, Answers, Told, choose, deal, in_blocks, mix, pack, through_shards, unpack
+from wareloom.llm.hashing import xxh64
 from wareloom.llm.words import joined, ranges
 
 #: Bytes hashed together, to keep temporary arrays small.
 CHUNK = 2 << 20
+#: Places of one gram whose suffixes are compared together.
+MOST_PLACES = 50_000
+#: Suffixes of one gram whose windows are held at once.
+GROUP = 1000
 
 
 class Block:
@@ -67,6 +74,9 @@ class Block:
     def owner(self, anchors: Anchors) -> np.ndarray:
         return np.searchsorted(self.text, anchors.place, side="right") - 1
 
+    def hashes(self, begin: np.ndarray) -> np.ndarray:
+        return xxh64(self.data, begin, begin + self.length)
+
     def suffixes(self, a: Anchors) -> tuple[np.ndarray, np.ndarray]:
         """One row per anchor: the bytes from it on as far as its windows reach,
         then those before it backwards, then how many there are of each."""
@@ -97,23 +107,21 @@ def sorted_run(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return order, np.r_[0, shared][: len(rows)], np.r_[True, new][: len(rows)]
 
 
-def runs_of(block: Block, repeated: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, int, bytes]]:
-    """For each shard: its number, which anchors go there, which entry of the
+def runs_of(block: Block, told: Told, shards: int) -> Iterator[tuple[int, Anchors, np.ndarray, int, bytes]]:
+    """For each shard: its number, the anchors that go there, which entry of the
     run each became, the number of entries, and the front-coded run."""
-    anchors = block.anchors.take(repeated)
-    owner = block.owner(anchors)
-    for shard, chosen in by_shard(anchors.gram >> np.uint64(1), shards):
-        rows, size = block.suffixes(anchors.take(chosen))
+    for shard, anchors in deal(told, shards):
+        rows, size = block.suffixes(anchors)
         order, shared, new = sorted_run(rows)
         entry = np.empty(len(order), np.int64)
         entry[order] = np.cumsum(new) - 1
         first = np.flatnonzero(new)
-        lowest = np.minimum.reduceat(block.ids[owner[chosen]][order], first)
+        lowest = np.minimum.reduceat(block.ids[block.owner(anchors)][order], first)
         kept, shared = order[first], shared[first]
         column = np.arange(rows.shape[1])
         tails = rows[kept][(column >= shared[:, None]) & (column < size[kept][:, None])]
         head = np.concatenate([lowest.astype("<i8").view(np.uint8), shared.astype(np.uint8), size[kept].astype(np.uint8), tails])
-        yield shard, repeated[chosen], entry, len(first), len(head).to_bytes(8, "little") + pack(head)
+        yield shard, anchors, entry, len(first), len(head).to_bytes(8, "little") + pack(head)
 
 
 def read_run(n: int, data: bytes) -> Iterator[tuple[int, bytes, int]]:
@@ -197,18 +205,25 @@ def answer(group: list[tuple[int, bytes, int]], length: int, out: list[list]) ->
         for run, _, _ in group:
             out[run].append((low,))
         return
-    lowest: dict[bytes, int] = {}
-    windows = []
-    for run, s, low in group:
-        right, left = s[-2], s[-1] - 1
-        before = s[right : right + left]
-        own = [before[:i] + b"\0" + s[: length - i] + bytes((i,)) for i in range(left, length - right - 1, -1)]
-        windows.append((run, own))
-        for w in own:
-            if lowest.get(w, low) >= low:
-                lowest[w] = low
-    for run, own in windows:
-        out[run].append(tuple(lowest[w] for w in own))
+    # equal windows have the gram at the same distance, so in a large group
+    # the distances are taken in turn
+    step = length if len(group) <= GROUP else 1
+    found: list[tuple] = [()] * len(group)
+    for far in range(max(s[-1] for _, s, _ in group) - 1, -1, -step):
+        lowest: dict[bytes, int] = {}
+        windows = []
+        for _, s, low in group:
+            right, left = s[-2], s[-1] - 1
+            before = s[right : right + left]
+            reach = range(min(left, far), max(length - right - 1, far - step), -1)
+            own = [before[:i] + b"\0" + s[: length - i] + bytes((i,)) for i in reach]
+            windows.append(own)
+            for w in own:
+                if lowest.get(w, low) >= low:
+                    lowest[w] = low
+        found = [keys + tuple([lowest[w] for w in own]) for keys, own in zip(found, windows)]
+    for (run, _, _), keys in zip(group, found):
+        out[run].append(keys)
 
 
 def remove_repeated(
@@ -230,15 +245,17 @@ def remove_repeated(
     rows, shards = in_blocks(docs.where(docs[key].isNotNull()), key, text)
     read = lambda table: Block(table.column("text").combine_chunks(), table.column("id").to_numpy().astype(np.int64), length, gram)
 
-    def send(block: Block, repeated: np.ndarray, shards: int) -> Iterator[tuple[int, int, bytes]]:
-        for shard, _, _, n, data in runs_of(block, repeated, shards):
+    def send(block: Block, anchors: Told, shards: int) -> Iterator[tuple[int, int, bytes]]:
+        for shard, _, _, n, data in runs_of(block, anchors, shards):
             yield shard, n, data
 
-    def solve(told: list[tuple[int, bytes]]) -> list[tuple[int, bytes]]:
+    def solve(told: list[tuple[int, bytes]], alone: bool) -> list[tuple[int, bytes]]:
+        # single windows match only as a whole, with the two sizes after them
+        least = length + 2 if alone else gram
         out: list[list] = [[] for _ in told]
         group: list[tuple[int, bytes, int]] = []
         for shared, run, suffix, low in merge_runs([read_run(n, data) for n, data in told]):
-            if group and shared < gram:
+            if group and shared < least:
                 answer(group, length, out)
                 group = []
             group.append((run, suffix, low))
@@ -247,13 +264,12 @@ def remove_repeated(
         flat = [np.array([len(keys) for keys in found] + [x for keys in found for x in keys], "<i8") for found in out]
         return [(len(x), pack(x)) for x in flat]
 
-    def apply(table: pa.Table, block: Block, repeated: np.ndarray, shards: int, answers: Answers) -> pa.Table:
+    def apply(table: pa.Table, block: Block, anchors: Told, shards: int, answers: Answers) -> pa.Table:
         cover = np.zeros(len(block.data) + 1, np.int32)
-        for shard, chosen, entry, n, _ in runs_of(block, repeated, shards):
+        for shard, a, entry, n, _ in runs_of(block, anchors, shards):
             size, data = answers[shard]
             flat = unpack(data, "<i8", size)
             sizes, keys = flat[:n], flat[n:]
-            a = block.anchors.take(chosen)
             own = block.ids[block.owner(a)]
             begin = np.r_[0, np.cumsum(sizes)][entry]
             one = sizes[entry] == 1
@@ -280,4 +296,4 @@ def remove_repeated(
 
     schema = "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string"
     rows = rows.selectExpr("block", "cast(id as long) id", "text")
-    return through_shards(rows, shards, read, False, send, solve, apply, schema)
+    return through_shards(rows, shards, read, False, MOST_PLACES, send, solve, apply, schema)

@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from wareloom.llm.anchors import ODD, Anchors, Answers, by_shard, choose, in_blocks, mix, pack, through_shards, unpack
+from wareloom.llm.anchors import ODD, Anchors, Answers, Told, choose, deal, in_blocks, mix, pack, through_shards, unpack
 from wareloom.llm.hashing import xxh64
 from wareloom.llm.words import find_words, ranges, single_spaced
 
@@ -43,12 +43,13 @@ class Block:
         last = np.repeat(words.first[1:], words.counts())
         self.anchors = choose(grams, gram, length, np.arange(n) + length <= last)
 
-    def passages(self, repeated: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, pa.Array]]:
-        """For each shard: its number, which anchors go there, which passage of
+    def hashes(self, begin: np.ndarray) -> np.ndarray:
+        return xxh64(self.words.data, self.words.start[begin], self.words.end[begin + self.length - 1])
+
+    def passages(self, told: Told, shards: int) -> Iterator[tuple[int, Anchors, np.ndarray, pa.Array]]:
+        """For each shard: its number, the anchors that go there, which passage of
         the sorted distinct ones holds the windows of each, and these."""
-        anchors = self.anchors.take(repeated)
-        for shard, chosen in by_shard(anchors.gram >> np.uint64(1), shards):
-            a = anchors.take(chosen)
+        for shard, a in deal(told, shards):
             start, end = self.words.start[a.low], self.words.end[a.high + self.length - 1]
             edges = np.r_[0, np.cumsum(end - start)]
             data = self.words.data[ranges(start, end)]
@@ -58,7 +59,7 @@ class Block:
             order = pc.array_sort_indices(coded.dictionary)
             place = np.empty(len(order), np.int64)
             place[order.to_numpy()] = np.arange(len(order))
-            yield shard, repeated[chosen], place[coded.indices.to_numpy()], coded.dictionary.take(order)
+            yield shard, a, place[coded.indices.to_numpy()], coded.dictionary.take(order)
 
 
 def suffix_order(text: np.ndarray) -> np.ndarray:
@@ -182,13 +183,13 @@ def remove_repeated(
     rows, shards = in_blocks(docs, key, text)
     read = lambda table: Block(table.column("text").combine_chunks(), length)
 
-    def send(block: Block, repeated: np.ndarray, shards: int) -> Iterator[tuple[int, int, bytes]]:
-        for shard, _, place, passages in block.passages(repeated, shards):
+    def send(block: Block, anchors: Told, shards: int) -> Iterator[tuple[int, int, bytes]]:
+        for shard, _, place, passages in block.passages(anchors, shards):
             data = b"\n".join(passages.to_pylist())
             head = np.bincount(place, minlength=len(passages)).astype("<i4").tobytes()
             yield shard, len(passages), len(data).to_bytes(8, "little") + pack(np.frombuffer(head + data, np.uint8))
 
-    def solve(told: list[tuple[int, bytes]]) -> list[tuple[int, bytes]]:
+    def solve(told: list[tuple[int, bytes]], alone: bool) -> list[tuple[int, bytes]]:
         passages = []
         for n, data in told:
             raw = unpack(data[8:], "u1", 4 * n + int.from_bytes(data[:8], "little"))
@@ -196,13 +197,12 @@ def remove_repeated(
             passages.append((pa.array(texts, pa.large_binary()), raw[: 4 * n].view("<i4").astype(np.int64)))
         return [(len(x), pack(x.astype("u1"))) for x in repeated_windows(passages, length)]
 
-    def apply(table: pa.Table, block: Block, repeated: np.ndarray, shards: int, answers: Answers) -> pa.Table:
+    def apply(table: pa.Table, block: Block, anchors: Told, shards: int, answers: Answers) -> pa.Table:
         words = block.words
         cover = np.zeros(len(words.start) + 1, np.int32)
-        for shard, chosen, place, passages in block.passages(repeated, shards):
+        for shard, a, place, passages in block.passages(anchors, shards):
             n, data = answers[shard]
             flags = unpack(data, "u1", n).astype(bool)
-            a = block.anchors.take(chosen)
             windows = a.high - a.low + 1
             per_passage = np.zeros(len(passages), np.int64)
             per_passage[place] = windows
@@ -227,4 +227,4 @@ def remove_repeated(
 
     kind = rows.schema["id"].dataType.simpleString()
     schema = f"id {kind}, n_words long, n_removed long, kept_sha256 string, kept string"
-    return through_shards(rows, shards, read, True, send, solve, apply, schema)
+    return through_shards(rows, shards, read, True, 1 << 62, send, solve, apply, schema)
