@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from wareloom.llm import anchors
+from wareloom.llm import anchors, repeated_words
 from wareloom.llm.repeated_words import FMIndex, remove_repeated, suffix_order
 
 
@@ -50,6 +50,33 @@ def test_equals_plain_search(spark, monkeypatch, seed, length):
     assert remove_repeated(df.limit(0)).count() == 0
 
 
+def test_common_phrase_is_not_indexed(spark, monkeypatch):
+    monkeypatch.setattr(anchors, "BLOCK_BYTES", 30_000)
+    monkeypatch.setattr(repeated_words, "MOST_PLACES", 40)
+    through_shards, alone_in = repeated_words.through_shards, spark.sparkContext.accumulator(0)
+
+    def watched(*given):
+        *before, solve, apply, schema = given
+
+        def small(told, alone):
+            alone_in.add(int(alone))
+            assert alone or sum(n for n, _ in told) <= 80
+            return solve(told, alone)
+
+        return through_shards(*before, small, apply, schema)
+
+    monkeypatch.setattr(repeated_words, "through_shards", watched)
+    rng = random.Random(5)
+    other = lambda n: " ".join(f"w{rng.randrange(500)}" for _ in range(n))
+    phrase = other(28)
+    rows = [(i, f"{other(40)} {phrase} {other(40)}") for i in range(300)]
+    rows += [(300 + i, " ".join([other(20), *rows[i][1].split()[20:88], other(20)])) for i in range(10)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.id, r.n_words, r.n_removed, r.kept_sha256) for r in remove_repeated(df).collect())
+    assert got == plain(rows, 35) and any(r[2] for r in got)
+    assert alone_in.value > 1
+
+
 def test_backward_search_counts_occurrences():
     rng = np.random.default_rng(3)
     text = np.r_[rng.integers(1, 7, 400), 0]

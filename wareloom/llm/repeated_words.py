@@ -7,6 +7,8 @@ a wavelet matrix of packed bits, with counts that make a rank a few look-ups.
 The passages are then streamed against the index.  Backward search extends a
 match word by word for as long as it occurs twice, which gives the matching
 statistics, and every match of at least a window's length is reported.
+Around a gram that very many places have, windows are dealt one by one and
+counted by digests of their words, so an index never grows with such a gram.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from wareloom.llm.words import find_words, ranges, single_spaced
 
 #: Words of a gram; a match of a window always repeats one.
 GRAM = 8
+#: Places of one gram whose passages are indexed together.
+MOST_PLACES = 10_000
 
 
 class Block:
@@ -168,6 +172,20 @@ def repeated_windows(passages: list[tuple[pa.Array, np.ndarray]], length: int) -
     return [flags[out[a] : out[b]] for a, b in zip(edges[:-1], edges[1:])]
 
 
+def digests_of(windows: pa.Array) -> np.ndarray:
+    """A 128-bit BLAKE2 digest of each window."""
+    joined = b"".join(hashlib.blake2b(w, digest_size=16).digest() for w in windows.to_pylist())
+    return np.frombuffer(joined, np.uint8)
+
+
+def repeated_digests(told: list[tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:
+    """For each list of digests with their numbers of occurrences, one flag for
+    each digest: whether it occurs more than once over all lists."""
+    which = np.unique(np.concatenate([d.view("S16") for d, _ in told]), return_inverse=True)[1]
+    again = np.bincount(which, np.concatenate([w for _, w in told])) > 1
+    return np.split(again[which], np.cumsum([len(w) for _, w in told])[:-1])
+
+
 def remove_repeated(
     docs: DataFrame, length: int = 35, key: str = "doc_id", text: str = "text", keep_text: bool = True
 ) -> DataFrame:
@@ -185,7 +203,7 @@ def remove_repeated(
 
     def send(block: Block, anchors: Told, shards: int) -> Iterator[tuple[int, int, bytes]]:
         for shard, _, place, passages in block.passages(anchors, shards):
-            data = b"\n".join(passages.to_pylist())
+            data = b"\n".join(passages.to_pylist()) if shard < shards else digests_of(passages).tobytes()
             head = np.bincount(place, minlength=len(passages)).astype("<i4").tobytes()
             yield shard, len(passages), len(data).to_bytes(8, "little") + pack(np.frombuffer(head + data, np.uint8))
 
@@ -193,9 +211,10 @@ def remove_repeated(
         passages = []
         for n, data in told:
             raw = unpack(data[8:], "u1", 4 * n + int.from_bytes(data[:8], "little"))
-            texts = raw[4 * n :].tobytes().split(b"\n")
-            passages.append((pa.array(texts, pa.large_binary()), raw[: 4 * n].view("<i4").astype(np.int64)))
-        return [(len(x), pack(x.astype("u1"))) for x in repeated_windows(passages, length)]
+            texts = raw[4 * n :] if alone else pa.array(raw[4 * n :].tobytes().split(b"\n"), pa.large_binary())
+            passages.append((texts, raw[: 4 * n].view("<i4").astype(np.int64)))
+        flags = repeated_digests(passages) if alone else repeated_windows(passages, length)
+        return [(len(x), pack(x.astype("u1"))) for x in flags]
 
     def apply(table: pa.Table, block: Block, anchors: Told, shards: int, answers: Answers) -> pa.Table:
         words = block.words
@@ -227,4 +246,4 @@ def remove_repeated(
 
     kind = rows.schema["id"].dataType.simpleString()
     schema = f"id {kind}, n_words long, n_removed long, kept_sha256 string, kept string"
-    return through_shards(rows, shards, read, True, 1 << 62, send, solve, apply, schema)
+    return through_shards(rows, shards, read, True, MOST_PLACES, send, solve, apply, schema)
