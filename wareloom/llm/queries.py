@@ -4,13 +4,16 @@ to its whole table and returns a digest of the result per row."""
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wareloom.llm import (
     licence_scan,
+    merkle,
     pieces,
+    prefix_trie,
     quality_ranking,
     quality_rules,
     repeated_bytes,
@@ -24,6 +27,7 @@ from wareloom.session import fresh_path, read_table
 
 #: Shares of the sources in a mix, dealt in turn in code-point order.
 SOURCE_WEIGHTS = (5, 2, 1)
+CAPITALS = string.ascii_uppercase
 
 
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,3 +139,36 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
     found = vector_forest.nearest(vectors.where("vec_id % 20 = 0"), vectors, 20, "vec_id", "embedding")
     return found.select("query_id", "rank", F.col("neighbour").alias("vec_id"), "score")
+
+
+def trace_conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """The prefix trie of conversations of which every twenty share their first
+    turns: up to three of them, by a checksum of the id, come from the first of
+    the twenty."""
+    turns = read_table(spark, folder, "conversations").select("conv_id", "turn", "role", "text")
+    conv = F.col("conv")
+    return prefix_trie.build_trie(
+        turns,
+        base=conv - conv % 20,
+        head=F.crc32(conv.cast("string")) % 4,
+        size=F.regexp_count("text", F.lit(quality_rules.WORD)),
+    )
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests that tie every document to one root, and a trial of them: a third
+    of the documents is read again with its capital letters in lower case, which
+    the root must show."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "source", "lang", "n_chars", "text")
+    digest = lambda text: merkle.digest_of_fields(*[F.col(c) for c in ["doc_id", "source", "lang", "n_chars"]], text)
+    again = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, F.translate("text", CAPITALS, CAPITALS.lower())).otherwise(F.col("text"))
+    leaves = docs.select("doc_id", "lang", digest(F.col("text")).alias("leaf"), digest(again).alias("leaf_again"))
+    found = merkle.manifest(leaves, "lang", "doc_id")
+    return found.select(
+        "row.doc_id",
+        "row.leaf",
+        F.col("group_root").alias("subroot"),
+        "root",
+        merkle.path_digest(F.col("path")).alias("proof_sha256"),
+        merkle.fold(F.col("row.leaf_again"), F.col("path")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
