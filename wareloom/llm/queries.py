@@ -21,6 +21,7 @@ from wareloom.llm import (
     simhash,
     source_mixing,
     token_files,
+    toxicity,
     vector_forest,
 )
 from wareloom.session import fresh_path, read_table
@@ -172,3 +173,14 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
         merkle.path_digest(F.col("path")).alias("proof_sha256"),
         merkle.fold(F.col("row.leaf_again"), F.col("path")).alias("folded_root"),
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def rate_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, learnt from two thirds of the labels."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = read_table(spark, folder, "labels").where(~held_out).select("doc_id", "toxic")
+    scored = toxicity.score(docs, toxicity.learn(docs, labels, "toxic"))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
