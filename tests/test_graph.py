@@ -1,5 +1,9 @@
 """Photo graph patterns on a hand-built network (made-up users and files)."""
 
+import random
+from collections import Counter
+
+import numpy as np
 from pyspark.sql import functions as F
 
 from wareloom.operators import graph as G
@@ -98,3 +102,51 @@ def test_edge_properties(spark):
     pairs = spark.createDataFrame([(6, 101)], "src_id bigint, dst_id bigint")
     new, _ = G.create_edges(edges, pairs, "COMMENTED", "User", "Photo", 50, F.lit("hi"), F.lit("2026-01-05"))
     assert [(r["text"], r["dt"].isoformat()) for r in new.collect()] == [("hi", "2026-01-05")]
+
+
+def _dense_influence(nodes, follows):
+    """The linear equations of the ranks, solved directly."""
+    at = {v: i for i, v in enumerate(nodes)}
+    n = len(nodes)
+    passed = np.zeros((n, n))
+    for v in nodes:
+        out = [b for a, b in follows if a == v] or nodes
+        for u in out:
+            passed[at[u], at[v]] = 1 / len(out)
+    return dict(zip(nodes, np.linalg.solve(np.eye(n) - 0.85 * passed, np.full(n, 0.15 / n))))
+
+
+def test_influence_solves_its_equations(spark):
+    rng = random.Random(8)
+    nodes = list(range(40))
+    # node 0 is followed by most, node 1 follows everyone, a third follows nobody
+    follows = {(a, 0) for a in range(1, 27)} | {(1, b) for b in nodes if b != 1}
+    follows |= {(a, b) for a in range(2, 27) for b in rng.sample(nodes, 3) if a != b}
+    got = G.influence(spark.createDataFrame([(v,) for v in nodes], "id long"), spark.createDataFrame(sorted(follows), "src_id long, dst_id long"))
+    got = {r["id"]: r["influence"] for r in got.collect()}
+    want = _dense_influence(nodes, follows)
+    assert all(abs(got[v] / want[v] - 1) < 1e-3 for v in nodes) and abs(sum(got.values()) - 1) < 1e-9
+    none = G.influence(spark.createDataFrame([(1,), (2,)], "id long"), spark.createDataFrame([], "src_id long, dst_id long"))
+    assert {r["influence"] for r in none.collect()} == {0.5}
+
+
+def test_influence_of_a_ring_and_a_chain(spark):
+    # a long chain into a ring passes influence on slowly
+    follows = [(i, i + 1) for i in range(30)] + [(30, 28)]
+    got = G.influence(spark.createDataFrame([(v,) for v in range(31)], "id long"), spark.createDataFrame(follows, "src_id long, dst_id long"))
+    want = _dense_influence(list(range(31)), follows)
+    assert all(abs(r["influence"] / want[r["id"]] - 1) < 1e-3 for r in got.collect())
+
+
+def test_followed_together_spreads_a_heavy_follower(spark, monkeypatch):
+    monkeypatch.setattr(G, "PAIRED_AT_ONCE", 7)
+    rng = random.Random(3)
+    follows = {(0, b) for b in range(1, 60)} | {(a, rng.randrange(1, 60)) for a in range(1, 40) for _ in range(4)}
+    follows = {(a, b) for a, b in follows if a != b}
+    shared = Counter((b, c) for a, b in follows for d, c in follows if a == d and b != c)
+    want = set()
+    for u in {b for b, _ in shared}:
+        best = sorted(((-n, c) for (b, c), n in shared.items() if b == u))[:10]
+        want |= {(u, i + 1, c, -n) for i, (n, c) in enumerate(best)}
+    got = G.followed_together(spark.createDataFrame(sorted(follows), "src_id long, dst_id long"), 10)
+    assert {tuple(r) for r in got.collect()} == want

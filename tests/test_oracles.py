@@ -39,6 +39,7 @@ CASES = {
     "graph_recommend": (photos.run_graph_recommend, photos.RECOMMENDATIONS_SQL),
     "photo_command_script": (photos.run_photo_command_script, photos.SCRIPT_RECOMMENDATIONS_SQL),
     "graph_create_edges": (photos.run_graph_create_edges, photos.NEW_FOLLOWS_SQL),
+    "users_also_followed": (photos.run_users_also_followed, photos.ALSO_FOLLOWED_SQL),
     "overbooked_nights": (bookings.run_overbooked_nights, bookings.OVERBOOKED_NIGHTS_SQL),
     "customer_cohorts": (reports.run_customer_cohorts, reports.CUSTOMER_COHORTS_SQL),
     "gym_peak_occupancy": (visits.run_gym_peak_occupancy, visits.PEAK_OCCUPANCY_SQL),

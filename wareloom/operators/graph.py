@@ -4,13 +4,17 @@
 ``edges(type, edge_id, src_id, src_label, dst_id, dst_label, text, dt)``.
 Ids are unique within a label, so an endpoint is the pair (label, id).
 Parallel edges are ordinary repeated rows.  Every pattern has a fixed
-number of hops, so each hop is one equi-join on an endpoint.
+number of hops, so each hop is one equi-join on an endpoint.  Only
+:func:`influence` follows paths of any length, one hop a round.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from wareloom.session import cut_lineage
 
 EDGE_COLUMNS = ("type", "edge_id", "src_id", "src_label", "dst_id", "dst_label", "text", "dt")
 
@@ -125,3 +129,66 @@ def recommend(follows: DataFrame, me: DataFrame) -> DataFrame:
     )
     followed = mine.select("me", F.col("common").alias("rec")).distinct()
     return recs.join(followed, ["me", "rec"], "left_anti")
+
+
+#: Hops between two writes of the running ranks.
+HOPS_PER_CUT = 3
+#: Of the nodes one node points to, so many are paired in one group of rows.
+PAIRED_AT_ONCE = 500
+
+
+def links(edges: DataFrame, edge_type: str) -> DataFrame:
+    """Distinct ``(src_id, dst_id)`` of one edge type, without edges of a node
+    to itself."""
+    return of_type(edges, edge_type).where("src_id != dst_id").select("src_id", "dst_id").distinct()
+
+
+def influence(nodes: DataFrame, follows: DataFrame, damping: float = 0.85, tolerance: float = 1e-5) -> DataFrame:
+    """``(id, influence)`` of every node: with N nodes it is
+    ``(1 - damping) / N`` plus ``damping`` times what followers pass on.  A
+    follower shares its own influence equally among those it follows, one who
+    follows nobody among all nodes.  All influences add up to 1.
+
+    ``follows`` are distinct pairs (:func:`links`) of ``nodes.id``.  What nodes
+    that follow nobody share out is the same for everyone, so it only scales the
+    result: each round passes on what arrived in the last one, starting from
+    equal amounts, and the sums are scaled to 1 at the end.  Rounds end when no
+    node's sum grows by more than ``tolerance`` of itself.  A round is a join and
+    a partial aggregate, so neither a much-followed node nor one that follows
+    many gathers in a task; the running sums are written every few rounds.
+    """
+    shares = follows.groupBy("src_id").agg((F.lit(damping) / F.count("*")).alias("share"))
+    passes = cut_lineage(follows.join(shares, "src_id").select(F.col("src_id").alias("id"), "dst_id", "share"))
+    ranks = cut_lineage(nodes.select("id", F.lit(1.0).alias("total"), F.lit(1.0).alias("arrived")))
+    while (ranks.agg(F.max(F.col("arrived") / F.col("total"))).first()[0] or 0.0) > tolerance:
+        for _ in range(HOPS_PER_CUT):
+            passed = passes.join(ranks, "id").select(F.col("dst_id").alias("id"), (F.col("arrived") * F.col("share")).alias("new"))
+            both = ranks.select("id", "total", F.lit(0.0).alias("new")).unionByName(passed.withColumn("total", F.lit(0.0)))
+            ranks = both.groupBy("id").agg((F.sum("total") + F.sum("new")).alias("total"), F.sum("new").alias("arrived"))
+        ranks = cut_lineage(ranks)
+    everything = ranks.agg(F.sum("total")).first()[0] or 1.0
+    return ranks.select("id", (F.col("total") / everything).alias("influence"))
+
+
+def followed_together(follows: DataFrame, most: int) -> DataFrame:
+    """For each node the ``most`` others that share most followers with it, ties
+    by smaller id: ``(id, place, other_id, shared)``.
+
+    ``follows`` are distinct pairs (:func:`links`).  A follower of k nodes gives
+    k * k / 2 pairs.  They are counted before the shuffle, and the nodes of one
+    follower are dealt to groups of at most about ``PAIRED_AT_ONCE``; pairs of
+    groups are joined by a key of their own, so a follower of very many nodes is
+    spread over as many tasks as its pairs need."""
+    sizes = follows.groupBy("src_id").agg(F.ceil(F.count("*") / PAIRED_AT_ONCE).alias("groups"))
+    dealt = cut_lineage(follows.join(sizes, "src_id").withColumn("group", F.pmod(F.xxhash64("dst_id"), F.col("groups"))))
+    others = F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)
+    left = dealt.select("src_id", F.col("group").alias("a_group"), F.explode(others).alias("b_group"), F.col("dst_id").alias("a"))
+    right = dealt.select("src_id", F.explode(others).alias("a_group"), F.col("group").alias("b_group"), F.col("dst_id").alias("b"))
+    pairs = left.join(right, ["src_id", "a_group", "b_group"]).where("a < b").groupBy("a", "b").agg(F.count("*").alias("shared"))
+    pairs = cut_lineage(pairs)
+    both = pairs.select(F.col("a").alias("id"), F.col("b").alias("other_id"), "shared").unionByName(
+        pairs.select(F.col("b").alias("id"), F.col("a").alias("other_id"), "shared")
+    )
+    # rows beyond the first few of a node are dropped before the shuffle
+    place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("shared"), "other_id"))
+    return both.withColumn("place", place).where(F.col("place") <= most).select("id", "place", "other_id", "shared")

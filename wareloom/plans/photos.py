@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wareloom.operators import graph as G
-from wareloom.session import fresh_path
+from wareloom.session import cut_lineage, fresh_path
 
 # Parameters of the network's command script.
 COMMENT_EDITOR = 6
@@ -241,6 +241,29 @@ def run_photo_command_script(spark: SparkSession, folder: str) -> DataFrame:
     return result.recommended
 
 
+def run_user_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """Followers and influence of every user."""
+    g = load_graph(spark, folder)
+    follows = cut_lineage(G.links(g.edges, "FOLLOWS"))
+    users = g.vertices.where("label = 'User'").select("id")
+    followers = follows.groupBy(F.col("dst_id").alias("id")).agg(F.count("*").alias("followers"))
+    return (
+        G.influence(users, follows)
+        .join(followers, "id", "left")
+        .select(F.col("id").alias("user_id"), F.coalesce("followers", F.lit(0).cast("long")).alias("followers"), "influence")
+    )
+
+
+def run_users_also_followed(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten users whom the followers of each user most often follow too."""
+    g = load_graph(spark, folder)
+    names = g.vertices.where("label = 'User'").select(F.col("id").alias("other_id"), F.col("name").alias("other_name"))
+    found = G.followed_together(cut_lineage(G.links(g.edges, "FOLLOWS")), 10)
+    return found.join(names, "other_id").select(
+        F.col("id").alias("user_id"), "place", F.col("other_id").alias("other_user_id"), "other_name", F.col("shared").alias("shared_followers")
+    )
+
+
 # ------------------------------------------------------ reference SQL (DuckDB)
 
 _DT_SQL = (
@@ -329,3 +352,20 @@ FROM edges l
 JOIN edges p ON p.type = 'POSTED' AND p.dst_id = l.dst_id AND p.src_id = {FOLLOW_TARGET}
 WHERE l.type = 'LIKES' AND l.src_id <> {FOLLOW_TARGET}
 """
+
+ALSO_FOLLOWED_SQL = f"""
+WITH {EDGES_SQL},
+follows AS (SELECT DISTINCT src_id, dst_id FROM edges WHERE type = 'FOLLOWS' AND src_id <> dst_id),
+shared AS (
+    SELECT a.dst_id AS user_id, b.dst_id AS other_user_id, count(*) AS shared_followers
+    FROM follows a JOIN follows b ON a.src_id = b.src_id AND a.dst_id <> b.dst_id
+    GROUP BY ALL
+),
+placed AS (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY shared_followers DESC, other_user_id) AS place
+    FROM shared
+)
+SELECT p.user_id, p.place, other_user_id, u.user_name AS other_name, shared_followers
+FROM placed p JOIN net_users u ON u.user_id = p.other_user_id
+WHERE place <= 10
+"""
