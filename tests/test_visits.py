@@ -231,3 +231,45 @@ def test_peak_occupancy(spark):
     visits = spark.createDataFrame(rows, "visit_date date, gym_code string, personal_code string, time_in int, time_out int")
     got = sorted(tuple(r) for r in V.peak_occupancy(visits).collect())
     assert got == [("G", D1, 3, 2, 150), ("G", D2, 1, 1, 50)]
+
+
+def _onboarded(spark, folder, rows):
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{folder}/gym_checkins.parquet")
+    members = spark.createDataFrame(MEMBERS, "member_id bigint, personal_code string, last_name string, first_name string")
+    members.write.parquet(f"{folder}/gym_members.parquet")
+    return {tuple(r) for r in V.run_visit_gym_onboarding(spark, str(folder)).collect()}
+
+
+def test_new_gyms_need_no_code(spark, tmp_path):
+    # made-up gyms: one sends whole visits written "first last", one halves
+    # written "last first", one whole visits of nobody known, one as many of each kind
+    rows = [
+        (1, D1, "NEW", "P1", "Ava Lind", "9:00", "10:00", 0, at(D1)),
+        (2, D1, "NEW", "P2", "Noor Berg", "9:00", "11:00", 0, at(D1)),
+        (3, D2, "NEW", "P3", "Saar Eli", "9:00", "11:00", 0, at(D2)),  # wrong order here: flagged
+        (4, D1, "OLD", "P1", "Lind Ava", "12:00", None, 0, at(D1)),
+        (5, D1, "OLD", "P1", "Lind Ava", None, "13:00", 0, at(D2)),
+        (6, D1, "GUEST", "P9", "Some One", "12:00", "13:00", 0, at(D1)),
+        (7, D1, "TIE", "P1", "Lind Ava", "12:00", "13:00", 0, at(D1)),
+        (8, D1, "TIE", "P1", "Lind Ava", "14:00", None, 0, at(D1)),
+        (9, D1, None, "P1", "Lind Ava", "14:00", None, 0, at(D1)),
+    ]
+    want = {("NEW", "whole", "first last", 2), ("OLD", "halves", "last first", 1), ("GUEST", "whole", None, 0), ("TIE", None, "last first", 0)}
+    assert _onboarded(spark, tmp_path / "a", rows) == want
+    renamed = [(*r[:2], "TS-001" if r[2] == "OLD" else r[2], *r[3:]) for r in rows]
+    assert _onboarded(spark, tmp_path / "b", renamed) == {("TS-001" if g == "OLD" else g, *rest) for g, *rest in want}
+
+
+def test_observed_rules_equal_the_register(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    found = {tuple(r) for r in V.run_visit_gym_onboarding(spark, folder).collect()}
+    assert {r[:3] for r in found} >= {tuple(r) for r in V.listed_gyms(spark).collect()}
+    listed = V.run_visit_batches(spark, folder).groupBy("gym_code").count()
+    assert {tuple(r) for r in listed.collect()} <= {(r[0], r[3]) for r in found}
+
+
+def test_times_end_with_the_text(spark):
+    raw, _ = _frames(spark)
+    # made-up time with a line break after it
+    broken = raw.where("v_id = 1").withColumn("time_in", F.lit("9:00\n"))
+    assert V.quarantine(broken).count() == 1

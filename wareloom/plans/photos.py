@@ -29,7 +29,7 @@ RECOMMEND_FOR = 6
 RECOMMEND_USERS = (1, 6, 7)
 FOLLOW_TARGET = 1
 
-DATE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+DATE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 
 
 @dataclass

@@ -17,6 +17,7 @@ from wareloom.functions import calendar as cal
 from wareloom.functions.numeric import div_round, money_sum
 from wareloom.operators.scd import with_previous
 from wareloom.plans import layers, visits
+from wareloom.plans.gyms import WHOLE_VISIT_GYMS
 from wareloom.plans.retail_load import OPERATIONAL_TABLES_SQL, read_operational
 from wareloom.plans.warehouse import WAREHOUSE_TABLES_SQL, Warehouse
 from wareloom.session import read_table
@@ -433,7 +434,7 @@ _STAGED_SQL = """(
       AND (time_in IS NULL OR regexp_full_match(time_in, '([01]?[0-9]|2[0-3]):[0-5][0-9]'))
       AND (time_out IS NULL OR regexp_full_match(time_out, '([01]?[0-9]|2[0-3]):[0-5][0-9]'))
       AND NOT (coalesce(gym_code LIKE 'TS-%' AND gym_code IN ({whole}), false) AND time_in IS NULL)
-)""".format(whole=", ".join(f"'{g}'" for g in visits.WHOLE_VISIT_GYMS))
+)""".format(whole=", ".join(f"'{g}'" for g in WHOLE_VISIT_GYMS))
 
 _HALF_UP_2 = "CAST(CAST(sign({n}) * ((2 * abs(CAST(({n}) * 100 AS HUGEINT)) + {d}) // (2 * {d})) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(38,2))"
 

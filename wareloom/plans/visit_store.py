@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wareloom.plans import visits as V
+from wareloom.plans.gyms import RULES, listed_gyms, with_rules
 from wareloom.session import cut_lineage, work_tables
 from wareloom.sources.deliveries import Deliveries
 
@@ -53,6 +54,7 @@ def take_delivery(
     path: str,
     key: str | None = None,
     day_complete: bool = True,
+    gyms: DataFrame | None = None,
 ) -> None:
     """Run the visit job on new check-ins, one batch per arrival day, on top of
     the tables below ``path``.
@@ -60,7 +62,8 @@ def take_delivery(
     With ``day_complete=False`` more rows of the newest arrival day may follow:
     that day is kept back until a later day arrives or a delivery is complete.
     Arrival days come in order; how they are cut into deliveries doesn't matter.
-    A delivery with the ``key`` of a finished one is skipped.
+    A delivery with the ``key`` of a finished one is skipped.  ``gyms`` are the
+    gyms' rules, by default those of the register.
     """
     store = Deliveries(spark, path, key)
     if store.is_finished:
@@ -74,17 +77,18 @@ def take_delivery(
             return
         waiting = held.unionByName(new)
         ready = waiting if day_complete else store.hold_newest_day(waiting, "arrived_at")
-        last_id = _run(store, ready, members)
+        last_id = _run(store, ready, members, listed_gyms(spark) if gyms is None else gyms)
         store.add("received", new.select("v_id"), _id_range())
         store.finish(last_id)
 
 
-def _run(store: Deliveries, ready: DataFrame, members: DataFrame) -> int:
+def _run(store: Deliveries, ready: DataFrame, members: DataFrame, gyms: DataFrame) -> int:
     """Run the batches of ``ready``, store what they add and return the largest
     visit id given out."""
-    staged = V.stage(ready)
+    staged = V.stage(ready, gyms)
+    kept = staged.drop(*RULES)
     months = _values(staged, _month("visit_date"))
-    before = _staging(store, staged.schema, months).withColumn("stored", F.lit(True))
+    before = with_rules(_staging(store, kept.schema, months), gyms).withColumn("stored", F.lit(True))
     state = V.run_batches(
         staged.withColumn("stored", F.lit(False)),
         members,
@@ -96,9 +100,9 @@ def _run(store: Deliveries, ready: DataFrame, members: DataFrame) -> int:
     staying = F.col("left_batch").isNull()
     store.add("fact", state.added, _month("visit_date"))
     store.add("dates", state.added_dates, _month("date_key"))
-    store.add("staging", state.history.where(staying & ~F.col("stored")).select(*staged.columns), _month("visit_date"))
+    store.add("staging", state.history.where(staying & ~F.col("stored")).select(*kept.columns), _month("visit_date"))
     store.add("purged", state.history.where(~staying & F.col("stored")).select("v_id", "visit_date"), _month("visit_date"))
-    store.add("rejects", V.quarantine(ready))
+    store.add("rejects", V.quarantine(ready, gyms))
     return max(store.last_id, state.added.agg(F.max("visit_id")).first()[0] or 0)
 
 
@@ -114,7 +118,7 @@ def stored_dates(spark: SparkSession, path: str) -> DataFrame:
 
 def stored_staging(spark: SparkSession, path: str, raw_schema: StructType) -> DataFrame:
     """Check-ins still waiting or flagged; ``raw_schema`` is that of the feed."""
-    staged = V.stage(spark.createDataFrame([], raw_schema))
+    staged = V.stage(spark.createDataFrame([], raw_schema)).drop(*RULES)
     return _staging(Deliveries(spark, path), staged.schema)
 
 

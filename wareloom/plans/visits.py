@@ -1,8 +1,9 @@
 """Gym visit pipeline: a raw check-in feed -> visit fact, calendar, staging.
 
-Two kinds of gyms send check-ins.  Whole-visit gyms send one row per visit
-with the visitor written "last first"; half-visit gyms send an in row and a
-separate out row written "first last".  Times are ``H:mm`` text.
+Two kinds of gyms send check-ins.  Whole-visit gyms send one row per visit,
+half-visit gyms an in row and a separate out row.  Which kind a gym is and
+whether it writes visitors "last first" or "first last" comes from a table of
+rules (:mod:`wareloom.plans.gyms`).  Times are ``H:mm`` text.
 
 One batch runs these steps over the staging table (leftovers plus the new
 rows):
@@ -34,12 +35,8 @@ from pyspark.sql.window import Window
 from wareloom.functions import calendar as cal
 from wareloom.functions.timeofday import clock_seconds, is_clock_text, seconds_of
 from wareloom.operators.loading import max_key
-from wareloom.session import cut_lineage, read_table, work_tables
-
-# Gym codes: whole-visit gyms TS-001..TS-012, half-visit gyms SC-001..SC-018.
-WHOLE_VISIT_GYMS = tuple(f"TS-{i:03d}" for i in range(1, 13))
-HALF_VISIT_GYMS = tuple(f"SC-{i:03d}" for i in range(1, 19))
-ALL_GYMS = WHOLE_VISIT_GYMS + HALF_VISIT_GYMS
+from wareloom.plans.gyms import HALF_VISIT_GYMS, RULES, WHOLE_VISIT_GYMS, listed_gyms, observed_gyms, with_rules
+from wareloom.session import cut_lineage, fresh_path, read_table, work_tables
 
 # Part of day by time_in: up to 10:00 Morning, up to 17:00 Day, else Evening.
 MORNING_UNTIL = seconds_of(10)
@@ -75,12 +72,9 @@ DATE_SCHEMA = (
 )
 
 
-def _whole(gym: Column) -> Column:
-    return gym.isin(*WHOLE_VISIT_GYMS)
-
-
-def _half(gym: Column) -> Column:
-    return gym.isin(*HALF_VISIT_GYMS)
+# How a row's gym sends visits; NULL for gyms without rules.
+_WHOLE = "coalesce(sends = 'whole', false)"
+_HALF = "coalesce(sends = 'halves', false)"
 
 
 # ------------------------------------------------------------------ intake
@@ -92,25 +86,30 @@ def _bad_time(name: str) -> Column:
 
 def unparsable(raw: DataFrame) -> Column:
     """Rows that cannot enter staging: no date, a time that is not
-    ``H:mm``/``HH:mm``, or a whole visit without an in time."""
+    ``H:mm``/``HH:mm``, or a whole visit without an in time.  ``raw`` has the
+    rules of the gyms."""
     return (
         F.col("visit_date").isNull()
         | _bad_time("time_in")
         | _bad_time("time_out")
-        | (F.coalesce(_whole(F.col("gym_code")), F.lit(False)) & F.col("time_in").isNull())
+        | (F.expr(_WHOLE) & F.col("time_in").isNull())
     )
 
 
-def quarantine(raw: DataFrame) -> DataFrame:
+def quarantine(raw: DataFrame, gyms: DataFrame | None = None) -> DataFrame:
     """Check-ins refused at intake (see :func:`unparsable`)."""
-    return raw.filter(unparsable(raw))
+    ruled = with_rules(raw, listed_gyms(raw.sparkSession) if gyms is None else gyms)
+    return ruled.filter(unparsable(ruled)).select(*raw.columns)
 
 
-def stage(raw: DataFrame) -> DataFrame:
-    """Check-ins accepted at intake, with the arrival day as ``batch_day``
-    and times as seconds since midnight (``t_in``, ``t_out``)."""
-    return raw.filter(~unparsable(raw)).select(
+def stage(raw: DataFrame, gyms: DataFrame | None = None) -> DataFrame:
+    """Check-ins accepted at intake, with the rules of their gym, the arrival day
+    as ``batch_day`` and times as seconds since midnight (``t_in``, ``t_out``).
+    ``gyms`` are the gyms' rules, by default those of the register."""
+    ruled = with_rules(raw, listed_gyms(raw.sparkSession) if gyms is None else gyms)
+    return ruled.filter(~unparsable(ruled)).select(
         *STAGING_COLUMNS,
+        *RULES,
         F.to_date("arrived_at").alias("batch_day"),
         clock_seconds(F.col("time_in")).alias("t_in"),
         clock_seconds(F.col("time_out")).alias("t_out"),
@@ -148,12 +147,12 @@ def _with_member(staging: DataFrame, members: DataFrame) -> DataFrame:
 def invalid_condition() -> Column:
     """Known member whose name breaks the gym's format or whose out time
     precedes the in time (needs the member columns of ``_with_member``)."""
-    name = F.col("visitor_name")
-    gym = F.col("gym_code")
-    whole_bad = _whole(gym) & name.isNotNull() & (name != F.concat(F.col("_last"), F.lit(" "), F.col("_first")))
-    half_bad = _half(gym) & name.isNotNull() & (name != F.concat(F.col("_first"), F.lit(" "), F.col("_last")))
+    last_first = F.concat(F.col("_last"), F.lit(" "), F.col("_first"))
+    first_last = F.concat(F.col("_first"), F.lit(" "), F.col("_last"))
+    right = F.when(F.col("name_order") == "last first", last_first).when(F.col("name_order") == "first last", first_last)
+    misnamed = F.coalesce(F.col("visitor_name") != right, F.lit(False))
     reversed_times = F.col("t_in").isNotNull() & F.col("t_out").isNotNull() & (F.col("t_out") < F.col("t_in"))
-    return F.col("_member_id").isNotNull() & F.coalesce(whole_bad | half_bad | reversed_times, F.lit(False))
+    return F.col("_member_id").isNotNull() & (misnamed | reversed_times)
 
 
 def flag_invalid(staging: DataFrame, members: DataFrame) -> DataFrame:
@@ -168,7 +167,7 @@ def flag_invalid(staging: DataFrame, members: DataFrame) -> DataFrame:
 
 def flag_incomplete(staging: DataFrame) -> DataFrame:
     """Flag whole visits that lack an out time, member known or not."""
-    incomplete = F.coalesce(_whole(F.col("gym_code")), F.lit(False)) & F.col("time_out").isNull()
+    incomplete = F.expr(_WHOLE) & F.col("time_out").isNull()
     return staging.withColumn(
         "require_manual_processing",
         F.when(incomplete, F.lit(1)).otherwise(F.col("require_manual_processing")),
@@ -180,11 +179,11 @@ def consolidate(staging: DataFrame) -> DataFrame:
     per (date, gym, personal code) to the latest in and latest out (both
     required).  Times in seconds since midnight."""
     ok = staging.filter(F.col("require_manual_processing") == 0)
-    whole = ok.filter(_whole(F.col("gym_code"))).select(
+    whole = ok.filter(_WHOLE).select(
         "visit_date", "gym_code", "personal_code", F.col("t_in").alias("time_in"), F.col("t_out").alias("time_out")
     )
     halves = (
-        ok.filter(_half(F.col("gym_code")))
+        ok.filter(_HALF)
         .groupBy("visit_date", "gym_code", "personal_code")
         .agg(F.max("t_in").alias("time_in"), F.max("t_out").alias("time_out"))
         .filter(F.col("time_in").isNotNull() & F.col("time_out").isNotNull())
@@ -204,11 +203,10 @@ def day_part(t_in: Column) -> Column:
 
 
 def measure(visits: DataFrame, members: DataFrame) -> DataFrame:
-    """Resolve gym and member (unknown ones drop) and measure each visit."""
+    """Resolve the member (unknown ones drop) and measure each visit."""
     m = members.select("personal_code", "member_id")
     return (
-        visits.filter(F.col("gym_code").isin(*ALL_GYMS))
-        .join(m, "personal_code")
+        visits.join(m, "personal_code")
         .select(
             "gym_code",
             "member_id",
@@ -363,7 +361,7 @@ def run_batches(
     stored_days = fact.select("gym_code", "member_id", "visit_date").distinct().withColumn("_stored", F.lit(True))
 
     # whole visits: the first batch holding an equal visit loads all of its rows
-    whole = ok.filter(_whole(F.col("gym_code"))).select(
+    whole = ok.filter(_WHOLE).select(
         "gym_code",
         "member_id",
         "visit_date",
@@ -380,7 +378,7 @@ def run_batches(
     # halves: per day and member, fold batches in arrival order
     day_key = ["visit_date", "gym_code", "member_id"]
     per_batch = (
-        ok.filter(_half(F.col("gym_code")))
+        ok.filter(_HALF)
         .groupBy(*day_key, "batch_day")
         .agg(F.max("t_in").alias("_bin"), F.max("t_out").alias("_bout"))
         .join(stored_days, ["gym_code", "member_id", "visit_date"], "left")
@@ -538,6 +536,22 @@ def run_gym_peak_occupancy(spark: SparkSession, folder: str) -> DataFrame:
     return peak_occupancy(run_visit_consolidate(spark, folder))
 
 
+def run_visit_gym_onboarding(spark: SparkSession, folder: str) -> DataFrame:
+    """Work the gyms' rules out from the feed, store them, run the visit job by
+    the stored rules and count the visits of each gym."""
+    raw, members = _inputs(spark, folder)
+    path = fresh_path(spark, "gym-rules")
+    observed_gyms(raw, members).write.parquet(path)
+    gyms = spark.read.parquet(path)
+    staged = stage(raw, gyms)
+    empty = empty_state(spark, staged.drop("batch_day"))
+    fact = run_batches(staged, members, empty.fact, empty.staging, empty.dates).added
+    visits = fact.groupBy("gym_code").agg(F.count("*").alias("visits"))
+    return gyms.join(visits, "gym_code", "left").select(
+        "gym_code", *RULES, F.coalesce("visits", F.lit(0).cast("long")).alias("visits")
+    )
+
+
 def run_visit_measures(spark: SparkSession, folder: str) -> DataFrame:
     _, members = _inputs(spark, folder)
     return measure(run_visit_consolidate(spark, folder), members)
