@@ -2,10 +2,13 @@
 for the tests."""
 
 import datetime as dt
+import json
+import os
 import tempfile
 from collections import Counter
 from decimal import Decimal as M
 
+from wareloom.operators.documents import compare_fields
 from wareloom.sources.csv import read_csv, write_csv
 from wareloom.sources.documents import read_documents, write_documents
 from wareloom.sources.layers import read_layer, write_orders_by_month
@@ -42,6 +45,34 @@ def test_json_documents_round_trip(spark):
     assert back[2]["tags"] == ["a", "a"] and back[2]["guests"][0]["name"] == "Zoë"
 
 
+def test_json_arrays_round_trip(spark):
+    # invented notes, some of which look like parts of an array
+    rows = [(i, None if i % 3 else f'line\nbreak, "quoted" [{i}], é', ["]", ","][: i % 3]) for i in range(500)]
+    df = spark.createDataFrame(rows, "id bigint, notes string, tags array<string>").repartition(7, "id")
+    path = tempfile.mkdtemp(prefix="json-array-") + "/docs"
+    with_batches = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "11")
+    try:
+        write_documents(df, path, array_file=True)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", with_batches)
+    files = [f for f in os.listdir(path) if f.startswith("part-")]
+    read = [json.loads(open(os.path.join(path, f), encoding="utf-8").read()) for f in files]
+    assert len(files) > 1 and sum(map(len, read)) == 500 and all("notes" in d for docs in read for d in docs)
+    back = read_documents(spark, path, df.schema, array_file=True)
+    assert sorted(map(tuple, back.collect()), key=lambda r: r[0]) == rows
+    write_documents(df.limit(0), path + "-empty", array_file=True)
+    assert read_documents(spark, path + "-empty", df.schema, array_file=True).count() == 0
+
+
+def test_fields_are_compared_null_safe(spark):
+    schema = "id bigint, room struct<size:int>, guests array<struct<name:string>>"
+    a = spark.createDataFrame([(1, (2,), [("x",)]), (2, None, []), (3, (None,), None)], schema)
+    b = spark.createDataFrame([(1, (3,), [("x",)]), (2, (None,), []), (4, (1,), [])], schema)
+    got = {tuple(r) for r in compare_fields(a, b, "id", ["room.size", "guests.name"]).collect()}
+    assert got == {("room.size", 3, 2, 3), ("guests.name", 3, 1, 2)}
+
+
 def test_month_layer_is_replaced_not_appended(spark):
     df = spark.createDataFrame(ROWS, SCHEMA)
     path = tempfile.mkdtemp(prefix="layer-") + "/orders"

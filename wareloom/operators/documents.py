@@ -9,7 +9,7 @@ deterministic on any number of partitions.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -110,3 +110,28 @@ def nest_children(
     return packed.groupBy(parent_key).agg(
         F.transform(F.array_sort(F.collect_list("_x")), lambda x: x["_e"]).alias(name)
     )
+
+
+def compare_fields(found: DataFrame, wanted: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
+    """Compare two collections field by field.
+
+    ``fields`` are paths; one into an array gives the list of its values.  One row
+    per field: ``documents`` of ``found``, ``nulls`` among them, and keys that are
+    ``different``: their values differ (NULL equals only NULL) or one side lacks
+    the document.  ``key`` is unique on both sides."""
+    values = lambda df, side: df.select(key, F.struct(*[F.col(f).alias(f"f{i}") for i, f in enumerate(fields)]).alias(side))
+    both = values(found, "found").join(values(wanted, "wanted"), key, "full")
+    there = F.col("found").isNotNull()
+    missing = F.col("found").isNull() | F.col("wanted").isNull()
+    counts = []
+    for i, field in enumerate(fields):
+        a, b = F.col("found")[f"f{i}"], F.col("wanted")[f"f{i}"]
+        counts.append(
+            F.struct(
+                F.lit(field).alias("field"),
+                F.count_if(there).alias("documents"),
+                F.count_if(there & a.isNull()).alias("nulls"),
+                F.count_if(missing | ~a.eqNullSafe(b)).alias("different"),
+            )
+        )
+    return both.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))

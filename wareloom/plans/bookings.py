@@ -43,6 +43,36 @@ DOCUMENT_COLUMNS = (
 )
 
 
+#: Every value of a booking document by its path.
+DOCUMENT_FIELDS = (
+    "hotel_name",
+    "room.room_id",
+    "room.size",
+    "room.capacity",
+    "room.facilities",
+    "primary_guest.name",
+    "primary_guest.birthday",
+    "additional_guests.name",
+    "additional_guests.birthday",
+    "start_date",
+    "end_date",
+    "notes",
+)
+
+
+def compare_written(docs: DataFrame, collection: DataFrame) -> DataFrame:
+    """Write booking documents as JSON, one per line and as top-level arrays, read
+    both back and compare each field with ``collection``."""
+    compared = []
+    for form in ("lines", "array"):
+        path = fresh_path(docs.sparkSession, f"bookings-{form}")
+        write_documents(docs, path, array_file=form == "array")
+        back = read_documents(docs.sparkSession, path, docs.schema, array_file=form == "array")
+        fields = D.compare_fields(back, collection, "booking_id", DOCUMENT_FIELDS)
+        compared.append(fields.select(F.lit(form).alias("form"), "*"))
+    return compared[0].unionByName(compared[1])
+
+
 def nest_bookings(
     hotel: DataFrame,
     room: DataFrame,

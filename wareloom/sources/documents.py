@@ -7,7 +7,12 @@ list stays ``[]`` on a round trip.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -29,8 +34,33 @@ def read_documents(
     )
 
 
-def write_documents(docs: DataFrame, path: str) -> None:
-    """Write JSON Lines with NULL fields kept to a new ``path``."""
-    docs.write.mode("errorifexists").option("ignoreNullFields", "false").option(
-        "dateFormat", "yyyy-MM-dd"
-    ).json(path)
+def write_documents(docs: DataFrame, path: str, array_file: bool = False) -> None:
+    """Write documents with NULL fields kept to a new ``path``: one per line, or
+    with ``array_file=True`` as one top-level array in each file.
+
+    An array is written line by line, so no partition is gathered in memory."""
+    options = {"ignoreNullFields": "false", "dateFormat": "yyyy-MM-dd"}
+    if not array_file:
+        docs.write.mode("errorifexists").options(**options).json(path)
+        return
+    lines = docs.select(F.to_json(F.struct(*[F.col(f"`{c}`") for c in docs.columns]), options).alias("value"))
+    # a file has to hold its whole partition to be one array
+    lines.mapInArrow(_as_array, "value string").write.mode("errorifexists").option("maxRecordsPerFile", 0).text(path)
+
+
+def _as_array(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lines of one JSON array with an element on each line of ``batches``."""
+
+    def line(text: str) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([text])], ["value"])
+
+    yield line("[")
+    before = ""
+    for batch in batches:
+        elements = batch.column(0)
+        if len(elements):
+            first = pc.binary_join_element_wise(before, elements.slice(0, 1), "")
+            rest = pc.binary_join_element_wise(",", elements.slice(1), "")
+            yield pa.RecordBatch.from_arrays([pa.concat_arrays([first, rest])], ["value"])
+            before = ","
+    yield line("]")
