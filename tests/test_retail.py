@@ -1,6 +1,8 @@
 """Shop load, warehouse refresh and reports on the tiny fixture."""
 
 import datetime as dt
+import glob
+import os
 import tempfile
 from decimal import Decimal as M
 
@@ -142,3 +144,48 @@ def test_late_extracts_take_their_place(spark, loaded):
     assert rows(late) == rows(whole)
     assert stored.items() <= {(r.email, r.valid_from): r.customer_key for r in late.read("dim_customer").collect()}.items()
     assert _counts(late.counts()) == _counts(whole.counts())
+
+
+def test_stored_sales_keep_their_city_after_a_late_first_extract(spark, loaded):
+    shoppers = sources(spark)["shoppers"]
+    wh = W.Warehouse(spark, tempfile.mkdtemp(prefix="wh-") + "/wh")
+    sold_to = lambda: {
+        (r.order_code, r.pet_key): (r.customer_key, r.email, r.city)
+        for r in wh.read("fact_pet_sales").join(wh.read("dim_customer"), "customer_key").collect()
+    }
+    later = shoppers.where("extract_date > date'2023-01-31'")
+    W.refresh(spark, loaded, later, wh.path, run_date="2024-01-01")
+    before = sold_to()
+    # a made-up first extract of a customer with sales, from another city
+    email = sorted(before.values())[0][1]
+    first = later.where(F.col("email") == email).orderBy("extract_date").limit(1)
+    late = first.withColumn("extract_date", F.date_sub("extract_date", 20)).withColumn("city", F.lit("Elsewhere"))
+    late = late.withColumn("registered_at", F.expr("registered_at - interval 90 days"))
+    late = later.unionByName(late)
+    versions = wh.read("dim_customer").where(F.col("email") == email).count()
+    W.refresh(spark, loaded, late, wh.path, run_date="2024-01-01")
+    assert before.items() <= sold_to().items()
+    assert wh.read("dim_customer").where(F.col("email") == email).count() == versions + 1
+    again = sorted(map(str, wh.read("dim_customer").collect()))
+    W.refresh(spark, loaded, late, wh.path, run_date="2024-01-01")
+    assert sorted(map(str, wh.read("dim_customer").collect())) == again
+
+
+def test_refresh_touches_only_what_is_new(spark, loaded):
+    shoppers = sources(spark)["shoppers"]
+    wh = W.Warehouse(spark, tempfile.mkdtemp(prefix="wh-") + "/wh")
+    files = lambda: {f: os.path.getmtime(f) for f in glob.glob(f"{wh.path}/**/*.parquet", recursive=True)}
+    W.refresh(spark, loaded, shoppers, wh.path, run_date="2024-01-01", orders_landed_before="2023-03-01")
+    before, held = files(), {f: wh.rows_by_month(f) for f in W.FACTS}
+    assert any(held.values())
+    # one customer more, made up, and the orders that have landed since
+    one = shoppers.where("email is not null").limit(1).withColumn("email", F.lit("new@made.up"))
+    W.refresh(spark, loaded, shoppers.unionByName(one), wh.path, run_date="2024-01-01")
+    added = set(files()) - set(before)
+    assert before.items() <= files().items()
+    assert len({f.split("part=")[1].split("/")[0] for f in added if "dim_customer" in f}) == 1
+    for fact, months in held.items():
+        new = {int(f.split("month=")[1].split("/")[0]) for f in added if fact in f}
+        assert new == {m for m, n in wh.rows_by_month(fact).items() if n != months.get(m)}
+    plan = wh.read_months("fact_pet_sales", [202302])._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in plan or "PartitionFilters: [(month" in plan

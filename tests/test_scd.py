@@ -158,15 +158,27 @@ def test_late_snapshot_splits_a_version_and_keys_stay(spark):
     rows = [("a", "A", "X", day(2024, 1, 5), day(2024, 1, 1)), ("a", "A", "Y", day(2024, 5, 1), day(2024, 1, 1))]
     late = [("a", "A", "Y", day(2024, 3, 1), day(2024, 1, 1)), ("a", "A", "Z", day(2024, 2, 1), day(2024, 1, 1))]
     empty = spark.createDataFrame(
-        [], "k long, email string, name string, city string, valid_from date, valid_to date, is_current boolean"
+        [], "k long, email string, name string, city string, valid_from date, valid_to date, is_current boolean, seen date"
     )
     merge = lambda some: scd2_merge(
-        empty, spark.createDataFrame(some, columns), "email", ["city"], ["name"], "d", "registered", "k"
+        empty, spark.createDataFrame(some, columns), "email", ["city"], ["name"], "d", "registered", "k", "seen"
     )
     stored = merge(rows)
-    got = keep_stored_keys(stored, merge(rows + late), "email", "k")
+    got = keep_stored_keys(stored, merge(rows + late), "email", "k", "seen", 2)
     assert sorted((r.valid_from, r.city, r.k) for r in got.collect()) == [
         (day(2024, 1, 1), "X", 1),
         (day(2024, 2, 1), "Z", 3),
         (day(2024, 3, 1), "Y", 2),
     ]
+
+
+def test_late_first_snapshot_leaves_the_key_its_city(spark):
+    day = dt.date
+    columns = "email string, city string, d date, registered date"
+    empty = spark.createDataFrame([], "k long, email string, city string, valid_from date, valid_to date, is_current boolean, seen date")
+    merge = lambda some: scd2_merge(empty, spark.createDataFrame(some, columns), "email", ["city"], [], "d", "registered", "k", "seen")
+    # made-up customers; the second was registered after the first export with them
+    rows = [("a", "Rome", day(2024, 3, 1), day(2024, 1, 1)), ("b", "Bonn", day(2024, 3, 1), day(2024, 4, 1))]
+    late = [("a", "Oslo", day(2024, 2, 1), day(2024, 1, 1))]
+    got = keep_stored_keys(merge(rows), merge(rows + late), "email", "k", "seen", 2).collect()
+    assert sorted((r.email, r.city, r.k, r.is_current) for r in got) == [("a", "Oslo", 3, False), ("a", "Rome", 1, True), ("b", "Bonn", 2, True)]

@@ -28,6 +28,7 @@ def scd2_merge(
     snapshot_date: str,
     first_valid_from: str,
     surrogate: str,
+    opened: str | None = None,
 ) -> DataFrame:
     """Apply snapshot rows to a type 2 dimension.
 
@@ -48,7 +49,9 @@ def scd2_merge(
     A change dated on or before the valid_from of the version it replaces
     fails the job.  New versions are numbered above the stored maximum in
     order of (snapshot date at opening, key).  Returns the whole new
-    dimension.
+    dimension.  ``opened`` names a further column of ``dim`` for the date of the
+    snapshot that opened a version, which differs from its valid_from for the
+    first version of a key.
 
     The sequence of one key is scanned in two levels so that no task holds
     all rows of a key: windows run per (key, month), at most one row per day,
@@ -57,12 +60,14 @@ def scd2_merge(
     summary that has one row per month the key appears in.
     """
     attrs = list(carried) + list(tracked)
-    version_cols = [surrogate, key, *attrs, "valid_from", "valid_to", "is_current"]
+    version_cols = [surrogate, key, *attrs, "valid_from", "valid_to", "is_current", *([opened] if opened else [])]
+    opened_on = [F.col("_on").alias(opened)] if opened else []
     current = dim.filter(F.col("is_current")).select(
         key,
         *attrs,
         F.col("valid_from").alias("_d"),
         F.col("valid_from").alias("_first_vf"),
+        F.col(opened or "valid_from").alias("_on"),
         F.col(surrogate).alias("_stored_key"),
         F.lit(0).alias("_seq"),
     )
@@ -71,6 +76,7 @@ def scd2_merge(
         *attrs,
         F.col(snapshot_date).cast("date").alias("_d"),
         F.to_date(F.col(first_valid_from)).alias("_first_vf"),
+        F.col(snapshot_date).cast("date").alias("_on"),
         F.lit(None).cast("long").alias("_stored_key"),
         F.lit(1).alias("_seq"),
     )
@@ -142,9 +148,10 @@ def scd2_merge(
         F.col("_vf").alias("valid_from"),
         "valid_to",
         "is_current",
+        *opened_on,
     )
     new_versions = opened.filter(F.col("_stored_key").isNull()).select(
-        key, *attrs, F.col("_vf").alias("valid_from"), "valid_to", "is_current", "_d", "_check"
+        key, *attrs, F.col("_vf").alias("valid_from"), "valid_to", "is_current", *opened_on, "_d", "_check"
     )
     keyed = assign_keys(new_versions, ["_d", key], surrogate, max_key(dim, surrogate))
     result = kept_old.unionByName(updated).unionByName(
@@ -153,27 +160,29 @@ def scd2_merge(
     return result.select(*version_cols)
 
 
-def keep_stored_keys(stored: DataFrame, history: DataFrame, key: str, surrogate: str) -> DataFrame:
+def keep_stored_keys(stored: DataFrame, history: DataFrame, key: str, surrogate: str, opened: str, last_key: int) -> DataFrame:
     """A newly computed type 2 ``history`` under the surrogates of ``stored``.
 
-    A stored version gives its surrogate to the version that is now valid on
-    its first day.  Snapshots that turn up late can only split versions, never
-    join them, so no two stored versions meet in one and every surrogate that
-    facts may hold stays in use.  Versions without one are numbered above the
-    stored maximum, in the order of ``history``.  Keys that ``history`` does
-    not have keep their stored versions."""
-    top = max_key(stored, surrogate)
-    if not top:
+    A stored version gives its surrogate to the version that is now valid on the
+    day of the snapshot that opened it (column ``opened``), so the surrogate goes
+    on standing for the same attributes, also when an earlier snapshot turns up.
+    Late snapshots can only split versions, never join them, so no two stored
+    versions meet in one and every surrogate that facts may hold stays in use.
+    Versions without one are numbered above ``last_key``, in the order of
+    ``history``.  Keys that ``history`` does not have keep their stored
+    versions."""
+    if not last_key:
         return history
     new = cut_lineage(history.withColumnRenamed(surrogate, "_place"))
-    first_days = stored.select(key, "valid_from", surrogate)
+    # a key may be seen before the day it is valid from
+    openings = stored.select(key, F.greatest(opened, "valid_from").alias("_day"), surrogate)
     taken = (
-        as_of(first_days, new, key, "valid_from", prefix="_", columns=["_place"])
+        as_of(openings, new, key, "_day", prefix="_", columns=["_place"])
         .where("__place is not null")
         .groupBy(F.col("__place").alias("_place"))
         .agg(F.min(surrogate).alias(surrogate))
     )
-    numbered = assign_keys(new.join(taken, "_place", "left_anti"), ["_place"], surrogate, top)
+    numbered = assign_keys(new.join(taken, "_place", "left_anti"), ["_place"], surrogate, last_key)
     absent = stored.join(new.select(key).distinct(), key, "left_anti")
     return (
         new.join(taken, "_place")

@@ -18,9 +18,10 @@ the customer version current when they are first loaded.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wareloom.functions import calendar as cal
@@ -28,7 +29,16 @@ from wareloom.operators.loading import append_new, assign_keys, max_key, row_cou
 from wareloom.operators.scd import keep_stored_keys, scd2_merge
 from wareloom.plans.retail_load import OPERATIONAL_TABLES_SQL as _OLTP_SQL
 from wareloom.plans.retail_load import read_operational
-from wareloom.session import cut_lineage, is_parquet_table, latest_version, next_version, run_concurrently, work_tables
+from wareloom.session import (
+    complete_versions,
+    cut_lineage,
+    folder_names,
+    is_parquet_table,
+    latest_version,
+    next_version,
+    run_concurrently,
+    work_tables,
+)
 
 WAREHOUSE_TABLES = (
     "dim_date",
@@ -47,8 +57,10 @@ CALENDAR_START = "2023-01-01"
 CALENDAR_END = "2026-12-31"
 DEFAULT_RUN_DATE = "2027-01-01"
 
-# Tables rewritten as a whole on refresh; each refresh stores a new version.
-REPLACED_TABLES = ("dim_customer",)
+# The customer history is kept in parts by a hash of the email.  A refresh works
+# out the parts with new or changed extracts and stores them as a new version.
+CUSTOMER_PARTS = 16
+CUSTOMER_EXTRACTS = "part int, extracts bigint, digest decimal(38,0), last_key bigint"
 # Stored in one folder per order month.
 FACTS = {"fact_pet_sales": "pet_sale_key", "fact_product_sales": "product_sale_key"}
 
@@ -76,6 +88,13 @@ SCHEMAS = {
 }
 
 
+CUSTOMER_HISTORY = SCHEMAS["dim_customer"] + ", opened_on date"
+
+
+def customer_part(email: Column) -> Column:
+    return F.pmod(F.xxhash64(email), F.lit(CUSTOMER_PARTS)).cast("int")
+
+
 class Warehouse:
     """A warehouse folder: read tables, append rows, replace a table."""
 
@@ -88,14 +107,40 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         p = self.table_path(name)
-        if name in REPLACED_TABLES:
-            current = latest_version(self.spark, p)
-            if current is not None:
-                return self.spark.read.parquet(current)
-        elif is_parquet_table(self.spark, p):
+        if name == "dim_customer":
+            return self.customer_history().drop("opened_on")
+        if is_parquet_table(self.spark, p):
             return self.spark.read.parquet(p).drop("month")
         return self.spark.createDataFrame([], SCHEMAS[name])
 
+    def read_months(self, fact: str, months: list[int]) -> DataFrame:
+        """The sales of some order months, read from their folders only."""
+        p = self.table_path(fact)
+        if not is_parquet_table(self.spark, p):
+            return self.spark.createDataFrame([], SCHEMAS[fact])
+        return self.spark.read.parquet(p).where(F.col("month").isin(months)).drop("month")
+
+    def rows_by_month(self, fact: str) -> dict[int, int]:
+        """Stored sales per order month, from the files' footers."""
+        p = self.table_path(fact)
+        if not is_parquet_table(self.spark, p):
+            return {}
+        return {r["month"]: r["count"] for r in self.spark.read.parquet(p).groupBy("month").count().collect()}
+
+    def customer_history(self, parts: Sequence[int] | None = None) -> DataFrame:
+        """The customer versions (of some parts) with the date of the extract that
+        opened each, from the newest version of every part."""
+        p = self.table_path("dim_customer")
+        newest = {}
+        for version in complete_versions(self.spark, p):
+            for folder in folder_names(self.spark, version):
+                if folder.startswith("part="):
+                    newest[int(folder[5:])] = f"{version}/{folder}"
+        paths = [path for part, path in newest.items() if parts is None or part in parts]
+        if not paths:
+            return self.spark.createDataFrame([], CUSTOMER_HISTORY)
+        return self.spark.read.schema(CUSTOMER_HISTORY).parquet(*paths)
+
     def append(self, name: str, rows: DataFrame) -> None:
         cols = [f.split(" ")[0] for f in _split_schema(SCHEMAS[name])]
         rows = rows.select(*cols)
@@ -110,14 +155,19 @@ class Warehouse:
         """The largest key of each sales fact."""
         return {fact: max_key(self.read(fact), key) for fact, key in FACTS.items()}
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Store a new version of a table that ``rows`` may read from.
+    def replace_customers(self, history: DataFrame) -> None:
+        """Store the parts that ``history`` has as a new version.
 
-        The new version goes to a new folder, so the version being read is
-        never overwritten and earlier versions stay readable.
-        """
-        cols = [f.split(" ")[0] for f in _split_schema(SCHEMAS[name])]
-        rows.select(*cols).write.mode("errorifexists").parquet(next_version(self.spark, self.table_path(name)))
+        Files of other parts stay as they are, and earlier versions stay
+        readable, so ``history`` may read from the table."""
+        by_part = history.withColumn("part", customer_part(F.col("email"))).hint("rebalance", "part")
+        by_part.write.mode("errorifexists").partitionBy("part").parquet(next_version(self.spark, self.table_path("dim_customer")))
+
+    def customer_extracts(self) -> DataFrame:
+        """What the stored history was worked out from: per part the number and a
+        digest of its extracts, and the largest customer key given out."""
+        stored = latest_version(self.spark, self.table_path("customer_extracts"))
+        return self.spark.read.parquet(stored) if stored else self.spark.createDataFrame([], CUSTOMER_EXTRACTS)
 
     def counts(self) -> DataFrame:
         return row_counts({n: self.read(n) for n in WAREHOUSE_TABLES}, "table_name", "rows")
@@ -201,20 +251,35 @@ def refresh(
         )
 
     def customers() -> None:
-        stored = wh.read("dim_customer")
+        extracts = shoppers.filter(F.col("extract_date") <= F.lit(through).cast("date"))
+        part = customer_part(F.col("email"))
+        digest = F.sum(F.xxhash64(*extracts.columns).cast("decimal(38,0)"))
+        seen = extracts.groupBy(part.alias("part")).agg(F.count("*").alias("extracts"), digest.alias("digest"))
+        # one row for each part
+        before = {r["part"]: r for r in wh.customer_extracts().collect()}
+        now = {r["part"]: r for r in seen.collect()}
+        same = lambda p: p in before and (before[p]["extracts"], before[p]["digest"]) == (now[p]["extracts"], now[p]["digest"])
+        changed = [p for p in now if not same(p)]
+        if not changed:
+            return
         history = scd2_merge(
-            spark.createDataFrame([], SCHEMAS["dim_customer"]),
-            shoppers.filter(F.col("extract_date") <= F.lit(through).cast("date")).dropDuplicates(
-                ["email", "extract_date"]
-            ),
+            spark.createDataFrame([], CUSTOMER_HISTORY),
+            extracts.where(part.isin(changed)).dropDuplicates(["email", "extract_date"]),
             key="email",
             tracked=["city", "country"],
             carried=["first_name", "last_name"],
             snapshot_date="extract_date",
             first_valid_from="registered_at",
             surrogate="customer_key",
+            opened="opened_on",
         )
-        wh.replace("dim_customer", keep_stored_keys(stored, history, "email", "customer_key"))
+        stored = wh.customer_history(changed)
+        # a run that was stopped may have stored versions but not what they came from
+        last_key = max(max_key(stored, "customer_key"), *(r["last_key"] for r in before.values()), 0)
+        wh.replace_customers(keep_stored_keys(stored, history, "email", "customer_key", "opened_on", last_key))
+        last_key = max(last_key, max_key(wh.customer_history(changed), "customer_key"))
+        rows = [(p, r["extracts"], r["digest"], last_key) for p, r in (before | now).items()]
+        spark.createDataFrame(rows, CUSTOMER_EXTRACTS).coalesce(1).write.parquet(next_version(spark, wh.table_path("customer_extracts")))
 
     def breeds() -> None:
         rows = oltp["breed"].join(wh.read("dim_category"), "category_name").select("breed_name", "category_key")
@@ -263,6 +328,20 @@ def refresh(
         # the calendar is bounded by construction (1,461 rows)
         return F.broadcast(wh.read("dim_date").select("date_key"))
 
+    def add_sales(fact: str, sales: DataFrame, grain: list[str], order_by: list[str]) -> None:
+        """Append the sales that are not stored.  Sales only ever come on top, so
+        only months with more sales than are stored are compared."""
+        held = wh.rows_by_month(fact)
+        if held:
+            month = F.floor(F.col("date_key") / 100).cast("int")
+            found = {r["month"]: r["count"] for r in sales.groupBy(month.alias("month")).count().collect()}
+            months = [m for m, n in found.items() if n != held.get(m)]
+            if not months:
+                return
+            sales = append_new(wh.read_months(fact, months), sales.where(month.isin(months)), grain)
+        key = FACTS[fact]
+        wh.append(fact, assign_keys(sales, order_by, key, max_key(wh.read(fact), key)))
+
     def pet_facts() -> None:
         sales = (
             oltp["order_pet"]
@@ -284,12 +363,7 @@ def refresh(
                 "shipping_country",
             )
         )
-        stored = wh.read("fact_pet_sales")
-        fresh = append_new(stored, sales, ["order_code", "pet_key"])
-        wh.append(
-            "fact_pet_sales",
-            assign_keys(fresh, ["order_code", "pet_code"], "pet_sale_key", max_key(stored, "pet_sale_key")),
-        )
+        add_sales("fact_pet_sales", sales, ["order_code", "pet_key"], ["order_code", "pet_code"])
 
     def product_facts() -> None:
         sales = (
@@ -312,14 +386,7 @@ def refresh(
                 "shipping_country",
             )
         )
-        stored = wh.read("fact_product_sales")
-        fresh = append_new(stored, sales, ["order_code", "product_key"])
-        wh.append(
-            "fact_product_sales",
-            assign_keys(
-                fresh, ["order_code", "product_code"], "product_sale_key", max_key(stored, "product_sale_key")
-            ),
-        )
+        add_sales("fact_product_sales", sales, ["order_code", "product_key"], ["order_code", "product_code"])
 
     run_concurrently(calendar, categories, suppliers, customers)
     run_concurrently(breeds, products)

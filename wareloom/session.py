@@ -158,6 +158,11 @@ def _versions(spark: SparkSession, base: str) -> list[int]:
     return sorted(out)
 
 
+def complete_versions(spark: SparkSession, base: str) -> list[str]:
+    """Complete version folders ``<base>/v=N``, oldest first."""
+    return [f"{base.rstrip('/')}/v={n:06d}" for n in _versions(spark, base)]
+
+
 def latest_version(spark: SparkSession, base: str) -> str | None:
     """Newest complete version folder ``<base>/v=N``, or None."""
     versions = _versions(spark, base)
