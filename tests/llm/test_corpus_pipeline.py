@@ -21,6 +21,7 @@ def test_stages(spark):
         (55, text(5), "en", "a", 0),
         (55, text(5), "en", "a", 0),
         (None, text(5), "en", "a", 0),
+        (None, text(5), "en", "b", 0),
     ]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     kept = []
@@ -31,8 +32,10 @@ def test_stages(spark):
         assert docs.columns[: len(columns)] == columns
     ids = [{i for i, _ in some} for some in kept]
     assert ids[0] == {i for i, *_ in rows} - {53, 54}
-    assert ids[1] == ids[0] - {50, None} and len(kept[1]) == len(ids[1])
+    # a copy goes; different texts with one id or none stay
+    assert ids[1] == ids[0] - {50} and len(kept[1]) == len(ids[1]) + 2
     cut = dict(kept[2])
+    assert {(i, t) for i, t in kept[2] if i in (None, 55)} == {(i, t) for i, t, *_ in rows if i in (None, 55)}
     assert ids[2] == ids[1] and shared in cut[51] and shared not in cut[52] and len(cut[52]) > 100
     assert all(cut[i] == t for i, t, *_ in clean)
     assert ids[3] <= ids[2] and docs.columns[-1] == "pieces" and all(r.pieces for r in docs.collect())

@@ -37,3 +37,21 @@ def test_notices_need_their_phrases(spark):
     got = {r.doc_id: [(p.label, p.word) for p in r.places] for r in scan(df, NOTICES).collect()}
     assert got[1] == [("mit", 1)] and got[2] == [("mit", 0)] and got[3] == []
     assert got[4] == [("mit", 0), ("mit", len(notice.split()))]
+
+
+def test_tags_and_common_names(spark):
+    lines = {
+        "// SPDX-License-Identifier: MIT": {"mit"},
+        "BSD 3-Clause License": {"bsd"},
+        "ISC License": {"isc"},
+        "released under the GNU GPL v3": {"gpl"},
+        "CC BY-SA 4.0": {"cc-by-sa"},
+        "Creative Commons Attribution 4.0 International": {"cc-by"},
+        "SPDX-License-Identifier: Apache-2.0": {"apache"},
+        "SPDX-License-Identifier: CC-BY-NC-4.0": {"cc-by-nc"},
+        "GNU Lesser General Public License": {"gpl", "lgpl"},
+        "the committee gave a clause about the creative commons": set(),
+    }
+    df = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    got = {r.doc_id: {p.label for p in r.places} for r in scan(df).collect()}
+    assert got == dict(enumerate(lines.values()))

@@ -71,7 +71,7 @@ def test_index_links_what_is_close():
     for seed in range(4):
         codes = np.array(sorted(close_codes(seed)), np.uint64)
         codes = codes[np.argsort(gray_rank(codes))]
-        a, b = group_links(codes, np.zeros(len(codes), np.int64), 4)
+        a, b, _ = group_links(codes, np.zeros(len(codes), np.int64), 4)
         assert len(a) < len(codes)
         parent = {int(c): {int(c)} for c in codes}
         for x, y in zip(a.tolist(), b.tolist()):
@@ -81,6 +81,15 @@ def test_index_links_what_is_close():
         assert {frozenset(s) for s in parent.values()} == plain_sets(codes.tolist(), 4)
 
 
+def test_index_prunes_most_pairs():
+    rng = np.random.default_rng(3)
+    # codes that share one block of bits, as in a group
+    codes = rng.integers(0, 2**51, 20_000).astype(np.uint64)
+    codes = codes[np.argsort(gray_rank(codes))]
+    _, _, compared = group_links(codes, np.zeros(len(codes), np.int64), 4)
+    assert 0 < compared < 0.3 * len(codes) ** 2
+
+
 def test_near_duplicates(spark):
     rng = random.Random(2)
     vocabulary = [f"w{i}" for i in range(400)]

@@ -73,10 +73,83 @@ NOTICES = (
         " following conditions are met",
         ("redistribution and use in source and binary forms",),
     ),
+    Template(
+        "isc",
+        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby"
+        " granted provided that the above copyright notice and this permission notice appear in all copies",
+        ("permission to use copy modify", "with or without fee is hereby granted"),
+    ),
+    Template(
+        "mpl",
+        "this source code form is subject to the terms of the mozilla public license",
+        ("mozilla public license",),
+    ),
+    Template(
+        "boost",
+        "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and"
+        " accompanying documentation covered by this license",
+        ("any person or organization obtaining a copy",),
+    ),
+    Template(
+        "unlicense",
+        "this is free and unencumbered software released into the public domain",
+        ("free and unencumbered software",),
+    ),
     Template("cc-by-nc", "licensed under cc by nc", ("cc by nc",), 0.9),
     Template("mpl", "mozilla public license", similarity=1.0),
 )
 
+#: Further names that are matched in full: label and wordings.
+OTHER_NAMES = {
+    "agpl": ("gnu affero general public license", "gnu agpl"),
+    "boost": ("boost software license",),
+    "bsd": ("bsd license", "bsd 2 clause license", "bsd 3 clause license", "bsd 2 clause", "bsd 3 clause"),
+    "cc-by": ("creative commons attribution 4 0", "creative commons attribution 3 0", "cc by 4 0", "cc by 3 0"),
+    "cc-by-nc": (
+        "creative commons attribution noncommercial", "creative commons attribution non commercial", "cc by nc 4 0", "cc by nc 3 0",
+    ),
+    "cc-by-nc-sa": ("cc by nc sa", "creative commons attribution noncommercial sharealike"),
+    "cc-by-nd": ("cc by nd", "creative commons attribution noderivatives", "creative commons attribution noderivs"),
+    "cc-by-sa": ("cc by sa", "creative commons attribution sharealike", "creative commons attribution share alike"),
+    "cc0": ("cc0 1 0", "creative commons zero"),
+    "epl": ("eclipse public license",),
+    "gpl": ("gnu gpl", "gpl v2", "gpl v3", "gplv2", "gplv3"),
+    "isc": ("isc license",),
+    "lgpl": ("gnu lesser general public license", "gnu library general public license", "gnu lgpl"),
+    "zlib": ("zlib license",),
+}
+
+#: What follows "SPDX-License-Identifier:" for each label, as words.
+SPDX_IDENTIFIERS = {
+    "agpl": ("agpl 3 0",),
+    "apache": ("apache 2 0",),
+    "boost": ("bsl 1 0",),
+    "bsd": ("bsd 2 clause", "bsd 3 clause"),
+    "cc-by": ("cc by 4 0", "cc by 3 0"),
+    "cc-by-nc": ("cc by nc 4 0", "cc by nc 3 0"),
+    "cc-by-nc-sa": ("cc by nc sa 4 0", "cc by nc sa 3 0"),
+    "cc-by-nd": ("cc by nd 4 0", "cc by nd 3 0"),
+    "cc-by-sa": ("cc by sa 4 0", "cc by sa 3 0"),
+    "cc0": ("cc0 1 0",),
+    "epl": ("epl 1 0", "epl 2 0"),
+    "gpl": ("gpl 2 0", "gpl 3 0"),
+    "isc": ("isc",),
+    "lgpl": ("lgpl 2 1", "lgpl 3 0"),
+    "mit": ("mit",),
+    "mpl": ("mpl 2 0",),
+    "unlicense": ("unlicense",),
+    "zlib": ("zlib",),
+}
+
+TEMPLATES = (
+    NAMES
+    + NOTICES
+    + tuple(Template(label, text, similarity=1.0) for label, texts in OTHER_NAMES.items() for text in texts)
+    + tuple(
+        Template(label, f"spdx license identifier {text}", similarity=1.0) for label, texts in SPDX_IDENTIFIERS.items() for text in texts
+    )
+)
+
 
 class RareWordIndex:
     """Positional postings of all template words, with the rarest of each."""
@@ -110,11 +183,19 @@ class RareWordIndex:
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         return np.where(self.hashes[at] == hashes, self.ids[at], -1)
 
-    def places(self, known: np.ndarray, k: int, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def postings(self, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of all indexed words, word by word, and where each word's
+        places begin."""
+        places = np.flatnonzero(known >= 0)
+        places = places[np.argsort(known[places], kind="stable")]
+        return places, np.searchsorted(known[places], np.arange(len(self.hashes) + 1))
+
+    def places(self, known: np.ndarray, postings: tuple[np.ndarray, np.ndarray], k: int, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where template ``k`` begins and how similar each place is; a place
         must not run past ``last``, the last word of the text it is in."""
         words, weights = self.words[k], self.weights[k]
-        votes = np.concatenate([np.flatnonzero(known == words[r]) - r for r in self.rarest[k]])
+        at, begin = postings
+        votes = np.concatenate([at[begin[words[r]] : begin[words[r] + 1]] - r for r in self.rarest[k]])
         start, agreed = np.unique(votes, return_counts=True)
         start = start[(start >= 0) & (2 * agreed >= len(self.rarest[k]))]
         inside = start + len(words) - 1 < len(known)
@@ -129,14 +210,15 @@ class RareWordIndex:
 PLACES = "array<struct<template:int,label:string,word:bigint,similarity:double>>"
 
 
-def scan(docs: DataFrame, templates: Sequence[Template] = NAMES + NOTICES, key: str = "doc_id", text: str = "text") -> DataFrame:
+def scan(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(``key``, ``n_words``, ``places``) per row of ``docs``.
 
     Words are runs of ASCII letters and digits and of characters beyond
     ASCII, A-Z lower-cased, numbered from 0 in each text.  ``places`` lists
     every place where a template stands, by its number in ``templates``, the
     first word it covers and its similarity.  NULL and empty texts have no
-    words and no places; repeated rows are scanned one by one."""
+    words and no places; texts may have any length, repeated rows are scanned one
+    by one, other columns are ignored, and an empty table gives no rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = RareWordIndex(templates)
@@ -152,9 +234,10 @@ def scan(docs: DataFrame, templates: Sequence[Template] = NAMES + NOTICES, key:
                 short = np.flatnonzero(words.end - words.start <= max(len(w) for t in templates for w in t.text.split()))
                 known[short] = index.known(xxh64(words.data, words.start[short], words.end[short]))
                 last = np.repeat(words.first[1:] - 1, counts)
+                postings = index.postings(known)
                 found: list[list[dict]] = [[] for _ in range(part.num_rows)]
                 for k, template in enumerate(templates):
-                    start, similarity = index.places(known, k, last)
+                    start, similarity = index.places(known, postings, k, last)
                     owner = np.searchsorted(words.first, start, side="right") - 1
                     for t, s, v in zip(owner.tolist(), start.tolist(), similarity.tolist()):
                         place = {"template": k, "label": template.label, "word": s - int(words.first[t]), "similarity": min(v, 1.0)}

@@ -9,7 +9,7 @@ documents.  A quantile of the training documents' worth sets the threshold.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -50,10 +50,13 @@ class QualityModel:
     weights: tuple[float, ...]
     threshold: float
 
+    def worth(self, measures: Column) -> Column:
+        return sum((F.get(measures, F.lit(i)) * F.lit(w) for i, w in enumerate(self.weights)), F.lit(0.0))
+
     def score(self, measures: Column, at_threshold: float) -> Column:
         """A score in (0, 1) that rises with worth and is ``at_threshold`` at
         the threshold."""
-        worth = sum((F.get(measures, F.lit(i)) * F.lit(w) for i, w in enumerate(self.weights)), F.lit(0.0))
+        worth = self.worth(measures)
         shift = float(np.log(at_threshold / (1 - at_threshold)) - self.threshold)
         # kept off the ends so that exp() stays finite
         z = F.greatest(F.least(worth + F.lit(shift), F.lit(30.0)), F.lit(-30.0))
@@ -80,27 +83,31 @@ def fit_pairs(better: np.ndarray, worse: np.ndarray, pairs: int = 20_000, ridge:
     return w / scale
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "label", max_rows: int = 20_000) -> QualityModel:
+def train(
+    labelled: DataFrame, text: str = "text", label: str = "label", max_rows: int = 20_000, key: str = "doc_id"
+) -> QualityModel:
     """Fit on rows of (``text``, ``label`` 0 or 1); other labels are ignored.
 
-    At most about ``max_rows`` rows, chosen by a hash of their text, are
-    measured and brought to the driver; more rows barely move nine weights.
-    The threshold is the worth below which the sample holds as large a share
-    of documents as carry label 0.  With one label missing every document
-    scores the same."""
+    The weights are fitted on at most ``max_rows`` rows, chosen by a hash of
+    ``key`` and brought to the driver as measures; more rows barely move nine
+    weights.  The threshold is the worth below which as large a share of all
+    labelled rows lies as carries label 0.  With one label missing, or without
+    rows, every document scores the same."""
     rows = labelled.where(F.col(label).isin(0, 1)).select(
-        F.coalesce(F.col(text), F.lit("")).alias("_text"), F.col(label).alias("_label")
+        F.coalesce(F.col(text), F.lit("")).alias("_text"), F.col(label).alias("_label"), F.col(key).alias("_key")
     )
-    share = min(1.0, max_rows / max(1, rows.count()))
-    chosen = rows.where(F.pmod(F.xxhash64("_text"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000)))
-    sample = _measures(chosen).select("_x", "_label").toPandas()
+    n, n_bad = rows.agg(F.count("*"), F.count_if(F.col("_label") == 0)).first()
+    share = min(1.0, max_rows / max(1, n))
+    chosen = rows.where(F.pmod(F.xxhash64("_key"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000)))
+    sample = _measures(chosen).select("_x", "_label").limit(max_rows).toPandas()
     x = np.array(sample["_x"].tolist(), dtype=float).reshape(-1, N_MEASURES)
     good = sample["_label"].to_numpy() == 1
     if good.all() or not good.any():
         return QualityModel((0.0,) * N_MEASURES, 0.0)
     weights = fit_pairs(x[good], x[~good])
-    threshold = float(np.quantile(x @ weights, (~good).mean()))
-    return QualityModel(tuple(map(float, weights)), threshold)
+    model = QualityModel(tuple(map(float, weights)), 0.0)
+    threshold = _measures(rows).agg(F.percentile_approx(model.worth(F.col("_x")), n_bad / n, 10_000)).first()[0]
+    return replace(model, threshold=threshold)
 
 
 def score(docs: DataFrame, model: QualityModel, text: str = "text", at_threshold: float = 0.5) -> DataFrame:

@@ -13,7 +13,6 @@ there are too many.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -102,9 +101,10 @@ def _merge(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             label[:] = up
 
 
-def group_links(codes: np.ndarray, group: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+def group_links(codes: np.ndarray, group: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, int]:
     """Links between codes of one group at most ``most`` bits apart, as few as
-    keep the groups' components: (code, a smaller-placed code of its set).
+    keep the groups' components: (code, a smaller-placed code of its set), and how
+    many pairs of codes were compared to the last bit.
 
     Rows must be sorted by group and, within it, by Gray rank."""
     n = len(codes)
@@ -134,6 +134,7 @@ def group_links(codes: np.ndarray, group: np.ndarray, most: int) -> tuple[np.nda
         tight = np.flatnonzero(np.bitwise_count(~mask) <= most)
         members = ranges(child[tight], end[tight])
         _merge(label, low[level - 1][members], np.repeat(low[level][tight], (end - child)[tight]))
+    compared = 0
     for at in range(0, n, SEARCH_BLOCK):
         query = np.arange(at, min(n, at + SEARCH_BLOCK))
         node = np.searchsorted(roots, group[query])
@@ -142,6 +143,7 @@ def group_links(codes: np.ndarray, group: np.ndarray, most: int) -> tuple[np.nda
         for level in range(depth - 1, -1, -1):
             child, end, bits, mask, _ = levels[level]
             m = mask[node]
+            compared += 0 if level else len(query)
             spent = spent + np.bitwise_count((codes[query] ^ bits[node]) & m & ~seen)
             near = spent <= most
             query, node, spent, m = query[near], node[near], spent[near], m[near]
@@ -154,26 +156,29 @@ def group_links(codes: np.ndarray, group: np.ndarray, most: int) -> tuple[np.nda
                 query, spent = np.repeat(query, width), np.repeat(spent, width)
                 node = ranges(child[node], end[node])
     linked = np.flatnonzero(label != np.arange(n))
-    return codes[linked], codes[label[linked]]
+    return codes[linked], codes[label[linked]], compared
 
 
 def link_codes(codes: DataFrame, most: int) -> DataFrame:
     """(``a``, ``b``) links that connect every two distinct ``code`` values at
-    most ``most`` bits apart, directly or over others that are as close."""
-    blocks = most + 2
+    most ``most`` bits apart, directly or over others that are as close.
+
+    Cut into one block of bits more than may differ, two such codes have a block
+    in common.  Each code goes to one group per block, and the tree over a group
+    finds its links."""
+    blocks = most + 1
     edges = [round(i * BITS / blocks) for i in range(blocks + 1)]
     part = [((1 << edges[i + 1]) - (1 << edges[i])) for i in range(blocks)]
     signed = lambda m: m - (1 << 64) if m >> 63 else m
     keys = [
-        F.struct(F.lit(t).alias("pair"), F.col("code").bitwiseAND(F.lit(signed(part[i] | part[j]))).alias("key"))
-        for t, (i, j) in enumerate(combinations(range(blocks), 2))
+        F.struct(F.lit(i).alias("block"), F.col("code").bitwiseAND(F.lit(signed(part[i]))).alias("key")) for i in range(blocks)
     ]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = None
         for batch in _with_end(batches):
             if batch is not None:
-                now = np.stack([batch.column(c).to_numpy() for c in ("pair", "key", "code")])
+                now = np.stack([batch.column(c).to_numpy() for c in ("block", "key", "code")])
                 kept = now if kept is None else np.concatenate([kept, now], axis=1)
                 # the last group may go on in the next batch
                 cut = np.flatnonzero((kept[:2, 1:] != kept[:2, :-1]).any(axis=0))
@@ -181,19 +186,19 @@ def link_codes(codes: DataFrame, most: int) -> DataFrame:
             else:
                 cut = kept.shape[1] if kept is not None else 0
             if cut:
-                pair, key, code = kept[:, :cut]
-                group = np.cumsum(np.r_[0, (pair[1:] != pair[:-1]) | (key[1:] != key[:-1])])
+                block, key, code = kept[:, :cut]
+                group = np.cumsum(np.r_[0, (block[1:] != block[:-1]) | (key[1:] != key[:-1])])
                 code = code.view(np.uint64)
                 order = np.lexsort([gray_rank(code), group])
-                a, b = group_links(code[order], group, most)
+                a, b, _ = group_links(code[order], group, most)
                 kept = kept[:, cut:]
                 yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["a", "b"])
 
     return (
         codes.select("code", F.explode(F.array(*keys)).alias("_at"))
-        .select(F.col("_at.pair").cast("long").alias("pair"), "_at.key", "code")
-        .repartition("pair", "key")
-        .sortWithinPartitions("pair", "key")
+        .select(F.col("_at.block").cast("long").alias("block"), "_at.key", "code")
+        .repartition("block", "key")
+        .sortWithinPartitions("block", "key")
         .mapInArrow(run, "a long, b long")
     )
 
@@ -214,7 +219,8 @@ def near_duplicates(
     is one fingerprint.  NULL and empty texts and texts of white space have
     fingerprint 0 and are linked like any other.  Rows with equal keys are
     listed one by one; a row without a key gets a fingerprint and its
-    component, but never names one unless all its members lack a key.
+    component, but never names one unless all its members lack a key.  Texts may
+    have any length, other columns are ignored, and an empty table gives no rows.
     """
     prints = cut_lineage(fingerprint(docs, shingle, key, text))
     codes = cut_lineage(prints.groupBy("code").agg(F.min("id").alias("low")))
