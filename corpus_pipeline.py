@@ -29,21 +29,32 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     return _with_text(quality_rules.clean(docs), F.col("text"))
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, a number that tells different documents apart even
+    if they share an id or have none.  It follows the ids from 0 up to 2**42;
+    documents with other ids or none come after, in no particular order."""
+    doc_id = F.col("doc_id").cast("long")
+    listed = (doc_id >= 0) & (doc_id < 2**42)
+    by_id = doc_id * 2**20 + F.pmod(F.xxhash64("text"), F.lit(2**20))
+    return docs.withColumn("_row", F.when(listed, by_id).otherwise(F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**62)) + 2**62))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates.
 
-    Rows with equal ids are one document, of which one row stays; rows without
-    an id are dropped."""
-    groups = simhash.near_duplicates(docs, shingle=4, most=4)
-    first = groups.where("doc_id = component").select("doc_id")
-    return docs.dropDuplicates(["doc_id"]).join(first, "doc_id", "left_semi").select(docs.columns)
+    Different texts under one id, or without an id, are documents of their own."""
+    numbered = _numbered(docs)
+    groups = simhash.near_duplicates(numbered, shingle=4, most=4, key="_row")
+    first = groups.where("_row = component").select("_row")
+    return numbered.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 50 bytes or more that an earlier document has, and drop
     documents of which nothing is left."""
-    left = repeated_bytes.remove_repeated(docs, 50).select(F.col("id").alias("doc_id"), "kept").where("kept != ''")
-    return _with_text(docs.join(left.dropDuplicates(["doc_id"]), "doc_id"), F.col("kept")).select(docs.columns)
+    numbered = _numbered(docs)
+    left = repeated_bytes.remove_repeated(numbered, 50, key="_row").select(F.col("id").alias("_row"), "kept").where("kept != ''")
+    return _with_text(numbered.join(left.dropDuplicates(["_row"]), "_row"), F.col("kept")).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
