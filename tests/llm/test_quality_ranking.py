@@ -6,7 +6,11 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from wareloom.llm import quality_ranking
-from wareloom.llm.quality_ranking import fit_pairs, score, train
+from wareloom.llm.quality_ranking import fit_pairs, measure, score
+
+
+def train(rows, **options):
+    return quality_ranking.train(measure(rows).join(rows.select("doc_id", "label"), "doc_id"), **options)
 
 
 def test_held_out_accuracy(spark, data_root):

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wareloom.llm.quality_rules import DECORATED_WORD, words_of
+from wareloom.session import cut_lineage
 
 N_MEASURES = 9
 
@@ -83,30 +84,33 @@ def fit_pairs(better: np.ndarray, worse: np.ndarray, pairs: int = 20_000, ridge:
     return w / scale
 
 
-def train(
-    labelled: DataFrame, text: str = "text", label: str = "label", max_rows: int = 20_000, key: str = "doc_id"
-) -> QualityModel:
-    """Fit on rows of (``text``, ``label`` 0 or 1); other labels are ignored.
+def measure(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``key`` and the measures (``_x``) of every row of ``docs``, for
+    :func:`train`.  A NULL text is measured like an empty one."""
+    return _measures(docs.select(key, F.coalesce(F.col(text), F.lit("")).alias("_text"))).select(key, "_x")
+
+
+def train(measured: DataFrame, label: str = "label", max_rows: int = 20_000, key: str = "doc_id") -> QualityModel:
+    """Fit on measured rows (:func:`measure`) with a ``label`` of 0 or 1; other
+    labels are ignored.
 
     The weights are fitted on at most ``max_rows`` rows, chosen by a hash of
-    ``key`` and brought to the driver as measures; more rows barely move nine
-    weights.  The threshold is the worth below which as large a share of all
-    labelled rows lies as carries label 0.  With one label missing, or without
-    rows, every document scores the same."""
-    rows = labelled.where(F.col(label).isin(0, 1)).select(
-        F.coalesce(F.col(text), F.lit("")).alias("_text"), F.col(label).alias("_label"), F.col(key).alias("_key")
-    )
+    ``key`` and brought to the driver; more rows barely move nine weights.  The
+    threshold is the worth below which as large a share of all labelled rows
+    lies as carries label 0.  With one label missing, or without rows, every
+    document scores the same."""
+    rows = cut_lineage(measured.where(F.col(label).isin(0, 1)).select("_x", F.col(label).alias("_label"), F.col(key).alias("_key")))
     n, n_bad = rows.agg(F.count("*"), F.count_if(F.col("_label") == 0)).first()
     share = min(1.0, max_rows / max(1, n))
     chosen = rows.where(F.pmod(F.xxhash64("_key"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000)))
-    sample = _measures(chosen).select("_x", "_label").limit(max_rows).toPandas()
+    sample = chosen.select("_x", "_label").limit(max_rows).toPandas()
     x = np.array(sample["_x"].tolist(), dtype=float).reshape(-1, N_MEASURES)
     good = sample["_label"].to_numpy() == 1
     if good.all() or not good.any():
         return QualityModel((0.0,) * N_MEASURES, 0.0)
     weights = fit_pairs(x[good], x[~good])
     model = QualityModel(tuple(map(float, weights)), 0.0)
-    threshold = _measures(rows).agg(F.percentile_approx(model.worth(F.col("_x")), n_bad / n, 10_000)).first()[0]
+    threshold = rows.agg(F.percentile_approx(model.worth(F.col("_x")), n_bad / n, 10_000)).first()[0]
     return replace(model, threshold=threshold)
 
 

@@ -63,7 +63,7 @@ def rank_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
     labels = read_table(spark, folder, "labels").where(~held_out).select("doc_id", "quality")
-    model = quality_ranking.train(docs.join(labels, "doc_id"), label="quality")
+    model = quality_ranking.train(quality_ranking.measure(docs).join(labels, "doc_id"), label="quality")
     scored = quality_ranking.score(docs, model, at_threshold=0.3).select("doc.doc_id", "score")
     return scored.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
