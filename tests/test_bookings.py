@@ -69,6 +69,18 @@ def test_overbooked_nights(spark):
     assert got == [(7, 2, 2, [1, 2])]
 
 
+def test_room_free_periods(spark):
+    # made-up stays: in room 7 one lies within another and one has no night; room 9 is never slept in
+    stays = [(7, 3, 9, 2), (7, 4, 5, None), (7, 9, 10, 3), (7, 12, 14, 1), (7, 1, 1, 4), (8, 1, 20, None), (9, 5, 5, 2)]
+    docs = spark.createDataFrame(stays, "room_id bigint, a int, b int, capacity int").selectExpr(
+        "struct(room_id, capacity) AS room", "make_date(2024, 1, a) AS start_date", "make_date(2024, 1, b) AS end_date"
+    )
+    free = lambda d: sorted((r.room_id, r.free_from.day, r.free_to.day, r.nights, r.capacity) for r in B.room_free_periods(d).collect())
+    assert free(docs) == [(7, 1, 3, 2, 4), (7, 10, 12, 2, 4), (7, 14, 20, 6, 4)]
+    assert free(docs.union(docs)) == free(docs)
+    assert free(docs.limit(0)) == []
+
+
 def test_documents_from_one_array(spark, tmp_path):
     (tmp_path / "docs.json").write_text('[{"id": 1, "tags": []},\n {"id": 2, "tags": null}]')
     docs = read_documents(spark, str(tmp_path), "id bigint, tags array<string>", array_file=True)

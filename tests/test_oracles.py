@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from wareloom.plans import bookings, photos, reports, retail_jobs, retail_load, shop_checks, shop_queries, visits, warehouse
+from wareloom.plans import assortment, bookings, photos, reports, retail_jobs, retail_load, shop_checks, shop_queries, visits, warehouse
 
 TABLES = (
     "breeds", "products", "pets", "shoppers", "shop_orders", "order_lines", "gym_members",
@@ -41,6 +41,8 @@ CASES = {
     "graph_create_edges": (photos.run_graph_create_edges, photos.NEW_FOLLOWS_SQL),
     "users_also_followed": (photos.run_users_also_followed, photos.ALSO_FOLLOWED_SQL),
     "overbooked_nights": (bookings.run_overbooked_nights, bookings.OVERBOOKED_NIGHTS_SQL),
+    "room_free_periods": (bookings.run_room_free_periods, bookings.ROOM_FREE_PERIODS_SQL),
+    "products_bought_together": (assortment.run_products_bought_together, assortment.PRODUCTS_BOUGHT_TOGETHER_SQL),
     "customer_cohorts": (reports.run_customer_cohorts, reports.CUSTOMER_COHORTS_SQL),
     "gym_peak_occupancy": (visits.run_gym_peak_occupancy, visits.PEAK_OCCUPANCY_SQL),
     "visit_dates_all_batches": (visits.run_visit_dates_all_batches, visits.OBSERVED_DATES_SQL),

@@ -108,6 +108,33 @@ def test_as_of(spark):
     ])
 
 
+def test_as_of_equals_a_search_through_all_versions(spark):
+    import random
+
+    rng = random.Random(3)
+    versions = []
+    for email in ("hot@x", "a@x"):
+        begins = sorted(rng.sample(range(400), 40))
+        for i, (b, nxt) in enumerate(zip(begins, begins[1:] + [None])):
+            # some versions end before the next begins, the last of one key too
+            end = nxt - 1 - (i % 3 == 0) if nxt else (None if email == "a@x" else b + 5)
+            if end is None or end >= b:
+                versions.append((email, d(2023, 1, 1) + dt.timedelta(b), end if end is None else d(2023, 1, 1) + dt.timedelta(end), f"city {b}"))
+    facts = [(i, rng.choice(["hot@x", "hot@x", "a@x", "none@x", None]), d(2022, 12, 20) + dt.timedelta(rng.randrange(430))) for i in range(900)]
+    facts.append((900, "a@x", None))
+
+    def city(email, day):
+        found = [v[3] for v in versions if day and v[0] == email and v[1] <= day and (v[2] is None or day <= v[2])]
+        return found[0] if found else None
+
+    # a fact's own column may be called like those used inside
+    sales = spark.createDataFrame(facts, "id int, email string, _day date")
+    dim = spark.createDataFrame(versions, "email string, valid_from date, valid_to date, city string")
+    out = as_of(sales, dim, "email", "_day", columns=["city"])
+    assert out.columns == ["id", "email", "_day", "as_of_valid_from", "as_of_city"]
+    assert sorted((r["id"], r["as_of_city"]) for r in out.collect()) == [(i, city(e, day)) for i, e, day in facts]
+
+
 def _sequential(extracts):
     """Plain reading of the rule: apply extracts per email in date order."""
     versions = []

@@ -238,20 +238,35 @@ def as_of(
 ) -> DataFrame:
     """Attach the dimension version valid on each fact's date.
 
-    Equi-join on ``key`` with ``valid_from <= date`` and ``valid_to`` NULL or
-    ``date <= valid_to``; a fact with no valid version keeps NULL columns.
-    The join is on the natural key, so each fact meets only its own key's
-    versions.
+    Adds ``valid_from`` and ``columns`` of that version, with ``prefix`` before
+    their names.  A fact without a key or date, or with no version valid on its
+    date, keeps NULL columns.  The versions of one key must not overlap.
+
+    The distinct days on which a key has facts are sorted together with its
+    versions, and the last version opened is carried forward to each day.  So a
+    key has at most one row a day in that sort however many facts it holds, no
+    fact meets versions of other days, and facts find their version by key and
+    day, which spreads those of a frequent key.
     """
-    d = dim.select(
+    attached = [prefix + c for c in ["valid_from", *columns]]
+    opened = dim.select(
         F.col(key).alias("_k"),
-        F.col("valid_from").alias("_vf"),
-        F.col("valid_to").alias("_vt"),
-        *[F.col(c).alias(prefix + c) for c in ["valid_from", *columns]],
+        F.col("valid_from").alias("_day"),
+        F.lit(False).alias("_asked"),
+        F.struct(F.col("valid_to").alias("_vt"), *[F.col(c).alias(prefix + c) for c in ["valid_from", *columns]]).alias("_version"),
+    )
+    days = (
+        facts.select(F.col(key).alias("_k"), F.col(date_col).alias("_day"))
+        .dropna()
+        .distinct()
+        .select("_k", "_day", F.lit(True).alias("_asked"), F.lit(None).cast(opened.schema["_version"].dataType).alias("_version"))
     )
-    cond = (
-        (facts[key] == d["_k"])
-        & (d["_vf"] <= facts[date_col])
-        & (d["_vt"].isNull() | (facts[date_col] <= d["_vt"]))
+    # a version counts from its first day on
+    so_far = Window.partitionBy("_k").orderBy("_day", "_asked").rowsBetween(Window.unboundedPreceding, 0)
+    valid = (
+        opened.unionByName(days)
+        .withColumn("_version", F.last("_version", ignorenulls=True).over(so_far))
+        .where(F.col("_asked") & (F.col("_version._vt").isNull() | (F.col("_day") <= F.col("_version._vt"))))
+        .select("_k", "_day", *[F.col("_version")[c].alias(c) for c in attached])
     )
-    return facts.join(d, cond, "left").drop("_k", "_vf", "_vt")
+    return facts.join(valid, (facts[key] == valid["_k"]) & (facts[date_col] == valid["_day"]), "left").drop(valid["_k"], valid["_day"])

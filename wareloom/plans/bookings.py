@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from wareloom.operators import documents as D
 from wareloom.session import fresh_path, read_table
@@ -245,6 +246,56 @@ FROM nights GROUP BY room_id, night HAVING count(*) > 1
 """
 
 
+def room_free_periods(docs: DataFrame) -> DataFrame:
+    """Periods in which a booked room is free, each as long as possible, between
+    the first and the last night that any booking takes.
+
+    A room's bookings are first reduced to one a day, the longest that begins
+    then, so however often a room is booked, its sequence is no longer than the
+    calendar."""
+    takes = F.col("end_date") > F.col("start_date")
+    stays = docs.where("room.room_id IS NOT NULL").select(
+        "room.room_id", "room.capacity", F.when(takes, F.col("start_date")).alias("start"), F.when(takes, F.col("end_date")).alias("end")
+    )
+    calendar = docs.where(takes).agg(F.min("start_date").alias("first"), F.max("end_date").alias("last"))
+    rooms = stays.groupBy("room_id").agg(F.max("capacity").alias("capacity"), F.count("start").alias("taken")).where("taken > 0")
+    # the end of the calendar closes each room's last free period
+    closing = rooms.crossJoin(F.broadcast(calendar)).select("room_id", F.col("last").alias("start"), F.col("last").alias("end"))
+    starts = stays.where("start IS NOT NULL").groupBy("room_id", "start").agg(F.max("end").alias("end")).unionByName(closing)
+    before = Window.partitionBy("room_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        starts.withColumn("free_from", F.max("end").over(before))
+        .crossJoin(F.broadcast(calendar))  # one row
+        .withColumn("free_from", F.coalesce("free_from", "first"))
+        .where("free_from < start")
+        .join(rooms, "room_id")
+        .select("room_id", "free_from", F.col("start").alias("free_to"), F.date_diff("start", "free_from").cast("long").alias("nights"), "capacity")
+    )
+
+
+ROOM_FREE_PERIODS_SQL = """
+WITH stays AS (SELECT room.room_id AS room_id, start_date, end_date FROM hotel_bookings WHERE end_date > start_date),
+calendar AS (
+    SELECT CAST(unnest(generate_series(min(start_date), max(end_date) - 1, INTERVAL 1 DAY)) AS DATE) AS night FROM stays
+),
+taken AS (
+    SELECT DISTINCT room_id, CAST(unnest(generate_series(start_date, end_date - 1, INTERVAL 1 DAY)) AS DATE) AS night FROM stays
+),
+free AS (
+    SELECT room_id, night, night - CAST(row_number() OVER (PARTITION BY room_id ORDER BY night) AS INT) AS run
+    FROM (SELECT DISTINCT room_id FROM stays WHERE room_id IS NOT NULL) CROSS JOIN calendar
+    ANTI JOIN taken USING (room_id, night)
+),
+capacities AS (SELECT room.room_id AS room_id, max(room.capacity) AS capacity FROM hotel_bookings GROUP BY 1)
+SELECT room_id, min(night) AS free_from, max(night) + 1 AS free_to, count(*) AS nights, any_value(capacity) AS capacity
+FROM free LEFT JOIN capacities USING (room_id) GROUP BY room_id, run
+"""
+
+
+def run_room_free_periods(spark: SparkSession, folder: str) -> DataFrame:
+    return room_free_periods(_docs(spark, folder))
+
+
 def run_overbooked_nights(spark: SparkSession, folder: str) -> DataFrame:
     return overbooked_nights(_docs(spark, folder))
 

@@ -20,6 +20,7 @@ from pyspark.sql.window import Window
 
 from wareloom.functions import calendar as cal
 from wareloom.functions.numeric import div_round, money_sum
+from wareloom.operators.scd import as_of
 from wareloom.plans import layers
 from wareloom.plans.retail_load import OPERATIONAL_TABLES_SQL, read_operational
 from wareloom.plans.warehouse import Warehouse, changed_months, rerun_audit
@@ -502,19 +503,8 @@ def scd2_as_of_join(wh: Warehouse) -> DataFrame:
         .join(loaded, "customer_key")
         .join(_dates(wh).select("date_key", F.col("full_date").alias("_order_date")), "date_key")
     )
-    versions = dim.select(
-        F.col("email").alias("_email"),
-        F.col("valid_from").alias("as_of_valid_from"),
-        F.col("valid_to").alias("_valid_to"),
-        F.col("city").alias("as_of_city"),
-        F.col("country").alias("as_of_country"),
-    )
-    cond = (
-        (facts["customer_email"] == versions["_email"])
-        & (versions["as_of_valid_from"] <= facts["_order_date"])
-        & (versions["_valid_to"].isNull() | (facts["_order_date"] <= versions["_valid_to"]))
-    )
-    return facts.join(versions, cond, "left").select(
+    versions = dim.withColumnRenamed("email", "customer_email")
+    return as_of(facts, versions, "customer_email", "_order_date", columns=["city", "country"]).select(
         "fact",
         "order_code",
         "item_code",
