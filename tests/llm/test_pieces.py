@@ -1,12 +1,15 @@
 """Piece encoding against all segmentations, and decoding to the text."""
 
+import math
 import os
 import random
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from wareloom.llm.pieces import SPACE, PieceModel, decode, encode
+from wareloom.llm.pieces import SPACE, PieceModel, decode, encode, log_probabilities
 
 
 @pytest.fixture(scope="module")
@@ -49,3 +52,24 @@ def test_round_trip(spark, path, data_root):
         if "▁" not in (t or ""):
             assert library.decode(list(got[i].pieces)) == (t or "")
     assert encode(df.limit(0), path).count() == 0
+
+
+def test_takes_no_more_pieces_than_merging(path, data_root):
+    texts = pq.read_table(os.path.join(data_root, "sf0.001", "documents.parquet"))["text"].drop_null()
+    merged = SentencePieceProcessor(model_file=path).encode(texts.to_pylist())
+    assert pc.sum(pc.list_value_length(PieceModel(path).encode(texts.combine_chunks()))).as_py() <= sum(map(len, merged))
+
+
+def test_scores_that_are_no_ranks_stay():
+    scores = {"a": (3, -1.5), "b": (4, -2.0)}
+    assert log_probabilities(scores) == scores
+    ranked = log_probabilities({"a": (3, 0.0), "b": (4, -7.0)})
+    assert ranked["a"][1] > ranked["b"][1] and abs(sum(math.exp(s) for _, s in ranked.values()) - 1) < 1e-9
+
+
+def test_columns_of_the_same_name_are_replaced(spark, path):
+    df = spark.createDataFrame([(1, "one two", "old", "x")], "id int, text string, Pieces string, ids string")
+    coded = encode(df, path)
+    assert coded.columns == ["id", "text", "ids", "pieces"]
+    row = decode(coded, path, text="text").first()
+    assert (row.id, row.ids, row.text) == (1, "x", "one two")

@@ -6,9 +6,10 @@ best score of the text up to that character is relaxed over them: Viterbi's
 algorithm without a second look at the text.  Characters that no piece covers
 become the pieces of their UTF-8 bytes, so decoding gives the text back.
 
-For a unigram model this is the segmentation that the model defines.  For a
-BPE model it is the one with the best sum of scores, which may differ from the
-order of merges but decodes to the same text.
+For a unigram model this is the segmentation that the model defines.  A BPE
+model has the ranks of its merges in place of scores; they are first turned into
+estimated log-probabilities.  The best segmentation then differs from the order
+of merges, but takes no more pieces and decodes to the same text.
 """
 
 from __future__ import annotations
@@ -30,6 +31,20 @@ SPACE = "▁"  # stands for a space in a piece
 TEXT_CHUNK = 4 << 20
 #: ASCII letters and all bytes of characters beyond ASCII.
 WORD_BYTES = LETTERS_DIGITS & ~np.isin(np.arange(256), np.arange(48, 58))
+#: Ranks over which pieces of a BPE model are about equally frequent: early merges
+#: mostly end up inside later ones.
+FLAT_RANKS = 100
+
+
+def log_probabilities(scores: dict[str, tuple[int, float]]) -> dict[str, tuple[int, float]]:
+    """Pieces with their (id, score), with log-probabilities in place of merge
+    ranks.  Scores that are whole numbers of at most zero are ranks, negated;
+    pieces are merged in order of frequency, which by the law of Zipf and
+    Mandelbrot falls with the rank.  Other scores stay as they are."""
+    if not all(s <= 0 and float(s).is_integer() for _, s in scores.values()):
+        return scores
+    total = np.log(sum(1 / (FLAT_RANKS - s) for _, s in scores.values()) or 1.0)
+    return {piece: (i, float(-np.log(FLAT_RANKS - s) - total)) for piece, (i, s) in scores.items()}
 
 
 class PieceModel:
@@ -50,7 +65,7 @@ class PieceModel:
             else:
                 scores[piece] = (i, model.get_score(i))
                 texts.append(piece.replace(SPACE, " ").encode())
-        self.load(scores)
+        self.load(log_probabilities(scores))
         ends = np.cumsum([len(t) for t in texts])
         self.text = np.frombuffer(b"".join(texts), np.uint8)
         self.text_end = ends
@@ -161,13 +176,19 @@ def _packed(df: DataFrame, column: str) -> DataFrame:
     return df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("doc"), F.col(f"`{column}`").alias("value"))
 
 
+def _with(result: DataFrame, df: DataFrame, value: str, name: str) -> DataFrame:
+    """The columns of ``df`` out of ``doc``, and ``value`` as column ``name`` in
+    place of one that has this name already."""
+    kept = [F.col("doc")[c].alias(c) for c in df.columns if c.lower() != name.lower()]
+    return result.select(*kept, F.col(value).alias(name))
+
+
 def encode(docs: DataFrame, model: str, text: str = "text", pieces: str = "pieces") -> DataFrame:
-    """``docs`` with the ids of each text in the new column ``pieces``.
+    """``docs`` with the ids of each text in the column ``pieces``, which takes
+    the place of a column that has this name already.
 
-    NULL and empty texts have no ids.  Repeated rows are encoded alike.  The
-    column must not be one that ``docs`` has already."""
-    if pieces in docs.columns:
-        raise ValueError(f"there is a column {pieces} already")
+    NULL and empty texts have no ids, an empty table gives an empty one, and
+    repeated rows are encoded alike.  Very long texts are encoded whole."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -177,14 +198,13 @@ def encode(docs: DataFrame, model: str, text: str = "text", pieces: str = "piece
 
     rows = _packed(docs, text)
     coded = rows.mapInArrow(run, f"doc {rows.schema['doc'].dataType.simpleString()}, ids array<int>")
-    return coded.select("doc.*", F.col("ids").alias(pieces))
+    return _with(coded, docs, "ids", pieces)
 
 
 def decode(coded: DataFrame, model: str, pieces: str = "pieces", text: str = "decoded") -> DataFrame:
-    """``coded`` with the text of each list of ids in the new column ``text``;
-    a NULL or empty list gives an empty text."""
-    if text in coded.columns:
-        raise ValueError(f"there is a column {text} already")
+    """``coded`` with the text of each list of ids in the column ``text``, which
+    takes the place of a column that has this name already.  A NULL or empty list
+    gives an empty text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,4 +217,4 @@ def decode(coded: DataFrame, model: str, pieces: str = "pieces", text: str = "de
 
     rows = _packed(coded, pieces)
     out = rows.mapInArrow(run, f"doc {rows.schema['doc'].dataType.simpleString()}, text string")
-    return out.select("doc.*", F.col("text").alias(text))
+    return _with(out, coded, "text", text)
