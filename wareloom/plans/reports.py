@@ -474,37 +474,35 @@ def price_sell_time_corr(wh: Warehouse) -> DataFrame:
     )
 
 
-def scd2_as_of_join(wh: Warehouse) -> DataFrame:
-    """Each sale with the customer's location valid on the order date beside
-    the version the fact was loaded with."""
-    dim = wh.read("dim_customer")
-    loaded = dim.select(
+def _located_sales(wh: Warehouse, last_keys: dict[str, int] | None = None) -> DataFrame:
+    """Each sale, of those up to ``last_keys`` if given, with its day and the
+    customer version that it was loaded with."""
+    loaded = wh.read("dim_customer").select(
         "customer_key",
         F.col("email").alias("customer_email"),
         F.col("city").alias("loaded_city"),
         F.col("country").alias("loaded_country"),
     )
-    pet = wh.read("fact_pet_sales").join(wh.read("dim_pet").select("pet_key", "pet_code"), "pet_key").select(
-        F.lit("pet").alias("fact"), "order_code", F.col("pet_code").alias("item_code"), "customer_key", "date_key"
-    )
-    product = (
-        wh.read("fact_product_sales")
-        .join(wh.read("dim_product").select("product_key", "product_code"), "product_key")
-        .select(
-            F.lit("product").alias("fact"),
-            "order_code",
-            F.col("product_code").alias("item_code"),
-            "customer_key",
-            "date_key",
-        )
-    )
-    facts = (
-        pet.unionByName(product)
+    sales = []
+    for item in ("pet", "product"):
+        fact = wh.read(f"fact_{item}_sales")
+        if last_keys is not None:
+            fact = fact.where(F.col(f"{item}_sale_key") <= last_keys[f"fact_{item}_sales"])
+        items = wh.read(f"dim_{item}").select(f"{item}_key", F.col(f"{item}_code").alias("item_code"))
+        sales.append(fact.join(items, f"{item}_key").select(F.lit(item).alias("fact"), "order_code", "item_code", "customer_key", "date_key"))
+    return (
+        sales[0]
+        .unionByName(sales[1])
         .join(loaded, "customer_key")
         .join(_dates(wh).select("date_key", F.col("full_date").alias("_order_date")), "date_key")
     )
-    versions = dim.withColumnRenamed("email", "customer_email")
-    return as_of(facts, versions, "customer_email", "_order_date", columns=["city", "country"]).select(
+
+
+def scd2_as_of_join(wh: Warehouse) -> DataFrame:
+    """Each sale with the customer's location valid on the order date beside
+    the version the fact was loaded with."""
+    versions = wh.read("dim_customer").withColumnRenamed("email", "customer_email")
+    return as_of(_located_sales(wh), versions, "customer_email", "_order_date", columns=["city", "country"]).select(
         "fact",
         "order_code",
         "item_code",
@@ -517,6 +515,26 @@ def scd2_as_of_join(wh: Warehouse) -> DataFrame:
     )
 
 
+def restated_sales(wh: Warehouse, before: DataFrame, last_keys: dict[str, int]) -> DataFrame:
+    """Sales stored up to ``last_keys`` whose customer lived elsewhere on the
+    order date than the earlier customer dimension ``before`` said.  A customer
+    without a version on that day has no city and no country."""
+    sales = _located_sales(wh, last_keys)
+    for when, dim in (("before", before), ("after", wh.read("dim_customer"))):
+        versions = dim.withColumnRenamed("email", "customer_email")
+        sales = as_of(sales, versions, "customer_email", "_order_date", f"{when}_", ["city", "country"])
+    moved = [~F.col(f"before_{c}").eqNullSafe(F.col(f"after_{c}")) for c in ("city", "country")]
+    return sales.where(moved[0] | moved[1]).select(
+        "fact",
+        "order_code",
+        "item_code",
+        "customer_email",
+        *[F.col(f"{when}_{c}").alias(f"{c}_{when}") for when in ("before", "after") for c in ("city", "country")],
+        "loaded_city",
+        "loaded_country",
+    )
+
+
 def warehouse_incremental(wh: Warehouse) -> DataFrame:
     """Every fact row with the customer version it references."""
     dim = wh.read("dim_customer").select(
