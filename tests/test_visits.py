@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from wareloom.plans import visits as V
+from wareloom.plans.gyms import listed_gyms, with_rules
 
 MEMBERS = [
     (1, "P1", "Lind", "Ava"),
@@ -273,3 +274,9 @@ def test_times_end_with_the_text(spark):
     # made-up time with a line break after it
     broken = raw.where("v_id = 1").withColumn("time_in", F.lit("9:00\n"))
     assert V.quarantine(broken).count() == 1
+
+
+def test_checkins_of_a_busy_gym_stay_spread(spark):
+    rows = spark.range(400).select("id", F.lit("SC-001").alias("gym_code")).repartition(4)
+    ruled = with_rules(rows, listed_gyms(spark)).withColumn("task", F.spark_partition_id())
+    assert ruled.where("sends = 'halves'").groupBy("task").count().count() == 4
