@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wareloom.plans import reports as R
 from wareloom.plans import retail_load as RL
+from wareloom.plans import shop_queries
 from wareloom.plans import warehouse as W
 from tests.retail_fixture import sources
 
@@ -189,3 +190,11 @@ def test_refresh_touches_only_what_is_new(spark, loaded):
         assert new == {m for m, n in wh.rows_by_month(fact).items() if n != months.get(m)}
     plan = wh.read_months("fact_pet_sales", [202302])._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(month" in plan or "PartitionFilters: [(month" in plan
+
+
+def test_closing_days_need_the_extracts_only(spark, tmp_path):
+    shoppers = sources(spark)["shoppers"]
+    shoppers.write.parquet(f"{tmp_path}/shoppers.parquet")
+    days = shop_queries.date_offset(spark, str(tmp_path)).collect()
+    assert {r.email for r in days} == {r.email for r in shoppers.where("email is not null").collect()}
+    assert all((r.valid_from - r.day_before).days == 1 for r in days)

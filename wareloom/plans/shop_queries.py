@@ -403,7 +403,7 @@ def type_casts(spark: SparkSession, folder: str) -> DataFrame:
 def date_offset(spark: SparkSession, folder: str, run_date: str = "2027-01-01") -> DataFrame:
     """Customer versions closed so far: the day before each new version and
     the day before the run date, as the history closes them."""
-    dim = _wh(spark, folder).read("dim_customer")
+    dim = Warehouse(spark, layers.customer_history(spark, folder)).read("dim_customer")
     return dim.select(
         "email",
         "valid_from",
