@@ -3,6 +3,7 @@
 import datetime as dt
 import glob
 import os
+import re
 import tempfile
 from decimal import Decimal as M
 
@@ -13,6 +14,7 @@ from wareloom.plans import reports as R
 from wareloom.plans import retail_load as RL
 from wareloom.plans import shop_queries
 from wareloom.plans import warehouse as W
+from wareloom.session import cut_lineage
 from tests.retail_fixture import sources
 
 
@@ -198,3 +200,23 @@ def test_closing_days_need_the_extracts_only(spark, tmp_path):
     days = shop_queries.date_offset(spark, str(tmp_path)).collect()
     assert {r.email for r in days} == {r.email for r in shoppers.where("email is not null").collect()}
     assert all((r.valid_from - r.day_before).days == 1 for r in days)
+
+
+def test_checked_rows_stay_where_they_are(spark):
+    """Orders and lines are not dealt out by customer or item to find unknown ones:
+    a busy customer or item would put a large share of them into one task."""
+    plans = {}
+
+    def freeze(name, rows):
+        plans[name] = rows._jdf.queryExecution().executedPlan().toString()
+        return cut_lineage(rows)
+
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        RL.stage(sources(spark), freeze=freeze)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "hashpartitioning" not in plans["shop_orders"]
+    dealt = set(re.findall(r"hashpartitioning\((\w+)#", plans["order_lines"]))
+    assert dealt <= {"order_code", "_pk"}
