@@ -130,3 +130,15 @@ def test_duplicate_keys_compares_columns_not_their_text(spark):
     df = spark.createDataFrame([("a/b", "c"), ("a", "b/c"), ("x", "y"), ("x", "y"), (None, "y")], "o string, i string")
     got = Q.duplicate_keys(df, "lines", ["o", "i"], F.concat_ws("/", "o", "i")).collect()
     assert [tuple(r) for r in got] == [("lines", "x/y", 2)]
+
+
+@pytest.mark.parametrize("parts", [1, 3, 16])
+def test_key_ranges_follow_each_other(spark, parts):
+    sizes = {f"O{i * 7919 % 1000:03d}": i % 4 + 1 for i in range(300)}
+    df = spark.createDataFrame(list(sizes.items()), "code string, n long").repartition(parts)
+    first, expected = 11, {}
+    for code in sorted(sizes):
+        expected[code] = first
+        first += sizes[code]
+    ranged = L.assign_key_ranges(df, "code", "n", "first", 10)
+    assert {r["code"]: r["first"] for r in ranged.collect()} == expected

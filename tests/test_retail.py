@@ -220,3 +220,13 @@ def test_checked_rows_stay_where_they_are(spark):
     assert "hashpartitioning" not in plans["shop_orders"]
     dealt = set(re.findall(r"hashpartitioning\((\w+)#", plans["order_lines"]))
     assert dealt <= {"order_code", "_pk"}
+
+
+def test_sales_are_numbered_by_order_and_item(spark, warehouse):
+    for fact, key, dim, item in (
+        ("fact_pet_sales", "pet_sale_key", "dim_pet", "pet_code"),
+        ("fact_product_sales", "product_sale_key", "dim_product", "product_code"),
+    ):
+        sales = warehouse.read(fact).join(warehouse.read(dim).select(item, item.replace("code", "key")), item.replace("code", "key"))
+        rows = sorted((r["order_code"], r[item], r[key]) for r in sales.collect())
+        assert [k for *_, k in rows] == list(range(1, len(rows) + 1))
