@@ -4,6 +4,7 @@ import datetime as dt
 import glob
 import os
 import re
+import shutil
 import tempfile
 from decimal import Decimal as M
 
@@ -194,6 +195,25 @@ def test_refresh_touches_only_what_is_new(spark, loaded):
     assert "PartitionFilters: [isnotnull(month" in plan or "PartitionFilters: [(month" in plan
 
 
+def test_order_stored_in_part_gets_its_other_lines(spark, loaded, tmp_path):
+    shoppers, wh = sources(spark)["shoppers"], W.Warehouse(spark, f"{tmp_path}/wh")
+    sales = lambda: {r.product_sale_key: r for r in wh.read("fact_product_sales").collect()}
+    W.refresh(spark, loaded, shoppers, wh.path)
+    before = sales()
+    # a made-up line that comes after its order was stored
+    later, sold = f"{tmp_path}/later", before[1]
+    shutil.copytree(loaded, later)
+    other = wh.read("dim_product").where(F.col("product_key") != sold.product_key).first()
+    line = (sold.order_code, other.product_code, 2, M("1.50"))
+    spark.createDataFrame([line], RL.read_operational(spark, later)["order_product"].schema).write.mode("append").parquet(f"{later}/order_product")
+    W.refresh(spark, later, shoppers, wh.path)
+    after = sales()
+    assert before.items() <= after.items()
+    assert [(k, after[k].order_code, after[k].product_key) for k in after.keys() - before.keys()] == [
+        (len(before) + 1, sold.order_code, other.product_key)
+    ]
+
+
 def test_closing_days_need_the_extracts_only(spark, tmp_path):
     shoppers = sources(spark)["shoppers"]
     shoppers.write.parquet(f"{tmp_path}/shoppers.parquet")

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from wareloom.operators.scd import as_of, keep_stored_keys, scd2_merge
+from wareloom.operators.scd import as_of, keep_stored_keys, scd2_history, scd2_merge
 
 DIM = (
     "customer_key bigint, email string, first_name string, last_name string, city string, "
@@ -209,3 +209,11 @@ def test_late_first_snapshot_leaves_the_key_its_city(spark):
     late = [("a", "Oslo", day(2024, 2, 1), day(2024, 1, 1))]
     got = keep_stored_keys(merge(rows), merge(rows + late), "email", "k", "seen", 2).collect()
     assert sorted((r.email, r.city, r.k, r.is_current) for r in got) == [("a", "Oslo", 3, False), ("a", "Rome", 1, True), ("b", "Bonn", 2, True)]
+
+
+def test_history_moves_each_snapshot_once(spark):
+    history = scd2_history(rows(spark), "email", ["city", "country"], ["first_name", "last_name"], "extract_date", "registered_at", "opened_on")
+    assert history._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted((r.email, r.city, r.valid_from) for r in history.where("is_current").collect() if r.city) == [
+        ("a@x", "Bergen", d(2023, 6, 1)), ("c@x", "Rome", d(2023, 3, 1))
+    ]
