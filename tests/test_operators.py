@@ -142,3 +142,12 @@ def test_key_ranges_follow_each_other(spark, parts):
         first += sizes[code]
     ranged = L.assign_key_ranges(df, "code", "n", "first", 10)
     assert {r["code"]: r["first"] for r in ranged.collect()} == expected
+
+
+def test_first_row_of_repeated_keys(spark):
+    rows = [("a", 2, "late"), ("a", 1, "early"), ("b", None, "only"), ("c", 1, "x"), ("c", 1, "x")]
+    df = spark.createDataFrame(rows, "code string, day int, note string")
+    looked_at = []
+    out = L.keep_first_of_repeated(df, "code", ["day"], lambda codes: looked_at.append(codes) or codes)
+    assert sorted(tuple(r) for r in out.collect()) == [("a", 1, "early"), ("b", None, "only"), ("c", 1, "x")]
+    assert sorted(r.code for r in looked_at[0].collect()) == ["a", "c"]
