@@ -217,3 +217,18 @@ def test_history_moves_each_snapshot_once(spark):
     assert sorted((r.email, r.city, r.valid_from) for r in history.where("is_current").collect() if r.city) == [
         ("a@x", "Bergen", d(2023, 6, 1)), ("c@x", "Rome", d(2023, 3, 1))
     ]
+
+
+def test_as_of_sorted_with_versions(spark):
+    day = lambda d: dt.date(2025, 1, d)
+    dim = spark.createDataFrame(
+        [("a", day(2), day(4), "Rome"), ("a", day(5), None, "Oslo"), ("b", day(1), day(3), "Bonn"), (None, day(1), None, "?")],
+        "email string, valid_from date, valid_to date, city string",
+    )
+    facts = spark.createDataFrame(
+        [(1, "a", day(1)), (2, "a", day(4)), (3, "a", day(5)), (4, "b", day(9)), (5, None, day(2)), (6, "a", None), (7, "a", day(4))],
+        "id int, email string, day date",
+    )
+    found = as_of(facts, dim, "email", "day", columns=["city"], few_a_day=True)
+    assert found.columns == as_of(facts, dim, "email", "day", columns=["city"]).columns
+    assert {r.id: r.as_of_city for r in found.collect()} == {1: None, 2: "Rome", 3: "Oslo", 4: None, 5: None, 6: None, 7: "Rome"}
