@@ -151,3 +151,14 @@ def test_first_row_of_repeated_keys(spark):
     out = L.keep_first_of_repeated(df, "code", ["day"], lambda codes: looked_at.append(codes) or codes)
     assert sorted(tuple(r) for r in out.collect()) == [("a", 1, "early"), ("b", None, "only"), ("c", 1, "x")]
     assert sorted(r.code for r in looked_at[0].collect()) == ["a", "c"]
+
+
+def test_compare_rows(spark):
+    table = lambda *rows: spark.createDataFrame(list(rows), "a string, b string, n int")
+    first = table(("x", None, 1), ("x", None, 1), ("y", "z", 2))
+    counts = lambda second: tuple(L.compare_rows(first, second).first())
+    assert counts(table(("y", "z", 2), ("x", None, 1), ("x", None, 1))) == (3, 3, 0)
+    # one repeat less, and a value that moved to the other column
+    assert counts(table(("y", "z", 2), ("x", None, 1))) == (3, 2, 1)
+    assert counts(table(("y", "z", 2), ("x", None, 1), (None, "x", 1))) == (3, 3, 2)
+    assert tuple(L.compare_rows(table(), table()).first()) == (0, 0, 0)
